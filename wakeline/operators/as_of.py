@@ -12,7 +12,8 @@ from wakeline.operators.sizing import hint_by_size, row_bytes
 from wakeline.workspace import materialize
 
 # Up to this many versions of one key, testing each of them is cheaper than sorting the events.
-MAX_PROBED_VERSIONS = 512
+PROBED_VERSIONS_SETTING = "spark.wakeline.probedVersions"
+DEFAULT_PROBED_VERSIONS = 512
 
 
 def merge_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -37,7 +38,7 @@ def lookup_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], va
     versions = materialize(versions.select(*keys, "seq", "entry_no", value))
     per_key = versions.groupBy(*keys).agg(F.count("*").alias("depth"), F.sum(row_bytes()).alias("size"))
     depth, size = per_key.agg(F.zeroifnull(F.max("depth")), F.zeroifnull(F.sum("size"))).first()
-    if depth > MAX_PROBED_VERSIONS:
+    if depth > int(events.sparkSession.conf.get(PROBED_VERSIONS_SETTING, str(DEFAULT_PROBED_VERSIONS))):
         last_entries = versions.groupBy(*keys, "seq").agg(F.max_by(value, "entry_no").alias(value))
         return merge_as_of(events, last_entries, keys, value)
 

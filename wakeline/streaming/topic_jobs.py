@@ -29,7 +29,8 @@ def _malformed(changes: DataFrame) -> DataFrame:
 class StringConsumerJob(StreamJob):
     """Receives a topic as text for a consumer group, from the offsets that the group has saved.
 
-    ``saved_offsets`` seeds the job's own ``offsets`` the first time; after that these are what counts.
+    ``saved_offsets`` says where the first start begins. From there the saved progress decides what is new, so
+    files may come out of offset order. ``offsets`` holds the group's new offsets, for a successor to start from.
     """
 
     def __init__(self, topic: str, group: str, saved_offsets: DataFrame, output: Location, progress: Location | None = None):
@@ -47,7 +48,7 @@ class StringConsumerJob(StreamJob):
         return stream.where(F.col("topic") == self._topic).drop("msg_key")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        due = messages.from_offsets(batch, self.offsets.read(as_of=batch_id - 1))
+        due = messages.from_offsets(batch, self.offsets.read(as_of=_START_BATCH))
         text = messages.content()
         bad_encoding = F.col("msg_value").isNotNull() & text.isNull()
         self.received.write(due.withColumns({"content": text, "bad_encoding": bad_encoding}).drop("msg_value"), batch_id)
