@@ -35,6 +35,8 @@ TARGET_TYPES = {
     "TINYTEXT": "TINYTEXT",
     "ENUM": "TINYINT",
 }
+_TARGET_INTS = ("MEDIUMINT", "INT", "INT UNSIGNED")
+_TARGET_TINYINTS = ("TINYINT", "ENUM")
 
 # Spark type by source integer type, and the greatest value of each Spark type.
 REPLICA_INTEGERS = {
@@ -101,15 +103,20 @@ def convert_text(text: Column, column: Column) -> Column:
     return let(F.trim(text), convert)
 
 
+def can_overflow(column: Column) -> Column:
+    """Whether :func:`overflows_target` checks this type at all."""
+    return column["type_name"].isin("VARCHAR", "DECIMAL", *_TARGET_INTS, *_TARGET_TINYINTS)
+
+
 def overflows_target(text: Column, is_number: Column, column: Column) -> Column:
     """Whether the target type would reject or cut a value with this text."""
     type_name = column["type_name"]
     overflows = (
         F.when(text.isNull(), False)
         .when(type_name == "VARCHAR", F.octet_length(text) / BYTES_PER_CHARACTER > _length(column))
-        .when(type_name.isin("MEDIUMINT", "INT", "INT UNSIGNED"), is_number & _is_beyond(text, "int"))
-        .when(type_name.isin("TINYINT", "ENUM"), ~is_number | _is_beyond(text, "tinyint"))
-        .when(type_name == "DECIMAL", is_number & (leading_power(text) >= _length(column) - _scale(column)))
+        .when(type_name.isin(*_TARGET_INTS), _is_beyond(text, "int") & is_number)
+        .when(type_name.isin(*_TARGET_TINYINTS), _is_beyond(text, "tinyint") | ~is_number)
+        .when(type_name == "DECIMAL", (leading_power(text) >= _length(column) - _scale(column)) & is_number)
     )
     return F.coalesce(overflows, F.lit(False))
 

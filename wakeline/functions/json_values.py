@@ -1,28 +1,32 @@
 """Strict JSON reading that keeps every digit.
 
-Spark's VARIANT parser rejects repeated names and tells ``5`` from ``"5"``, but it ignores whatever
-follows the first value and turns ``1E-8`` and very long numbers into doubles. Two small rewrites of
-the text close those gaps:
+Spark's VARIANT parser rejects repeated names and tells ``5`` from ``"5"``, but it has two gaps:
 
-* It is parsed as ``[text, checksum]``. The checksum only comes second if the text is exactly one value.
-* Numbers that are not plain integers are quoted behind a marker, so their digits pass through untouched.
+* It ignores whatever follows the first value. A *document* is therefore parsed as ``[text, checksum]``,
+  where the checksum only comes second if the text is exactly one value.
+* It turns ``1E-8`` and very long numbers into doubles. The ``exact_`` functions quote such numbers behind
+  a marker before parsing. That costs several times the parse itself, so callers use them only for
+  objects that do not match ``PLAIN_OBJECT_PATTERN``.
 
-The variants made here must therefore be read with this module's functions, and are never stored.
+A value's *text* is a string's content, ``true``, ``false`` or a number's plain digits, and else null.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import let, with_pinned
-from wakeline.functions.numbers import plain_digits, round_to_type
+from wakeline.functions.numbers import plain_digits
 
 NUMBER_PATTERN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
+_STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+# Within valid JSON, an object that holds no object, array, exponent or number of more than 38 digits.
+PLAIN_OBJECT_PATTERN = rf'\{{(?:"[^"\\]*+": ?+(?:[-.0-9]{{1,38}}+|{_STRING_PATTERN}|[a-z]{{4,5}}+)[, ]*+)*+\}}'
+
 _EXACT_INTEGER_PATTERN = r"-?\d{1,38}+(?![\d.eE])"
 _UP_TO_NEXT_INEXACT_NUMBER = (
     rf'\G((?:[^"\d-]++|{_STRING_PATTERN}|{_EXACT_INTEGER_PATTERN})*+)({NUMBER_PATTERN})(?!\s*:)'
@@ -33,31 +37,25 @@ _MARK = "\x00#\x00"
 _MARK_IN_JSON = r"\\u0000#\\u0000"
 
 
-def _parse_sealed(text: Column, seal: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
+def _parse_sealed(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
-def _holds_one_object(sealed: Column, seal: Column) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(seal) & is_object(sealed, "$[0]")
 
+def _holds_one_object(sealed: Column, text: Column) -> Column:
+    is_intact = F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    return is_intact & is_object(sealed, "$")
 
-def with_json_object(rows: DataFrame, name: str, text: Column, exact_numbers: bool = True) -> DataFrame:
-    """Add ``text`` parsed once as the variant ``name``; null unless it is exactly one JSON object.
 
-    Callers that read only strings, integers and structure save half the time with ``exact_numbers=False``.
-    """
-    seal = F.xxhash64(text)
-    if exact_numbers:
-        text = F.regexp_replace(text, _UP_TO_NEXT_INEXACT_NUMBER, f'$1"{_MARK_IN_JSON}$2"')
+def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``text`` parsed once as the document ``name``; null unless it is exactly one JSON object."""
     sealed = F.col("_sealed")
-    value = F.when(_holds_one_object(sealed, seal), member(sealed, "$[0]"))
-    return with_pinned(with_pinned(rows, _sealed=_parse_sealed(text, seal)), **{name: value}).drop("_sealed")
+    parsed = with_pinned(rows, _sealed=_parse_sealed(text))
+    return with_pinned(parsed, **{name: F.when(_holds_one_object(sealed, text), sealed)}).drop("_sealed")
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object, white space around it allowed."""
-    seal = F.xxhash64(text)
-    return let(_parse_sealed(text, seal), lambda sealed: _holds_one_object(sealed, seal))
+    return let(_parse_sealed(text), lambda sealed: _holds_one_object(sealed, text))
 
 
 def may_hold_string(text: Column, *strings: str) -> Column:
@@ -70,88 +68,66 @@ def may_hold_string(text: Column, *strings: str) -> Column:
     return found
 
 
-def member(value: Column, path: str) -> Column:
-    """The variant at ``path``."""
-    return F.try_variant_get(value, path, "variant")
-
-
-def is_object(value: Column, path: str = "$") -> Column:
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+def member(document: Column, path: str, data_type: str = "variant") -> Column:
+    """A document's value at a path such as ``$.source.db``, cast to ``data_type``; null if that fails."""
+    return F.try_variant_get(document, f"$[0]{path.removeprefix('$')}", data_type)
 
 
-def object_at(value: Column, path: str) -> Column:
-    """The variant at ``path`` if it is an object, else null."""
-    return F.when(is_object(value, path), member(value, path))
+def is_object(document: Column, path: str) -> Column:
+    return member(document, path, "struct<>").isNotNull()
 
 
-def _quoted(value: Column, path: str = "$") -> Column:
+def string_at(document: Column, path: str) -> Column:
+    """The content of the JSON string at ``path``; null for any other kind of value."""
     # Strings are the only JSON values that can be cast to binary.
-    return F.try_variant_get(value, path, "binary").cast("string")
+    return member(document, path, "binary").cast("string")
 
 
-def string_at(value: Column, path: str) -> Column:
-    """The content of the JSON string at ``path``; null for any other kind of value."""
-    content = _quoted(value, path)
-    return F.when(~content.startswith(_MARK), content)
+def integer_at(document: Column, path: str) -> Column:
+    """The 64-bit JSON integer at ``path``; null for any other value, ``1.0`` and ``"1"`` included."""
+    return F.when(F.schema_of_variant(member(document, path)) == "BIGINT", member(document, path, "bigint"))
 
 
-def integer_at(value: Column, path: str) -> Column:
-    """The 64-bit JSON integer at ``path``; null for any other value, ``1.0`` and ``"1"`` included."""
-    is_integer = F.schema_of_variant(member(value, path)) == "BIGINT"
-    return F.when(is_integer, F.try_variant_get(value, path, "bigint"))
+def is_number(value: Column) -> Column:
+    """Whether a variant is a JSON number, as opposed to a quoted one or any other value."""
+    return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
-def value_text(value: Column) -> Column:
-    """A string's content, ``true``, ``false`` or a number's plain digits; null for anything else."""
+def _marked_member(text: Column, path: Column | str, data_type: str) -> Column:
+    marked = F.regexp_replace(text, _UP_TO_NEXT_INEXACT_NUMBER, f'$1"{_MARK_IN_JSON}$2"')
+    return F.try_variant_get(F.try_parse_json(marked), path, data_type)
 
+
+def _marked_text(value: Column) -> Column:
     def read(text: Column) -> Column:
-        is_scalar = ~F.substring(text, 1, 1).isin("{", "[") | _quoted(value).isNotNull()
+        is_scalar = ~F.substring(text, 1, 1).isin("{", "[") | F.try_variant_get(value, "$", "binary").isNotNull()
         digits = let(F.substr(text, F.lit(len(_MARK) + 1)), plain_digits)
         return F.when(text.startswith(_MARK), digits).when(is_scalar, text)
 
     return let(F.try_variant_get(value, "$", "string"), read)
 
 
-def is_number(value: Column) -> Column:
-    """Whether the value is a JSON number, as opposed to a quoted one."""
-    is_integer = F.try_variant_get(value, "$", "string").rlike(r"^-?\d")
-    return F.coalesce(_quoted(value).startswith(_MARK), is_integer, F.lit(False))
-
-
-def value_number(value: Column, data_type: str) -> Column:
-    """A JSON number rounded half away from zero to ``data_type``; null if it is none or does not fit."""
-    return round_to_type(F.when(is_number(value), value_text(value)), data_type)
-
-
-def field(image: Column, name: str, data_type: str = "string") -> Column:
-    """One field of an object: its text for ``string``, else its value as a number of ``data_type``."""
-    value = member(image, f"$.{name}") if name.isidentifier() else fields(image)[name]
-    return value_text(value) if data_type == "string" else value_number(value, data_type)
-
-
-def typed_fields(image: Column, field_types: Mapping[str, str]) -> list[Column]:
-    """One column per entry of ``field_types``, which gives each field's Spark type by name."""
-    return [field(image, name, data_type).alias(name) for name, data_type in field_types.items()]
-
-
-def fields(image: Column) -> Column:
-    """The top-level fields of an object, as a map from name to variant."""
-    return F.try_variant_get(image, "$", "map<string,variant>")
+def plain_texts(value: Column) -> Column:
+    """The texts by name of a variant that was parsed from a plain object."""
+    return F.try_variant_get(value, "$", "map<string,string>")
 
 
-def field_texts(image: Column) -> Column:
-    """The top-level fields of an object, as a map from name to text."""
-    return F.transform_values(fields(image), lambda _, value: value_text(value))
+def exact_texts(text: Column, path: Column | str) -> Column:
+    """The texts by name of the object at ``path`` in valid JSON ``text``, whatever it holds."""
+    values = _marked_member(text, path, "map<string,variant>")
+    return F.transform_values(values, lambda _, value: _marked_text(value))
 
 
-def json_text(image: Column) -> Column:
-    """An object as compact JSON text, each number with the digits it came with."""
-    return F.regexp_replace(F.try_variant_get(image, "$", "string"), f'"{_MARK_IN_JSON}([^"]*)"', "$1")
+def exact_json(text: Column, path: Column | str) -> Column:
+    """The object at ``path`` in valid JSON ``text`` as compact JSON, each number with the digits it came with."""
+    return F.regexp_replace(_marked_member(text, path, "string"), f'"{_MARK_IN_JSON}([^"]*)"', "$1")
 
 
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string that escapes only what JSON requires; SQL null gives ``null``."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    as_it_stands = F.concat(F.lit('"'), text, F.lit('"'))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r'\A[^"\\\x00-\x1f]*+\z'), as_it_stands).otherwise(escaped)
 
 
 def json_array(texts: Column) -> Column:

@@ -69,16 +69,20 @@ def round_to_scale(number: Column, precision: Column, scale: Column) -> Column:
     return let(F.try_add(F.left(digits, kept).try_cast("decimal(38,0)"), carry).cast("string"), rescale)
 
 
+def _whole_part(digits: Column) -> Column:
+    return F.substring_index(F.substring_index(digits, ".", 1), "-", -1)
+
+
 def is_outside(digits: Column, low: int, high: int) -> Column:
     """Whether plain digits lie outside a range around zero, by however small a fraction."""
     limit = F.when(digits.startswith("-"), -low).otherwise(high)
-    whole = F.regexp_extract(digits, r"\d+", 0).try_cast("bigint")
+    whole = _whole_part(digits).try_cast("bigint")
     beyond = whole.isNull() | (whole > limit) | ((whole == limit) & digits.contains("."))
     return F.when(digits.isNotNull(), beyond)
 
 
 def leading_power(digits: Column) -> Column:
     """The power of ten of the first non-zero digit: 2 for 345, -2 for 0.07 and null for zero."""
-    whole = F.regexp_extract(digits, r"\d+", 0)
+    whole = _whole_part(digits)
     fraction_zeros = F.length(F.regexp_extract(digits, r"\.(0*)", 1))
     return F.when(whole != "0", F.length(whole) - 1).when(digits != "0", -fraction_zeros - 1)

@@ -31,6 +31,10 @@ class Location:
     def _files(self):
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, with scheme and authority."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

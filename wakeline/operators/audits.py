@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from wakeline.functions import ddl
 from wakeline.functions.binding import let, with_pinned
-from wakeline.functions.column_types import convert_text, overflows_target
-from wakeline.functions.json_values import field_texts, fields, is_number, value_text
+from wakeline.functions.column_types import can_overflow, convert_text, overflows_target
+from wakeline.functions.json_values import may_hold_string
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import row_changes
+from wakeline.operators.images import holds_number
 from wakeline.operators.ordered import nearest, running, total
 from wakeline.operators.schema_events import definitions, table_changes
 from wakeline.operators.sizing import lookup_side
@@ -22,10 +23,10 @@ SKETCH_BITS = 15
 _TABLE = ["db", "tbl"]
 
 
-def _with_defined_columns(log: DataFrame) -> DataFrame:
-    """Row changes with their ``values`` by name and the ``columns`` of their definition, null if there is none."""
-    defined = lookup_as_of(row_changes(log), definitions(table_changes(log)), _TABLE, "columns")
-    return with_pinned(defined, values=fields(F.col("image")))
+def _with_defined_columns(log: DataFrame, columns: Column) -> DataFrame:
+    """Row changes with ``columns``, computed from their definition's; null if there is no definition."""
+    versions = definitions(table_changes(log)).withColumn("columns", columns)
+    return lookup_as_of(row_changes(log), versions, _TABLE, "columns")
 
 
 def _distinct_findings(changes: DataFrame, findings: Column) -> DataFrame:
@@ -37,30 +38,30 @@ def _distinct_findings(changes: DataFrame, findings: Column) -> DataFrame:
 def changed_fields(log: DataFrame) -> DataFrame:
     """The old and new text of every field that an update changed. An absent field counts as null."""
     pairs = F.map_zip_with(
-        field_texts(F.col("before")),
-        field_texts(F.col("image")),
+        "old_cells",
+        "cells",
         lambda name, old, new: F.struct(name.alias("column_name"), old.alias("old_text"), new.alias("new_text")),
     )
     changed = F.filter(F.map_values(pairs), lambda pair: ~pair["old_text"].eqNullSafe(pair["new_text"]))
-    updates = row_changes(log).where(F.col("before").isNotNull())
+    updates = row_changes(log.where(may_hold_string(F.col("payload"), "u"))).where(F.col("op") == "u")
     return _distinct_findings(updates, changed).select("seq", "column_name", *_TABLE, "old_text", "new_text")
 
 
 def schema_mismatches(log: DataFrame) -> DataFrame:
     """Fields that images have or lack against the definition in force, the trace of a lost schema event."""
-    defined, present = F.col("columns.name"), F.map_keys("values")
+    defined, present = F.col("columns"), F.map_keys("cells")
 
     def problems(problem: str, names: Column) -> Column:
         return F.transform(names, lambda name: F.struct(F.lit(problem).alias("problem"), name.alias("column_name")))
 
-    findings = F.when(defined.isNull(), problems("no_definition", F.array(F.lit("")))).otherwise(
-        F.concat(
-            problems("unknown_field", F.array_except(present, defined)),
-            problems("missing_field", F.array_except(defined, present)),
-        )
+    differences = F.concat(
+        problems("unknown_field", F.array_except(present, defined)),
+        problems("missing_field", F.array_except(defined, present)),
     )
+    # Cells come sorted by name, so one comparison clears a conforming image.
+    findings = F.when(defined.isNull(), problems("no_definition", F.lit([""]))).when(defined != present, differences)
     return (
-        _distinct_findings(_with_defined_columns(log), findings)
+        _distinct_findings(_with_defined_columns(log, F.sort_array("columns.name")), findings)
         .groupBy(*_TABLE, "problem", "column_name")
         .agg(F.count("*").alias("row_changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     )
@@ -70,29 +71,29 @@ def type_overflows(log: DataFrame) -> DataFrame:
     """The columns with values that their target type cannot hold, each with its earliest example."""
 
     def finding(column: Column) -> Column:
-        value = F.col("values")[column["name"]]
-
         def judge(text: Column) -> Column:
             found = F.struct(column["name"].alias("column_name"), column["type_name"], text.alias("text"))
-            return F.when(overflows_target(text, is_number(value), column), found)
+            return F.when(overflows_target(text, holds_number(column["name"]), column), found)
 
-        return let(value_text(value), judge)
+        return let(F.col("cells")[column["name"]], judge)
 
+    changes = _with_defined_columns(log, F.filter("columns", can_overflow))
+    first = (F.min("seq").alias("first_seq"), F.min_by("text", "seq").alias("first_text"))
     return (
-        _distinct_findings(_with_defined_columns(log), F.array_compact(F.transform("columns", finding)))
+        _distinct_findings(changes, F.array_compact(F.transform("columns", finding)))
         .groupBy(*_TABLE, "column_name", "type_name")
-        .agg(F.count("*").alias("overflows"), F.min("seq").alias("first_seq"), F.min_by("text", "seq").alias("first_text"))
+        .agg(F.count("*").alias("overflows"), *first)
     )
 
 
 def field_profile(log: DataFrame) -> DataFrame:
     """Counts, greatest size and estimated distinct values of every field, pooling the databases."""
-    images = row_changes(log).select("seq", "tbl", field_texts(F.col("image")).alias("texts")).dropDuplicates(["seq"])
+    images = row_changes(log).select("seq", "tbl", "cells").dropDuplicates(["seq"])
     text = F.col("text")
     # The sketch skips empty strings, so it is given hashes.
     sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), SKETCH_BITS)
     return (
-        images.select("tbl", F.explode("texts").alias("column_name", "text"))
+        images.select("tbl", F.explode("cells").alias("column_name", "text"))
         .groupBy("tbl", "column_name")
         .agg(
             F.count("*").alias("present_count"),
@@ -118,16 +119,16 @@ def retyped_values(log: DataFrame) -> DataFrame:
     event_counts = lookup_side(events.groupBy(*_TABLE).agg(F.count("*").alias("event_count")))
     passed = events.select(*_TABLE, "seq", F.lit(0).alias("entry_no"), (F.col("event_no") + 1).alias("passed"))
     keyed = key_by_definitions(row_changes(log).join(event_counts, _TABLE), changes)
-    carried = ("event_count", F.zeroifnull("passed").alias("passed"), field_texts(F.col("image")).alias("texts"))
+    carried = ("event_count", F.zeroifnull("passed").alias("passed"), "cells")
     writes = materialize(as_writes(lookup_as_of(keyed, passed, _TABLE, "passed"), *carried, distinct=True))
 
     spans = running(writes, WRITE_KEY, "seq", after={"until": nearest(F.col("passed"))})
     until = F.coalesce("until", "event_count")
     held = spans.where(~F.col("is_delete") & (F.col("passed") < until))
-    held = held.select(*WRITE_KEY, "texts", F.explode(F.sequence("passed", until - 1)).alias("event_no"))
-    values = held.join(events, [*_TABLE, "event_no"]).select("seq", *WRITE_KEY, "texts", F.inline("entries"))
+    held = held.select(*WRITE_KEY, "cells", F.explode(F.sequence("passed", until - 1)).alias("event_no"))
+    values = held.join(events, [*_TABLE, "event_no"]).select("seq", *WRITE_KEY, "cells", F.inline("entries"))
 
-    old_text = F.col("texts")[F.col("column.name")]
+    old_text = F.col("cells")[F.col("column.name")]
     converted = with_pinned(values, old_text=old_text, new_text=convert_text(old_text, F.col("column")))
     return converted.select(
         "seq",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import json_array, json_text
+from wakeline.functions.json_values import json_array
 from wakeline.functions.temporal import floor_div, floor_time
 from wakeline.operators.envelopes import change_headers, merge_type
 from wakeline.operators.ordered import latest_by, running, total
@@ -24,7 +24,7 @@ BATCH_KEY = ("merge_type", "db", "tbl")
 def load_rows(changes: DataFrame, window: Column, *carried: Column) -> DataFrame:
     """Row changes cut down to what a load needs: their ``window``, ``BATCH_KEY``, ``seq`` and ``image`` text."""
     kind = merge_type(F.col("op")).alias("merge_type")
-    return changes.select(window, kind, "db", "tbl", "seq", json_text(F.col("image")).alias("image"), *carried)
+    return changes.select(window, kind, "db", "tbl", "seq", F.col("image_json").alias("image"), *carried)
 
 
 def gather_batches(rows: DataFrame, window: str) -> DataFrame:

@@ -7,43 +7,45 @@ rename moves no data, and a name that is used again means a different table.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions import ddl
 from wakeline.functions.column_types import target_type
 from wakeline.operators import catalog_steps
-from wakeline.operators.ordered import latest_by
+from wakeline.operators.schema_events import mentioned_names
 
 # Tasks receive the module's code itself, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(catalog_steps)
 
 
 def catalog_history(changes: DataFrame) -> DataFrame:
-    """Apply distinct table changes in order, and give each the state of its table afterwards.
+    """Apply distinct table changes in order. Returns a row per change and, without ``seq``, one per final table.
 
-    Whether a change takes effect depends on all earlier ones in its database, so each database is one
-    sorted pass. Spark sorts and spills; a task sees one Arrow batch at a time and remembers only the
-    current tables of one database. ``skipped`` says why a change had no effect, and is null if it had one.
+    ``skipped`` says why a change had no effect, and is null if it had one. That depends on the earlier
+    changes to its name and, through renames, to other names. So each name that no rename mentions is a
+    sorted pass of its own, and a database's other names share one. Spark sorts and spills; a task sees
+    one Arrow batch at a time and remembers only the current tables of one pass.
     """
     kind, columns = F.col("kind"), F.col("columns")
     affected = F.when(kind == "create", ddl.keys_first(columns, F.col("key_columns"))).otherwise(
         F.filter(columns, lambda column: column["name"] == F.col("subject"))
     )
-    steps = changes.select(
+    mentions = changes.select(
         *catalog_steps.PASSED_THROUGH,
         affected.alias("columns"),
         F.when(F.size(columns) > 0, F.col("key_columns")).alias("key_columns"),
+        F.posexplode(mentioned_names()).alias("role", "name"),
     )
-    ordered = steps.repartition("db").sortWithinPartitions("db", "seq", "entry_no")
-    return ordered.mapInArrow(catalog_steps.apply_in_order, catalog_steps.HISTORY_SCHEMA)
+    is_renamed = F.bool_or(kind == "rename").over(Window.partitionBy("db", "name"))
+    steps = mentions.withColumn("lone_name", F.when(~is_renamed, F.col("name"))).where(F.col("role") == 0)
+    ordered = steps.repartition(*catalog_steps.GROUP).sortWithinPartitions(*catalog_steps.GROUP, "seq", "entry_no")
+    return ordered.drop("role", "name").mapInArrow(catalog_steps.apply_in_order, catalog_steps.HISTORY_SCHEMA)
 
 
 def catalog_tables(history: DataFrame) -> DataFrame:
-    """Every table as it finally stands: ``table_id``, ``db``, ``tbl``, ``columns`` and ``dropped_at``."""
-    applied = history.where(F.col("skipped").isNull())
-    states = applied.select("table_id", "db", "tbl", "columns", "dropped_at", "seq", "entry_no")
-    return latest_by(states, ["table_id"], F.struct("seq", "entry_no")).drop("seq", "entry_no")
+    """Every table as it finally stands. A column lists all ``types`` it has had; ``dropped_at`` is by column name."""
+    return history.where(F.col("seq").isNull()).select("table_id", "db", "tbl", "columns", "dropped_at")
 
 
 def catalog_columns(history: DataFrame) -> DataFrame:
@@ -68,8 +70,9 @@ def skipped_changes(history: DataFrame) -> DataFrame:
 
 def name_bindings(history: DataFrame) -> DataFrame:
     """What a name means from each position on: a ``binding`` of table id and key columns, or null."""
-    binding = F.when(F.col("table_id").isNotNull(), F.struct("table_id", "key_columns"))
-    named = history.select("db", "tbl", "seq", "entry_no", binding.alias("binding"))
-    renames = history.where((F.col("kind") == "rename") & F.col("skipped").isNull())
-    vacated = renames.select("db", F.col("subject").alias("tbl"), "seq", "entry_no")
-    return named.unionByName(vacated, allowMissingColumns=True)
+    is_new_name = F.col("role") == 0
+    binding = F.when(is_new_name & F.col("table_id").isNotNull(), F.struct("table_id", "key_columns"))
+    changes = history.where(F.col("seq").isNotNull())
+    mentions = changes.select("*", F.posexplode(mentioned_names()).alias("role", "name"))
+    affected = mentions.where(is_new_name | F.col("skipped").isNull())
+    return affected.select("db", F.col("name").alias("tbl"), "seq", "entry_no", binding.alias("binding"))

@@ -1,4 +1,4 @@
-"""The one step that runs in Python: a pass over table changes that Spark has partitioned and sorted.
+"""A pass in Python over table changes that Spark has partitioned and sorted.
 
 This module is shipped to the executors by value and must not import the rest of the package.
 """
@@ -6,55 +6,63 @@ This module is shipped to the executors by value and must not import the rest of
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 
 _TEXT, _LONG = pa.string(), pa.int64()
-_CHANGE = [("db", _TEXT), ("seq", _LONG), ("entry_no", pa.int32()), ("tbl", _TEXT), ("kind", _TEXT), ("subject", _TEXT)]
-_TYPE = pa.struct([("seq", _LONG), ("type_name", _TEXT), ("length", _LONG), ("scale", _LONG)])
-_COLUMN = pa.struct([("name", _TEXT), ("is_key", pa.bool_()), ("types", pa.list_(_TYPE))])
+_CHANGE = {"db": _TEXT, "seq": _LONG, "entry_no": pa.int32(), "tbl": _TEXT, "kind": _TEXT, "subject": _TEXT}
+_TYPE = pa.struct({"seq": _LONG, "type_name": _TEXT, "length": _LONG, "scale": _LONG})
+_COLUMN = pa.struct({"name": _TEXT, "is_key": pa.bool_(), "types": pa.list_(_TYPE)})
 _HISTORY = pa.schema(
-    [
-        *_CHANGE,
-        ("skipped", _TEXT),
-        ("key_columns", pa.list_(_TEXT)),
-        ("table_id", _TEXT),
-        ("columns", pa.list_(_COLUMN)),
-        ("dropped_at", pa.map_(_TEXT, _LONG)),
-    ]
+    {
+        **_CHANGE,
+        "skipped": _TEXT,
+        "key_columns": pa.list_(_TEXT),
+        "table_id": _TEXT,
+        "columns": pa.list_(_COLUMN),
+        "dropped_at": pa.map_(_TEXT, _LONG),
+    }
 )
+_ROWS_PER_BATCH = 4096
 
-PASSED_THROUGH = [name for name, _ in _CHANGE]
+PASSED_THROUGH = list(_CHANGE)
+GROUP = ("db", "lone_name")
 HISTORY_SCHEMA = from_arrow_schema(_HISTORY)
 
 
 def apply_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each change the table that its name then means, and the key columns that its rows then have."""
-    db, tables, key_columns = None, {}, {}
-    for batch in batches:
-        history = []
-        for change in batch.to_pylist():
-            if change["db"] != db:
-                db, tables, key_columns = change["db"], {}, {}
-            name = change["tbl"]
-            if change["key_columns"] is not None:
-                key_columns[name] = change["key_columns"]
-            outcome = {"skipped": _apply(tables, change), "key_columns": key_columns.get(name), "columns": None}
-            history.append(change | outcome | tables.get(name, {}))
-        yield pa.RecordBatch.from_pylist(history, _HISTORY)
+    """Turn changes that are sorted by ``GROUP`` and position into history rows."""
+    changes = (change for batch in batches for change in batch.to_pylist())
+    history = (row for _, group in groupby(changes, itemgetter(*GROUP)) for row in _history(group))
+    for rows in batched(history, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows, _HISTORY)
+
+
+def _history(changes: Iterable[dict]) -> Iterator[dict]:
+    """Each change with the table and key columns that its name then has, followed by the final tables."""
+    tables, key_columns = {}, {}
+    for change in changes:
+        name = change["tbl"]
+        if change["key_columns"] is not None:
+            key_columns[name] = change["key_columns"]
+        outcome = {"skipped": _apply(tables, change), "key_columns": key_columns.get(name), "columns": None}
+        yield change | outcome | {"table_id": tables.get(name, {}).get("table_id")}
+    for name, table in tables.items():
+        yield table | {"tbl": name, "columns": list(table["columns"].values())}
 
 
 def _apply(tables: dict[str, dict], change: dict) -> str | None:
-    """Apply one change to a database's tables. Returns the reason if it has no effect."""
+    """Apply one change to the tables by name. Returns the reason if it has no effect."""
     kind, name = change["kind"], change["tbl"]
     if kind in ("change", "other"):
         return "not_translated"
     if kind in ("create", "rename") and name in tables:
         return "table_exists"
     if kind == "create":
-        columns = [_column(listed, change, listed["name"] in change["key_columns"]) for listed in change["columns"]]
-        tables[name] = {"table_id": f"{change['seq']}:{change['entry_no']}", "columns": columns, "dropped_at": {}}
+        tables[name] = _new_table(change)
         return None
     source = change["subject"] if kind == "rename" else name
     if source not in tables:
@@ -65,24 +73,31 @@ def _apply(tables: dict[str, dict], change: dict) -> str | None:
     return _alter(tables[name], change)
 
 
+def _new_table(change: dict) -> dict:
+    columns = (_column(listed, change, listed["name"] in change["key_columns"]) for listed in change["columns"])
+    return {
+        "db": change["db"],
+        "table_id": f"{change['seq']}:{change['entry_no']}",
+        "columns": {column["name"]: column for column in columns},
+        "dropped_at": {},
+    }
+
+
 def _alter(table: dict, change: dict) -> str | None:
-    """Add, drop or retype a column. Lists are replaced, not edited, as earlier history rows share them."""
     kind, name, columns = change["kind"], change["subject"], table["columns"]
-    present = next((column for column in columns if column["name"] == name), None)
     if kind == "add":
-        if present:
+        if name in columns:
             return "column_exists"
-        table["columns"] = [*columns, _column(change["columns"][0], change)]
-    elif not present:
+        columns[name] = _column(change["columns"][0], change)
+    elif name not in columns:
         return "no_column"
     elif kind == "modify":
-        retyped = present | {"types": present["types"] + _column(change["columns"][0], change)["types"]}
-        table["columns"] = [retyped if column is present else column for column in columns]
-    elif present["is_key"]:
+        columns[name]["types"] += _column(change["columns"][0], change)["types"]
+    elif columns[name]["is_key"]:
         return "key_column"
     else:
-        table["columns"] = [column for column in columns if column is not present]
-        table["dropped_at"] = table["dropped_at"] | {name: change["seq"]}
+        del columns[name]
+        table["dropped_at"][name] = change["seq"]
     return None
 
 

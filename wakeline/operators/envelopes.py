@@ -8,21 +8,24 @@ Only the structure decides, never words that happen to occur inside a value.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
+from wakeline.functions.binding import with_pinned
 from wakeline.functions.json_values import (
     integer_at,
     is_object,
     json_record,
     may_hold_string,
-    object_at,
+    member,
     string_at,
-    with_json_object,
+    with_document,
 )
 from wakeline.functions.temporal import epoch_millis
+from wakeline.operators.images import with_images
 
 # Insert, snapshot read, update and delete.
 OPS = ("c", "r", "u", "d")
@@ -39,16 +42,18 @@ def merge_type(op: Column) -> Column:
 
 
 def is_schema_event(envelope: Column) -> Column:
-    return F.try_variant_get(envelope, "$.historyRecord", "string").isNotNull()
+    return member(envelope, "$.historyRecord", "string").isNotNull()
 
 
-def decode_lines(log: DataFrame, exact_numbers: bool = False) -> DataFrame:
-    """Add each ``payload``'s ``envelope``, ``db``, ``tbl``, ``op``, ``ts_ms`` and ``shape``.
+@cache
+def _names() -> dict[str, Column]:
+    paths = {"db": "$.source.db", "tbl": "$.source.table", "op": "$.op"}
+    return {name: string_at(F.col("envelope"), path) for name, path in paths.items()}
 
-    The shape is ``ROW``, ``SCHEMA``, or the first defect: not_object, no_source, bad_op or no_image.
-    """
-    envelope = F.col("envelope")
-    db, tbl, op = (string_at(envelope, path) for path in ("$.source.db", "$.source.table", "$.op"))
+
+@cache
+def _time_and_shape() -> dict[str, Column]:
+    envelope, db, tbl, op = map(F.col, ("envelope", "db", "tbl", "op"))
     has_image = F.when(op == "d", is_object(envelope, "$.before")).otherwise(is_object(envelope, "$.after"))
     shape = (
         F.when(envelope.isNull(), "not_object")
@@ -58,19 +63,19 @@ def decode_lines(log: DataFrame, exact_numbers: bool = False) -> DataFrame:
         .when(has_image, ROW)
         .otherwise("no_image")
     )
-    header = {"db": db, "tbl": tbl, "op": op, "ts_ms": integer_at(envelope, "$.ts_ms"), "shape": shape}
-    return with_json_object(log, "envelope", F.col("payload"), exact_numbers).withColumns(header)
+    return {"ts_ms": integer_at(envelope, "$.ts_ms"), "shape": shape}
 
 
-def is_malformed() -> Column:
-    return ~F.col("shape").isin(ROW, SCHEMA)
+def decode_lines(log: DataFrame) -> DataFrame:
+    """Parse each ``payload`` once, and add its ``envelope``, ``db``, ``tbl``, ``op``, ``ts_ms`` and ``shape``.
+
+    The shape is ``ROW``, ``SCHEMA``, or the first defect: not_object, no_source, bad_op or no_image.
+    """
+    return with_pinned(with_document(log, "envelope", F.col("payload")), **_names()).withColumns(_time_and_shape())
 
 
-def with_images(lines: DataFrame) -> DataFrame:
-    """Add ``image`` and, for updates, ``before`` to lines that were decoded with exact numbers."""
-    envelope, op = F.col("envelope"), F.col("op")
-    before, after = object_at(envelope, "$.before"), object_at(envelope, "$.after")
-    return lines.withColumns({"image": F.when(op == "d", before).otherwise(after), "before": F.when(op == "u", before)})
+def is_malformed() -> Column:
+    return ~F.col("shape").isin(ROW, SCHEMA)
 
 
 def change_headers(log: DataFrame) -> DataFrame:
@@ -84,7 +89,7 @@ def row_changes(log: DataFrame, tables: Sequence[str] | None = None) -> DataFram
     if tables is not None:
         log = log.where(may_hold_string(F.col("payload"), *tables))
         wanted = F.col("tbl").isin(*tables) & wanted
-    return with_images(decode_lines(log, exact_numbers=True).where(wanted)).drop("shape", "envelope", "payload")
+    return with_images(decode_lines(log).where(wanted)).drop("shape", "envelope")
 
 
 def encode_envelope(table: str) -> Column:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import member, string_at, value_number, with_json_object
+from wakeline.functions.json_values import exact_texts, integer_at, is_number, member, string_at, with_document
+from wakeline.functions.numbers import round_to_type
 from wakeline.functions.temporal import MICROS_PER_SECOND, epoch_micros, floor_time
-from wakeline.operators.envelopes import ROW, decode_lines, with_images
+from wakeline.operators.envelopes import ROW, decode_lines
+from wakeline.operators.images import with_images
 from wakeline.operators.sizing import lookup_side
 
 # Where messages go when no topic is named, and where loads are announced.
@@ -34,19 +36,19 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     Null values are the markers that follow deletes in a compacted topic, and are dropped.
     """
     valued = messages.where(F.col("msg_value").isNotNull()).withColumn("payload", content())
-    shape = F.col("shape")
+    envelope, payload, shape = map(F.col, ("envelope", "payload", "shape"))
+    digits = F.when(is_number(member(envelope, "$.source.pos")), exact_texts(payload, "$.source")["pos"])
     decoded = {
-        "pos": value_number(member(F.col("envelope"), "$.source.pos"), "bigint"),
-        "reason": F.when(F.col("payload").isNull(), "bad_encoding").when(shape != ROW, shape),
+        "pos": F.coalesce(integer_at(envelope, "$.source.pos"), round_to_type(digits, "bigint")),
+        "reason": F.when(payload.isNull(), "bad_encoding").when(shape != ROW, shape),
     }
-    lines = with_images(decode_lines(valued, exact_numbers=True)).withColumns(decoded)
-    return lines.drop("envelope", "payload", "shape", "before")
+    return with_images(decode_lines(valued)).withColumns(decoded).drop("envelope", "payload", "shape")
 
 
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages at or above their partition's ``next_offset``, or all of a partition that has none."""
     next_offset = F.col("next_offset")
-    placed = messages.join(offsets, PARTITION, "left")
+    placed = messages.join(lookup_side(offsets), PARTITION, "left")
     return placed.where(next_offset.isNull() | (F.col("msg_offset") >= next_offset)).select(*messages.columns)
 
 
@@ -89,7 +91,7 @@ def notice_records(loads: DataFrame) -> DataFrame:
 
 def notice_slots(messages: DataFrame, gap_seconds: int) -> DataFrame:
     """The readable notices in the layout of :func:`fold_slots`. A slot is as long as the gap, so it is never split."""
-    notices = with_json_object(messages.where(F.col("topic") == NOTICE_TOPIC), "notice", content(), exact_numbers=False)
+    notices = with_document(messages.where(F.col("topic") == NOTICE_TOPIC), "notice", content())
     notice, time = F.col("notice"), F.col("msg_time")
     return notices.select(
         string_at(notice, "$.db").alias("db"),

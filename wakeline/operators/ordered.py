@@ -71,7 +71,7 @@ class _Scan:
         return F.col(order) if self.looks_back else F.bitwise_not(order)
 
     def frame(self, keys: Sequence[str], order: str) -> WindowSpec:
-        ordered = Window.partitionBy(*keys).orderBy(F.asc(order) if self.looks_back else F.desc(order))
+        ordered = Window.partitionBy(*reversed(keys)).orderBy(F.asc(order) if self.looks_back else F.desc(order))
         return ordered.rangeBetween(Window.unboundedPreceding, -1)
 
     def result(self, keys: Sequence[str], order: str, carried: Column) -> Column:
@@ -152,8 +152,9 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Column | str, **total
     """One row per key: that with the highest ``order``, plus any further aggregates given by name.
 
     This is an aggregation and not a window, so a hot key shrinks to one row per task before the shuffle.
+    ``keys`` go from coarse to fine. Spark sorts fastest by the finest, so they are grouped in reverse.
     """
     carried = [name for name in rows.columns if name not in keys and name not in totals]
     aggregates = (aggregate.alias(name) for name, aggregate in totals.items())
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*carried), order).alias("_latest"), *aggregates)
+    latest = rows.groupBy(*reversed(keys)).agg(F.max_by(F.struct(*carried), order).alias("_latest"), *aggregates)
     return latest.select(*keys, "_latest.*", *totals)

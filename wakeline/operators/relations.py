@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import field
 from wakeline.operators.as_of import merge_as_of
 from wakeline.operators.envelopes import row_changes
+from wakeline.operators.images import field
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.writes import WRITE_KEY, as_writes, keyed_changes
 from wakeline.workspace import materialize
@@ -31,7 +31,7 @@ def orphans(log: DataFrame, links: Sequence[Link]) -> DataFrame:
             *(
                 F.when(
                     F.col("tbl") == link.child,
-                    F.struct(F.lit(link.parent).alias("parent"), field(F.col("image"), link.field).alias("parent_key")),
+                    F.struct(F.lit(link.parent).alias("parent"), field(link.field).alias("parent_key")),
                 )
                 for link in links
             )
@@ -54,11 +54,10 @@ def inserts_with_parent(log: DataFrame, link: Link, parent_fields: Mapping[str,
 
     Returns ``seq``, ``db``, ``parent_key``, ``parent_seq`` and ``parent_fields``, given as output name to field.
     """
-    image = F.col("image")
     inserts = row_changes(log, [link.child]).where(F.col("op") == "c")
-    inserts = inserts.select("seq", "db", field(image, link.field).alias("row_key")).dropDuplicates(["seq"])
+    inserts = inserts.select("seq", "db", field(link.field).alias("row_key")).dropDuplicates(["seq"])
     details = F.struct(
-        F.col("seq").alias("parent_seq"), *(field(image, source).alias(name) for name, source in parent_fields.items())
+        F.col("seq").alias("parent_seq"), *(field(source).alias(name) for name, source in parent_fields.items())
     )
     versions = as_writes(keyed_changes(log, [link.parent]), details.alias("parent"), distinct=True)
     versions = versions.withColumn("parent", F.when(~F.col("is_delete"), F.col("parent")))

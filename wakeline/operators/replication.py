@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.column_types import convert_text
-from wakeline.functions.json_values import field_texts
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import SCHEMA, is_malformed
 from wakeline.operators.ordered import latest_by
@@ -20,21 +19,22 @@ from wakeline.operators.sizing import lookup_side
 from wakeline.operators.writes import as_writes, with_row_keys
 
 REPLICA_KEY = ("table_id", "row_key")
+BOUND_INPUTS = ("seq", "db", "tbl", "op", "payload", "cells", "old_cells")
 
 
 def bind_changes(changes: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Find each change's ``table_id`` and row keys, and replace its images by ``cells``.
+    """Find each change's ``table_id`` and row keys, and keep the ``cells`` of its upsert.
 
     ``unapplied`` is no_table or no_key for a change that makes no write, and null otherwise.
     """
     binding = F.col("binding")
-    keyed = with_row_keys(lookup_as_of(changes, bindings, ["db", "tbl"], "binding"), binding["key_columns"])
+    keyed = with_row_keys(lookup_as_of(changes, bindings, ["db", "tbl"], "binding"), "binding.key_columns")
     bound = {
         "table_id": binding["table_id"],
-        "cells": F.when(F.col("row_key").isNotNull() & (F.col("op") != "d"), field_texts(F.col("image"))),
+        "cells": F.when(F.col("row_key").isNotNull() & (F.col("op") != "d"), F.col("cells")),
         "unapplied": F.when(binding.isNull(), "no_table").when(F.col("row_key").isNull(), "no_key"),
     }
-    return keyed.withColumns(bound).drop("binding", "image", "before")
+    return keyed.withColumns(bound).drop("binding", "image", "image_json", "old_cells")
 
 
 def bind_lines(lines: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -43,8 +43,10 @@ def bind_lines(lines: DataFrame, bindings: DataFrame) -> DataFrame:
     ``unapplied`` can also be malformed, schema or unlisted. Only lines that need looking into keep their payload.
     """
     shape = F.col("shape")
-    passed_over = F.when(is_malformed(), "malformed").when(shape == SCHEMA, "schema").when(~F.col("is_listed"), "unlisted")
-    bound = bind_changes(lines.select("seq", "db", "tbl", "op", "payload", "image", "before", passed_over.alias("passed_over")), bindings)
+    passed_over = (
+        F.when(is_malformed(), "malformed").when(shape == SCHEMA, "schema").when(~F.col("is_listed"), "unlisted")
+    )
+    bound = bind_changes(lines.select(*BOUND_INPUTS, passed_over.alias("passed_over")), bindings)
     unapplied = F.coalesce("passed_over", "unapplied")
     settled = {
         "unapplied": unapplied,

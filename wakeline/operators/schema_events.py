@@ -6,13 +6,15 @@ A *table change* is one entry of an event's ``tableChanges``. It is identified b
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import ddl
 from wakeline.functions.binding import let, with_pinned
 from wakeline.functions.column_types import replica_type, target_type
-from wakeline.functions.json_values import may_hold_string, string_at, with_json_object
+from wakeline.functions.json_values import may_hold_string, member, string_at, with_document
 from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines, is_malformed, is_schema_event
 
 _ENTRIES = """array<struct<type: string, id: string, `table`: struct<
@@ -45,22 +47,25 @@ def _table_change(entry: Column, index: Column, statement: Column) -> Column:
     return F.when(entry["id"].rlike(_TABLE_ID), let(_counted_columns(entry["table"]["columns"]), describe))
 
 
-def _with_history(lines: DataFrame) -> DataFrame:
-    """Add ``is_readable``, ``ddl`` and the array ``changes`` from the history record of each ``envelope``."""
-    record = string_at(F.col("envelope"), "$.historyRecord")
+@cache
+def _history_parts() -> dict[str, Column]:
     history = F.col("history")
-    statement = string_at(history, "$.ddl")
-    entries = F.try_variant_get(history, "$.tableChanges", _ENTRIES)
+    statement, entries = string_at(history, "$.ddl"), member(history, "$.tableChanges", _ENTRIES)
     changes = F.array_compact(F.transform(entries, lambda entry, index: _table_change(entry, index, statement)))
-    parsed = with_json_object(lines, "history", record, exact_numbers=False)
-    return with_pinned(parsed, is_readable=history.isNotNull(), ddl=statement, changes=changes).drop("history")
+    return {"is_readable": history.isNotNull(), "ddl": statement, "changes": changes}
+
+
+def _with_history(lines: DataFrame) -> DataFrame:
+    """Add ``is_readable``, ``ddl`` and the array ``changes`` from the history record of each ``envelope``."""
+    parsed = with_document(lines, "history", string_at(F.col("envelope"), "$.historyRecord"))
+    return with_pinned(parsed, **_history_parts()).drop("history")
 
 
 def schema_entries(log: DataFrame) -> DataFrame:
     """One row per distinct table change, and one with ``entry_no`` 0 for each schema event that has none."""
     payload = F.col("payload")
     candidates = log.where(may_hold_string(payload, "historyRecord")).select("seq", "payload")
-    events = with_json_object(candidates, "envelope", payload, exact_numbers=False)
+    events = with_document(candidates, "envelope", payload)
     events = _with_history(events.where(is_schema_event(F.col("envelope"))))
     entries = events.select("seq", "payload", "is_readable", "ddl", F.inline_outer("changes"))
     entries = entries.select("*", "action.*").drop("action").withColumn("entry_no", F.zeroifnull("entry_no"))
@@ -72,7 +77,7 @@ def only_table_changes(entries: DataFrame) -> DataFrame:
 
 
 def table_changes(log: DataFrame) -> DataFrame:
-    """The distinct table changes, each with its ``kind`` and ``subject`` from :func:`wakeline.functions.ddl.classify`."""
+    """The distinct table changes, each with the ``kind`` and ``subject`` that ``ddl.classify`` gives it."""
     return only_table_changes(schema_entries(log))
 
 
@@ -81,6 +86,11 @@ def definitions(changes: DataFrame) -> DataFrame:
     return changes.where(F.size("columns") > 0)
 
 
+def mentioned_names() -> Column:
+    """A table change's table, followed by the old table if it is a rename."""
+    return F.when(F.col("kind") == "rename", F.array("tbl", "subject")).otherwise(F.array("tbl"))
+
+
 def route_lines(log: DataFrame) -> DataFrame:
     """Give every line one ``route``: rows, schema, excluded (a column rename) or rejected, with a ``reason``."""
     shape = F.col("shape")

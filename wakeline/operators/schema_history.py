@@ -11,7 +11,7 @@ from wakeline.operators.as_of import lookup_as_of, merge_as_of
 from wakeline.operators.catalog import catalog_history, catalog_tables
 from wakeline.operators.chains import follow_chains
 from wakeline.operators.ordered import latest_by
-from wakeline.operators.schema_events import definitions
+from wakeline.operators.schema_events import definitions, mentioned_names
 from wakeline.operators.sizing import lookup_side
 from wakeline.workspace import materialize
 
@@ -42,9 +42,8 @@ def _with_previous(entries: DataFrame, versions: DataFrame, value: str) -> DataF
 
 def current_tables(changes: DataFrame) -> DataFrame:
     """The last definition of every table that has not been dropped or renamed away since."""
-    tbl = F.col("tbl")
-    names = F.when(F.col("kind") == "rename", F.array(tbl, "subject")).otherwise(F.array(tbl))
-    mentions = changes.select("db", "seq", "entry_no", "key_columns", "columns", F.posexplode(names).alias("role", "tbl"))
+    names = F.posexplode(mentioned_names()).alias("role", "tbl")
+    mentions = changes.select("db", "seq", "entry_no", "key_columns", "columns", names)
     last = latest_by(mentions, _TABLE, F.struct("seq", "entry_no", -F.col("role")))
     return definitions(last.where(F.col("role") == 0)).drop("role")
 

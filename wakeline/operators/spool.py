@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import with_pinned
-from wakeline.functions.json_values import field, is_json_object, with_json_object
+from wakeline.functions.json_values import is_json_object
 from wakeline.functions.temporal import epoch_micros
 from wakeline.operators.batching import BATCH_KEY, load_label, with_request
 from wakeline.operators.envelopes import MERGE_TYPES
+from wakeline.operators.images import field, with_bare_image
 from wakeline.operators.ordered import latest_by, lowest, running
+from wakeline.operators.sizing import lookup_side
 from wakeline.workspace import materialize
 
 # What the spool puts between the rows of a batch.
@@ -63,11 +65,11 @@ def spool_requests(batches: DataFrame) -> DataFrame:
 
 
 def table_pieces(spool: DataFrame, table: str, key_field: str) -> DataFrame:
-    """The pieces loaded into one table, each with its parsed ``image`` and ``row_id``, or a ``reason`` to skip it."""
+    """The pieces loaded into one table, each with its image and ``row_id``, or a ``reason`` to skip it."""
     batches = distinct_batches(spool.where((F.col("tbl") == table) & F.col("merge_type").isin(*MERGE_TYPES)))
-    image = F.col("image")
-    parsed = with_pinned(with_json_object(split_pieces(batches), "image", F.col("piece")), row_id=field(image, key_field))
-    return parsed.withColumn("reason", F.when(image.isNull(), "not_object").when(F.col("row_id").isNull(), "no_key"))
+    row_id = field(key_field)
+    reason = F.when(F.col("cells").isNull(), "not_object").when(row_id.isNull(), "no_key")
+    return with_bare_image(split_pieces(batches), F.col("piece")).withColumns({"row_id": row_id, "reason": reason})
 
 
 def replay_pieces(pieces: DataFrame) -> DataFrame:
@@ -110,7 +112,8 @@ def load_cost_lines(spool: DataFrame, attempts: DataFrame, test_from: Column) ->
 
     One aggregation gives both: the mean squared error of a line follows from the test set's moments.
     """
-    sizes = distinct_batches(spool.select("batch_id", "merge_type", F.zeroifnull(F.octet_length("row_data")).alias("size")))
+    size = F.zeroifnull(F.octet_length("row_data")).alias("size")
+    sizes = lookup_side(distinct_batches(spool.select("batch_id", "merge_type", size)))
     examples = attempts.where(_succeeded() & F.col("load_ms").isNotNull()).join(sizes, "batch_id")
     is_test = F.col("started_at") >= test_from
     kilobytes, millis = F.col("size") / 1024, F.col("load_ms").cast("double")

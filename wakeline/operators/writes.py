@@ -7,12 +7,12 @@ is an upsert or a delete of one key, and an update that changes the key makes on
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.binding import let, with_pinned
-from wakeline.functions.json_values import fields, value_text
+from wakeline.functions.binding import with_pinned
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import row_changes
 from wakeline.operators.ordered import latest_by
@@ -21,30 +21,32 @@ from wakeline.operators.schema_events import definitions, table_changes
 WRITE_KEY = ("db", "tbl", "row_key")
 
 
-def row_key(image: Column, key_columns: Column) -> Column:
+@cache
+def _row_key(cells: str, key_columns: str) -> Column:
     r"""The key fields' texts joined by ``|``, with ``\`` and ``|`` escaped; null if any is missing."""
 
-    def texts(values: Column) -> Column:
-        return F.transform(key_columns, lambda name: F.regexp_replace(value_text(values[name]), r"[\\|]", r"\\$0"))
+    def extend(key: Column, name: Column) -> Column:
+        text = F.col(cells)[name]
+        for special in "\\|":
+            text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
+        return F.concat(key, F.lit("|"), text)
 
-    def joined(parts: Column) -> Column:
-        return F.when((F.size(parts) > 0) & F.forall(parts, F.isnotnull), F.array_join(parts, "|"))
+    return F.when(F.size(key_columns) > 0, F.substr(F.aggregate(key_columns, F.lit(""), extend), F.lit(2)))
 
-    return let(let(fields(image), texts), joined)
 
+def with_row_keys(changes: DataFrame, key_columns: str) -> DataFrame:
+    """Add ``row_key``, and ``old_row_key`` where an update moves the row to another key.
 
-def with_row_keys(changes: DataFrame, key_columns: Column) -> DataFrame:
-    """Add ``row_key``, and ``old_row_key`` where an update moves the row to another key."""
-    keyed = with_pinned(
-        changes, row_key=row_key(F.col("image"), key_columns), old_row_key=row_key(F.col("before"), key_columns)
-    )
+    ``key_columns`` is the column that holds the names of each change's key fields.
+    """
+    keyed = with_pinned(changes, row_key=_row_key("cells", key_columns), old_row_key=_row_key("old_cells", key_columns))
     return keyed.withColumn("old_row_key", F.when(F.col("old_row_key") != F.col("row_key"), F.col("old_row_key")))
 
 
 def key_by_definitions(changes: DataFrame, schema_changes: DataFrame) -> DataFrame:
     """Add the row keys of each change, by the last definition of its table before it."""
     defined = lookup_as_of(changes, definitions(schema_changes), ["db", "tbl"], "key_columns")
-    return with_row_keys(defined, F.col("key_columns")).drop("key_columns")
+    return with_row_keys(defined, "key_columns").drop("key_columns")
 
 
 def keyed_changes(log: DataFrame, tables: Sequence[str] | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import fields, json_text, typed_fields
 from wakeline.operators import capture
 from wakeline.operators.batching import extents
 from wakeline.operators.envelopes import MERGE_TYPES, encode_envelope, merge_type, row_changes, typed_envelope
+from wakeline.operators.images import typed_fields
 from wakeline.operators.writes import keyed_changes
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sources.control import read_control_table
@@ -56,7 +56,7 @@ def route_events(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def decode_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row changes of all tables as one table, with merge type, upsert flag, row keys and image."""
-    op, image = F.col("op"), F.col("image")
+    op = F.col("op")
     decoded = keyed_changes(read_log(spark, data_dir)).select(
         "seq",
         "db",
@@ -67,8 +67,8 @@ def decode_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         (op != "d").alias("is_upsert"),
         "row_key",
         "old_row_key",
-        F.size(fields(image)).alias("field_count"),
-        json_text(image).alias("image"),
+        F.size("cells").alias("field_count"),
+        F.col("image_json").alias("image"),
     )
     return decoded.dropDuplicates(["seq"])
 
@@ -78,7 +78,7 @@ def typed_table_extract(
 ) -> DataFrame:
     """One table's changes out of the mixed log, in typed columns that keep every decimal digit."""
     changes = row_changes(read_log(spark, data_dir), [table])
-    return changes.select("seq", "db", "op", *typed_fields(F.col("image"), field_types)).dropDuplicates(["seq"])
+    return changes.select("seq", "db", "op", *typed_fields(field_types)).dropDuplicates(["seq"])
 
 
 def multi_table_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

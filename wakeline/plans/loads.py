@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import typed_fields
 from wakeline.functions.temporal import moment
 from wakeline.operators import batching, spool
+from wakeline.operators.images import typed_fields
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.outbox import BulkLoader
 from wakeline.sources.tables import INVOICE_KEY, read_log, read_table, stream_log
@@ -68,7 +68,7 @@ def spool_replay(spark: SparkSession, data_dir: str, output: str | None = None)
     """Rebuild and store the purchase table from its spooled batches, quarantining the pieces that cannot be used."""
     folder, reason = output_location(spark, output, "spool-replay"), F.col("reason")
     pieces = spool.table_pieces(read_table(spark, data_dir, "load_spool"), "purchase", "id")
-    pieces = materialize(pieces.select("*", *typed_fields(F.col("image"), REPLAYED_FIELDS)).drop("image"))
+    pieces = materialize(pieces.select("*", *typed_fields(REPLAYED_FIELDS)).drop("image", "cells"))
     set_aside = pieces.where(reason.isNotNull()).select("batch_id", "piece_no", "db", "reason", "piece")
     BatchFolder(folder / "quarantine").publish(set_aside)
     rows = spool.replay_pieces(pieces.where(reason.isNull()).drop("piece", "reason", "tbl"))

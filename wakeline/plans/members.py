@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import field, json_text, typed_fields
 from wakeline.operators import audits
 from wakeline.operators.capture import listed_databases, only_listed
+from wakeline.operators.images import field, typed_fields
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.relations import Link, inserts_with_parent, orphans
 from wakeline.operators.writes import WRITE_KEY, as_writes, keyed_changes, live_rows
@@ -33,14 +33,14 @@ PURCHASE_FIELDS = {
 
 def replica_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many purchases each database holds after replaying the log, and for how much."""
-    total = field(F.col("image"), "total", PURCHASE_FIELDS["total"]).alias("total")
+    total = field("total", PURCHASE_FIELDS["total"]).alias("total")
     purchases = live_rows(as_writes(keyed_changes(read_log(spark, data_dir), ["purchase"]), total))
     return purchases.groupBy("db").agg(F.count("*").alias("purchases"), F.sum("total").alias("total_amount"))
 
 
 def latest_per_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the log of all tables to the last write per primary key, keeping deletes as tombstones."""
-    writes = as_writes(keyed_changes(read_log(spark, data_dir)), json_text(F.col("image")).alias("image"), distinct=True)
+    writes = as_writes(keyed_changes(read_log(spark, data_dir)), F.col("image_json").alias("image"), distinct=True)
     compacted = latest_by(writes, WRITE_KEY, "seq", write_count=F.count("*")).select(
         *WRITE_KEY,
         F.col("seq").alias("last_seq"),
@@ -61,7 +61,7 @@ def merge_member_tables(
     """Consolidate one table from all listed databases into a typed table. Fields a member lacks are null."""
     listed = listed_databases(read_table(spark, data_dir, "sync_config"))
     changes = only_listed(keyed_changes(read_log(spark, data_dir), [table]), listed)
-    rows = live_rows(as_writes(changes, F.struct(*typed_fields(F.col("image"), field_types)).alias("row")))
+    rows = live_rows(as_writes(changes, F.struct(*typed_fields(field_types)).alias("row")))
     merged = rows.select("db", "row_key", F.col("seq").alias("last_seq"), "row.*")
     return BatchFolder(output_location(spark, output, "merged-table")).publish(merged)
 

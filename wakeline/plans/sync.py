@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wakeline.location import Location
 from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
 from wakeline.operators.catalog import catalog_history, catalog_tables, name_bindings
-from wakeline.operators.envelopes import decode_lines, row_changes, with_images
+from wakeline.operators.envelopes import decode_lines, row_changes
+from wakeline.operators.images import with_images
 from wakeline.operators.replication import bind_changes, bind_lines, fold_rows, line_fates, replica_writes
 from wakeline.operators.schema_events import table_changes
 from wakeline.sinks.folders import BatchFolder
@@ -17,7 +18,7 @@ from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.archive import read_archive, write_archive
 from wakeline.sources.control import read_control_table
 from wakeline.sources.replay import even_cuts, replay
-from wakeline.sources.tables import read_log, read_table, stream_files, stream_log
+from wakeline.sources.tables import read_log, read_table, stream_log, stream_log_files, table_path
 from wakeline.streaming.load_jobs import NoticeJob, RowLoadJob
 from wakeline.streaming.log_jobs import StatementJob
 from wakeline.streaming.sync import SyncJob
@@ -27,7 +28,7 @@ from wakeline.workspace import materialize, output_location
 def run_sync(spark: SparkSession, control: str, source: str, output: str, progress: str) -> SyncJob:
     """Bring the replicas in ``output`` up to date with the log files in ``source``, resuming from ``progress``."""
     job = SyncJob(read_control_table(spark, control), Location(spark, output), Location(spark, progress))
-    return job.run(stream_files(spark, source, "change_log"))
+    return job.run(stream_log_files(spark, source))
 
 
 def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, output: str) -> DataFrame:
@@ -37,7 +38,7 @@ def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, outp
     replicas = ReplicaSet(target / "replicas")
     run_id = replicas.next_batch_id()
     history = replicas.store_history(catalog_history(only_listed(table_changes(log), listed)), run_id)
-    lines = with_listed_flag(with_images(decode_lines(log, exact_numbers=True)), listed)
+    lines = with_listed_flag(with_images(decode_lines(log)), listed)
     bound = materialize(bind_lines(lines, name_bindings(history)).dropDuplicates(["seq"]))
     set_aside = bound.where(F.col("unapplied").isin("malformed", "no_table", "no_key"))
     BatchFolder(target / "quarantine").write(set_aside.select("seq", F.col("unapplied").alias("reason"), "payload"), run_id)
@@ -47,8 +48,9 @@ def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, outp
 
 def sync_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw log into a replica per listed table, and return one row per live row and column."""
-    job = SyncJob(read_table(spark, data_dir, "sync_config"), output_location(spark, output, "sync"))
-    return job.run(stream_log(spark, data_dir)).replicas.cells()
+    control, log = table_path(data_dir, "sync_config"), table_path(data_dir, "change_log")
+    folder = output_location(spark, output, "sync").path
+    return run_sync(spark, control, log, folder, f"{folder}/progress").replicas.cells()
 
 
 def sync_job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,13 +9,17 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A long-running stream would otherwise keep every batch's checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each micro-batch builds and compiles the same plans. Recording call sites makes the first several
+    # times slower, and the default cache is too small to spare the second.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(name: str = "wakeline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session in which adaptive execution splits skewed joins."""
+    """Start or join a session. ``settings`` take precedence over the defaults."""
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import with_pinned
 from wakeline.functions.column_types import replica_type
 from wakeline.location import Location
 from wakeline.operators.replication import converted_cell, live_with_columns
+from wakeline.sinks import table_files
 from wakeline.sinks.folders import BatchFolder, folder_name
-from wakeline.workspace import materialize, output_location
+from wakeline.workspace import materialize
 
-CONCURRENT_WRITES = 8
-
-# Folder columns, named so that they cannot clash with a source column.
-_FOLDERS = ("source-db", "source-table")
+# Tasks receive the module's code itself, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(table_files)
 
 
 def _layout() -> Column:
@@ -35,33 +33,27 @@ def _layout() -> Column:
     return F.transform(columns, describe)
 
 
-def _column_summary(staged: DataFrame, tables: DataFrame) -> DataFrame:
-    """Per published column, its type and how many rows, non-null values and failed conversions it has."""
-    column = ["db", "tbl", "index"]
-    cells = staged.select("db", "tbl", F.col("failures.column_no").alias("failed"), F.posexplode("texts").alias("index", "text"))
-    counts = cells.groupBy(*column).agg(
-        F.count("*").alias("row_count"),
-        F.count("text").alias("value_count"),
-        F.count_if(F.array_contains("failed", F.col("index") + 1)).alias("failed_count"),
-    )
-    columns = tables.select("db", "tbl", F.posexplode("layout").alias("index", "column"))
-    return columns.join(counts, column, "left").fillna(0).select(
-        "db",
-        "tbl",
-        (F.col("index") + 1).alias("column_no"),
-        F.col("column.name").alias("column_name"),
-        F.col("column.type").alias("replica_type"),
-        "row_count",
-        "value_count",
-        "failed_count",
+def _converted_rows(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each live row's ``texts`` in column order, ready for a plain cast, and its conversion ``failures``."""
+
+    def failure(cell: Column, index: Column) -> Column:
+        name = F.col("columns")[index]["name"]
+        return cell["failure"].withField("column_no", index + 1).withField("column_name", name)
+
+    live = live_with_columns(rows, tables, "folder", "layout")
+    return with_pinned(live, converted=F.transform("columns", converted_cell)).select(
+        *("db", "tbl", "row_key", "folder", "layout"),
+        F.col("converted.text").alias("texts"),
+        F.array_compact(F.transform("converted", failure)).alias("failures"),
     )
 
 
 class TypedTables:
-    """Releases of typed tables. Each holds the ``tables``, their ``catalog`` and ``columns``, and the ``failures``.
+    """Releases of typed tables. Each holds ``tables/DB/TABLE``, a ``catalog``, the ``files`` and the ``failures``.
 
-    One Spark write has one schema, so tables are written by *layout*: all that have the same columns and
-    types go out together, however many members there are.
+    One Spark write has one schema, and every member alters its tables in its own way. Instead of a Spark
+    job per table, one job groups the rows by table and its tasks write the files with Arrow. The executors'
+    PyArrow must therefore be able to reach ``location``.
     """
 
     def __init__(self, location: Location):
@@ -69,71 +61,61 @@ class TypedTables:
         self._spark = location.spark
 
     def publish(self, rows: DataFrame, tables: DataFrame) -> None:
-        """Write a new release from the rows and tables of a ``ReplicaSet``."""
-        layout = _layout()
-        tables = materialize(tables.withColumns({"layout": layout, "layout_id": F.md5(F.to_json(layout))}))
-        staged = self._stage(rows, tables)
+        """Write a new release from the rows and tables of a ``ReplicaSet``. It appears whole or not at all."""
+        folder = F.concat_ws("/", folder_name(F.col("db")), folder_name(F.col("tbl")))
+        tables = tables.withColumns({"folder": folder, "typed_columns": _layout()})
+        tables = materialize(tables.withColumn("layout", F.to_json("typed_columns")))
+        converted = materialize(_converted_rows(rows, tables))
+
+        # A row without texts gives an empty table its file too.
+        filed = converted.select("folder", "layout", "texts").unionByName(tables.select("folder", "layout"), True)
+        grouped = filed.hint("rebalance", "folder").sortWithinPartitions("folder")
         draft = self._releases.location.draft()
-        tables.select("db", "tbl", "layout_id", "layout").write.parquet((draft / "catalog").path)
-        staged.read().select("db", "tbl", "row_key", F.inline("failures")).write.parquet((draft / "failures").path)
-        _column_summary(staged.read(), tables).write.parquet((draft / "columns").path)
-
-        filled = set(staged.batch(0).names())
-        layouts = tables.select(F.concat(F.lit("layout_id="), "layout_id").alias("folder"), "layout").distinct()
-
-        def write_layout(entry: Row) -> None:
-            if entry.folder in filled:
-                self._write_typed(staged.batch(0) / entry.folder, entry.layout, draft / "tables" / entry.folder)
-
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            for chunk in batched(layouts.toLocalIterator(), 100 * CONCURRENT_WRITES):
-                list(pool.map(write_layout, chunk))
+        write = partial(table_files.write_tables, (draft / "tables").uri().replace("s3a://", "s3://", 1))
+        parts = {
+            "files": grouped.mapInArrow(write, table_files.FILE_SCHEMA),
+            "catalog": tables.select("db", "tbl", "folder", "typed_columns"),
+            "failures": converted.select("db", "tbl", "row_key", F.inline("failures")),
+        }
+        for name, part in parts.items():
+            part.write.parquet((draft / name).path)
         draft.publish_as(self._releases.batch(self._releases.next_batch_id()))
 
-    def _stage(self, rows: DataFrame, tables: DataFrame) -> BatchFolder:
-        """Convert all values in one pass and store them by layout, so that each typed write reads only its own."""
-        live = live_with_columns(rows, tables, "layout_id")
-        converted = with_pinned(live, converted=F.transform("columns", converted_cell))
-
-        def failure(cell: Column, index: Column) -> Column:
-            return cell["failure"].withField("column_no", index + 1).withField("column_name", F.col("columns")[index]["name"])
-
-        failures = F.array_compact(F.transform("converted", failure)).alias("failures")
-        texts = converted.select("layout_id", "db", "tbl", "row_key", F.col("converted.text").alias("texts"), failures)
-        staged = BatchFolder(output_location(self._spark, None, "typed-staging"), ["layout_id"])
-        staged.write(texts.hint("rebalance", "db", "tbl"), 0)
-        return staged
-
-    def _write_typed(self, source: Location, layout: Sequence[Row], target: Location) -> None:
-        staged = self._spark.read.schema("db string, tbl string, texts array<string>").parquet(source.path)
-        typed = (F.col("texts")[index].try_cast(column.type).alias(column.name) for index, column in enumerate(layout))
-        folders = (folder_name(F.col(name)).alias(folder) for name, folder in zip(("db", "tbl"), _FOLDERS))
-        staged.select(*typed, *folders).write.partitionBy(*_FOLDERS).parquet(target.path)
-
-    def _release(self) -> Location:
-        return self._releases.batch(self._releases.next_batch_id() - 1)
+    def _read(self, name: str) -> DataFrame:
+        return self._spark.read.parquet((self._releases.batch(self._releases.next_batch_id() - 1) / name).path)
 
     def catalog(self) -> DataFrame:
-        """``db``, ``tbl`` and ``layout`` of every table in the latest release."""
-        return self._spark.read.parquet((self._release() / "catalog").path)
-
-    def columns(self) -> DataFrame:
-        """Every column of the latest release with its type and its counts of rows, values and failures."""
-        return self._spark.read.parquet((self._release() / "columns").path)
+        """``db``, ``tbl``, ``folder`` and ``typed_columns`` of every table in the latest release."""
+        return self._read("catalog")
 
     def failures(self) -> DataFrame:
         """Each value that is null in its table because it did not convert, and the type that lost it."""
-        return self._spark.read.parquet((self._release() / "failures").path)
+        return self._read("failures")
+
+    def columns(self) -> DataFrame:
+        """Every column of the latest release with its type and its counts of rows, values and failures."""
+        column_no = (F.col("index") + 1).alias("column_no")
+        per_file = self._read("files").select("*", F.posexplode("value_counts").alias("index", "values"))
+        stored = per_file.groupBy("folder", column_no).agg(
+            F.sum("row_count").alias("row_count"), F.sum("values").alias("value_count")
+        )
+        failed = self.failures().groupBy("db", "tbl", "column_no").agg(F.count("*").alias("failed_count"))
+        columns = self.catalog().select("*", F.posexplode("typed_columns").alias("index", "column"))
+        counted = columns.select("*", column_no).join(stored, ["folder", "column_no"])
+        return counted.join(failed, ["db", "tbl", "column_no"], "left").select(
+            "db",
+            "tbl",
+            "column_no",
+            F.col("column.name").alias("column_name"),
+            F.col("column.type").alias("replica_type"),
+            "row_count",
+            "value_count",
+            F.zeroifnull("failed_count").alias("failed_count"),
+        )
 
     def table(self, db: str, tbl: str) -> DataFrame:
         """One table of the latest release."""
-        folders = (folder_name(F.col(name)) for name in ("db", "tbl"))
-        entry = self.catalog().where((F.col("db") == db) & (F.col("tbl") == tbl))
-        entry = entry.select("layout_id", "layout", F.array(*folders).alias("folders")).first()
+        entry = self.catalog().where((F.col("db") == db) & (F.col("tbl") == tbl)).first()
         if entry is None:
             raise LookupError(f"no table {db}.{tbl} has been published")
-        shape = self._spark.range(0).select(*(F.lit(None).cast(column.type).alias(column.name) for column in entry.layout))
-        folder = self._release() / "tables" / f"layout_id={entry.layout_id}"
-        for name, value in zip(_FOLDERS, entry.folders):
-            folder /= f"{name}={value}"
-        return self._spark.read.schema(shape.schema).parquet(folder.path) if folder.exists() else shape
+        return self._read(f"tables/{entry.folder}")

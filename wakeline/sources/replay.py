@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.temporal import MICROS_PER_SECOND, epoch_micros, from_epoch_seconds
 from wakeline.location import Location
+from wakeline.sources.tables import stream_reader
 
 
 def even_cuts(log: DataFrame, parts: int) -> list[Column]:
@@ -23,14 +23,20 @@ def even_cuts(log: DataFrame, parts: int) -> list[Column]:
 
 
 def replay(log: DataFrame, inbox: Location, cuts: Sequence[Column]) -> Iterator[DataFrame]:
-    """Deliver the log to ``inbox`` one stretch at a time, cut at the given arrival times.
+    """Deliver the log to a new ``inbox`` one stretch at a time, cut at the given arrival times.
 
-    After each delivery this yields the stream over the inbox, so that the caller decides when its job
-    runs, stops and restarts.
+    The log is copied in one pass, and a delivery is a rename. After each this yields the stream over the
+    inbox, so that the caller decides when its job runs, stops and restarts.
     """
-    arrival = F.col("received_at")
-    for start, end in pairwise([None, *cuts, None]):
-        stretch = log if start is None else log.where(arrival >= start)
-        stretch = stretch if end is None else stretch.where(arrival < end)
-        stretch.write.mode("append").parquet(inbox.path)
-        yield log.sparkSession.readStream.schema(log.schema).parquet(inbox.path)
+    if inbox.exists():
+        raise FileExistsError(f"{inbox.path} has had a replay already; a second one would deliver every row twice")
+    stretch = sum(((F.col("received_at") >= cut).cast("int") for cut in cuts), F.lit(0))
+    waiting, arrived = inbox / "waiting", inbox / "arrived"
+    log.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(waiting.path)
+    arrived.make_folder()
+    for number in range(len(cuts) + 1):
+        files = waiting / f"stretch={number}"
+        if not files.exists():
+            log.limit(0).write.parquet(files.path)
+        files.publish_as(arrived / str(number))
+        yield stream_reader(log.sparkSession, log.schema).parquet(arrived.path, recursiveFileLookup=True)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wakeline.location import Location
 
@@ -26,11 +28,15 @@ SCHEMAS = {
     ),
     "invoice_snapshot": f"invoice_id bigint, db string, read_seq bigint, {_INVOICE_VALUES}",
     "invoice_replica": (
-        f"invoice_id bigint, db string, last_seq bigint, is_deleted boolean, applied_at timestamp_ntz, {_INVOICE_VALUES}"
+        "invoice_id bigint, db string, last_seq bigint, is_deleted boolean, "
+        f"applied_at timestamp_ntz, {_INVOICE_VALUES}"
+    ),
+    "load_spool": (
+        "batch_id bigint, window_start timestamp_ntz, merge_type string, db string, tbl string, row_data string"
     ),
-    "load_spool": "batch_id bigint, window_start timestamp_ntz, merge_type string, db string, tbl string, row_data string",
     "load_attempts": (
-        "attempt_id bigint, batch_id bigint, load_label string, started_at timestamp_ntz, outcome string, load_ms bigint"
+        "attempt_id bigint, batch_id bigint, load_label string, started_at timestamp_ntz, "
+        "outcome string, load_ms bigint"
     ),
     "topic_messages": (
         "topic string, partition_no int, msg_offset bigint, msg_time timestamp_ntz, msg_key binary, msg_value binary"
@@ -41,7 +47,11 @@ SCHEMAS = {
 # The primary key of the invoice table within one database.
 INVOICE_KEY = "invoice_id"
 
+# The most bytes of input files that a stream takes into one batch.
+BATCH_BYTES_SETTING = "spark.wakeline.batchBytes"
+
 _MEGABYTE = 1024 * 1024
+_BATCH_BYTES_PER_CORE = 256 * _MEGABYTE
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -52,17 +62,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_files(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
-    """Stream a Parquet file, or a growing folder of them, that has the layout of table ``name``.
+def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of files that cuts a backlog into batches, so that a failure costs one batch and not all of it."""
+    usual = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` cuts a backlog into several batches.
-    """
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    if Location(spark, path).is_file():
-        # The file source takes only folders and patterns, so a file is named by a pattern with one choice.
-        folder, _, file_name = path.rpartition("/")
-        return reader.parquet(f"{folder or '.'}/{{{file_name}}}")
-    return reader.parquet(path)
+def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Stream a Parquet file, or a growing folder of them, that has the layout of table ``name``."""
+    reader = stream_reader(spark, SCHEMAS[name])
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
+    # The file source takes only folders and patterns, so a file is named by a pattern with one choice.
+    folder, _, file_name = path.rpartition("/")
+    return reader.parquet(f"{folder or '.'}/{{{file_name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,16 +84,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw change log, ready for decoding."""
-    return _use_every_core(read_table(spark, data_dir, "change_log"), data_dir)
+    return _use_every_core(read_table(spark, data_dir, "change_log"), table_path(data_dir, "change_log"))
 
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw change log as a stream, ready for decoding."""
-    return _use_every_core(stream_table(spark, data_dir, "change_log"), data_dir)
+    return stream_log_files(spark, table_path(data_dir, "change_log"))
+
+
+def stream_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Like :func:`stream_log`, for a log that lies anywhere."""
+    return _use_every_core(stream_files(spark, path, "change_log"), path)
 
 
-def _use_every_core(log: DataFrame, data_dir: str) -> DataFrame:
+def _use_every_core(log: DataFrame, path: str) -> DataFrame:
     """Spread a log that is worth decoding in parallel but too small for a 4 MB split per core."""
     cores = log.sparkSession.sparkContext.defaultParallelism
-    size = Location(log.sparkSession, table_path(data_dir, "change_log")).size()
+    size = Location(log.sparkSession, path).size()
     return log.repartition(cores, "seq") if _MEGABYTE < size < 4 * _MEGABYTE * cores else log

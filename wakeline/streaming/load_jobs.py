@@ -9,7 +9,8 @@ from wakeline.functions.temporal import floor_time, floor_to_multiple
 from wakeline.location import Location
 from wakeline.operators.batching import BATCH_KEY, gather_batches, load_rows, window_requests
 from wakeline.operators.capture import listed_databases, with_listed_flag
-from wakeline.operators.envelopes import SCHEMA, decode_lines, is_malformed, row_changes, with_images
+from wakeline.operators.envelopes import SCHEMA, decode_lines, is_malformed, row_changes
+from wakeline.operators.images import with_images
 from wakeline.operators.messages import notice_records
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal
@@ -33,7 +34,7 @@ class _ArrivalLoadJob(StreamJob):
         self._listed = listed_databases(control)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = with_images(decode_lines(stream, exact_numbers=True)).where(F.col("shape") != SCHEMA)
+        lines = with_images(decode_lines(stream)).where(F.col("shape") != SCHEMA)
         window = floor_time(F.col("received_at")).alias("window_start")
         rejected = (F.when(is_malformed(), F.col(source)).alias(name) for name, source in _REJECT_COLUMNS.items())
         return load_rows(lines, window, F.when(is_malformed(), "quarantine").otherwise("rows").alias("outcome"), *rejected)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import json_text
 from wakeline.location import Location
 from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
 from wakeline.operators.envelopes import merge_type, row_changes
@@ -40,7 +39,7 @@ class FanoutJob(StreamJob):
         self._listed = listed_databases(control)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        stored = (merge_type(F.col("op")).alias("merge_type"), json_text(F.col("image")).alias("image"))
+        stored = (merge_type(F.col("op")).alias("merge_type"), F.col("image_json").alias("image"))
         return row_changes(stream).select("seq", "db", "tbl", *stored)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

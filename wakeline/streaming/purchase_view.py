@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import field, may_hold_string
+from wakeline.functions.json_values import may_hold_string
 from wakeline.location import Location
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines, row_changes
+from wakeline.operators.images import field
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.schema_events import definitions
 from wakeline.operators.sizing import lookup_side
@@ -28,13 +29,12 @@ def _is(table: str) -> Column:
 
 def _view_inputs() -> list[Column]:
     """The few fields that the view needs. ``link`` is a purchase's buyer, or a line's purchase."""
-    image = F.col("image")
-    amount = field(image, "qty", "int") * field(image, "price", "decimal(10,2)")
+    amount = field("qty", "int") * field("price", "decimal(10,2)")
     return [
-        F.when(_is(PURCHASE), field(image, "buyer_id")).when(_is(LINE), field(image, "purchase_id")).alias("link"),
-        F.when(_is(PURCHASE), field(image, "state")).alias("state"),
-        F.when(_is(BUYER), field(image, "name")).alias("buyer_name"),
-        F.when(_is(BUYER), field(image, "tier")).alias("buyer_tier"),
+        F.when(_is(PURCHASE), field("buyer_id")).when(_is(LINE), field("purchase_id")).alias("link"),
+        F.when(_is(PURCHASE), field("state")).alias("state"),
+        F.when(_is(BUYER), field("name")).alias("buyer_name"),
+        F.when(_is(BUYER), field("tier")).alias("buyer_tier"),
         F.when(_is(LINE), amount).alias("amount"),
     ]
 
@@ -78,7 +78,7 @@ class PurchaseViewJob(StreamJob):
         old_bindings, bindings = self._key_columns(batch_id - 1), self._key_columns(batch_id)
         due = self._log.due(batch_id, old_bindings, bindings)
         bound = lookup_as_of(row_changes(due.lines.select("seq", "payload")), bindings, ["db", "tbl"], "binding")
-        writes = as_writes(with_row_keys(bound, F.col("binding")), *_view_inputs())
+        writes = as_writes(with_row_keys(bound, "binding"), *_view_inputs())
         if old_bindings is None or due.discard is not None:
             self._rows.merge(writes, batch_id, due.discard)
             self._view.replace(_join_view(self._rows.read()).withColumn("joined_in", F.lit(batch_id)), batch_id)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from wakeline.location import Location
 from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
 from wakeline.operators.catalog import catalog_history, name_bindings, skipped_changes
-from wakeline.operators.envelopes import ROW, decode_lines, is_malformed, with_images
+from wakeline.operators.envelopes import ROW, decode_lines, is_malformed
+from wakeline.operators.images import with_images
 from wakeline.operators.messages import notice_records
-from wakeline.operators.replication import bind_changes, replica_writes
+from wakeline.operators.replication import BOUND_INPUTS, bind_changes, replica_writes
 from wakeline.operators.schema_events import only_table_changes, untranslatable
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.replicas import ReplicaSet
@@ -47,8 +48,8 @@ class SyncJob(StreamJob):
 
         bindings = name_bindings(history)
         due = self._log.due(batch_id, None if old_history is None else name_bindings(old_history), bindings)
-        changes = with_images(decode_lines(due.lines.select("seq", "payload"), exact_numbers=True))
-        bound = bind_changes(changes.select("seq", "db", "tbl", "op", "payload", "image", "before"), bindings)
+        changes = with_images(decode_lines(due.lines.select("seq", "payload")))
+        bound = bind_changes(changes.select(*BOUND_INPUTS), bindings)
         is_applied = F.col("unapplied").isNull()
         bound = materialize(bound.withColumn("payload", F.when(~is_applied, F.col("payload"))))
 

@@ -8,9 +8,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import typed_fields
 from wakeline.location import Location
 from wakeline.operators import messages
+from wakeline.operators.images import typed_fields
 from wakeline.operators.ordered import latest_by
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal
@@ -71,11 +71,12 @@ class _ChangeTopicJob(StreamJob):
     def _decode(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Quarantine the batch's malformed values and return its changes, with their fields in the struct ``row``."""
         reason = F.col("reason")
-        kept = {
-            "msg_value": F.when(reason.isNotNull(), F.col("msg_value")),
-            "row": F.struct(*typed_fields(F.col("image"), self._value_schema)),
-        }
-        decoded = materialize(messages.decode_changes(batch).withColumns(kept).drop("image", "ts_ms"))
+        decoded = messages.decode_changes(batch).select(
+            *(*messages.PARTITION, "msg_offset", "op", "db", "tbl", "pos", "reason"),
+            F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
+            F.struct(*typed_fields(self._value_schema)).alias("row"),
+        )
+        decoded = materialize(decoded)
         self.quarantine.write(_malformed(decoded), batch_id)
         return decoded.where(reason.isNull())
 
