@@ -6,7 +6,6 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tests.expected.terms import Dataset
 from tests.support.awkward import AwkwardTables
@@ -16,6 +15,7 @@ from wakeline.location import Location
 from wakeline.operators.as_of import PROBED_VERSIONS_SETTING
 from wakeline.operators.ordered import HOT_ROWS_SETTING
 from wakeline.operators.sizing import BROADCAST_BYTES_SETTING
+from wakeline.session import build_session
 
 # Limits so low that small data takes the paths meant for large and skewed data.
 AS_IF_LARGE = {
@@ -25,21 +25,24 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone whose clocks skip an hour during the week that the data covers."""
     scratch = tmp_path_factory.mktemp("spark")
     options = {
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
+        "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": f"{QUICK_START_JVM} -Dderby.system.home={scratch}",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
     }
-    session = SparkSession.builder.master("local[*]").config(map=options).getOrCreate()
+    session = build_session("tests", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

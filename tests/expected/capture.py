@@ -4,7 +4,19 @@ import string
 from collections import Counter
 from fnmatch import fnmatchcase
 
-from tests.expected.terms import MERGE_TYPES, RowChange, as_decimal, as_integer, canonical, distinct_by, grouped, millis, text
+from tests.expected.terms import (
+    MERGE_TYPES,
+    RowChange,
+    as_decimal,
+    as_integer,
+    as_object,
+    canonical,
+    distinct_by,
+    grouped,
+    json_object,
+    millis,
+    text,
+)
 
 
 def capture_lists(data):
@@ -18,6 +30,15 @@ def capture_filter(data):
             yield c.seq, c.db, c.tbl, c.op, c.payload
 
 
+def schema_event_capture(data):
+    yield from ((c.seq, c.db, c.tbl, "row", c.payload) for c in data.listed_changes)
+    for row in (row for row, line in data.lines if line == "schema"):
+        source = as_object(json_object(row.payload).get("source")) or {}
+        db, tbl = source.get("db"), source.get("table")
+        if isinstance(db, str) and db in data.listed:
+            yield row.seq, db, tbl if isinstance(tbl, str) else None, "schema", row.payload
+
+
 def capture_coverage(data):
     def loosely(name):
         return name.strip(" ").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))

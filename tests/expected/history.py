@@ -1,6 +1,7 @@
 """The history of the invoice table."""
 
 from collections import defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 from tests.expected.terms import NO_VALUES, grouped, values_of
@@ -11,7 +12,8 @@ def row_history(data):
         upserts = [(write, following) for write, following in pairwise([*writes, None]) if write.values is not None]
         for number, (write, end) in enumerate(upserts, 1):
             ended_by = end and ("delete" if end.values is None else "upsert")
-            yield *key, write.seq, end and end.seq, write.committed_at, end and end.committed_at, number, ended_by, *write.values
+            period = (write.seq, end and end.seq, write.committed_at, end and end.committed_at)
+            yield *key, *period, number, ended_by, *write.values
 
 
 def daily_net_changes(data):
@@ -62,3 +64,23 @@ def lost_change_detection(data):
             problem = values_of(change.before_row) != previous.values and "stale_before"
         if problem:
             yield change.seq, change.db, checked, previous.seq, problem
+
+
+def retraction_stream(data):
+    for key, writes in data.invoice_writes.items():
+        for previous, write in pairwise([None, *writes]):
+            for sign, values in ((-1, previous and previous.values), (1, write.values)):
+                if values is not None:
+                    yield write.seq, *key, sign, *values
+
+
+def undo_changes(data):
+    later = [row.seq for row in data.rows("invoice_changes") if row.committed_at >= datetime(2024, 3, 11)]
+    position = min(later, default=float("inf"))
+    for key, all_writes in data.invoice_writes.items():
+        writes = [write for write in all_writes if write.seq >= position and write.op != "r"]
+        for first in writes[:1]:
+            is_new = first.values is not None and (first.op == "c" or first.is_key_change)
+            action = "delete" if is_new else "manual" if first.before_id is None else "upsert"
+            restored = values_of(first.before_row) if action == "upsert" else NO_VALUES
+            yield *key, action, first.seq, len(writes), *restored

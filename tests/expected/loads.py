@@ -51,7 +51,8 @@ def bulk_load_job(data):
     for batch in (batch for batch in _batches(data) if batch.batch_id not in loaded):
         valid = [piece for piece in _pieces(batch) if json_object(piece) is not None]
         path = f"/api/{batch.db}/{batch.tbl}/_stream_load"
-        yield batch.batch_id, path, batch.merge_type, len(valid), len(_pieces(batch)) - len(valid), f"[{','.join(valid)}]"
+        skipped = len(_pieces(batch)) - len(valid)
+        yield batch.batch_id, path, batch.merge_type, len(valid), skipped, f"[{','.join(valid)}]"
 
 
 def unbatch_rows(data):
@@ -92,6 +93,15 @@ def load_order_violations(data):
                 yield batch.batch_id, *table, batch.window_start, last, min(newer)
 
 
+def load_watermarks(data):
+    loaded = set(_successes(data))
+    for table, batches in grouped(_batches(data), lambda batch: (batch.db, batch.tbl)).items():
+        pending = [batch.window_start for batch in batches if batch.batch_id not in loaded]
+        complete = [batch.window_start for batch in batches if all(batch.window_start < hole for hole in pending)]
+        ahead = len(batches) - len(pending) - len(complete)
+        yield *table, max(complete, default=None), min(pending, default=None), len(pending), ahead
+
+
 def load_time_model(data):
     successes, examples = _successes(data), defaultdict(lambda: ([], []))
     for batch in _batches(data):

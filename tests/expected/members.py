@@ -1,6 +1,7 @@
 """Tables replayed from the raw log."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 from tests.expected.terms import as_decimal, as_integer, canonical, grouped, text
 
@@ -77,4 +78,17 @@ def column_profile(data):
             columns[change.tbl, name].append(text(value))
     for key, texts in columns.items():
         present = set(texts) - {None}
-        yield *key, len(texts), texts.count(None), max((len(value.encode()) for value in present), default=None), len(present)
+        longest = max((len(value.encode()) for value in present), default=None)
+        yield *key, len(texts), texts.count(None), longest, len(present)
+
+
+def recover_undefined_rows(data):
+    first = {(change.db, change.tbl): change for change in reversed(data.table_changes) if change.columns}
+    votes = Counter((change.tbl, *change.keys) for change in first.values())
+    ranked = sorted(first.values(), key=lambda change: (-votes[change.tbl, *change.keys], change.keys))
+    usual = {change.tbl: change for change in reversed(ranked)}
+    rows = {}
+    for c in data.changes:
+        for key, image in replace(c, definition=c.definition or first.get((c.db, c.tbl)) or usual.get(c.tbl)).writes:
+            rows[c.db, c.tbl, key] = (c.seq, canonical(image)) if c.definition is None and image is not None else None
+    return [(*key, *row) for key, row in rows.items() if row]

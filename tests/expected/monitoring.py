@@ -1,7 +1,7 @@
 """Monitoring."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from tests.expected.terms import EPOCH, grouped, millis
 
@@ -60,3 +60,14 @@ def table_freshness(data):
     for table, changes in grouped(data.listed_changes, lambda change: (change.db, change.tbl)).items():
         received = max(change.received_at for change in changes)
         yield *table, changes[-1].seq, changes[-1].ts_ms, received, (now - received) // timedelta(seconds=1)
+
+
+def arrival_disorder(data):
+    delays, earliest_later = defaultdict(list), {}
+    for row, _ in reversed(data.lines):
+        first = earliest_later[row.stream_key] = min(earliest_later.get(row.stream_key, datetime.max), row.received_at)
+        delay = millis(row.received_at) - millis(first) if first < row.received_at else None
+        delays[row.stream_key, row.received_at.date()].append(delay)
+    for key, lines in delays.items():
+        late = [delay for delay in lines if delay is not None]
+        yield *key, len(lines), len(late), max(late, default=None)

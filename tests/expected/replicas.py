@@ -3,13 +3,15 @@
 from datetime import datetime
 
 from tests.expected.members import sum_or_none
+from tests.expected.snapshots import replica_reconcile
 from tests.expected.terms import NO_VALUES, grouped, values_of
 
 
 def _winners(data, snapshot, counts):
-    """(key, position, origin, values) of each live row, from snapshot rows and the writes for which ``counts`` holds."""
+    """(key, position, origin, values) of each live row, from snapshot rows and the writes that ``counts`` admits."""
     entries = [((row.db, row.invoice_id), row.read_seq, "snapshot", values_of(row)) for row in snapshot]
-    entries += [(key, w.seq, "log", w.values) for key, writes in data.invoice_writes.items() for w in writes if counts(w)]
+    for key, writes in data.invoice_writes.items():
+        entries += [(key, write.seq, "log", write.values) for write in writes if counts(write)]
     last = {entry[0]: entry for entry in sorted(entries, key=lambda entry: (entry[1], entry[2] == "log"))}
     return [entry for entry in last.values() if entry[3] is not None]
 
@@ -45,13 +47,22 @@ def replica_apply(data):
     for key in {*data.stored, *data.invoice_writes}:
         stored, write = data.stored.get(key), data.invoice_writes.get(key, [None])[-1]
         if write is None or (stored and write.seq <= stored.last_seq):
-            yield *key, stored.last_seq, stored.is_deleted, "kept", *(NO_VALUES if stored.is_deleted else values_of(stored))
+            values = NO_VALUES if stored.is_deleted else values_of(stored)
+            yield *key, stored.last_seq, stored.is_deleted, "kept", *values
         elif write.values is None:
             yield *key, write.seq, True, "deleted", *NO_VALUES
         else:
             yield *key, write.seq, False, "updated" if stored and not stored.is_deleted else "inserted", *write.values
 
 
+def replica_repair(data):
+    rows = {key: (row.last_seq, *values_of(row)) for key, row in data.stored.items() if not row.is_deleted}
+    for key in (found[:2] for found in replica_reconcile(data) if not found[-1]):
+        read, stored = data.latest_reads.get(key), data.stored.get(key)
+        rows[key] = read and (max(read.read_seq, stored.last_seq) if stored else read.read_seq, *values_of(read))
+    return [(*key, *row) for key, row in rows.items() if row]
+
+
 def replica_compaction(data):
     cutoff = datetime(2024, 3, 8)
 

@@ -69,7 +69,9 @@ class Target:
         if table is None:
             if change.kind == "create":
                 columns = {column.name: column for column in keys_first(change)}
-                self.tables[name] = SimpleNamespace(tbl=change.tbl, columns=columns, keys=change.keys, rows={}, writes=[])
+                self.tables[name] = SimpleNamespace(
+                    tbl=change.tbl, columns=columns, keys=change.keys, rows={}, writes=[]
+                )
             elif change.kind == "rename" and (change.db, change.subject) in self.tables:
                 self.tables[name] = self.tables.pop((change.db, change.subject))
                 self.tables[name].tbl = change.tbl
@@ -190,7 +192,29 @@ def unsynced_columns(data):
     target = {name: table.columns for name, table in Target(data).tables.items()}
     for side, tables, others in (("source", source, target), ("target", target, source)):
         for table, columns in tables.items():
-            yield from ((*table, name, side, table not in others) for name in columns if name not in others.get(table, ()))
+            for name in set(columns) - set(others.get(table, ())):
+                yield *table, name, side, table not in others
+
+
+def _repairs(change, table):
+    if table is None:
+        return [("create", None, create_statement(change))] if change.has_usable_key else []
+    alter, steps = f"ALTER TABLE {change.db}.{change.tbl}", []
+    for name, column in change.columns.items():
+        if name not in table.columns:
+            steps.append(("add", name, f"{alter} ADD COLUMN {name} {target_type(column)}"))
+        elif target_type(column) != target_type(table.columns[name]):
+            steps.append(("modify", name, f"{alter} MODIFY COLUMN {name} {target_type(column)}"))
+    gone = [name for name in table.columns if name not in change.columns and name not in table.keys]
+    return steps + [("drop", name, f"{alter} DROP COLUMN {name}") for name in gone]
+
+
+def schema_repair_statements(data):
+    target = Target(data)
+    for name, change in data.current_tables.items():
+        if change.db in data.listed:
+            for number, step in enumerate(_repairs(change, target.tables.get(name)), 1):
+                yield *name, number, *step
 
 
 def row_schema_conformance(data):
@@ -214,7 +238,9 @@ def _overflows(value, column):
         return is_number(value) and not -(2**31) <= value <= 2**31 - 1
     if column.type_name in ("TINYINT", "ENUM"):
         return not (is_number(value) and -128 <= value <= 127)
-    return column.type_name == "DECIMAL" and is_number(value) and abs(value) >= Decimal(10) ** (column.length - column.scale)
+    if column.type_name == "DECIMAL":
+        return is_number(value) and abs(value) >= Decimal(10) ** (column.length - column.scale)
+    return False
 
 
 def target_type_overflow(data):

@@ -23,7 +23,8 @@ def snapshot_scan(data, chunk_size=100):
 def snapshot_split_points(data):
     for db, keys in _sorted_keys(data).items():
         for split_no in range(1, 10):
-            yield db, split_no, len(keys), next(key[1] for rank, key in enumerate(keys, 1) if 10 * rank >= split_no * len(keys))
+            split_id = next(key[1] for rank, key in enumerate(keys, 1) if 10 * rank >= split_no * len(keys))
+            yield db, split_no, len(keys), split_id
 
 
 def normalize_table(data):

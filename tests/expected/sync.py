@@ -19,9 +19,15 @@ def sync_job_restart(data):
         yield db, tbl, len(table.rows), upserts, len(table.writes) - upserts, last_seq
 
 
+def arrival_batches(data):
+    def batch_key(change):
+        return change.received_at.replace(microsecond=0), MERGE_TYPES[change.op], change.db, change.tbl
+
+    return grouped(data.listed_changes, batch_key)
+
+
 def sync_row_loads(data):
-    batches = grouped(data.listed_changes, lambda c: (c.received_at.replace(microsecond=0), MERGE_TYPES[c.op], c.db, c.tbl))
-    for key, changes in batches.items():
+    for key, changes in arrival_batches(data).items():
         request = (f"/api/{key[2]}/{key[3]}/_stream_load", canonical([change.image for change in changes]))
         yield *key, len(changes), changes[0].seq, changes[-1].seq, *request
 

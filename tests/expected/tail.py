@@ -38,21 +38,35 @@ def _json_value(field, value):
     return value if is_literal and field["field_type"] != "string" else _quoted(value)
 
 
-def _delivered(data):
-    records = distinct_by(data.rows("tail_records"), "seq")
-    start = max((row.seq for row in records if row.received_at < datetime(2024, 3, 8)), default=float("-inf"))
-    for row in records:
+def _readable(data):
+    for row in distinct_by(data.rows("tail_records"), "seq"):
         image = row.before_values if row.op == "d" else row.after_values
         names = [field and field["field_name"] for field in row.record_fields]
-        is_readable = row.op in OPS and image is not None and len(set(names) - {None}) == len(names) == len(image)
-        if is_readable and row.db == "campus" and row.tbl in ("source", "student") and row.seq > start:
+        if row.op in OPS and image is not None and len(set(names) - {None}) == len(names) == len(image):
             yield row, dict(zip(names, image))
 
 
+def _delivered(data):
+    early = [row.seq for row in data.rows("tail_records") if row.received_at < datetime(2024, 3, 8)]
+    start = max(early, default=float("-inf"))
+    for row, image in _readable(data):
+        if row.db == "campus" and row.tbl in ("source", "student") and row.seq > start:
+            yield row, image
+
+
+def _row_json(row, image):
+    members = (f"{_quoted(f['field_name'])}:{_json_value(f, image[f['field_name']])}" for f in row.record_fields)
+    return "{" + ",".join(members) + "}"
+
+
 def tail_job(data):
     for row, image in _delivered(data):
-        members = (f"{_quoted(f['field_name'])}:{_json_value(f, image[f['field_name']])}" for f in row.record_fields)
-        yield row.seq, row.tbl, row.op != "d", "{" + ",".join(members) + "}"
+        yield row.seq, row.tbl, row.op != "d", _row_json(row, image)
+
+
+def console_sink(data):
+    for row, image in _readable(data):
+        yield row.seq, f"------> ({str(row.op != 'd').lower()},{_row_json(row, image)})"
 
 
 def tail_job_restart(data):

@@ -151,7 +151,7 @@ class RowChange:
     definition: TableChange | None = None
 
     def _key_of(self, image):
-        parts = [text(image.get(name)) for name in self.definition.keys] if self.definition and image is not None else []
+        parts = [text((image or {}).get(name)) for name in self.definition.keys] if self.definition else []
         if not parts or None in parts:
             return None
         return "|".join(part.replace("\\", "\\\\").replace("|", "\\|") for part in parts)
@@ -344,7 +344,8 @@ class Dataset:
 
     @cached_property
     def latest_reads(self):
-        return {(row.db, row.invoice_id): row for row in sorted(self.rows("invoice_snapshot"), key=lambda r: r.read_seq)}
+        in_order = sorted(self.rows("invoice_snapshot"), key=lambda row: row.read_seq)
+        return {(row.db, row.invoice_id): row for row in in_order}
 
     @cached_property
     def stored(self):

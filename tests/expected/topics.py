@@ -38,10 +38,12 @@ def topic_string_source(data):
 
 
 def topic_json_table(data):
-    present = grouped((m for m in _messages(data, "price_changes") if m.msg_time < datetime(2024, 3, 8)), lambda m: m.partition_no)
+    early = (m for m in _messages(data, "price_changes") if m.msg_time < datetime(2024, 3, 8))
+    present = grouped(early, lambda m: m.partition_no)
     for m, c in _price_changes(data):
         if all(m.msg_offset > other.msg_offset for other in present[m.partition_no]):
-            yield m.partition_no, m.msg_offset, c.op, c.db, as_integer(c.pos), text(c.image.get("sku")), *_title_and_price(c)
+            values = (text(c.image.get("sku")), *_title_and_price(c))
+            yield m.partition_no, m.msg_offset, c.op, c.db, as_integer(c.pos), *values
 
 
 def topic_to_replica(data):

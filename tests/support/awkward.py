@@ -9,6 +9,7 @@ import json
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 from tests.support.tables import START, control_rows
 
@@ -45,13 +46,16 @@ NUMBERS = (
     "99999999.995 123456789012345678901234567890123456789012345 1E+45 7e-45 99999999999999999999999999999999999999"
 ).split()
 TEXTS = [
-    *("", " ", "paid", "Paid", "00417", " +12 ", "-007.50", "1.", ".5", "1e3", "12\n", "99.995", "-0.004", "١٢", "true"),
+    *("", " ", "paid", "Paid", "00417", " +12 ", "-007.50", "1.", ".5", "1e3", "12\n", "99.995", "-0.004"),
+    *("١٢", "true", "},", '},"source":{'),
     *('{"a":1}', "[1]", "a|b", "a\\", 'q"1.50"', "x=-=-=y", "historyRecord", "CHANGE COLUMN", "é😀 \x1f\x7f/"),
 ]
+EPOCH_EDGES = "-62135596800000 -62135596800001 253402300799999999999 253402300800000000 2932896 -719163".split()
 OTHERS = [None, None, True, False, {"after": {"id": Raw("1.10")}}, [Raw("1E2"), "x"], {}]
 IDS = [1, 1, 1, 2, 2, 3, 4, "1", Raw("1.0"), Raw("2E0"), "a|b", "a\\", "A", "a", "", True, None, {}]
 STATEMENTS = [
-    *["ALTER TABLE {t} ADD COLUMN {c} DECIMAL(9,2) COMMENT 'new, (see DROP COLUMN x'", "ALTER TABLE {t} DROP COLUMN {c}"] * 3,
+    *["ALTER TABLE {t} ADD COLUMN {c} DECIMAL(9,2) COMMENT 'new, (see DROP COLUMN x'"] * 3,
+    *["ALTER TABLE {t} DROP COLUMN {c}"] * 3,
     *["ALTER TABLE {t} MODIFY COLUMN {c} ENUM('a','b')"] * 4,
     *["RENAME TABLE {old} TO {t}"] * 5,
     "ALTER TABLE {t} CHANGE COLUMN {c} other TEXT",
@@ -63,7 +67,7 @@ STATEMENTS = [
 
 def to_json(value, ascii_only=False, gap=""):
     if isinstance(value, dict):
-        members = (f"{to_json(name, ascii_only)}{gap}:{gap}{to_json(item, ascii_only, gap)}" for name, item in value.items())
+        members = (f"{gap}:{gap}".join(to_json(part, ascii_only, gap) for part in pair) for pair in value.items())
         return "{" + f",{gap}".join(members) + "}"
     if isinstance(value, list):
         return "[" + ",".join(to_json(item, ascii_only, gap) for item in value) + "]"
@@ -100,9 +104,10 @@ class AwkwardTables(random.Random):
         """Mostly the line itself; else one that is cut, padded, escaped or not strict JSON."""
         return self.mostly(
             line,
-            *(None, "", "null", "7", f"[{line}]", line[:-3], f"{line} x", f"{line},1", f"{line}]", line + line, f" {line}\n"),
+            *(None, "", "null", "7", f"[{line}]", line[:-3], line.replace("{", "{1.5:2,", 1)),
+            *(f"{line} x", f"{line},1", f"{line}]", line + line, f" {line}\n"),
             *(line.replace('"op"', '"op":1,"op"'), line.replace('"', "'"), line.replace("null", "NaN", 1)),
-            *(line.replace("wallet", "w\\u0061llet").replace('"history', '"\\u0068istory'), line.replace("{", "{1.5:2,", 1)),
+            line.replace("wallet", "w\\u0061llet").replace('"history', '"\\u0068istory'),
         )
 
     def image(self, tbl):
@@ -112,15 +117,17 @@ class AwkwardTables(random.Random):
 
     def envelope(self, db, tbl, before, after, pos):
         committed = int((self.moment() - datetime(1970, 1, 1)) / timedelta(milliseconds=1))
+        source = {"db": db, "table": tbl, "pos": pos}
         line = {
             "op": self.mostly(self.choice("ccruuuud"), "C", "t", None, 1, ["c"]),
             "ts_ms": self.mostly(committed, None, str(committed), Raw(f"{committed}.0"), Raw("1E3"), 2**63, -1, 999),
             "before": self.mostly(before, None, "{}"),
             "after": self.mostly(after, None, "{}", [], {}),
-            "source": self.mostly({"db": db, "table": tbl, "pos": pos}, None, {"db": 1, "table": tbl}, {"db": db, "table": Raw("1.5")}),
+            "source": self.mostly(source, None, source | {"db": 1}, source | {"table": Raw("1.5")}),
         }
         line |= {"historyRecord": None} if self.chance(0.05) else {}
-        return to_json(dict(self.sample(list(line.items()), len(line))), self.chance(0.5), self.mostly("", " ", "\r\n\t"))
+        shuffled = dict(self.sample(list(line.items()), len(line)))
+        return to_json(self.choice([line, shuffled]), self.chance(0.5), self.mostly("", " ", "\r\n\t"))
 
     def row_line(self, seq):
         tbl = self.choice([*KEYS, "purchase", "purchase", "buyer", "purchase_line"])
@@ -131,11 +138,17 @@ class AwkwardTables(random.Random):
     def table_entry(self, db, tbl, change_type):
         names = [name for name in [*FIELDS.get(tbl, ["total"]), *KEYS[tbl]] if self.chance(0.95)]
         columns = [
-            {"name": name, "typeName": self.choice(TYPES), "length": self.choice([None, 0, 2, 4, 10, 38, 39]), "scale": self.choice([None, 0, 2, 4, -1])}
+            {
+                "name": name,
+                "typeName": self.choice(TYPES),
+                "length": self.choice([None, 0, 2, 4, 10, 38, 39]),
+                "scale": self.choice([None, 0, 2, 4, -1]),
+            }
             for name in names + self.mostly([], [None], names[:1])
         ]
-        table = {"primaryKeyColumnNames": self.mostly(KEYS[tbl], [], ["gone"], None, names[:1], KEYS[tbl][::-1]), "columns": columns}
-        entry = {"type": self.mostly(change_type, "DROP", "alter", None), "id": f'"{db}"."{tbl}"', "table": self.mostly(table, None, {})}
+        keys = self.mostly(KEYS[tbl], [], ["gone"], None, names[:1], KEYS[tbl][::-1])
+        table = self.mostly({"primaryKeyColumnNames": keys, "columns": columns}, None, {})
+        entry = {"type": self.mostly(change_type, "DROP", "alter", None), "id": f'"{db}"."{tbl}"', "table": table}
         return self.mostly(entry, entry, entry | {"id": f"{db}.{tbl}"}, None, 3)
 
     def schema_line(self, creates):
@@ -148,9 +161,11 @@ class AwkwardTables(random.Random):
         statement = "CREATE TABLE {t} (id INT, x INT)" if creates else self.choice(STATEMENTS)
         statement = self.choice([statement, statement.lower()]).replace(" ", self.choice([" ", " ", "\r\n", "\t "]))
         tables = [tbl, *(self.choice([tbl, *KEYS]) for _ in range(self.choice([0, 0, 0, 1, 2])))]
+        entries = [self.table_entry(db, name, "CREATE" if creates else "ALTER") for name in tables]
+        ddl = statement.format(**names)
         history = {
-            "ddl": self.mostly(statement.format(**names) + self.choice(["", ";", " ; "]), None, f" {statement.format(**names)}"),
-            "tableChanges": self.mostly([self.table_entry(db, name, "CREATE" if creates else "ALTER") for name in tables], [], None),
+            "ddl": self.mostly(ddl + self.choice(["", ";", " ; "]), None, f" {ddl}"),
+            "tableChanges": self.mostly(entries, [], None),
         }
         record = json.dumps(history)
         record = self.mostly(record, record[:-2], f"{record}}}", history, "[]", 0, False, "")
@@ -161,20 +176,21 @@ class AwkwardTables(random.Random):
         for index, seq in enumerate(self.positions(1500)):
             is_schema = self.chance(0.7 if index < 60 else 0.2)
             line = self.schema_line(index < 60 or self.chance(0.15)) if is_schema else self.row_line(seq)
-            stream_key = self.choice([None, *DATABASES])
-            rows.append({"seq": seq, "received_at": self.moment(), "stream_key": stream_key, "payload": self.damaged(line)})
+            stream_key, payload = self.choice([None, *DATABASES]), self.damaged(line)
+            rows.append({"seq": seq, "received_at": self.moment(), "stream_key": stream_key, "payload": payload})
         return self.with_copies(rows)
 
     def tail_record(self, seq):
         kinds = [None, None, "Date", "Timestamp", "MicroTimestamp", "NanoTimestamp", "Year"]
-        edges = ["-62135596800000", "-62135596800001", "253402300799999999999", "253402300800000000", "2932896", "-719163"]
+        types = ["string", "int64", "boolean", None]
         fields = [
-            {"field_name": name, "field_type": self.choice(["string", "int64", "boolean", None]), "logical_type": self.choice(kinds)}
+            {"field_name": name, "field_type": self.choice(types), "logical_type": self.choice(kinds)}
             for name in self.mostly(["id", 'a"b', "é"], [], ["id", "id"], ["id", None], ["ID"])
         ]
 
         def values():
-            usual = [self.choice([None, "-1", "false", *edges, self.choice(NUMBERS), *self.sample(TEXTS, 4)]) for _ in fields]
+            choices = [None, "-1", "false", *EPOCH_EDGES, self.choice(NUMBERS), *self.sample(TEXTS, 4)]
+            usual = self.choices(choices, k=len(fields))
             return self.mostly(usual, None, [*usual, "extra"])
 
         received_at = self.moment() if seq < 200 else max(self.moment(), datetime(2024, 3, 8))
@@ -189,7 +205,7 @@ class AwkwardTables(random.Random):
         return {
             "buyer_id": self.mostly(7, None),
             "pay_status": self.choice(["paid", "paid", "paid", "Paid", None]),
-            "amount": self.choice([Decimal(1), Decimal(1), None, Decimal("-0.000001"), Decimal("99999999999999999999.999999")]),
+            "amount": self.choice([None, *map(Decimal, ["1", "1", "-0.000001", "99999999999999999999.999999"])]),
             "memo": self.mostly(None, *TEXTS),
             "due_day": self.mostly(-1, None, -719162, -719163, 2932896, 2**31 - 1),
             "created_ms": self.mostly(1710037800000, None, -62135596800000, 253402300800000, -(2**63)),
@@ -197,23 +213,40 @@ class AwkwardTables(random.Random):
             "settled_ns": self.mostly(None, -1, 0, -(2**63), 2**63 - 1),
         }
 
+    def invoice_row(self, key):
+        return self.mostly({"invoice_id": self.mostly(key, None), **self.invoice_values()}, None)
+
     def invoice_change(self, seq):
         new_id = self.invoice_id()
-        old_id = self.invoice_id() if self.chance(0.4) else new_id
-        before, after = (self.mostly({"invoice_id": self.mostly(key, None), **self.invoice_values()}, None) for key in (old_id, new_id))
-        times = {"committed_at": self.mostly(self.moment(), datetime(1969, 12, 31, 23, 59, 59, 999_500)), "received_at": self.moment()}
-        if seq > 3000:
-            times["committed_at"] = max(times["committed_at"], datetime(2024, 3, 11))
-        return {"seq": seq, "db": self.choice(DATABASES), "op": self.choice("cruuuuuuuudU"), "before_row": before, "after_row": after, **times}
+        committed_at = self.mostly(self.moment(), datetime(1969, 12, 31, 23, 59, 59, 999_500))
+        return {
+            "seq": seq,
+            "db": self.choice(DATABASES),
+            "op": self.choice("cruuuuuuuudU"),
+            "committed_at": max(committed_at, datetime(2024, 3, 11)) if seq > 3000 else committed_at,
+            "received_at": self.moment(),
+            "before_row": self.invoice_row(self.invoice_id() if self.chance(0.4) else new_id),
+            "after_row": self.invoice_row(new_id),
+        }
 
     def invoice_snapshot(self):
-        reads = sorted({(self.choice(DATABASES[:-1]), self.invoice_id(), self.randrange(1000, 4000)) for _ in range(200)})
-        return self.with_copies([{"db": db, "invoice_id": key, "read_seq": seq, **self.invoice_values()} for db, key, seq in reads])
+        reads = {(self.choice(DATABASES[:-1]), self.invoice_id(), self.randrange(1000, 4000)) for _ in range(200)}
+        places = [dict(zip(("db", "invoice_id", "read_seq"), read)) for read in sorted(reads)]
+        return self.with_copies([place | self.invoice_values() for place in places])
 
     def invoice_replica(self):
-        keys = sorted({(self.choice(["shop_1", "shop_10", ""]), self.invoice_id()) for _ in range(150)})
-        state = ({"last_seq": self.randrange(4000), "is_deleted": self.chance(0.4), "applied_at": self.moment() - timedelta(days=3)} for _ in keys)
-        return [{"db": db, "invoice_id": key, **marks, **self.invoice_values()} for (db, key), marks in zip(keys, state)]
+        keys = {(self.choice(["shop_1", "shop_10", ""]), self.invoice_id()) for _ in range(150)}
+        return [
+            {
+                "db": db,
+                "invoice_id": key,
+                "last_seq": self.randrange(4000),
+                "is_deleted": self.chance(0.4),
+                "applied_at": self.moment() - timedelta(days=3),
+                **self.invoice_values(),
+            }
+            for db, key in sorted(keys)
+        ]
 
     def spooled_batch(self, batch_id):
         pieces = (self.damaged(to_json(self.image("purchase"))) or "" for _ in range(self.choice([1, 1, 2, 9])))
@@ -227,8 +260,14 @@ class AwkwardTables(random.Random):
         }
 
     def load_attempt(self, attempt_id):
-        outcome = {"outcome": self.choice(["success", "success", "Success", "failed", None]), "load_ms": self.mostly(self.randrange(900), None)}
-        return {"attempt_id": attempt_id, "batch_id": self.randrange(170), "load_label": self.choice("ab"), "started_at": self.moment(), **outcome}
+        return {
+            "attempt_id": attempt_id,
+            "batch_id": self.randrange(170),
+            "load_label": self.choice("ab"),
+            "started_at": self.moment(),
+            "outcome": self.choice(["success", "success", "Success", "failed", None]),
+            "load_ms": self.mostly(self.randrange(900), None),
+        }
 
     def message(self, offset):
         topic, db = self.choice(["price_changes", "price_changes", "sync_table", "other"]), self.choice(DATABASES)
@@ -236,15 +275,23 @@ class AwkwardTables(random.Random):
             line = json.dumps({"db": self.mostly(db, None, 1), "table": self.mostly("stock", "Stock", 1.5)})
         else:
             image = {"sku": self.choice(IDS), "title": self.value(), "price": self.value()}
-            line = self.envelope(db, self.mostly("price", "prices"), image, image, self.mostly(self.randrange(9), "3", None, Raw("8.5")))
+            pos = self.mostly(self.randrange(9), "3", None, Raw("8.5"))
+            line = self.envelope(db, self.mostly("price", "prices"), image, image, pos)
         content = self.damaged(line)
-        value = self.mostly(content and content.encode(), b"", b"\xff" + line.encode(), b"\xed\xa0\x80", b"\xc0\x80") or None
-        msg_time = self.moment() if offset < 500 else max(self.moment(), datetime(2024, 3, 8))
-        return {"topic": topic, "partition_no": self.randrange(3), "msg_offset": offset, "msg_time": msg_time, "msg_value": self.mostly(value, b"")}
+        value = self.mostly(content and content.encode(), b"", b"\xff" + line.encode(), b"\xed\xa0\x80", b"\xc0\x80")
+        return {
+            "topic": topic,
+            "partition_no": self.randrange(3),
+            "msg_offset": offset,
+            "msg_time": self.moment() if offset < 500 else max(self.moment(), datetime(2024, 3, 8)),
+            "msg_value": self.mostly(value or None, b""),
+        }
 
     def consumer_offsets(self):
-        places = [(group, topic, number) for group in ("sync", "reports") for topic in ("price_changes", "gone") for number in (0, 1, 5)]
-        return [dict(zip(("group_id", "topic", "partition_no"), place), next_offset=self.randrange(3000)) for place in places]
+        return [
+            {"group_id": group, "topic": topic, "partition_no": number, "next_offset": self.randrange(3000)}
+            for group, topic, number in product(("sync", "reports"), ("price_changes", "gone"), (0, 1, 5))
+        ]
 
     def tables(self):
         return {

@@ -36,7 +36,7 @@ def control_rows(*members):
 def log_rows(payloads):
     """Log rows one second apart, from a list of payloads or a dictionary of them by position."""
     numbered = payloads.items() if isinstance(payloads, dict) else enumerate(payloads, 1)
-    return [{"seq": seq, "received_at": START + timedelta(seconds=seq), "payload": payload} for seq, payload in numbered]
+    return [{"seq": seq, "received_at": START + timedelta(seconds=seq), "payload": line} for seq, line in numbered]
 
 
 def row_line(op, tbl, after=None, before=None, db="shop"):

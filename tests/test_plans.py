@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import inspect
 from bisect import bisect_left, bisect_right
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
+from functools import cache
 from importlib import import_module
 
+import duckdb
 import pytest
 
 from tests.expected import loads as expected_loads
 from tests.expected import monitoring as expected_monitoring
-from tests.expected.terms import EPOCH
+from tests.expected.sync import arrival_batches
+from tests.expected.terms import EPOCH, canonical, canonical_text, grouped
 from tests.support.compare import assert_same_rows, rows_of
+from wakeline.operators.spool import judged_pieces
 from wakeline.plans import all_plans, loads, monitoring
+from wakeline.plans.sql import stated_plans, statement
+from wakeline.sources.tables import SCHEMAS, table_path
 
 PLANS = all_plans()
 
@@ -23,13 +30,14 @@ JSON_COLUMNS = {
     "decode_row_changes": ["image"],
     "encode_envelopes": ["envelope"],
     "latest_per_key": ["image"],
+    "recover_undefined_rows": ["image"],
     "tumbling_batches": ["images"],
     "topic_keyed_sink": ["msg_value"],
 }
 OPEN_COLUMNS = ("load_label", "source_checksum", "replica_checksum")
 
 ESTIMATES = ["column_profile", "distinct_changed_keys"]
-INEXACT = {*ESTIMATES, "replication_lag_percentiles", "load_time_model", "change_volume_forecast"}
+INEXACT = {*ESTIMATES, "replication_lag_percentiles", "load_time_model", "change_volume_forecast", "spool_batches"}
 EXACT = [name for name in PLANS if name not in INEXACT]
 
 # The plans that run a scan or an as-of join of their own, and so change their strategy with size and skew.
@@ -50,9 +58,12 @@ ADAPTIVE = [
     "row_history",
     "key_change_lineage",
     "lost_change_detection",
+    "retraction_stream",
     "size_bounded_batches",
     "load_order_violations",
+    "load_watermarks",
     "capture_backlog",
+    "arrival_disorder",
 ]
 
 
@@ -61,14 +72,51 @@ def expected_rows(name, data):
     return list(getattr(import_module(f"tests.expected.{module}"), name)(data))
 
 
+def check_result(result, name, data):
+    assert_same_rows(result.drop(*OPEN_COLUMNS), expected_rows(name, data), JSON_COLUMNS.get(name, ()))
+
+
 def check_plan(spark, name, data):
-    result = PLANS[name](spark, data.path).drop(*OPEN_COLUMNS)
-    assert_same_rows(result, expected_rows(name, data), JSON_COLUMNS.get(name, ()))
+    check_result(PLANS[name](spark, data.path), name, data)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, sample, awkward, empty):
+    """Gives a plan's result on a data set. Each plan runs once, on the three sets side by side."""
+
+    @cache
+    def runs(name):
+        with ThreadPoolExecutor() as pool:
+            return {data: pool.submit(PLANS[name], spark, data.path) for data in (sample, awkward, empty)}
+
+    return lambda name, data: runs(name)[data].result()
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_plan_matches_brute_force(spark, data, name):
-    check_plan(spark, name, data)
+def test_plan_matches_brute_force(result_of, data, name):
+    check_result(result_of(name, data), name, data)
+
+
+@pytest.mark.parametrize("name", stated_plans())
+def test_plan_matches_its_sql(result_of, sample, name):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.read_parquet(table_path(sample.path, table)).create_view(table)
+        stated, result = database.sql(statement(name)), result_of(name, sample)
+        assert result.columns == stated.columns
+        assert_same_rows(result, stated.fetchall())
+
+
+@pytest.mark.parametrize("name", ["sync_row_loads", "bulk_load_job"])
+def test_load_labels_are_distinct_and_repeatable(spark, result_of, awkward, name):
+    first = rows_of(result_of(name, awkward))
+    assert len({row[-1] for row in first}) == len(first)
+    assert_same_rows(PLANS[name](spark, awkward.path), first)
+
+
+def test_checksums_are_equal_exactly_where_ranges_are_in_sync(result_of, data):
+    ranges = result_of("replica_range_checksums", data).collect()
+    assert all((row.source_checksum == row.replica_checksum) == row.in_sync for row in ranges)
 
 
 @pytest.mark.parametrize("name", ADAPTIVE)
@@ -116,7 +164,8 @@ def forecast_rows(spark, data):
     hours = [(db, (start - EPOCH) // timedelta(hours=1)) for db, start, _, _ in rows]
     assert sorted(hours) == sorted((db, first_hour + hour) for db in known for hour in range(24))
     assert [row[2] for row in rows] == [volume[key] for key in hours]
-    return [(*row[2:], sum(volume[db, hour - 24 * back] for back in range(1, 7)) / 6) for row, (db, hour) in zip(rows, hours)]
+    means = (sum(volume[db, hour - 24 * back] for back in range(1, 7)) / 6 for db, hour in hours)
+    return [(*row[2:], mean) for row, mean in zip(rows, means)]
 
 
 def test_forecast_covers_every_hour_of_every_known_database(spark, data):
@@ -125,4 +174,17 @@ def test_forecast_covers_every_hour_of_every_known_database(spark, data):
 
 def test_forecast_beats_the_hourly_mean_on_the_held_out_day(spark, sample):
     rows = forecast_rows(spark, sample)
-    assert sum((actual - forecast) ** 2 for actual, forecast, _ in rows) <= sum((actual - mean) ** 2 for actual, _, mean in rows)
+    baseline_error = sum((actual - mean) ** 2 for actual, _, mean in rows)
+    assert sum((actual - forecast) ** 2 for actual, forecast, _ in rows) <= baseline_error
+
+
+@pytest.mark.parametrize("max_bytes", [200, 65_536])
+def test_spooled_batches_split_back_into_their_rows(spark, data, max_bytes):
+    pieces = judged_pieces(loads.spool_batches(spark, data.path, max_bytes=max_bytes))
+    pieces = pieces.orderBy("batch_id", "piece_no").collect()
+    spooled = grouped(pieces, lambda row: (row.window_start, row.merge_type, row.db, row.tbl))
+    assert {key: [canonical_text(row.piece) for row in rows] for key, rows in spooled.items()} == {
+        key: [canonical(change.image) for change in changes] for key, changes in arrival_batches(data).items()
+    }
+    for batch in grouped(pieces, lambda row: row.batch_id).values():
+        assert sum(len(row.piece.encode()) for row in batch[:-1]) < max_bytes

@@ -61,7 +61,7 @@ def test_purchase_view_when_only_rows_are_late(spark, awkward, folder, tmp_path)
 
 def test_row_loads_deliver_every_row_once(run, table, awkward, folder):
     job = run("change_log", lambda: load_jobs.RowLoadJob(table("sync_config"), folder))
-    whole = job.whole_requests().select("window_start", *BATCH_KEY, "row_count", "first_seq", "last_seq", "path", "body")
+    whole = job.whole_requests().drop("load_label", "headers")
     assert_same_rows(whole, sync.sync_row_loads(awkward), as_json=["body"])
 
     delivered = job.requests.read().collect()
@@ -124,11 +124,13 @@ def test_tail(run, table, awkward, folder):
     received = table("tail_records").where(F.col("received_at") < moment(START))
     job = run("tail_records", lambda: TailJob("campus", ["source", "student"], 8, folder).begin(received))
     assert_same_rows(job.delivered.read().select("seq", "tbl", "is_upsert", "row_json"), tail.tail_job(awkward))
-    assert {row.reason for row in job.quarantine.read().collect()} == {"bad_op", "bad_fields", "no_image", "wrong_width"}
+    reasons = {row.reason for row in job.quarantine.read().collect()}
+    assert reasons == {"bad_op", "bad_fields", "no_image", "wrong_width"}
 
 
 def test_snapshot_then_tail(run, table, awkward, folder):
-    job = run("invoice_changes", lambda: replica_jobs.ReplicaJob(INVOICE_KEY, folder).load_snapshot(table("invoice_snapshot")))
+    snapshot = table("invoice_snapshot")
+    job = run("invoice_changes", lambda: replica_jobs.ReplicaJob(INVOICE_KEY, folder).load_snapshot(snapshot))
     rows = live(job.replica.read())
     state = ["db", INVOICE_KEY, "last_seq", "origin"]
     assert_same_rows(rows.select(*state, *rows.drop(*state).columns), replicas.snapshot_then_tail(awkward))
@@ -183,5 +185,6 @@ def test_consumer_stores_offsets_from_which_nothing_is_received_again(spark, tab
 
 
 def test_consumer_takes_files_that_are_out_of_offset_order(run, table, awkward, folder):
-    job = run("topic_messages", lambda: topic_jobs.StringConsumerJob(PRICE_TOPIC, "sync", table("consumer_offsets"), folder))
+    saved = table("consumer_offsets")
+    job = run("topic_messages", lambda: topic_jobs.StringConsumerJob(PRICE_TOPIC, "sync", saved, folder))
     assert_same_rows(job.received.read().drop("topic"), topics.topic_string_source(awkward))

@@ -1,8 +1,9 @@
-"""Ways to evaluate a costly expression once, however often its result is used."""
+"""Building blocks for expressions that stay small and evaluate their costly parts once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def look_up(table: Mapping[str, object], key: Column) -> Column:
+    """The constant that ``table`` holds for ``key``; null if it has none."""
+    return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(table.items()))), key)
+
+
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters read instead of recomputing.
 

@@ -5,13 +5,10 @@ Each function takes a column descriptor: a struct with ``type_name``, ``length``
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from itertools import chain
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeline.functions.binding import let
+from wakeline.functions.binding import let, look_up
 from wakeline.functions.numbers import is_outside, leading_power, round_to_scale
 
 DEFAULT_LENGTH = 1
@@ -50,11 +47,6 @@ REPLICA_INTEGERS = {
 _GREATEST = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
 
-def _by_type_name(table: Mapping[str, object], column: Column) -> Column:
-    entries = F.create_map(*map(F.lit, chain.from_iterable(table.items())))
-    return F.try_element_at(entries, column["type_name"])
-
-
 def _length(column: Column) -> Column:
     return F.coalesce(column["length"], F.lit(DEFAULT_LENGTH))
 
@@ -70,7 +62,7 @@ def _is_spark_decimal(column: Column) -> Column:
 
 def target_type(column: Column) -> Column:
     """The type in the target's DDL, such as ``VARCHAR(60)`` for a source ``VARCHAR(20)``."""
-    template = F.coalesce(_by_type_name(TARGET_TYPES, column), F.lit("STRING"))
+    template = F.coalesce(look_up(TARGET_TYPES, column["type_name"]), F.lit("STRING"))
     length = _length(column)
     return F.printf(template, length, _scale(column), F.try_multiply(length, F.lit(BYTES_PER_CHARACTER)))
 
@@ -80,7 +72,7 @@ def replica_type(column: Column) -> Column:
     length, scale = _length(column), _scale(column)
     is_decimal = _is_spark_decimal(column) & (length >= 1) & (scale >= 0)
     decimal = F.when(is_decimal, F.format_string("decimal(%d,%d)", length, scale))
-    return F.coalesce(_by_type_name(REPLICA_INTEGERS, column), decimal, F.lit("string"))
+    return F.coalesce(look_up(REPLICA_INTEGERS, column["type_name"]), decimal, F.lit("string"))
 
 
 def signature(column: Column) -> Column:
@@ -91,7 +83,7 @@ def signature(column: Column) -> Column:
 
 def convert_text(text: Column, column: Column) -> Column:
     """A stored value after its column takes this type: plain digits for numbers, null if it does not fit."""
-    greatest = _by_type_name({name: _GREATEST[kind] for name, kind in REPLICA_INTEGERS.items()}, column)
+    greatest = look_up({name: _GREATEST[kind] for name, kind in REPLICA_INTEGERS.items()}, column["type_name"])
 
     def convert(trimmed: Column) -> Column:
         integer = F.when(trimmed.rlike(r"\A[+-]?\d+\z"), trimmed.try_cast("bigint"))

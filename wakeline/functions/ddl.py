@@ -17,6 +17,7 @@ CREATE_TABLE = (
 )
 RENAME_TABLE = "ALTER TABLE %s RENAME %s"
 ALTER_COLUMN = "ALTER TABLE %s.%s %s COLUMN %s %s"
+DROP_COLUMN = "ALTER TABLE %s.%s DROP COLUMN %s"
 
 _RENAME = r"(?i)\A\s*RENAME\s+TABLE\s+(?:[^\s.]*\.)?(\S+)\s+TO\s+\S+\s*\z"
 _ALTER = r"(?i)\A\s*ALTER\s+TABLE\s+\S+\s+(DROP|ADD|MODIFY|CHANGE)\s+COLUMN\s+(\S+)"
@@ -97,3 +98,7 @@ def rename_statement(old_tbl: Column, tbl: Column) -> Column:
 def column_statement(db: Column, tbl: Column, kind: Column, column: Column) -> Column:
     """ADD or MODIFY COLUMN with the mapped type. Defaults, comments and positions are not carried over."""
     return F.format_string(ALTER_COLUMN, db, tbl, F.upper(kind), column["name"], target_type(column))
+
+
+def drop_statement(db: Column, tbl: Column, name: Column) -> Column:
+    return F.format_string(DROP_COLUMN, db, tbl, name)

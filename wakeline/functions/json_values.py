@@ -6,7 +6,7 @@ Spark's VARIANT parser rejects repeated names and tells ``5`` from ``"5"``, but
   where the checksum only comes second if the text is exactly one value.
 * It turns ``1E-8`` and very long numbers into doubles. The ``exact_`` functions quote such numbers behind
   a marker before parsing. That costs several times the parse itself, so callers use them only for
-  objects that do not match ``PLAIN_OBJECT_PATTERN``.
+  objects that fail :func:`is_plain`.
 
 A value's *text* is a string's content, ``true``, ``false`` or a number's plain digits, and else null.
 """
@@ -23,10 +23,6 @@ from wakeline.functions.numbers import plain_digits
 
 NUMBER_PATTERN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
-# Within valid JSON, an object that holds no object, array, exponent or number of more than 38 digits.
-PLAIN_OBJECT_PATTERN = rf'\{{(?:"[^"\\]*+": ?+(?:[-.0-9]{{1,38}}+|{_STRING_PATTERN}|[a-z]{{4,5}}+)[, ]*+)*+\}}'
-
 _EXACT_INTEGER_PATTERN = r"-?\d{1,38}+(?![\d.eE])"
 _UP_TO_NEXT_INEXACT_NUMBER = (
     rf'\G((?:[^"\d-]++|{_STRING_PATTERN}|{_EXACT_INTEGER_PATTERN})*+)({NUMBER_PATTERN})(?!\s*:)'
@@ -93,6 +89,11 @@ def is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
+def is_plain(value: Column) -> Column:
+    """Whether a variant is an object without doubles, objects or arrays, so that casts give its texts."""
+    return F.schema_of_variant(value).rlike(r"\AOBJECT<(?:[^<D]++|D(?!OUBLE))*+\z")
+
+
 def _marked_member(text: Column, path: Column | str, data_type: str) -> Column:
     marked = F.regexp_replace(text, _UP_TO_NEXT_INEXACT_NUMBER, f'$1"{_MARK_IN_JSON}$2"')
     return F.try_variant_get(F.try_parse_json(marked), path, data_type)
@@ -107,11 +108,6 @@ def _marked_text(value: Column) -> Column:
     return let(F.try_variant_get(value, "$", "string"), read)
 
 
-def plain_texts(value: Column) -> Column:
-    """The texts by name of a variant that was parsed from a plain object."""
-    return F.try_variant_get(value, "$", "map<string,string>")
-
-
 def exact_texts(text: Column, path: Column | str) -> Column:
     """The texts by name of the object at ``path`` in valid JSON ``text``, whatever it holds."""
     values = _marked_member(text, path, "map<string,variant>")
@@ -127,7 +123,7 @@ def json_string(text: Column) -> Column:
     """``text`` as a JSON string that escapes only what JSON requires; SQL null gives ``null``."""
     as_it_stands = F.concat(F.lit('"'), text, F.lit('"'))
     escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
-    return F.when(text.rlike(r'\A[^"\\\x00-\x1f]*+\z'), as_it_stands).otherwise(escaped)
+    return F.when(text.isNull(), "null").when(text.rlike(r'\A[^"\\\x00-\x1f]*+\z'), as_it_stands).otherwise(escaped)
 
 
 def json_array(texts: Column) -> Column:

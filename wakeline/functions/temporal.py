@@ -7,15 +7,14 @@ wall-clock times that fall into a daylight-saving gap. Interval arithmetic on TI
 from __future__ import annotations
 
 from datetime import date, datetime
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Logical type names of change records, with the fraction digits of their epoch counts.
-FRACTION_DIGITS = {"Timestamp": 3, "MicroTimestamp": 6, "NanoTimestamp": 9}
+# Logical type names of change records, with the number of their epoch counts that make a second.
+COUNTS_PER_SECOND = {"Timestamp": 10**3, "MicroTimestamp": 10**6, "NanoTimestamp": 10**9}
 DATE = "Date"
-TEMPORAL_TYPES = (*FRACTION_DIGITS, DATE)
+TEMPORAL_TYPES = (*COUNTS_PER_SECOND, DATE)
 
 MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
@@ -31,7 +30,7 @@ def moment(value: datetime | str) -> Column:
     return F.lit(parsed.isoformat()).cast("timestamp_ntz")
 
 
-def floor_div(number: Column, divisor: int) -> Column:
+def floor_div(number: Column, divisor: Column | int) -> Column:
     """Exact integer division that rounds down, also below zero."""
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("bigint")
 
@@ -71,22 +70,23 @@ def iso_date(days: Column) -> Column:
     return F.when(days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int")).cast("string"))
 
 
-def iso_timestamp(count: Column, fraction_digits: int, zone_offset: int) -> Column:
-    """An epoch count as ISO text; null outside years 1 to 9999.
+def iso_timestamp(count: Column, per_second: Column | int, zone_offset: int) -> Column:
+    """An epoch count, of which ``per_second`` make a second, as ISO text; null outside years 1 to 9999.
 
     Sources store a zoneless wall clock as if it were UTC, so the offset labels the time without moving
     it. The fraction is cut from the count itself, as Spark's timestamps stop at microseconds.
     """
-    unit = 10**fraction_digits
-    first, end = (Decimal(day * _SECONDS_PER_DAY * unit) for day in (_FIRST_DAY, _LAST_DAY + 1))
-    clock = F.replace(from_epoch_seconds(floor_div(count, unit)).cast("string"), F.lit(" "), F.lit("T"))
-    digits = F.lpad(F.pmod(count, F.lit(unit)).cast("string"), fraction_digits, "0")
-    fraction = F.rtrim(F.concat(F.lit("."), digits), F.lit(".0"))
-    return F.when((count >= first) & (count < end), F.concat(clock, fraction, F.lit(offset_label(zone_offset))))
+    seconds = floor_div(count, per_second)
+    clock = F.replace(from_epoch_seconds(seconds).cast("string"), F.lit(" "), F.lit("T"))
+    # Adding a whole second pads the fraction with zeros behind a leading 1, which becomes the point.
+    padded = (F.pmod(count, F.lit(per_second)) + per_second).cast("string")
+    fraction = F.rtrim(F.overlay(padded, F.lit("."), 1), F.lit(".0"))
+    is_in_range = seconds.between(_FIRST_DAY * _SECONDS_PER_DAY, (_LAST_DAY + 1) * _SECONDS_PER_DAY - 1)
+    return F.when(is_in_range, F.concat(clock, fraction, F.lit(offset_label(zone_offset))))
 
 
 def iso_text(count: Column, logical_type: str, zone_offset: int) -> Column:
     """Render an epoch count by its logical type, one of ``TEMPORAL_TYPES``."""
     if logical_type == DATE:
         return iso_date(count)
-    return iso_timestamp(count, FRACTION_DIGITS[logical_type], zone_offset)
+    return iso_timestamp(count, COUNTS_PER_SECOND[logical_type], zone_offset)

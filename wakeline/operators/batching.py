@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.json_values import json_array
 from wakeline.functions.temporal import floor_div, floor_time
-from wakeline.operators.envelopes import change_headers, merge_type
+from wakeline.operators.envelopes import merge_type
 from wakeline.operators.ordered import latest_by, running, total
 from wakeline.operators.typed_changes import distinct_writes
 from wakeline.workspace import materialize
@@ -75,16 +75,14 @@ def compacted_batches(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_size_chunks(log: DataFrame, max_bytes: int) -> DataFrame:
-    """The distinct row changes with their ``size`` and ``chunk_no``, a new one for each ``max_bytes`` of a table.
+def in_size_chunks(rows: DataFrame, keys: Sequence[str], max_bytes: int) -> DataFrame:
+    """Each ``seq`` once, with a ``chunk_no`` that rises for every ``max_bytes`` of ``size`` within its keys.
 
-    A change is never split, so a chunk can exceed the limit by less than its last change.
+    A row is never split, so a chunk can exceed the limit by less than its last row.
     """
     if max_bytes < 1:
         raise ValueError(f"the size limit must be at least 1 byte, got {max_bytes}")
-    size = F.octet_length("payload").cast("bigint").alias("size")
-    changes = materialize(change_headers(log).select("seq", "db", "tbl", "payload", size).dropDuplicates(["seq"]))
-    placed = running(changes, ["db", "tbl"], "seq", before={"offset": total(F.col("size"))})
+    placed = running(materialize(rows.dropDuplicates(["seq"])), keys, "seq", before={"offset": total(F.col("size"))})
     return placed.withColumn("chunk_no", floor_div(F.col("offset"), max_bytes)).drop("offset")
 
 

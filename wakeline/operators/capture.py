@@ -42,10 +42,14 @@ def matches_any(name: Column, patterns: Sequence[str]) -> Column:
 
 
 def captured_lines(log: DataFrame, listed: DataFrame, patterns: Sequence[str], schema_events: bool) -> DataFrame:
-    """The distinct row changes, and schema events if wanted, whose source is listed and matches a pattern."""
+    """The distinct row changes, and schema events if wanted, whose source is listed and matches a pattern.
+
+    A schema event that names no table may concern any of them, and is kept.
+    """
     shapes = (ROW, SCHEMA) if schema_events else (ROW,)
-    lines = decode_lines(log).where(F.col("shape").isin(*shapes) & matches_any(F.col("tbl"), patterns))
-    return only_listed(lines.select("seq", "db", "tbl", "op", "payload"), listed).dropDuplicates(["seq"])
+    is_wanted = F.col("tbl").isNull() | matches_any(F.col("tbl"), patterns)
+    lines = decode_lines(log).where(is_wanted & F.col("shape").isin(*shapes))
+    return only_listed(lines.select("seq", "db", "tbl", "shape", "op", "payload"), listed).dropDuplicates(["seq"])
 
 
 def connector_lists(control: DataFrame) -> DataFrame:
@@ -77,7 +81,8 @@ def coverage(control: DataFrame, log: DataFrame) -> DataFrame:
     activity = tables.groupBy("db").agg(F.sum("count").alias("row_changes"), F.count("*").alias("table_count"))
     loose_name = F.translate(F.trim("db"), _UPPER_CASE, _UPPER_CASE.lower()).alias("loose_name")
     lookalikes = members.select(loose_name, F.lit(True).alias("has_lookalike")).distinct()
-    names = members.join(activity, "db", "full").fillna(0).select("*", loose_name).join(lookalikes, "loose_name", "left")
+    known = members.join(activity, "db", "full").fillna(0)
+    names = known.select("*", loose_name).join(lookalikes, "loose_name", "left")
     is_listed = F.col("control_rows") > 0
     verdict = (
         F.when(is_listed & (F.col("row_changes") > 0), "captured")

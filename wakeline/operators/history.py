@@ -38,13 +38,44 @@ def row_versions(changes: DataFrame, key: str) -> DataFrame:
     )
 
 
+def retractions(changes: DataFrame, key: str) -> DataFrame:
+    """The log as signed rows: each write withdraws the version that was live, and an upsert adds its own.
+
+    What is withdrawn is the earlier write and not the ``before`` image, so the signs of a key always add up
+    to 1 or 0, even where changes were lost.
+    """
+    writes = materialize(distinct_writes(changes, key).select("db", key, "seq", "row"))
+    linked = running(writes, ["db", key], "seq", before={"previous": nearest(F.struct("row"))})
+    sides = linked.select("seq", "db", key, F.posexplode(F.array("previous.row", "row")).alias("is_added", "row"))
+    sign = (2 * F.col("is_added") - 1).alias("sign")
+    return sides.where(F.col("row").isNotNull()).select("seq", "db", key, sign, "row.*")
+
+
+def undo_writes(changes: DataFrame, key: str, moment: Column) -> DataFrame:
+    """One write per key that takes back all changes from the first position committed at or after ``moment``.
+
+    The ``action`` is delete for a row that was not there, upsert for one whose ``before`` image is known,
+    and manual otherwise. Snapshot reads change nothing and need no undoing.
+    """
+    position = changes.where(F.col("committed_at") >= moment).agg(F.min("seq")).scalar()
+    writes = distinct_writes(changes.where((F.col("seq") >= position) & (F.col("op") != "r")), key)
+    action = F.when(_creates_row(), "delete").when(F.col("prior_key").isNull(), "manual").otherwise("upsert")
+    restored = F.when(action == "upsert", F.col("prior_row")).alias("row")
+    undone = writes.select("db", key, "seq", action.alias("action"), restored)
+    first = latest_by(undone, ["db", key], F.bitwise_not("seq"), undone_writes=F.count("*"))
+    return first.select("db", key, "action", F.col("seq").alias("first_seq"), "undone_writes", "row.*")
+
+
+def _creates_row() -> Column:
+    return ~F.col("is_delete") & (F.col("op").isin("c", "r") | F.col("is_key_change"))
+
+
 def net_changes_by_day(changes: DataFrame, key: str, days: Sequence[date] | None = None) -> DataFrame:
     """Each row's net insert, update or delete on the given commit dates, or all. One that came and went has none."""
     if days is not None:
         changes = changes.where(F.col("committed_at").cast("date").isin(list(days)))
-    creates_row = ~F.col("is_delete") & (F.col("op").isin("c", "r") | F.col("is_key_change"))
     writes = distinct_writes(changes, key).select(
-        F.col("committed_at").cast("date").alias("change_date"), "db", key, "seq", "row", creates_row.alias("is_new")
+        F.col("committed_at").cast("date").alias("change_date"), "db", key, "seq", "row", _creates_row().alias("is_new")
     )
     groups = latest_by(writes, ["change_date", "db", key], "seq", is_new=F.min_by("is_new", "seq"), writes=F.count("*"))
     existed, exists = ~F.col("is_new"), F.col("row").isNotNull()
@@ -63,7 +94,8 @@ def broken_links(changes: DataFrame, key: str) -> DataFrame:
     """Changes that contradict the write before them on the same row, which shows that one was lost between."""
     op, previous = F.col("op"), F.col("previous")
     is_checked = (op == "c") | (op.isin("u", "d") & (F.col("prior_key") == F.col(key)))
-    writes = distinct_writes(changes, key).select("db", key, "seq", "op", "row", "prior_row", is_checked.alias("checked"))
+    writes = distinct_writes(changes, key).withColumn("checked", is_checked)
+    writes = writes.select("db", key, "seq", "op", "row", "prior_row", "checked")
     linked = running(materialize(writes), ["db", key], "seq", before={"previous": nearest(F.struct("seq", "row"))})
     was_live = previous["row"].isNotNull()
     problem = (
@@ -124,7 +156,8 @@ def stale_write_counts(arrivals: DataFrame, key: str) -> DataFrame:
     """Per key, the ``stale_writes`` that arrived strictly after a write with a higher position."""
     distinct = materialize(arrivals.select("db", key, "seq", "received_at").distinct())
     compared = running(distinct, ["db", key], "seq", after={"overtaken_at": lowest(F.col("received_at"))})
-    return compared.groupBy("db", key).agg(F.count_if(F.col("overtaken_at") < F.col("received_at")).alias("stale_writes"))
+    is_stale = F.col("overtaken_at") < F.col("received_at")
+    return compared.groupBy("db", key).agg(F.count_if(is_stale).alias("stale_writes"))
 
 
 def closing_totals(changes: DataFrame, key: str, amount: str) -> DataFrame:
@@ -149,7 +182,8 @@ def closing_totals(changes: DataFrame, key: str, amount: str) -> DataFrame:
 
     moves = materialize(daily.groupBy("db", "closing_date").agg(moved("rows"), moved("amount")))
     dates = moves.agg(F.collect_set("closing_date")).scalar()
-    calendar = moves.select("db").distinct().withColumn("dates", dates).select("db", F.explode("dates").alias("closing_date"))
+    databases = moves.select("db").distinct().withColumn("dates", dates)
+    calendar = databases.select("db", F.explode("dates").alias("closing_date"))
     so_far = Window.partitionBy("db").orderBy("closing_date")
     sum_type = writes.agg(F.sum("amount")).schema[0].dataType
     return calendar.join(moves, ["db", "closing_date"], "left").select(

@@ -2,12 +2,13 @@
 
 An image is offered in several forms, and Spark computes only those that a job goes on to use:
 
-* ``cells``: the text of each field by name. ``old_cells`` is the same for the ``before`` of an update.
+* ``cells``: the text of each field by name.
+* ``fields``: the same, but each text is made only when :func:`text_in` asks for it. This is the cheaper
+  form for reading a few fields. ``old_fields`` is the ``before`` of an update.
 * ``image_json``: JSON text in which every number has the digits it came with.
 * ``image``: a variant, good for telling numbers from strings but not for their digits.
 
-Nearly all lines have flat images in the usual place. One anchored pattern recognises these and cuts
-the image out as it stands; only the other lines take the slow, exact functions.
+Each form has a quick way for the usual image, and the slow, exact functions for all others.
 """
 
 from __future__ import annotations
@@ -19,62 +20,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import with_pinned
-from wakeline.functions.json_values import (
-    PLAIN_OBJECT_PATTERN,
-    exact_json,
-    exact_texts,
-    is_number,
-    member,
-    plain_texts,
-    with_document,
-)
+from wakeline.functions.json_values import exact_json, exact_texts, is_number, is_plain, member, with_document
 from wakeline.functions.numbers import round_to_type
 
-_PLAIN_IMAGE = f"(null|{PLAIN_OBJECT_PATTERN})"
-_PLAIN_LINE = rf'\A\{{(?:[^{{]*, ?)?"before": ?{_PLAIN_IMAGE}, ?"after": ?{_PLAIN_IMAGE}'
+# In valid JSON a brace before ,"after": or ,"source": cannot be inside a string, so each group is one whole image.
+_FLAT_IMAGE = r"(null|\{[^{}]*+\})"
+_USUAL_LINE = rf'\A\{{(?:[^{{]*, ?)?"before": ?{_FLAT_IMAGE}, ?"after": ?{_FLAT_IMAGE}, ?"source":'
+
+
+def _values(image: Column, value_type: str) -> Column:
+    return F.try_variant_get(image, "$", f"map<string,{value_type}>")
+
+
+def _texts(image: Column, exact: Column, value_type: str) -> Column:
+    return F.when(is_plain(image), _values(image, value_type)).otherwise(exact.cast(f"map<string,{value_type}>"))
 
 
 @cache
-def _plain_image() -> Column:
-    """The text of a line's image if both its images are plain, else the empty string."""
-    group = F.when(F.col("op") == "d", 1).otherwise(2)
-    return F.call_function("regexp_extract", F.col("payload"), F.lit(_PLAIN_LINE), group)
+def _variants() -> dict[str, Column]:
+    envelope, op = F.col("envelope"), F.col("op")
+    before, after = member(envelope, "$.before"), member(envelope, "$.after")
+    return {"image": F.when(op == "d", before).otherwise(after), "_before": F.when(op == "u", before)}
 
 
 @cache
-def _image_forms() -> dict[str, Column]:
-    envelope, payload, op, plain = map(F.col, ("envelope", "payload", "op", "_plain_image"))
-    is_plain, before = plain != "", member(envelope, "$.before")
-    image = F.when(op == "d", before).otherwise(member(envelope, "$.after"))
-    path = F.when(op == "d", "$.before").otherwise("$.after")
-    old_cells = F.when(is_plain, plain_texts(before)).otherwise(exact_texts(payload, "$.before"))
+def _forms() -> dict[str, Column]:
+    payload, image, before, is_delete = F.col("payload"), F.col("image"), F.col("_before"), F.col("op") == "d"
+    path = F.when(is_delete, "$.before").otherwise("$.after")
+    as_written = F.get(F.regexp_extract_all(payload, F.lit(_USUAL_LINE), F.when(is_delete, 1).otherwise(2)), 0)
+    exact = exact_texts(payload, path)
     return {
-        "image": image,
-        "image_json": F.when(is_plain, plain).otherwise(exact_json(payload, path)),
-        "cells": F.when(is_plain, plain_texts(image)).otherwise(exact_texts(payload, path)),
-        "old_cells": F.when(op == "u", old_cells),
+        "cells": _texts(image, exact, "string"),
+        "fields": _texts(image, exact, "variant"),
+        "old_fields": F.when(before.isNotNull(), _texts(before, exact_texts(payload, "$.before"), "variant")),
+        "image_json": F.coalesce(as_written, exact_json(payload, path)),
     }
 
 
 def with_images(lines: DataFrame) -> DataFrame:
     """Add the forms of the image to lines that have ``payload``, ``envelope`` and ``op``."""
-    return with_pinned(lines, _plain_image=_plain_image()).withColumns(_image_forms()).drop("_plain_image")
+    return lines.withColumns(_variants()).withColumns(_forms()).drop("_before")
 
 
 def with_bare_image(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``image`` and ``cells`` from text that is an image without envelope; null if it is no JSON object."""
-    document = F.col("_document")
-    image = member(document, "$")
-    is_plain = text.rlike(rf"\A{PLAIN_OBJECT_PATTERN}")
-    cells = F.when(document.isNotNull(), F.when(is_plain, plain_texts(image)).otherwise(exact_texts(text, "$")))
-    return with_pinned(with_document(rows, "_document", text), image=image, cells=cells).drop("_document")
+    """Add ``image`` and ``fields`` from text that is an image without envelope; null if it is no JSON object."""
+    image = F.col("image")
+    parsed = with_document(rows, "image", text).withColumn("image", member(image, "$"))
+    return with_pinned(parsed, fields=F.when(image.isNotNull(), _texts(image, exact_texts(text, "$"), "variant")))
+
+
+def text_in(fields: str, name: Column | str) -> Column:
+    """The text of one field in the column ``fields`` or ``old_fields``; null if it is absent."""
+    return F.col(fields)[name].cast("string")
 
 
 def holds_number(name: Column | str) -> Column:
     """Whether the image's field of that name is a JSON number."""
     if isinstance(name, str) and name.isidentifier():
         return is_number(F.try_variant_get("image", f"$.{name}", "variant"))
-    return is_number(F.try_variant_get("image", "$", "map<string,variant>")[name])
+    return is_number(_values(F.col("image"), "variant")[name])
 
 
 def field(name: str, data_type: str = "string") -> Column:
@@ -82,7 +86,7 @@ def field(name: str, data_type: str = "string") -> Column:
 
     Rounding is half away from zero. A quoted number, or one that does not fit, gives null.
     """
-    text = F.col("cells")[name]
+    text = text_in("fields", name)
     return text if data_type == "string" else F.when(holds_number(name), round_to_type(text, data_type))
 
 

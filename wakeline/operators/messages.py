@@ -65,10 +65,9 @@ def consumer_lag(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """
     saved = lookup_side(offsets.groupBy(*PARTITION).agg(F.collect_set("next_offset").alias("saved")))
     reached = F.array_max(F.filter("saved", lambda offset: offset <= F.col("msg_offset"))).alias("reached")
-    stretches = (
-        messages.join(saved, PARTITION, "left")
-        .groupBy(*PARTITION, reached)
-        .agg(F.count("*").alias("messages"), F.sum(F.length("msg_value")).alias("bytes"), F.min("msg_time").alias("oldest"))
+    placed = messages.join(saved, PARTITION, "left")
+    stretches = placed.groupBy(*PARTITION, reached).agg(
+        F.count("*").alias("messages"), F.sum(F.length("msg_value")).alias("bytes"), F.min("msg_time").alias("oldest")
     )
     followed = offsets.select("group_id", "topic").distinct().join(stretches, "topic")
     is_pending = F.col("next_offset").isNull() | (F.col("reached") >= F.col("next_offset"))

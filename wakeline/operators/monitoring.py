@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.temporal import epoch_millis, floor_div, floor_to_multiple, from_epoch_seconds
 from wakeline.operators.audits import SKETCH_BITS
 from wakeline.operators.envelopes import change_headers
-from wakeline.operators.ordered import running, total
+from wakeline.operators.ordered import lowest, running, total
 from wakeline.operators.sizing import lookup_side
 from wakeline.operators.writes import WRITE_KEY, as_writes, keyed_changes
 from wakeline.workspace import materialize
@@ -55,6 +55,17 @@ def backlog_by_minute(log: DataFrame) -> DataFrame:
     return summed.select("minute_ms", "committed", "arrived", (F.col("carried") + growth).alias("backlog"))
 
 
+def disorder_by_day(log: DataFrame) -> DataFrame:
+    """Per ``stream_key`` and day, the lines that arrived after one with a higher position, and by how long."""
+    lines = materialize(log.select("stream_key", "seq", "received_at").distinct())
+    compared = running(lines, ["stream_key"], "seq", after={"overtaken_at": lowest(F.col("received_at"))})
+    arrived, overtaken = F.col("received_at"), F.col("overtaken_at")
+    delay = F.when(overtaken < arrived, epoch_millis(arrived) - epoch_millis(overtaken))
+    return compared.groupBy("stream_key", arrived.cast("date").alias("received_date")).agg(
+        F.count("*").alias("lines"), F.count(delay).alias("late_lines"), F.max(delay).alias("max_delay_ms")
+    )
+
+
 def changed_key_estimates(log: DataFrame) -> DataFrame:
     """Writes and estimated distinct keys per table and day. The period ``all`` is the union of the daily sketches."""
     writes = as_writes(keyed_changes(log), F.col("received_at").cast("date").alias("day"), distinct=True)
@@ -69,7 +80,8 @@ def changed_key_estimates(log: DataFrame) -> DataFrame:
 
 def heavy_keys(log: DataFrame, min_percent: float) -> DataFrame:
     """The keys that take at least ``min_percent`` of their database's writes, with exact counts."""
-    counts = materialize(as_writes(keyed_changes(log), distinct=True).groupBy(*WRITE_KEY).agg(F.count("*").alias("writes")))
+    writes = as_writes(keyed_changes(log), distinct=True)
+    counts = materialize(writes.groupBy(*WRITE_KEY).agg(F.count("*").alias("writes")))
     totals = lookup_side(counts.groupBy("db").agg(F.sum("writes").alias("db_writes")))
     return counts.join(totals, "db").where(F.col("writes") * 100 >= F.col("db_writes") * min_percent)
 
@@ -88,7 +100,8 @@ def hourly_forecast(log: DataFrame, day: date, training_days: int) -> DataFrame:
     counts = changes.groupBy("db", F.pmod(offset, F.lit(24)).alias("hour")).agg(
         (F.count_if(offset < 0) / training_days).alias("mean"), F.count_if(offset >= 0).alias("actual")
     )
-    counts = materialize(counts.withColumn("daily", F.sum("mean").over(Window.partitionBy("db"))).where(F.col("daily") > 0))
+    daily = F.sum("mean").over(Window.partitionBy("db"))
+    counts = materialize(counts.withColumn("daily", daily).where(F.col("daily") > 0))
     hours = counts.select("db", "daily").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     grid = hours.join(counts.drop("daily"), ["db", "hour"], "left").fillna(0)
     rhythm = grid.groupBy("hour").agg(F.avg(F.col("mean") / F.col("daily")).alias("share"))

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.binding import let
+from wakeline.functions.binding import let, look_up
 from wakeline.functions.json_values import NUMBER_PATTERN, json_string
-from wakeline.functions.temporal import TEMPORAL_TYPES, iso_text
+from wakeline.functions.temporal import COUNTS_PER_SECOND, DATE, TEMPORAL_TYPES, iso_date, iso_text, iso_timestamp
 
 LOGICAL_TYPE = "logical_type"
 
@@ -39,15 +39,24 @@ def record_json(record_fields: Column, values: Column, zone_offset: int) -> Colu
 
 def _json_value(described: Column, value: Column, zone_offset: int) -> Column:
     logical_type = described[LOGICAL_TYPE]
-
-    def readable(count: Column) -> Column:
-        return F.coalesce(*(F.when(logical_type == kind, iso_text(count, kind, zone_offset)) for kind in TEMPORAL_TYPES))
-
-    # Nanosecond counts outside the years 1677 to 2262 need more than 64 bits.
-    count = F.when(value.rlike(r"\A[+-]?\d+\z"), value.try_cast("decimal(28,0)"))
     is_literal = ~described["field_type"].eqNullSafe("string") & value.rlike(rf"\A(?:{NUMBER_PATTERN}|true|false)\z")
+    readable = F.concat(F.lit('"'), _iso_from_digits(value, logical_type, zone_offset), F.lit('"'))
     return (
-        F.when(logical_type.isin(*TEMPORAL_TYPES), json_string(let(count, readable)))
+        F.when(logical_type.isin(*TEMPORAL_TYPES), F.coalesce(readable, F.lit("null")))
         .when(is_literal, value)
         .otherwise(json_string(value))
     )
+
+
+def _iso_from_digits(value: Column, logical_type: Column, zone_offset: int) -> Column:
+    per_second = look_up(COUNTS_PER_SECOND, logical_type)
+
+    def render(count: Column) -> Column:
+        # Nanosecond counts outside the years 1677 to 2262 need more than 64 bits, and slower arithmetic.
+        return (
+            F.when(logical_type == DATE, iso_date(count))
+            .when(count.isNotNull(), iso_timestamp(count, per_second, zone_offset))
+            .otherwise(iso_timestamp(value.try_cast("decimal(21,0)"), per_second, zone_offset))
+        )
+
+    return F.when(value.rlike(r"\A[+-]?\d+\z"), let(value.try_cast("bigint"), render))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ def _image() -> Column:
     return F.when(F.col("op") == "d", F.col("before_values")).otherwise(F.col("after_values"))
 
 
+@cache
 def record_defect() -> Column:
     """Why a record cannot be read: bad_op, bad_fields, no_image or wrong_width. Null if it can."""
     op, names = F.col("op"), F.col("record_fields.field_name")
@@ -24,6 +27,11 @@ def record_defect() -> Column:
     )
 
 
+@cache
+def _row_json(zone_offset: int) -> Column:
+    return record_json(F.col("record_fields"), _image(), zone_offset)
+
+
 def upsert_stream(records: DataFrame, zone_offset: int, id_field: str = "id") -> DataFrame:
     """The readable records as ``is_upsert``, ``row_id`` and ``row_json``. An update retracts nothing."""
     position = F.array_position("record_fields.field_name", id_field).cast("int")
@@ -32,5 +40,5 @@ def upsert_stream(records: DataFrame, zone_offset: int, id_field: str = "id") ->
         "tbl",
         (F.col("op") != "d").alias("is_upsert"),
         F.get(_image(), position - 1).alias("row_id"),
-        record_json(F.col("record_fields"), _image(), zone_offset).alias("row_json"),
+        _row_json(zone_offset).alias("row_json"),
     )

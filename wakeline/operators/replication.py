@@ -19,7 +19,7 @@ from wakeline.operators.sizing import lookup_side
 from wakeline.operators.writes import as_writes, with_row_keys
 
 REPLICA_KEY = ("table_id", "row_key")
-BOUND_INPUTS = ("seq", "db", "tbl", "op", "payload", "cells", "old_cells")
+BOUND_INPUTS = ("seq", "db", "tbl", "op", "payload", "cells", "fields", "old_fields")
 
 
 def bind_changes(changes: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def bind_changes(changes: DataFrame, bindings: DataFrame) -> DataFrame:
         "cells": F.when(F.col("row_key").isNotNull() & (F.col("op") != "d"), F.col("cells")),
         "unapplied": F.when(binding.isNull(), "no_table").when(F.col("row_key").isNull(), "no_key"),
     }
-    return keyed.withColumns(bound).drop("binding", "image", "image_json", "old_cells")
+    return keyed.withColumns(bound).drop("binding", "image", "image_json", "fields", "old_fields")
 
 
 def bind_lines(lines: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -95,9 +95,13 @@ def conform_rows(rows: DataFrame, tables: DataFrame) -> DataFrame:
     return named.withColumn("cells", F.map_filter("cells", survives)).drop("dropped_at")
 
 
-def visible_cell(column: Column) -> Column:
-    """A row's value for a catalog column; null if the column is younger than the row."""
-    return F.when(column["types"][0]["seq"] < F.col("seq"), F.col("cells")[column["name"]])
+def visible_cell(name: Column | str, added_at: Column | int) -> Column:
+    """A row's value for a column; null if the column is younger than the row."""
+    return F.when(F.col("seq") > added_at, F.col("cells")[name])
+
+
+def _cell_of(column: Column) -> Column:
+    return visible_cell(column["name"], column["types"][0]["seq"])
 
 
 def live_with_columns(rows: DataFrame, tables: DataFrame, *details: str) -> DataFrame:
@@ -115,7 +119,7 @@ def replica_cells(rows: DataFrame, tables: DataFrame) -> DataFrame:
         "tbl",
         "row_key",
         column["name"].alias("column_name"),
-        visible_cell(column).alias("cell"),
+        _cell_of(column).alias("cell"),
         F.col("seq").alias("last_seq"),
     )
 
@@ -152,4 +156,4 @@ def converted_cell(column: Column) -> Column:
         return state(last["text"], F.when(last["text"].isNull(), last["failure"]))
 
     no_failure = F.lit(None).cast("struct<type_seq: bigint, type_name: string, lost_text: string>")
-    return F.aggregate(in_force, state(visible_cell(column), no_failure), step, finish)
+    return F.aggregate(in_force, state(_cell_of(column), no_failure), step, finish)

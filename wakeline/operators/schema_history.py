@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import ddl
-from wakeline.functions.column_types import signature
+from wakeline.functions.column_types import signature, target_type
 from wakeline.operators.as_of import lookup_as_of, merge_as_of
 from wakeline.operators.catalog import catalog_history, catalog_tables
 from wakeline.operators.chains import follow_chains
@@ -131,16 +131,50 @@ def _usual_signatures(peers: DataFrame) -> DataFrame:
     )
 
 
+def _source_and_target(changes: DataFrame) -> DataFrame:
+    """Each table's ``source`` columns and ``key_columns``, and its ``target`` columns; null where it is missing."""
+    changes = materialize(changes.drop("ddl"))
+    source = current_tables(changes).select(*_TABLE, "key_columns", F.col("columns").alias("source"))
+    target = catalog_tables(catalog_history(changes)).select(*_TABLE, F.col("columns").alias("target"))
+    return source.join(target, _TABLE, "full")
+
+
 def one_sided_columns(changes: DataFrame) -> DataFrame:
     """Columns that only the source or only the target has, after the target has followed what it can."""
-    changes = materialize(changes.drop("ddl"))
-    source = current_tables(changes).select(*_TABLE, F.col("columns.name").alias("source"))
-    target = catalog_tables(catalog_history(changes)).select(*_TABLE, F.col("columns.name").alias("target"))
 
     def only_in(side: str, other: str) -> Column:
-        names = F.array_except(F.coalesce(side, F.array()), F.coalesce(other, F.array()))
+        names = F.array_except(F.coalesce(f"{side}.name", F.array()), F.coalesce(f"{other}.name", F.array()))
         origin = (F.lit(side).alias("only_in"), F.col(other).isNull().alias("whole_table"))
         return F.transform(names, lambda name: F.struct(name.alias("column_name"), *origin))
 
     findings = F.concat(only_in("source", "target"), only_in("target", "source"))
-    return source.join(target, _TABLE, "full").select(*_TABLE, F.inline(findings))
+    return _source_and_target(changes).select(*_TABLE, F.inline(findings))
+
+
+def repair_statements(changes: DataFrame) -> DataFrame:
+    """Numbered statements that give each target table the columns and types that its source has now.
+
+    A missing table is created if it has a usable key. Tables and key columns that only the target has stay.
+    """
+    db, tbl, source, target, key_columns = map(F.col, ("db", "tbl", "source", "target", "key_columns"))
+
+    def step(action: str, name: Column, statement: Column) -> Column:
+        return F.struct(F.lit(action).alias("action"), name.alias("column_name"), statement.alias("target_sql"))
+
+    def declare(action: str, column: Column) -> Column:
+        return step(action, column["name"], ddl.column_statement(db, tbl, F.lit(action), column))
+
+    def follow(column: Column) -> Column:
+        held = ddl.column_named(target, column["name"])
+        is_retyped = target_type(F.element_at(held["types"], -1)) != target_type(column)
+        return F.when(held.isNull(), declare("add", column)).when(is_retyped, declare("modify", column))
+
+    def retire(column: Column) -> Column:
+        is_gone = ~column["is_key"] & ~F.array_contains(source["name"], column["name"])
+        return F.when(is_gone, step("drop", column["name"], ddl.drop_statement(db, tbl, column["name"])))
+
+    create = step("create", F.lit(None).cast("string"), ddl.create_statement(db, tbl, source, key_columns))
+    alterations = F.array_compact(F.concat(F.transform(source, follow), F.transform(target, retire)))
+    steps = F.when(target.isNotNull(), alterations).when(ddl.has_usable_key(source, key_columns), F.array(create))
+    numbered = _source_and_target(changes).select(*_TABLE, F.posexplode(steps).alias("index", "step"))
+    return numbered.select(*_TABLE, (F.col("index") + 1).alias("step_no"), "step.*")

@@ -72,7 +72,7 @@ def split_points(snapshot: DataFrame, key: str, ranges: int) -> DataFrame:
 def differences(snapshot: DataFrame, replica: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The keys on which a replica disagrees with the snapshot, and whether a write between the two explains it.
 
-    ``read_seq`` and ``source_row`` are included so that :func:`repairs` needs no second look at the source.
+    ``seq`` and ``source_row`` are included so that :func:`repairs` needs no second look at the source.
     """
     values = _value_columns(snapshot, key)
     source = latest_reads(snapshot, key).select("db", key, "read_seq", F.struct(*values).alias("source_row"))
@@ -82,10 +82,11 @@ def differences(snapshot: DataFrame, replica: DataFrame, changes: DataFrame, key
     disputed = materialize(disputed)
 
     differing = F.concat_ws(",", *(F.when(~source_row[name].eqNullSafe(stored_row[name]), name) for name in values))
+    problem = F.when(stored_row.isNull(), "missing").when(source_row.isNull(), "extra").otherwise("different")
     return disputed.join(_explained_by_timing(disputed, changes, key), ["db", key], "left").select(
         "db",
         key,
-        F.when(stored_row.isNull(), "missing").when(source_row.isNull(), "extra").otherwise("different").alias("problem"),
+        problem.alias("problem"),
         F.when(source_row.isNotNull() & stored_row.isNotNull(), differing).alias("differing_columns"),
         F.col("explained").isNotNull().alias("timing_explains"),
         F.greatest("read_seq", "last_seq").alias("seq"),
@@ -107,9 +108,9 @@ def _explained_by_timing(disputed: DataFrame, changes: DataFrame, key: str) -> D
 
 
 def repairs(found: DataFrame, key: str) -> DataFrame:
-    """The upserts and deletes that remove the :func:`differences` which timing does not explain."""
-    action = F.when(F.col("source_row").isNull(), "delete").otherwise("upsert")
-    return found.where(~F.col("timing_explains")).select("db", key, action.alias("action"), "seq", "source_row.*")
+    """The upserts and deletes, as a state, that remove the :func:`differences` which timing does not explain."""
+    marks = (F.col("seq").alias("last_seq"), F.col("source_row").isNull().alias("is_deleted"))
+    return found.where(~F.col("timing_explains")).select("db", key, *marks, "source_row.*")
 
 
 def _digest_parts(columns: Sequence[str]) -> list[Column]:
@@ -126,10 +127,13 @@ def range_checksums(snapshot: DataFrame, replica: DataFrame, key: str, width: in
     def summary(rows: DataFrame, side: str) -> DataFrame:
         hashed = rows.select("db", floor_div(F.col(key), width).alias("range_no"), *digests)
         checksum = F.md5(F.concat_ws(":", F.count("*"), F.sum("digest_1"), F.sum("digest_2")))
-        return hashed.groupBy("db", "range_no").agg(F.count("*").alias(f"{side}_rows"), checksum.alias(f"{side}_checksum"))
+        ranges = hashed.groupBy("db", "range_no")
+        return ranges.agg(F.count("*").alias(f"{side}_rows"), checksum.alias(f"{side}_checksum"))
 
-    sides = summary(latest_reads(snapshot, key), "source").join(summary(live(replica), "replica"), ["db", "range_no"], "full")
-    return sides.fillna({"source_rows": 0, "replica_rows": 0, "source_checksum": "empty", "replica_checksum": "empty"}).select(
+    source, stored = summary(latest_reads(snapshot, key), "source"), summary(live(replica), "replica")
+    absent = {"source_rows": 0, "replica_rows": 0, "source_checksum": "empty", "replica_checksum": "empty"}
+    sides = source.join(stored, ["db", "range_no"], "full").fillna(absent)
+    return sides.select(
         "db",
         "range_no",
         "source_rows",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.binding import with_pinned
 from wakeline.functions.json_values import is_json_object
 from wakeline.functions.temporal import epoch_micros
-from wakeline.operators.batching import BATCH_KEY, load_label, with_request
+from wakeline.operators.batching import BATCH_KEY, in_size_chunks, load_label, with_request
 from wakeline.operators.envelopes import MERGE_TYPES
 from wakeline.operators.images import field, with_bare_image
 from wakeline.operators.ordered import latest_by, lowest, running
@@ -29,6 +29,21 @@ def _succeeded() -> Column:
     return F.col("outcome") == "success"
 
 
+def spooled_batches(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Join load rows into the spool's batches: per window and ``BATCH_KEY``, a new one for each ``max_bytes``.
+
+    A delimiter inside a value is written with JSON escapes, so that splitting gives back every row. The
+    ``batch_id`` is the position of the batch's first row.
+    """
+    escaped = F.replace("image", F.lit(DELIMITER), F.lit(DELIMITER.replace("=", r"\u003d")))
+    group = ["window_start", *BATCH_KEY]
+    sized = rows.withColumn("image", escaped).withColumn("size", F.octet_length("image"))
+    in_order = F.sort_array(F.collect_list(F.struct("seq", "image")))["image"]
+    batches = in_size_chunks(sized, group, max_bytes).groupBy(*group, "chunk_no")
+    joined = batches.agg(F.min("seq").alias("batch_id"), F.array_join(in_order, DELIMITER).alias("row_data"))
+    return joined.select("batch_id", *group, "row_data")
+
+
 def distinct_batches(spool: DataFrame) -> DataFrame:
     return spool.dropDuplicates(["batch_id"])
 
@@ -46,7 +61,8 @@ def judged_pieces(spool: DataFrame) -> DataFrame:
 
 def unfinished_batches(spool: DataFrame, attempts: DataFrame) -> DataFrame:
     """The batches that the target has never loaded, each with its ``load_label``."""
-    pending = distinct_batches(spool).join(attempts.where(_succeeded()).select("batch_id").distinct(), "batch_id", "left_anti")
+    loaded = attempts.where(_succeeded()).select("batch_id").distinct()
+    pending = distinct_batches(spool).join(loaded, "batch_id", "left_anti")
     return pending.withColumn("load_label", load_label("batch_id", "window_start", *BATCH_KEY))
 
 
@@ -68,7 +84,7 @@ def table_pieces(spool: DataFrame, table: str, key_field: str) -> DataFrame:
     """The pieces loaded into one table, each with its image and ``row_id``, or a ``reason`` to skip it."""
     batches = distinct_batches(spool.where((F.col("tbl") == table) & F.col("merge_type").isin(*MERGE_TYPES)))
     row_id = field(key_field)
-    reason = F.when(F.col("cells").isNull(), "not_object").when(row_id.isNull(), "no_key")
+    reason = F.when(F.col("fields").isNull(), "not_object").when(row_id.isNull(), "no_key")
     return with_bare_image(split_pieces(batches), F.col("piece")).withColumns({"row_id": row_id, "reason": reason})
 
 
@@ -131,3 +147,26 @@ def load_cost_lines(spool: DataFrame, attempts: DataFrame, test_from: Column) ->
         slope.alias("ms_per_kb"),
         F.sqrt(bias * bias + F.greatest(spread, F.lit(0.0))).alias("test_rmse"),
     )
+
+
+def loaded_windows(spool: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per table, the last window up to which every batch is loaded, and what lies beyond it.
+
+    The newest loaded window would mislead, as one batch that is held back leaves a hole before it.
+    """
+    loaded = attempts.where(_succeeded()).select("batch_id", F.lit(True).alias("is_loaded")).distinct()
+    batches = distinct_batches(spool.select("batch_id", "db", "tbl", "window_start"))
+    batches = materialize(batches.join(loaded, "batch_id", "left"))
+    window, is_pending = F.col("window_start"), F.col("is_loaded").isNull()
+    holes = batches.where(is_pending).groupBy("db", "tbl").agg(F.min(window).alias("pending_since"))
+    is_complete = F.coalesce(window < F.col("pending_since"), F.lit(True))
+    return (
+        batches.join(lookup_side(holes), ["db", "tbl"], "left")
+        .groupBy("db", "tbl")
+        .agg(
+            F.max(F.when(is_complete, window)).alias("complete_through"),
+            F.min("pending_since").alias("pending_since"),
+            F.count_if(is_pending).alias("pending_batches"),
+            F.count_if(~is_pending & ~is_complete).alias("loaded_ahead"),
+        )
+    )

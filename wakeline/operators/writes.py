@@ -15,18 +15,21 @@ from pyspark.sql import functions as F
 from wakeline.functions.binding import with_pinned
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import row_changes
+from wakeline.operators.images import text_in
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.schema_events import definitions, table_changes
+from wakeline.operators.sizing import lookup_side
+from wakeline.workspace import materialize
 
 WRITE_KEY = ("db", "tbl", "row_key")
 
 
 @cache
-def _row_key(cells: str, key_columns: str) -> Column:
+def _row_key(fields: str, key_columns: str) -> Column:
     r"""The key fields' texts joined by ``|``, with ``\`` and ``|`` escaped; null if any is missing."""
 
     def extend(key: Column, name: Column) -> Column:
-        text = F.col(cells)[name]
+        text = text_in(fields, name)
         for special in "\\|":
             text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
         return F.concat(key, F.lit("|"), text)
@@ -39,7 +42,8 @@ def with_row_keys(changes: DataFrame, key_columns: str) -> DataFrame:
 
     ``key_columns`` is the column that holds the names of each change's key fields.
     """
-    keyed = with_pinned(changes, row_key=_row_key("cells", key_columns), old_row_key=_row_key("old_cells", key_columns))
+    new_key, old_key = _row_key("fields", key_columns), _row_key("old_fields", key_columns)
+    keyed = with_pinned(changes, row_key=new_key, old_row_key=old_key)
     return keyed.withColumn("old_row_key", F.when(F.col("old_row_key") != F.col("row_key"), F.col("old_row_key")))
 
 
@@ -78,3 +82,22 @@ def as_writes(changes: DataFrame, *carried: Column | str, distinct: bool = False
 def live_rows(writes: DataFrame) -> DataFrame:
     """The last write of every key for which that is an upsert."""
     return latest_by(writes, WRITE_KEY, "seq").where(~F.col("is_delete")).drop("is_delete")
+
+
+def rows_without_definition(log: DataFrame) -> DataFrame:
+    """The rows that a replica lacks because their table had no definition when they were written.
+
+    They are keyed by the table's first later definition, or else as most members' tables of that name first
+    were. A row counts only if such an upsert is still the last write to its key.
+    """
+    defined = materialize(definitions(table_changes(log)).select("db", "tbl", "seq", "entry_no", "key_columns"))
+    own = defined.groupBy("db", "tbl").agg(F.min_by("key_columns", F.struct("seq", "entry_no")).alias("own_keys"))
+    votes = own.groupBy("tbl", "own_keys").count()
+    usual = votes.groupBy("tbl").agg(F.min_by("own_keys", F.struct(-F.col("count"), "own_keys")).alias("usual_keys"))
+    changes = row_changes(log).join(lookup_side(usual), "tbl").join(lookup_side(own), ["db", "tbl"], "left")
+    assumed = {
+        "image": F.when(F.col("key_columns").isNull(), F.col("image_json")),
+        "key_columns": F.coalesce("key_columns", "own_keys", "usual_keys"),
+    }
+    changes = lookup_as_of(changes, defined, ["db", "tbl"], "key_columns").withColumns(assumed)
+    return live_rows(as_writes(with_row_keys(changes, "key_columns"), "image")).where(F.col("image").isNotNull())

@@ -40,7 +40,13 @@ def capture_filter(
 ) -> DataFrame:
     """The raw lines of listed databases whose table matches a pattern."""
     listed = capture.listed_databases(read_table(spark, data_dir, "sync_config"))
-    return capture.captured_lines(read_log(spark, data_dir), listed, patterns, schema_events)
+    return capture.captured_lines(read_log(spark, data_dir), listed, patterns, schema_events).drop("shape")
+
+
+def schema_event_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capture that the sync needs: every table of the listed databases, with schema events among the rows."""
+    listed = capture.listed_databases(read_table(spark, data_dir, "sync_config"))
+    return capture.captured_lines(read_log(spark, data_dir), listed, ["*"], schema_events=True).drop("op")
 
 
 def capture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

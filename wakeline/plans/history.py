@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.functions.temporal import moment
 from wakeline.operators import history
 from wakeline.sinks.folders import BatchFolder, DailyFolder
 from wakeline.sources.tables import INVOICE_KEY, read_table
 from wakeline.workspace import output_location
 
+UNDO_SINCE = datetime(2024, 3, 11)
+
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_changes")
@@ -45,3 +48,13 @@ def key_change_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes that do not fit the one before them on the same row, because one was lost on the way."""
     return history.broken_links(_changes(spark, data_dir), INVOICE_KEY)
+
+
+def retraction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as rows signed +1 and -1, so that a consumer can keep sums and counts without keeping the table."""
+    return history.retractions(_changes(spark, data_dir), INVOICE_KEY)
+
+
+def undo_changes(spark: SparkSession, data_dir: str, since: datetime = UNDO_SINCE) -> DataFrame:
+    """The upserts and deletes that roll a replica back to a past moment, from the log alone."""
+    return history.undo_writes(_changes(spark, data_dir), INVOICE_KEY, moment(since))

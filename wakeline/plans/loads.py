@@ -7,8 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.temporal import moment
+from wakeline.functions.temporal import floor_time, moment
 from wakeline.operators import batching, spool
+from wakeline.operators.capture import listed_databases, only_listed
+from wakeline.operators.envelopes import change_headers, row_changes
 from wakeline.operators.images import typed_fields
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.outbox import BulkLoader
@@ -16,6 +18,7 @@ from wakeline.sources.tables import INVOICE_KEY, read_log, read_table, stream_lo
 from wakeline.streaming.load_jobs import CommitBatchJob
 from wakeline.workspace import materialize, output_location
 
+MAX_BATCH_BYTES = 65_536
 REPLAYED_FIELDS = {"state": "string", "remark": "string", "total": "decimal(14,4)"}
 TEST_FROM = datetime(2024, 3, 12)
 
@@ -44,14 +47,27 @@ def compacted_load_batches(spark: SparkSession, data_dir: str, output: str | Non
     return stored.select("window_start", "db", "merge_type", "row_count", keys, "last_seq", "folded_writes")
 
 
-def size_bounded_batches(spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = 65_536) -> DataFrame:
+def size_bounded_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
     """Store a backlog as ordered chunks of limited size, so that a busy table never makes one huge request."""
-    chunk = ["db", "tbl", "chunk_no"]
-    changes = batching.with_size_chunks(read_log(spark, data_dir), max_bytes).sortWithinPartitions(*chunk, "seq")
-    stored = BatchFolder(output_location(spark, output, "chunks")).publish(changes)
+    size, chunk = F.octet_length("payload").cast("bigint").alias("size"), ["db", "tbl", "chunk_no"]
+    changes = change_headers(read_log(spark, data_dir)).select("seq", "db", "tbl", "payload", size)
+    chunked = batching.in_size_chunks(changes, ["db", "tbl"], max_bytes).sortWithinPartitions(*chunk, "seq")
+    stored = BatchFolder(output_location(spark, output, "chunks")).publish(chunked)
     return batching.extents(stored, chunk, row_count=F.count("*"), byte_count=F.sum("size"))
 
 
+def spool_batches(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Spool the listed databases' row changes as delimited batches that the bulk loader splits without loss."""
+    listed = listed_databases(read_table(spark, data_dir, "sync_config"))
+    changes = only_listed(row_changes(read_log(spark, data_dir)), listed)
+    rows = batching.load_rows(changes, floor_time(F.col("received_at")).alias("window_start"))
+    return BatchFolder(output_location(spark, output, "spool")).publish(spool.spooled_batches(rows, max_bytes))
+
+
 def bulk_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Deliver each unfinished spooled batch as one labelled JSON-array request, skipping malformed rows."""
     requests = BulkLoader(output_location(spark, output, "bulk-load")).run(*_spool_and_attempts(spark, data_dir))
@@ -68,7 +84,7 @@ def spool_replay(spark: SparkSession, data_dir: str, output: str | None = None)
     """Rebuild and store the purchase table from its spooled batches, quarantining the pieces that cannot be used."""
     folder, reason = output_location(spark, output, "spool-replay"), F.col("reason")
     pieces = spool.table_pieces(read_table(spark, data_dir, "load_spool"), "purchase", "id")
-    pieces = materialize(pieces.select("*", *typed_fields(REPLAYED_FIELDS)).drop("image", "cells"))
+    pieces = materialize(pieces.select("*", *typed_fields(REPLAYED_FIELDS)).drop("image", "fields"))
     set_aside = pieces.where(reason.isNotNull()).select("batch_id", "piece_no", "db", "reason", "piece")
     BatchFolder(folder / "quarantine").publish(set_aside)
     rows = spool.replay_pieces(pieces.where(reason.isNull()).drop("piece", "reason", "tbl"))
@@ -85,6 +101,11 @@ def load_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spool.overtaken_batches(*_spool_and_attempts(spark, data_dir))
 
 
+def load_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to which second each table is completely loaded, so that downstream jobs do not read past a hole."""
+    return spool.loaded_windows(*_spool_and_attempts(spark, data_dir))
+
+
 def load_time_model(spark: SparkSession, data_dir: str, test_from: datetime = TEST_FROM) -> DataFrame:
     """The fixed and the per-kilobyte cost of a load for each merge type, for choosing batch sizes and timeouts."""
     return spool.load_cost_lines(*_spool_and_attempts(spark, data_dir), moment(test_from))

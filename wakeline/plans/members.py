@@ -12,7 +12,7 @@ from wakeline.operators.capture import listed_databases, only_listed
 from wakeline.operators.images import field, typed_fields
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.relations import Link, inserts_with_parent, orphans
-from wakeline.operators.writes import WRITE_KEY, as_writes, keyed_changes, live_rows
+from wakeline.operators.writes import WRITE_KEY, as_writes, keyed_changes, live_rows, rows_without_definition
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sources.tables import read_log, read_table, stream_log
 from wakeline.streaming.purchase_view import PurchaseViewJob
@@ -51,6 +51,12 @@ def latest_per_key(spark: SparkSession, data_dir: str, output: str | None = None
     return BatchFolder(output_location(spark, output, "compacted-log")).publish(compacted)
 
 
+def recover_undefined_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the live rows that had no key because their table's CREATE was lost, ready to be loaded after all."""
+    rows = rows_without_definition(read_log(spark, data_dir)).withColumnRenamed("seq", "last_seq")
+    return BatchFolder(output_location(spark, output, "recovered-rows")).publish(rows)
+
+
 def merge_member_tables(
     spark: SparkSession,
     data_dir: str,

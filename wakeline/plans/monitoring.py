@@ -26,6 +26,11 @@ def capture_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.backlog_by_minute(read_log(spark, data_dir))
 
 
+def arrival_disorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far out of log order each stream's lines arrive, which is how long tombstones must at least be kept."""
+    return monitoring.disorder_by_day(read_table(spark, data_dir, "change_log"))
+
+
 def distinct_changed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different rows change per table, daily and overall, for sizing merges and state."""
     return monitoring.changed_key_estimates(read_log(spark, data_dir))
@@ -48,6 +53,8 @@ def table_freshness(spark: SparkSession, data_dir: str, output: str | None = Non
     return job.run(stream_log(spark, data_dir)).board()
 
 
-def change_volume_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY, training_days: int = 6) -> DataFrame:
+def change_volume_forecast(
+    spark: SparkSession, data_dir: str, day: date = FORECAST_DAY, training_days: int = 6
+) -> DataFrame:
     """Each database's hourly change volume for a day, as forecast from the days before and as it was."""
     return monitoring.hourly_forecast(read_log(spark, data_dir), day, training_days)

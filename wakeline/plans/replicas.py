@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.temporal import moment
 from wakeline.operators.capture import listed_databases
+from wakeline.operators.snapshots import differences, repairs
 from wakeline.operators.typed_changes import live, restore, value_columns
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.keyed import DEFAULT_BUCKETS
@@ -16,7 +17,7 @@ from wakeline.sinks.typed_replica import TypedReplica
 from wakeline.sources.replay import even_cuts, replay
 from wakeline.sources.tables import INVOICE_KEY, read_table, stream_table
 from wakeline.streaming.replica_jobs import LateChangeJob, LiveTotalsJob, ReplicaJob
-from wakeline.workspace import output_location
+from wakeline.workspace import materialize, output_location
 
 RESTORE_MOMENT = datetime(2024, 3, 11)
 TOMBSTONE_CUTOFF = datetime(2024, 3, 8)
@@ -35,7 +36,9 @@ def snapshot_then_tail(spark: SparkSession, data_dir: str, output: str | None =
     return rows.select("db", INVOICE_KEY, "last_seq", "origin", *value_columns(changes, INVOICE_KEY))
 
 
-def replica_apply(spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def replica_apply(
+    spark: SparkSession, data_dir: str, output: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Merge the log into a stored copy of the replica, never letting an older change win."""
     return _working_copy(spark, data_dir, output, buckets).merge(read_table(spark, data_dir, "invoice_changes"))
 
@@ -47,6 +50,18 @@ def new_table_backfill(spark: SparkSession, data_dir: str, output: str | None =
     return live(_working_copy(spark, data_dir, output, DEFAULT_BUCKETS).backfill(listed, snapshot, changes))
 
 
+def replica_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Overwrite the rows of a stored copy of the replica that have really drifted from the snapshot.
+
+    Rows that only lag or lead the snapshot are left to the log. Returns the repaired replica's live rows.
+    """
+    snapshot, changes = (read_table(spark, data_dir, name) for name in ("invoice_snapshot", "invoice_changes"))
+    replica = _working_copy(spark, data_dir, output, DEFAULT_BUCKETS)
+    found = differences(snapshot, replica.table.read(), changes, INVOICE_KEY)
+    replica.repair(materialize(repairs(found, INVOICE_KEY)))
+    return live(replica.table.read()).drop("applied_at")
+
+
 def replica_compaction(
     spark: SparkSession,
     data_dir: str,

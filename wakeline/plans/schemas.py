@@ -92,6 +92,11 @@ def unsynced_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_history.one_sided_columns(_listed_changes(spark, data_dir))
 
 
+def schema_repair_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statements that would bring the target back in line with the source, for someone to check and run."""
+    return schema_history.repair_statements(_listed_changes(spark, data_dir))
+
+
 def row_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that row images have or lack against the definition in force, which reveal lost schema events."""
     return audits.schema_mismatches(read_log(spark, data_dir))

@@ -10,8 +10,18 @@ from wakeline.sinks.folders import BatchFolder
 from wakeline.sources.tables import INVOICE_KEY, read_table
 from wakeline.workspace import materialize, output_location
 
-LOGICAL_TYPES = {"due_day": "Date", "created_ms": "Timestamp", "updated_us": "MicroTimestamp", "settled_ns": "NanoTimestamp"}
-READABLE_NAMES = {"due_day": "due_date", "created_ms": "created_at", "updated_us": "updated_at", "settled_ns": "settled_at"}
+LOGICAL_TYPES = {
+    "due_day": "Date",
+    "created_ms": "Timestamp",
+    "updated_us": "MicroTimestamp",
+    "settled_ns": "NanoTimestamp",
+}
+READABLE_NAMES = {
+    "due_day": "due_date",
+    "created_ms": "created_at",
+    "updated_us": "updated_at",
+    "settled_ns": "settled_at",
+}
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, output: str | None = None, chunk_size: int = 100) -> DataFrame:

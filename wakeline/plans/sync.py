@@ -25,10 +25,10 @@ from wakeline.streaming.sync import SyncJob
 from wakeline.workspace import materialize, output_location
 
 
-def run_sync(spark: SparkSession, control: str, source: str, output: str, progress: str) -> SyncJob:
-    """Bring the replicas in ``output`` up to date with the log files in ``source``, resuming from ``progress``."""
+def open_sync(spark: SparkSession, control: str, source: str, output: str, progress: str) -> tuple[SyncJob, DataFrame]:
+    """A sync of the log files in ``source`` into ``output`` that resumes from ``progress``, and its stream."""
     job = SyncJob(read_control_table(spark, control), Location(spark, output), Location(spark, progress))
-    return job.run(stream_log_files(spark, source))
+    return job, stream_log_files(spark, source)
 
 
 def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, output: str) -> DataFrame:
@@ -40,8 +40,9 @@ def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, outp
     history = replicas.store_history(catalog_history(only_listed(table_changes(log), listed)), run_id)
     lines = with_listed_flag(with_images(decode_lines(log)), listed)
     bound = materialize(bind_lines(lines, name_bindings(history)).dropDuplicates(["seq"]))
-    set_aside = bound.where(F.col("unapplied").isin("malformed", "no_table", "no_key"))
-    BatchFolder(target / "quarantine").write(set_aside.select("seq", F.col("unapplied").alias("reason"), "payload"), run_id)
+    reasons = bound.select("seq", F.col("unapplied").alias("reason"), "payload")
+    set_aside = reasons.where(F.col("reason").isin("malformed", "no_table", "no_key"))
+    BatchFolder(target / "quarantine").write(set_aside, run_id)
     replicas.replace(fold_rows(replica_writes(bound)), run_id)
     return line_fates(bound, *replicas.read())
 
@@ -50,7 +51,8 @@ def sync_job(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     """Stream the raw log into a replica per listed table, and return one row per live row and column."""
     control, log = table_path(data_dir, "sync_config"), table_path(data_dir, "change_log")
     folder = output_location(spark, output, "sync").path
-    return run_sync(spark, control, log, folder, f"{folder}/progress").replicas.cells()
+    job, stream = open_sync(spark, control, log, folder, f"{folder}/progress")
+    return job.run(stream).replicas.cells()
 
 
 def sync_job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,8 +87,9 @@ def sync_schema_statements(spark: SparkSession, data_dir: str, output: str | Non
 def sync_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw log and announce every second's load of a table, so that downstream jobs can refresh."""
     job = NoticeJob(read_table(spark, data_dir, "sync_config"), output_location(spark, output, "notices"))
-    notices = job.run(stream_log(spark, data_dir)).broker.read().withColumn("message", F.col("msg_value").cast("string"))
-    return notices.groupBy("window_start", "db", "tbl", "topic", "message").agg(F.max("last_seq").alias("last_seq"))
+    notices = job.run(stream_log(spark, data_dir)).broker.read()
+    message = F.col("msg_value").cast("string").alias("message")
+    return notices.groupBy("window_start", "db", "tbl", "topic", message).agg(F.max("last_seq").alias("last_seq"))
 
 
 def sync_rebuild_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

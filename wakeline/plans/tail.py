@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.temporal import moment
 from wakeline.location import Location
+from wakeline.operators.records import upsert_stream
+from wakeline.sinks.console import DEFAULT_PREFIX, console_lines
 from wakeline.sources.replay import replay
 from wakeline.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from wakeline.streaming.tail import TailJob
@@ -50,11 +52,17 @@ def open_tail(
 def tail_job(spark: SparkSession, data_dir: str, output: str | None = None, console: bool = False) -> DataFrame:
     """Follow two tables from the latest position, giving each change as an upsert flag and a JSON row."""
     folder = output_location(spark, output, "tail").path
-    source = table_path(data_dir, "tail_records")
-    job, stream = open_tail(spark, source, DATABASE, TABLES, ZONE_OFFSET, folder, f"{folder}/progress", FIRST_START, console)
+    followed = (table_path(data_dir, "tail_records"), DATABASE, TABLES, ZONE_OFFSET)
+    job, stream = open_tail(spark, *followed, folder, f"{folder}/progress", FIRST_START, console)
     return job.run(stream).delivered.read().select("seq", "tbl", "is_upsert", "row_json")
 
 
+def console_sink(spark: SparkSession, data_dir: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """The line that the console prints for each readable record of any table, for searching what scrolled by."""
+    upserts = upsert_stream(read_table(spark, data_dir, "tail_records"), ZONE_OFFSET)
+    return console_lines(upserts, prefix).dropDuplicates(["seq"])
+
+
 def tail_job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recovery drill: stop the tail for two days and show that the second run delivers what it missed, once."""
     records = read_table(spark, data_dir, "tail_records")

@@ -37,7 +37,11 @@ def topic_string_source(
 
 
 def topic_json_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, start: datetime = TABLE_START, name: str = PRICE_TOPIC
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime = TABLE_START,
+    name: str = PRICE_TOPIC,
 ) -> DataFrame:
     """Expose the price topic as the typed SQL table ``name``, from the offsets that were latest at ``start``."""
     present = read_table(spark, data_dir, "topic_messages").where(F.col("msg_time") < moment(start))
@@ -47,12 +51,15 @@ def topic_json_table(
 
 def topic_to_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a replica of the price table from a topic whose producer resends old messages at later offsets."""
-    job = topic_jobs.TopicReplicaJob(PRICE_TOPIC, "price", "sku", PRICE_FIELDS, output_location(spark, output, "topic-replica"))
+    folder = output_location(spark, output, "topic-replica")
+    job = topic_jobs.TopicReplicaJob(PRICE_TOPIC, "price", "sku", PRICE_FIELDS, folder)
     rows = job.run(_messages(spark, data_dir)).replica.read()
     return rows.where(~F.col("is_deleted")).select("db", "sku", "last_pos", "title", "price")
 
 
-def topic_string_sink(spark: SparkSession, data_dir: str, output: str | None = None, topic: str = DEFAULT_TOPIC) -> DataFrame:
+def topic_string_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, topic: str = DEFAULT_TOPIC
+) -> DataFrame:
     """Forward the raw log to a topic as plain strings."""
     job = topic_jobs.StringProducerJob(topic, output_location(spark, output, "string-topic"))
     return job.run(stream_table(spark, data_dir, "change_log")).broker.read()
@@ -77,11 +84,13 @@ def topic_keyed_sink(spark: SparkSession, data_dir: str, output: str | None = No
     deliveries = replay(log, folder / "inbox", even_cuts(log, 2))
     topic_jobs.KeyedProducerJob(serialise, folder).run_and_fail(next(deliveries))
     published = topic_jobs.KeyedProducerJob(serialise, folder).run(next(deliveries)).published.read()
-    key, value = F.col("msg_key"), F.col("msg_value")
-    return published.select("event_id", "topic", key.cast("string"), value.isNull().alias("is_delete"), value.cast("string"))
+    key, value = F.col("msg_key").cast("string"), F.col("msg_value").cast("string")
+    return published.select("event_id", "topic", key, value.isNull().alias("is_delete"), value)
 
 
-def notification_refresh_runs(spark: SparkSession, data_dir: str, output: str | None = None, gap_seconds: int = 60) -> DataFrame:
+def notification_refresh_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None, gap_seconds: int = 60
+) -> DataFrame:
     """Collapse bursts of change notices into one downstream refresh per table and burst."""
     job = topic_jobs.RefreshRunJob(output_location(spark, output, "refresh-runs"), gap_seconds=gap_seconds)
     return job.run(_messages(spark, data_dir)).bursts()

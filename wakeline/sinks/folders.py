@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.location import Location
+from wakeline.workspace import materialize
 
 TABLE_FOLDERS = ("database", "table")
 
@@ -92,7 +93,7 @@ class BatchFolder:
     def publish_if_changed(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`publish`, but the folder stays as it is if its latest batch holds exactly these rows."""
         if self.batch_ids():
-            stored = self.latest()
+            rows, stored = materialize(rows), self.latest()
             if rows.exceptAll(stored).union(stored.exceptAll(rows)).isEmpty():
                 return stored
         return self.publish(rows)

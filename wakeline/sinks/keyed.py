@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.location import Location
@@ -96,8 +96,9 @@ class KeyedTable:
         else:
             self._changes.write(self._fold(rows), batch_id)
 
-    def _stored(self, copy: int, pending: Sequence[int]) -> DataFrame:
-        rows = self._copies.read([copy]).drop(*self._layout.folders)
+    def _stored(self, copy: int, pending: Sequence[int], in_folders: Column | None = None) -> DataFrame:
+        rows = self._copies.read([copy])
+        rows = (rows if in_folders is None else rows.where(in_folders)).drop(*self._layout.folders)
         if not pending:
             return rows
         changes = self._changes.read(pending)
@@ -114,3 +115,9 @@ class KeyedTable:
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
         return self._fold(rows) if pending else rows
+
+    def read_part(self, has_key: Column, in_folders: Column, as_of: int | None = None) -> DataFrame:
+        """The rows whose key meets ``has_key``, all of which lie in folders that meet ``in_folders``."""
+        copy, pending = self._parts(as_of)
+        rows = self._stored(copy, pending, in_folders).where(has_key)
+        return self._fold(rows) if pending else rows

@@ -12,7 +12,7 @@ from wakeline.sinks.target import Send, send_requests
 
 
 class BulkLoader:
-    """Keeps the ``requests`` as UTF-8 JSON lines by database and table, the ``quarantine``, and the ``finished`` labels."""
+    """Keeps ``requests`` as UTF-8 JSON lines by database and table, a ``quarantine`` and ``finished`` labels."""
 
     def __init__(self, location: Location, send: Send | None = None):
         self.requests = BatchFolder(location / "requests", TABLE_FOLDERS, "json")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.location import Location
 from wakeline.operators.catalog import catalog_tables
-from wakeline.operators.replication import conform_rows, fold_rows, replica_cells, replica_counts
-from wakeline.sinks.folders import TABLE_FOLDERS, BatchFolder, with_table_folders
+from wakeline.operators.replication import conform_rows, fold_rows, replica_cells, replica_counts, visible_cell
+from wakeline.sinks.folders import TABLE_FOLDERS, BatchFolder, folder_name, with_table_folders
 from wakeline.sinks.keyed import KeyedTable, Layout
 
 
@@ -52,6 +53,17 @@ class ReplicaSet:
         batch_id = self._rows.last_batch_id()
         return self._rows.read(batch_id), catalog_tables(self.history(batch_id))
 
+    def table(self, db: str, tbl: str) -> DataFrame:
+        """The live rows of one replica, with a text column for each of its columns. Opens only its database."""
+        batch_id = self._rows.last_batch_id()
+        entry = catalog_tables(self.history(batch_id)).where((F.col("db") == db) & (F.col("tbl") == tbl)).first()
+        if entry is None:
+            raise LookupError(f"there is no replica of {db}.{tbl}")
+        in_database = F.col(TABLE_FOLDERS[0]) == folder_name(F.lit(db))
+        rows = self._rows.read_part(F.col("table_id") == entry.table_id, in_database, batch_id)
+        cells = (visible_cell(column.name, column.types[0].seq).alias(column.name) for column in entry.columns)
+        return rows.where(~F.col("is_delete")).select(*cells)
+
     def cells(self) -> DataFrame:
         return replica_cells(*self.read())
 

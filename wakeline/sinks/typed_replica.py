@@ -61,6 +61,11 @@ class TypedReplica:
         self._add(added)
         return added
 
+    def repair(self, fixes: DataFrame) -> None:
+        """Overwrite the keys of ``fixes``, which is a state. Unlike a change, a fix needs no higher position."""
+        key = ["db", self._key]
+        self._replace(self.table.read().join(fixes, key, "left_anti").unionByName(_applied_now(fixes)))
+
     def compact(self, rows: DataFrame, changes: DataFrame, cutoff: Column) -> DataFrame:
         """Make ``rows`` the replica, less the tombstones from before ``cutoff`` that no change needs.
 

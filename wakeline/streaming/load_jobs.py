@@ -37,7 +37,8 @@ class _ArrivalLoadJob(StreamJob):
         lines = with_images(decode_lines(stream)).where(F.col("shape") != SCHEMA)
         window = floor_time(F.col("received_at")).alias("window_start")
         rejected = (F.when(is_malformed(), F.col(source)).alias(name) for name, source in _REJECT_COLUMNS.items())
-        return load_rows(lines, window, F.when(is_malformed(), "quarantine").otherwise("rows").alias("outcome"), *rejected)
+        outcome = F.when(is_malformed(), "quarantine").otherwise("rows").alias("outcome")
+        return load_rows(lines, window, outcome, *rejected)
 
     def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch in one pass, and return its new load rows."""
@@ -62,7 +63,9 @@ class RowLoadJob(_ArrivalLoadJob):
     Rows that reach a second after its request has gone follow in a request of their own, under another label.
     """
 
-    def __init__(self, control: DataFrame, output: Location, progress: Location | None = None, send: Send | None = None):
+    def __init__(
+        self, control: DataFrame, output: Location, progress: Location | None = None, send: Send | None = None
+    ):
         super().__init__(control, output, progress)
         self.requests = BatchFolder(output / "requests", file_format="json")
         self._send = send
@@ -80,7 +83,9 @@ class RowLoadJob(_ArrivalLoadJob):
 class NoticeJob(_ArrivalLoadJob):
     """Announces each second's load of a table, only after its rows are stored."""
 
-    def __init__(self, control: DataFrame, output: Location, progress: Location | None = None, broker: Broker | None = None):
+    def __init__(
+        self, control: DataFrame, output: Location, progress: Location | None = None, broker: Broker | None = None
+    ):
         super().__init__(control, output, progress)
         self.broker = broker or BatchFolder(output / "notices")
 

@@ -80,7 +80,9 @@ class StatementJob(StreamJob):
     With ``connect``, the statements are also run on the target, and what it said is kept in ``outcomes``.
     """
 
-    def __init__(self, control: DataFrame, output: Location, progress: Location | None = None, connect: Connect | None = None):
+    def __init__(
+        self, control: DataFrame, output: Location, progress: Location | None = None, connect: Connect | None = None
+    ):
         super().__init__(output, progress)
         self.statements = Journal(output / "statements", identity=("seq", "entry_no"))
         self.quarantine = Journal(output / "quarantine", identity=("seq", "entry_no"))

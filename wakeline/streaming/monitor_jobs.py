@@ -46,7 +46,8 @@ class ChangeRateJob(StreamJob):
         self._counts.merge(fresh.select("db", "window_start", *_RATE_MEASURES), batch_id)
 
     def windows(self) -> DataFrame:
-        window = F.window("window_start", f"{self._slides * self._slide_minutes} minutes", f"{self._slide_minutes} minutes")
+        slide = self._slide_minutes
+        window = F.window("window_start", f"{self._slides * slide} minutes", f"{slide} minutes")
         spread = self._counts.read().select("db", window.alias("window"), *_RATE_MEASURES)
         return _sum_rates(spread.withColumn("window_start", F.col("window.start")))
 
@@ -88,4 +89,5 @@ class FreshnessJob(StreamJob):
         entries = self._entries.read()
         now = entries.agg(F.max("last_received_at")).scalar()
         silence = epoch_micros(now) - epoch_micros(F.col("last_received_at"))
-        return entries.where(F.col("db").isNotNull()).withColumn("silent_seconds", floor_div(silence, MICROS_PER_SECOND))
+        tables = entries.where(F.col("db").isNotNull())
+        return tables.withColumn("silent_seconds", floor_div(silence, MICROS_PER_SECOND))

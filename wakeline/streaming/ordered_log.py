@@ -66,7 +66,8 @@ class OrderedLog:
             return Due(lines)
         spoiled = lookup_side(misapplied.select("db").distinct())
         replayed = self._lines.read([*self._lines.ids_before(batch_id), batch_id]).where(is_row)
-        return Due(lines.join(spoiled, "db", "left_anti").unionByName(replayed.join(spoiled, "db", "left_semi")), spoiled)
+        unspoiled = lines.join(spoiled, "db", "left_anti")
+        return Due(unspoiled.unionByName(replayed.join(spoiled, "db", "left_semi")), spoiled)
 
     def _overtaken(self, batch_id: int) -> DataFrame | None:
         """Row changes of earlier batches that come after one of this batch's table changes in their database."""

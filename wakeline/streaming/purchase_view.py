@@ -110,7 +110,8 @@ class PurchaseViewJob(StreamJob):
             .distinct()
         )
         own = purchases.join(affected, list(WRITE_KEY), "left_semi")
-        return _keys(own, PURCHASE).union(_keys(own, BUYER, "link")).union(_keys(_linking_to(lines, affected), LINE)).distinct()
+        own_lines = _linking_to(lines, affected)
+        return _keys(own, PURCHASE).union(_keys(own, BUYER, "link")).union(_keys(own_lines, LINE)).distinct()
 
     def view(self) -> DataFrame:
         return self._view.read().where(~F.col("is_delete")).drop("is_delete", "joined_in")

@@ -113,7 +113,10 @@ class LiveTotalsJob(StreamJob):
     @staticmethod
     def _summed(state: DataFrame) -> DataFrame:
         return live(state).groupBy("group").agg(
-            F.count("*").alias("rows"), F.count("amount").alias("amounts"), F.sum("amount").alias("sum"), F.max("amount").alias("max")
+            F.count("*").alias("rows"),
+            F.count("amount").alias("amounts"),
+            F.sum("amount").alias("sum"),
+            F.max("amount").alias("max"),
         )
 
     def _adjusted(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:

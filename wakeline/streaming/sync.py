@@ -29,7 +29,9 @@ class SyncJob(StreamJob):
     ``control`` is read once, when the job is made. Notices go to ``broker``, or else to the folder ``notices``.
     """
 
-    def __init__(self, control: DataFrame, output: Location, progress: Location | None = None, broker: Broker | None = None):
+    def __init__(
+        self, control: DataFrame, output: Location, progress: Location | None = None, broker: Broker | None = None
+    ):
         super().__init__(output, progress)
         self.replicas = ReplicaSet(output / "replicas")
         self.quarantine = BatchFolder(output / "quarantine")

@@ -33,7 +33,9 @@ class StringConsumerJob(StreamJob):
     files may come out of offset order. ``offsets`` holds the group's new offsets, for a successor to start from.
     """
 
-    def __init__(self, topic: str, group: str, saved_offsets: DataFrame, output: Location, progress: Location | None = None):
+    def __init__(
+        self, topic: str, group: str, saved_offsets: DataFrame, output: Location, progress: Location | None = None
+    ):
         super().__init__(output, progress)
         self.received = BatchFolder(output / "received")
         self.offsets = KeyedTable(output / "offsets", self._furthest)
@@ -50,8 +52,8 @@ class StringConsumerJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         due = messages.from_offsets(batch, self.offsets.read(as_of=_START_BATCH))
         text = messages.content()
-        bad_encoding = F.col("msg_value").isNotNull() & text.isNull()
-        self.received.write(due.withColumns({"content": text, "bad_encoding": bad_encoding}).drop("msg_value"), batch_id)
+        decoded = {"content": text, "bad_encoding": F.col("msg_value").isNotNull() & text.isNull()}
+        self.received.write(due.withColumns(decoded).drop("msg_value"), batch_id)
         consumed = messages.end_offsets(self.received.read([batch_id]))
         self.offsets.merge(consumed.withColumn("group_id", F.lit(self._group)), batch_id)
 
@@ -197,7 +199,7 @@ class KeyedProducerJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         topic = F.coalesce("topic", F.lit(self._default_topic))
         event_id = F.concat_ws(":", "seq", "key").alias("event_id")
-        records = self._serialise(batch).select("seq", event_id, *messages.record_columns(topic, F.col("value"), F.col("key")))
-        fresh = self.published.add(records, batch_id)
+        record = messages.record_columns(topic, F.col("value"), F.col("key"))
+        fresh = self.published.add(self._serialise(batch).select("seq", event_id, *record), batch_id)
         if self._broker is not None:
             self._broker.write(fresh, batch_id)
