@@ -90,7 +90,7 @@ class AwkwardTables(random.Random):
         return anchor + timedelta(microseconds=offset)
 
     def value(self):
-        return self.choice([Raw(self.choice(NUMBERS)), Raw(self.choice(NUMBERS)), self.choice(TEXTS), self.choice(OTHERS)])
+        return self.choice([*map(Raw, self.choices(NUMBERS, k=2)), self.choice(TEXTS), self.choice(OTHERS)])
 
     def with_copies(self, rows):
         rows = rows + [row for row in rows for _ in range(self.choice([1, 1, 3])) if self.chance(0.08)]

@@ -15,8 +15,9 @@ import pytest
 from tests.expected import loads as expected_loads
 from tests.expected import monitoring as expected_monitoring
 from tests.expected.sync import arrival_batches
-from tests.expected.terms import EPOCH, canonical, canonical_text, grouped
+from tests.expected.terms import EPOCH, canonical, canonical_text, grouped, millis
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import log_rows, row_line, write_dataset
 from wakeline.operators.spool import judged_pieces
 from wakeline.plans import all_plans, loads, monitoring
 from wakeline.plans.sql import stated_plans, statement
@@ -188,3 +189,13 @@ def test_spooled_batches_split_back_into_their_rows(spark, data, max_bytes):
     }
     for batch in grouped(pieces, lambda row: row.batch_id).values():
         assert sum(len(row.piece.encode()) for row in batch[:-1]) < max_bytes
+
+
+def test_forecast_keeps_the_rhythm_of_a_database_that_differs_from_the_rest(spark, tmp_path):
+    def line(db, day, hour):
+        committed = millis(datetime(2024, 3, day, hour))
+        return row_line("c", "t", {}, db=db).replace('"ts_ms": 0', f'"ts_ms": {committed}')
+
+    lines = [line(db, day, hour) for db, hour in (("a", 12), ("b", 12), ("night", 3)) for day in range(7, 14)]
+    rows = forecast_rows(spark, write_dataset(tmp_path, change_log=log_rows(lines)))
+    assert [forecast for _, forecast, _ in rows] == [actual for actual, _, _ in rows]

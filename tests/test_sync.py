@@ -66,7 +66,7 @@ def test_what_cannot_be_applied_is_set_aside_and_only_loads_are_announced(contro
     }
     job = SyncJob(control, folder).run(inbox.deliver(log_rows(list(reasons))))
     assert_same_rows(job.quarantine.read().select("payload", "reason"), [pair for pair in reasons.items() if pair[1]])
-    notices = job.broker.read().selectExpr("topic", "string(msg_value)")
+    notices = job.notices.read().selectExpr("topic", "string(msg_value)")
     assert_same_rows(notices, [("sync_table", '{"db":"shop","table":"student"}')])
 
 
@@ -85,7 +85,7 @@ def test_a_running_sync_picks_up_new_files(control, inbox, folder):
         query.processAllAvailable()
         inbox.deliver(log_rows({2: insert(1, "paid")}))
         deadline = time.monotonic() + 120
-        while not job.broker.batch(1).exists() and time.monotonic() < deadline:
+        while not job.notices.has(1) and time.monotonic() < deadline:
             query.processAllAvailable()
     finally:
         query.stop()

@@ -33,7 +33,8 @@ _MARK = "\x00#\x00"
 _MARK_IN_JSON = r"\\u0000#\\u0000"
 
 
-def _parse_sealed(text: Column) -> Column:
+def unchecked_document(text: Column) -> Column:
+    """The document of text that is already known to be one JSON object."""
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
@@ -45,13 +46,13 @@ def _holds_one_object(sealed: Column, text: Column) -> Column:
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed once as the document ``name``; null unless it is exactly one JSON object."""
     sealed = F.col("_sealed")
-    parsed = with_pinned(rows, _sealed=_parse_sealed(text))
+    parsed = with_pinned(rows, _sealed=unchecked_document(text))
     return with_pinned(parsed, **{name: F.when(_holds_one_object(sealed, text), sealed)}).drop("_sealed")
 
 
 def is_json_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object, white space around it allowed."""
-    return let(_parse_sealed(text), lambda sealed: _holds_one_object(sealed, text))
+    return let(unchecked_document(text), lambda sealed: _holds_one_object(sealed, text))
 
 
 def may_hold_string(text: Column, *strings: str) -> Column:

@@ -23,9 +23,12 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    def _class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _handle(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._class("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self):
@@ -49,7 +52,12 @@ class Location:
         """Names of the folder's direct children; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._handle))
+        # A stream's folder holds thousands of batches, so the paths leave the JVM as one text: {first,second}.
+        children = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
+        if not len(children):
+            return []
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(children)
+        return sorted(f",{listing[1:-1]}".split(f",{children[0].getParent().toString().rstrip('/')}/")[1:])
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)

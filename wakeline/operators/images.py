@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import with_pinned
-from wakeline.functions.json_values import exact_json, exact_texts, is_number, is_plain, member, with_document
+from wakeline.functions.json_values import (
+    exact_json,
+    exact_texts,
+    is_number,
+    is_plain,
+    member,
+    unchecked_document,
+    with_document,
+)
 from wakeline.functions.numbers import round_to_type
 
 # In valid JSON a brace before ,"after": or ,"source": cannot be inside a string, so each group is one whole image.
@@ -62,6 +70,11 @@ def with_images(lines: DataFrame) -> DataFrame:
     return lines.withColumns(_variants()).withColumns(_forms()).drop("_before")
 
 
+def reopen_images(changes: DataFrame) -> DataFrame:
+    """Like :func:`with_images`, for stored row changes, which have no ``envelope`` but need no second check."""
+    return with_images(with_pinned(changes, envelope=unchecked_document(F.col("payload")))).drop("envelope")
+
+
 def with_bare_image(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``image`` and ``fields`` from text that is an image without envelope; null if it is no JSON object."""
     image = F.col("image")

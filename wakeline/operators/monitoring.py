@@ -19,9 +19,6 @@ _MINUTE_MS = 60_000
 _HOUR_MS = 3_600_000
 _PERCENTILES = (50, 95, 99)
 
-# The weight that a forecast gives to the daily rhythm of all databases, against the database's own.
-POOLED_RHYTHM_WEIGHT = 0.25
-
 
 def _timed_changes(log: DataFrame) -> DataFrame:
     """The distinct row changes that have a commit time."""
@@ -86,29 +83,39 @@ def heavy_keys(log: DataFrame, min_percent: float) -> DataFrame:
     return counts.join(totals, "db").where(F.col("writes") * 100 >= F.col("db_writes") * min_percent)
 
 
+def _hours_of_day(log: DataFrame, first_hour: int, training_days: int) -> DataFrame:
+    """Per database and ``hour``: the training days' ``mean`` and its variance ``noise``, and the ``actual`` count."""
+    offset, count = F.col("offset"), F.col("count")
+    changes = _timed_changes(log).withColumn("offset", floor_div(F.col("ts_ms"), _HOUR_MS) - first_hour)
+    counted = changes.where((F.col("op") != "r") & offset.between(-24 * training_days, 23))
+    trained = F.when(offset < 0, count.cast("double")).otherwise(0.0)
+    mean = F.sum(trained) / training_days
+    noise = (F.sum(trained * trained) / training_days - mean * mean) / (training_days - 1)
+    by_hour = counted.groupBy("db", "offset").count().groupBy("db", F.pmod(offset, F.lit(24)).alias("hour"))
+    return by_hour.agg(mean.alias("mean"), noise.alias("noise"), F.sum(F.when(offset >= 0, count)).alias("actual"))
+
+
 def hourly_forecast(log: DataFrame, day: date, training_days: int) -> DataFrame:
     """Forecast each database's inserts, updates and deletes per hour of ``day`` from the days before it.
 
-    A database's own mean for an hour rests on few days. It is therefore pulled towards the value it would
-    have if the database's daily volume followed the rhythm of the typical database.
+    A database's own mean for an hour rests on few days. It is therefore pulled towards the rhythm of the
+    typical database, by the share of its distance from that rhythm which noise explains (James-Stein
+    shrinkage). A database with a rhythm of its own keeps it.
     """
-    if training_days < 1:
-        raise ValueError(f"at least one training day is needed, got {training_days}")
+    if training_days < 2:
+        raise ValueError(f"at least two training days are needed, got {training_days}")
     first_hour = (day - date(1970, 1, 1)).days * 24
-    offset = floor_div(F.col("ts_ms"), _HOUR_MS) - first_hour
-    changes = _timed_changes(log).where((F.col("op") != "r") & offset.between(-24 * training_days, 23))
-    counts = changes.groupBy("db", F.pmod(offset, F.lit(24)).alias("hour")).agg(
-        (F.count_if(offset < 0) / training_days).alias("mean"), F.count_if(offset >= 0).alias("actual")
-    )
-    daily = F.sum("mean").over(Window.partitionBy("db"))
-    counts = materialize(counts.withColumn("daily", daily).where(F.col("daily") > 0))
-    hours = counts.select("db", "daily").distinct().withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    grid = hours.join(counts.drop("daily"), ["db", "hour"], "left").fillna(0)
-    rhythm = grid.groupBy("hour").agg(F.avg(F.col("mean") / F.col("daily")).alias("share"))
-    forecast = (1 - POOLED_RHYTHM_WEIGHT) * F.col("mean") + POOLED_RHYTHM_WEIGHT * F.col("share") * F.col("daily")
-    return grid.join(F.broadcast(rhythm), "hour").select(
+    mean, typical, one_db = F.col("mean"), F.col("share") * F.col("daily"), Window.partitionBy("db")
+    counts = materialize(_hours_of_day(log, first_hour, training_days))
+    databases = counts.groupBy("db").agg(F.sum(mean).alias("daily")).where(F.col("daily") > 0)
+    hours = databases.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    grid = hours.join(counts, ["db", "hour"], "left").fillna(0)
+    rhythm_of_24_hours = grid.groupBy("hour").agg(F.avg(mean / F.col("daily")).alias("share"))
+    explained = F.try_divide(F.sum("noise").over(one_db), F.sum((mean - typical) ** 2).over(one_db))
+    weight = F.greatest(F.least(explained, F.lit(1.0)), F.lit(0.0))
+    return grid.join(F.broadcast(rhythm_of_24_hours), "hour").select(
         "db",
         from_epoch_seconds((F.col("hour").cast("bigint") + first_hour) * 3600).alias("hour_start"),
         F.col("actual").alias("actual_changes"),
-        forecast.alias("forecast_changes"),
+        ((1 - weight) * mean + weight * typical).alias("forecast_changes"),
     )

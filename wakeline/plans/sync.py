@@ -81,7 +81,7 @@ def sync_row_loads(spark: SparkSession, data_dir: str, output: str | None = None
 def sync_schema_statements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw log's schema changes into a journal of statements for the target database."""
     job = StatementJob(read_table(spark, data_dir, "sync_config"), output_location(spark, output, "statements"))
-    return job.run(stream_log(spark, data_dir)).statements.read()
+    return job.run(stream_log(spark, data_dir)).in_order()
 
 
 def sync_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,7 +95,8 @@ def sync_notifications(spark: SparkSession, data_dir: str, output: str | None =
 def sync_rebuild_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the raw log as JSON lines, rebuild the replicas from the archive alone, and account for every line."""
     folder = output_location(spark, output, "rebuild")
-    archive = folder / "archive"
+    archives = folder / "archives"
+    archive = archives / str(len(archives.names()))
     write_archive(read_log(spark, data_dir), archive)
     return rebuild_replicas(spark, read_table(spark, data_dir, "sync_config"), archive.path, folder.path)
 

@@ -53,6 +53,9 @@ class BatchFolder:
     def batch(self, batch_id: int) -> Location:
         return self.location / f"batch={batch_id}"
 
+    def has(self, batch_id: int) -> bool:
+        return self.batch(batch_id).exists()
+
     def batch_ids(self) -> list[int]:
         return _batch_ids(self.location)
 
@@ -61,13 +64,12 @@ class BatchFolder:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as this batch, unless it is stored already."""
-        target = self.batch(batch_id)
-        if target.exists():
+        if self.has(batch_id):
             return
         draft = self.location.draft()
         rows.write.save(draft.path, self._format, partitionBy=list(self._partition_by), **self._options)
         draft.write_note("schema", rows.schema.jsonValue())
-        draft.publish_as(target)
+        draft.publish_as(self.batch(batch_id))
         self._schemas[batch_id] = rows.schema
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:

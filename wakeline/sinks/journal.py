@@ -71,7 +71,7 @@ class Journal(BatchFolder):
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the unseen rows and return them. Repeating a batch returns the same rows again."""
-        if not self.batch(batch_id).exists():
+        if not self.has(batch_id):
             self.write(self.unseen(rows, batch_id), batch_id)
         return self.read([batch_id])
 
@@ -85,7 +85,7 @@ class TableLogs:
         self._positions = Journal(location / "positions")
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        if self._positions.batch(batch_id).exists():
+        if self._positions.has(batch_id):
             return
         fresh = materialize(self._positions.unseen(rows, batch_id))
         if self._tables.read_note("schema") is None:

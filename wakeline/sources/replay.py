@@ -37,6 +37,6 @@ def replay(log: DataFrame, inbox: Location, cuts: Sequence[Column]) -> Iterator[
     for number in range(len(cuts) + 1):
         files = waiting / f"stretch={number}"
         if not files.exists():
-            log.limit(0).write.parquet(files.path)
+            log.where(F.lit(False)).write.parquet(files.path)
         files.publish_as(arrived / str(number))
         yield stream_reader(log.sparkSession, log.schema).parquet(arrived.path, recursiveFileLookup=True)

@@ -95,5 +95,9 @@ class StatementJob(StreamJob):
         entries = materialize(entries.where(F.col("is_listed") | F.col("db").isNull()))
         self.quarantine.add(untranslatable(entries), batch_id)
         fresh = self.statements.add(target_statements(entries), batch_id)
-        if self._connect is not None and not self.outcomes.batch(batch_id).exists():
+        if self._connect is not None and not self.outcomes.has(batch_id):
             self.outcomes.write(run_statements(fresh, self._connect), batch_id)
+
+    def in_order(self) -> DataFrame:
+        """The journal in log order, in which a statement that arrived late has its own place."""
+        return self.statements.read().orderBy("seq", "entry_no")

@@ -16,7 +16,7 @@ from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal, Span
 from wakeline.workspace import materialize
 
-LINE_COLUMNS = ("seq", "shape", "db", "tbl", "payload")
+LINE_COLUMNS = ("seq", "shape", "db", "tbl", "op", "payload")
 
 
 class Due(NamedTuple):

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.json_values import may_hold_string
 from wakeline.location import Location
 from wakeline.operators.as_of import lookup_as_of
-from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines, row_changes
-from wakeline.operators.images import field
+from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines
+from wakeline.operators.images import field, reopen_images
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.schema_events import definitions
 from wakeline.operators.sizing import lookup_side
@@ -77,7 +77,7 @@ class PurchaseViewJob(StreamJob):
         self._log.add(batch, batch_id)
         old_bindings, bindings = self._key_columns(batch_id - 1), self._key_columns(batch_id)
         due = self._log.due(batch_id, old_bindings, bindings)
-        bound = lookup_as_of(row_changes(due.lines.select("seq", "payload")), bindings, ["db", "tbl"], "binding")
+        bound = lookup_as_of(reopen_images(due.lines), bindings, ["db", "tbl"], "binding")
         writes = as_writes(with_row_keys(bound, "binding"), *_view_inputs())
         if old_bindings is None or due.discard is not None:
             self._rows.merge(writes, batch_id, due.discard)

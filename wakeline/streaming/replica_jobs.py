@@ -99,16 +99,16 @@ class LiveTotalsJob(StreamJob):
         return state.select("db", self._key, "last_seq", "is_deleted", *measured)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._rows.merge(batch, batch_id)
-        if self._totals.batch(batch_id).exists():
+        if self._totals.has(batch_id):
             return
         if not self._totals.batch_ids():
+            self._rows.merge(batch, batch_id)
             self._totals.write(self._summed(self._rows.read()), batch_id)
             return
-        touched = lookup_side(batch.select("db", self._key).distinct())
-        withdrawn = self._summed(self._rows.read(as_of=batch_id - 1, only=touched))
-        added = self._summed(self._rows.read(only=touched))
-        self._totals.write(self._with_maxima(self._adjusted(withdrawn, added)), batch_id)
+        incoming = materialize(fold_state(batch, self._key))
+        self._rows.merge(incoming, batch_id)
+        stored = self._rows.read(as_of=batch_id - 1, only=lookup_side(incoming.select("db", self._key)))
+        self._totals.write(self._with_maxima(self._adjusted(self._movements(stored, incoming))), batch_id)
 
     @staticmethod
     def _summed(state: DataFrame) -> DataFrame:
@@ -119,25 +119,41 @@ class LiveTotalsJob(StreamJob):
             F.max("amount").alias("max"),
         )
 
-    def _adjusted(self, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    def _movements(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """What each incoming write that wins adds to its group, and withdraws from that of the stored row."""
+        key, old, new, sign = ["db", self._key], F.col("old"), F.col("new"), F.col("sign")
+
+        def signed(state: DataFrame, name: str, value: int) -> DataFrame:
+            return state.select(*key, F.struct("*", F.lit(value).alias("sign")).alias(name))
+
+        pairs = signed(incoming, "new", 1).join(signed(stored, "old", -1), key, "left")
+        winning = pairs.where(old.isNull() | (old["last_seq"] < new["last_seq"]))
+        return live(winning.select(F.inline(F.array(old, new)))).select(
+            "group",
+            sign.alias("rows"),
+            F.when(F.col("amount").isNotNull(), sign).alias("amounts"),
+            F.when(sign > 0, F.col("amount")).otherwise(-F.col("amount")).alias("sum"),
+            F.when(sign > 0, F.col("amount")).alias("added"),
+            F.when(sign < 0, F.col("amount")).alias("withdrawn"),
+        )
+
+    def _adjusted(self, movements: DataFrame) -> DataFrame:
         stored = self._totals.latest()
-        negated = withdrawn.withColumns({name: -F.col(name) for name in ("rows", "amounts", "sum")})
-        parts = stored.unionByName(added.withColumn("added_max", F.col("max")), allowMissingColumns=True)
-        parts = parts.unionByName(negated.withColumnRenamed("max", "withdrawn_max"), allowMissingColumns=True)
-        lost_max = F.max("withdrawn_max").eqNullSafe(F.max("max")) & ~F.max("added_max").eqNullSafe(F.max("max"))
         sums = (F.sum(name).cast(stored.schema[name].dataType).alias(name) for name in ("rows", "amounts", "sum"))
-        adjusted = parts.groupBy("group").agg(*sums, F.max("max").alias("max"), lost_max.alias("lost_max"))
-        return materialize(adjusted.where(F.col("rows") > 0))
+        highest = F.greatest(F.max("max"), F.max("added"))
+        lost_max = F.max("withdrawn").eqNullSafe(highest) & ~F.max("added").eqNullSafe(highest)
+        groups = stored.unionByName(movements, allowMissingColumns=True).groupBy("group")
+        return materialize(groups.agg(*sums, highest.alias("max"), lost_max.alias("lost_max")).where(F.col("rows") > 0))
 
     def _with_maxima(self, totals: DataFrame) -> DataFrame:
-        """Look up the maximum of each group that lost it, among the keys that were ever stored in the group."""
-        doubtful = totals.where("lost_max").select("group")
+        """Look up the maximum of each group that lost it, among the rows of its database."""
+        doubtful = totals.where("lost_max").select("group.db")
         if doubtful.isEmpty():
             return totals.drop("lost_max")
-        members = self._rows.versions().join(lookup_side(doubtful), "group", "left_semi").select("db", self._key)
-        found = self._summed(self._rows.read(only=members)).select("group", F.col("max").alias("found_max"))
+        found = self._summed(self._rows.read(only=lookup_side(doubtful)))
+        joined = totals.join(found.select("group", F.col("max").alias("found_max")), "group", "left")
         repaired = F.when(F.col("lost_max"), F.col("found_max")).otherwise(F.col("max"))
-        return totals.join(found, "group", "left").withColumn("max", repaired).drop("lost_max", "found_max")
+        return joined.withColumn("max", repaired).drop("lost_max", "found_max")
 
     def totals(self) -> DataFrame:
         """``db``, the group column, ``rows``, ``sum`` and ``max``. Sum and maximum are null without amounts."""

@@ -11,7 +11,7 @@ from wakeline.location import Location
 from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
 from wakeline.operators.catalog import catalog_history, name_bindings, skipped_changes
 from wakeline.operators.envelopes import ROW, decode_lines, is_malformed
-from wakeline.operators.images import with_images
+from wakeline.operators.images import reopen_images
 from wakeline.operators.messages import notice_records
 from wakeline.operators.replication import BOUND_INPUTS, bind_changes, replica_writes
 from wakeline.operators.schema_events import only_table_changes, untranslatable
@@ -26,7 +26,9 @@ from wakeline.workspace import materialize
 class SyncJob(StreamJob):
     """Applies row and schema changes in log order, sets aside what it cannot apply, and announces each load.
 
-    ``control`` is read once, when the job is made. Notices go to ``broker``, or else to the folder ``notices``.
+    ``control`` is read once, when the job is made. Notices are stored in ``notices`` and sent on to ``broker``.
+    The ``quarantine`` is a record of each batch: a row set aside as no_table is still applied, in a later
+    batch, if the schema event that it was waiting for arrives after all.
     """
 
     def __init__(
@@ -35,7 +37,8 @@ class SyncJob(StreamJob):
         super().__init__(output, progress)
         self.replicas = ReplicaSet(output / "replicas")
         self.quarantine = BatchFolder(output / "quarantine")
-        self.broker = broker or BatchFolder(output / "notices")
+        self.notices = BatchFolder(output / "notices")
+        self._broker = broker
         self._listed = listed_databases(control)
         self._log = OrderedLog(output / "journal")
 
@@ -43,6 +46,13 @@ class SyncJob(StreamJob):
         return decode_lines(stream).select(*LINE_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.notices.has(batch_id):
+            self.notices.write(notice_records(self._load(batch, batch_id)), batch_id)
+        if self._broker is not None:
+            self._broker.write(self.notices.read([batch_id]), batch_id)
+
+    def _load(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Apply a batch and return the ``db`` and ``tbl`` of every table that it wrote to."""
         captured = with_listed_flag(batch, self._listed).where(F.col("is_listed") | (F.col("shape") != ROW))
         fresh, entries = self._log.add(captured, batch_id)
         old_history = self.replicas.history(batch_id - 1)
@@ -50,14 +60,13 @@ class SyncJob(StreamJob):
 
         bindings = name_bindings(history)
         due = self._log.due(batch_id, None if old_history is None else name_bindings(old_history), bindings)
-        changes = with_images(decode_lines(due.lines.select("seq", "payload")))
-        bound = bind_changes(changes.select(*BOUND_INPUTS), bindings)
+        bound = bind_changes(reopen_images(due.lines).select(*BOUND_INPUTS), bindings)
         is_applied = F.col("unapplied").isNull()
         bound = materialize(bound.withColumn("payload", F.when(~is_applied, F.col("payload"))))
 
         self.replicas.merge(replica_writes(bound), batch_id, due.discard)
         self.quarantine.write(self._set_aside(fresh, entries, history, bound), batch_id)
-        self.broker.write(notice_records(bound.where(is_applied).select("db", "tbl").distinct()), batch_id)
+        return bound.where(is_applied).select("db", "tbl").distinct()
 
     def _advance_catalog(self, old_history: DataFrame | None, new_changes: DataFrame, batch_id: int) -> DataFrame:
         """Redo the catalog of the databases with new table changes, which puts a late one in its place."""
