@@ -9,22 +9,10 @@ import pytest
 
 from tests.expected.terms import Dataset
 from tests.support.awkward import AwkwardTables
-from tests.support.compare import settings
 from tests.support.tables import write_dataset
 from wakeline.location import Location
-from wakeline.operators.as_of import PROBED_VERSIONS_SETTING
-from wakeline.operators.ordered import HOT_ROWS_SETTING
-from wakeline.operators.sizing import BROADCAST_BYTES_SETTING
 from wakeline.session import build_session
 
-# Limits so low that small data takes the paths meant for large and skewed data.
-AS_IF_LARGE = {
-    HOT_ROWS_SETTING: "3",
-    PROBED_VERSIONS_SETTING: "1",
-    BROADCAST_BYTES_SETTING: "-1",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 # Thousands of tiny jobs finish sooner without the optimising compiler.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -67,12 +55,6 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
-
-
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path / "output"))

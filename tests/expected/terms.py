@@ -7,13 +7,13 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal, getcontext
+from decimal import ROUND_HALF_UP, Decimal, DefaultContext, getcontext
 from functools import cached_property
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 
-getcontext().prec = 2000
+getcontext().prec = DefaultContext.prec = 2000
 
 EPOCH = datetime(1970, 1, 1)
 OPS = ("c", "r", "u", "d")

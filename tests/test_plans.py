@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import inspect
 from bisect import bisect_left, bisect_right
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
-from functools import cache
 from importlib import import_module
 
 import duckdb
@@ -16,12 +14,17 @@ from tests.expected import loads as expected_loads
 from tests.expected import monitoring as expected_monitoring
 from tests.expected.sync import arrival_batches
 from tests.expected.terms import EPOCH, canonical, canonical_text, grouped, millis
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, settings
+from tests.support.parallel import selected, side_by_side
 from tests.support.tables import log_rows, row_line, write_dataset
+from wakeline.operators.as_of import PROBED_VERSIONS_SETTING
+from wakeline.operators.ordered import HOT_ROWS_SETTING
+from wakeline.operators.sizing import BROADCAST_BYTES_SETTING
 from wakeline.operators.spool import judged_pieces
 from wakeline.plans import all_plans, loads, monitoring
 from wakeline.plans.sql import stated_plans, statement
 from wakeline.sources.tables import SCHEMAS, table_path
+from wakeline.workspace import materialize
 
 PLANS = all_plans()
 
@@ -41,6 +44,14 @@ ESTIMATES = ["column_profile", "distinct_changed_keys"]
 INEXACT = {*ESTIMATES, "replication_lag_percentiles", "load_time_model", "change_volume_forecast", "spool_batches"}
 EXACT = [name for name in PLANS if name not in INEXACT]
 
+# Limits so low that small data takes the paths meant for large and skewed data.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: "3",
+    PROBED_VERSIONS_SETTING: "1",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 # The plans that run a scan or an as-of join of their own, and so change their strategy with size and skew.
 ADAPTIVE = [
     "sync_job",
@@ -77,20 +88,24 @@ def check_result(result, name, data):
     assert_same_rows(result.drop(*OPEN_COLUMNS), expected_rows(name, data), JSON_COLUMNS.get(name, ()))
 
 
-def check_plan(spark, name, data):
-    check_result(PLANS[name](spark, data.path), name, data)
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Gives a plan's result on a data set. The plans that are compared with brute force run once, side by side."""
+    cases = selected(request, test_plan_matches_brute_force)
+    pairs = [(case["name"], request.getfixturevalue(case["data"])) for case in cases]
 
+    def run(pair):
+        return materialize(PLANS[pair[0]](spark, pair[1].path))
 
-@pytest.fixture(scope="module")
-def result_of(spark, sample, awkward, empty):
-    """Gives a plan's result on a data set. Each plan runs once, on the three sets side by side."""
+    runs = side_by_side(run, pairs)
+    return lambda *pair: runs[pair].result() if pair in runs else run(pair)
 
-    @cache
-    def runs(name):
-        with ThreadPoolExecutor() as pool:
-            return {data: pool.submit(PLANS[name], spark, data.path) for data in (sample, awkward, empty)}
 
-    return lambda name, data: runs(name)[data].result()
+@pytest.fixture(scope="module")
+def checks_as_if_large(request, spark, awkward):
+    names = [case["name"] for case in selected(request, test_plan_is_unchanged_by_the_strategies_for_large_data)]
+    with settings(spark, AS_IF_LARGE):
+        return side_by_side(lambda name: check_result(PLANS[name](spark, awkward.path), name, awkward), names)
 
 
 @pytest.mark.parametrize("name", EXACT)
@@ -121,8 +136,8 @@ def test_checksums_are_equal_exactly_where_ranges_are_in_sync(result_of, data):
 
 
 @pytest.mark.parametrize("name", ADAPTIVE)
-def test_plan_is_unchanged_by_the_strategies_for_large_data(spark, awkward, as_if_large, name):
-    check_plan(spark, name, awkward)
+def test_plan_is_unchanged_by_the_strategies_for_large_data(checks_as_if_large, name):
+    checks_as_if_large[name].result()
 
 
 @pytest.mark.parametrize("name", EXACT)

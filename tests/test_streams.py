@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tests.expected import capture, loads, members, monitoring, replicas, sync, tail, topics
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.parallel import selected, side_by_side
 from tests.support.streams import Inbox, run_with_restarts, scrambled
 from wakeline.functions.temporal import moment
+from wakeline.location import Location
 from wakeline.operators.batching import BATCH_KEY
 from wakeline.operators.typed_changes import live
 from wakeline.plans.topics import PRICE_FIELDS, PRICE_TOPIC
@@ -22,169 +24,214 @@ from wakeline.streaming.sync import SyncJob
 from wakeline.streaming.tail import TailJob
 
 START = datetime(2024, 3, 8)
+SCENARIOS = {}
 
 
-@pytest.fixture
-def table(spark, awkward):
-    return partial(read_table, spark, awkward.path)
+class Rig:
+    """The awkward data, and an inbox and an output ``folder`` for one scenario."""
 
+    def __init__(self, spark, data, path):
+        self.data = data
+        self.folder = Location(spark, str(path / "output"))
+        self.table = partial(read_table, spark, data.path)
+        self.inbox = partial(Inbox, spark, path / "inbox")
 
-@pytest.fixture
-def run(spark, awkward, tmp_path):
-    """Run a job over a table of the awkward data, dealt at random into four batches and an empty one."""
+    def run(self, name, make_job):
+        """Run a job over a table, dealt at random into four batches and an empty one."""
+        batches = scrambled(self.data.rows(name), 4)
+        return run_with_restarts(make_job, self.inbox(name), [*batches[:2], [], *batches[2:]])
 
-    def run_scrambled(name, make_job):
-        batches = scrambled(awkward.rows(name), 4)
-        return run_with_restarts(make_job, Inbox(spark, tmp_path / "inbox", name), [*batches[:2], [], *batches[2:]])
 
-    return run_scrambled
+def scenario(check):
+    SCENARIOS[check.__name__.removeprefix("check_")] = check
+    return check
 
 
-def test_sync(run, table, awkward, folder):
-    job = run("change_log", lambda: SyncJob(table("sync_config"), folder))
-    assert_same_rows(job.replicas.cells(), sync.sync_job(awkward))
-    assert_same_rows(job.replicas.counts(), sync.sync_job_restart(awkward))
+@scenario
+def check_sync(rig):
+    job = rig.run("change_log", lambda: SyncJob(rig.table("sync_config"), rig.folder))
+    assert_same_rows(job.replicas.cells(), sync.sync_job(rig.data))
+    assert_same_rows(job.replicas.counts(), sync.sync_job_restart(rig.data))
 
 
-def test_purchase_view(run, awkward, folder):
-    assert_same_rows(run("change_log", lambda: PurchaseViewJob(folder)).view(), members.purchase_wide_view(awkward))
+@scenario
+def check_purchase_view(rig):
+    job = rig.run("change_log", lambda: PurchaseViewJob(rig.folder))
+    assert_same_rows(job.view(), members.purchase_wide_view(rig.data))
 
 
-def test_purchase_view_when_only_rows_are_late(spark, awkward, folder, tmp_path):
-    log = awkward.rows("change_log")
-    schema_events = [vars(row) for row in log if row.seq in awkward.schema_events]
-    parts = scrambled([row for row in log if row.seq not in awkward.schema_events], 12)
+@scenario
+def check_purchase_view_when_only_rows_are_late(rig):
+    log = rig.data.rows("change_log")
+    schema_events = [vars(row) for row in log if row.seq in rig.data.schema_events]
+    parts = scrambled([row for row in log if row.seq not in rig.data.schema_events], 12)
     batches = [sum(parts[4:], schema_events), *parts[:4]]
-    job = run_with_restarts(lambda: PurchaseViewJob(folder), Inbox(spark, tmp_path / "inbox", "change_log"), batches)
-    assert_same_rows(job.view(), members.purchase_wide_view(awkward))
+    job = run_with_restarts(lambda: PurchaseViewJob(rig.folder), rig.inbox("change_log"), batches)
+    assert_same_rows(job.view(), members.purchase_wide_view(rig.data))
 
 
-def test_row_loads_deliver_every_row_once(run, table, awkward, folder):
-    job = run("change_log", lambda: load_jobs.RowLoadJob(table("sync_config"), folder))
+@scenario
+def check_row_loads_deliver_every_row_once(rig):
+    job = rig.run("change_log", lambda: load_jobs.RowLoadJob(rig.table("sync_config"), rig.folder))
     whole = job.whole_requests().drop("load_label", "headers")
-    assert_same_rows(whole, sync.sync_row_loads(awkward), as_json=["body"])
+    assert_same_rows(whole, sync.sync_row_loads(rig.data), as_json=["body"])
 
     delivered = job.requests.read().collect()
-    assert sum(request.row_count for request in delivered) == len(awkward.listed_changes)
+    assert sum(request.row_count for request in delivered) == len(rig.data.listed_changes)
     assert len({request.load_label for request in delivered}) == len(delivered)
     fixed = {"format": "json", "strip_outer_array": "true"}
     assert all(r.headers == {"label": r.load_label, "merge_type": r.merge_type, **fixed} for r in delivered)
 
-    rejected = [(seq, reason) for seq, route, reason in capture.route_events(awkward) if route == "rejected"]
+    rejected = [(seq, reason) for seq, route, reason in capture.route_events(rig.data) if route == "rejected"]
     assert_same_rows(job.quarantine().select("seq", "reason"), rejected)
 
 
-def test_notices(run, table, awkward, folder):
-    notices = run("change_log", lambda: load_jobs.NoticeJob(table("sync_config"), folder)).broker.read()
+@scenario
+def check_notices(rig):
+    notices = rig.run("change_log", lambda: load_jobs.NoticeJob(rig.table("sync_config"), rig.folder)).broker.read()
     per_load = notices.groupBy("window_start", "db", "tbl", "topic", F.col("msg_value").cast("string")).max("last_seq")
-    assert_same_rows(per_load, sync.sync_notifications(awkward))
+    assert_same_rows(per_load, sync.sync_notifications(rig.data))
 
 
-def test_commit_batches(run, awkward, folder):
-    batches = run("change_log", lambda: load_jobs.CommitBatchJob(folder)).batches.read()
-    expected = [(*row[:4], row[-1]) for row in loads.tumbling_batches(awkward)]
+@scenario
+def check_commit_batches(rig):
+    batches = rig.run("change_log", lambda: load_jobs.CommitBatchJob(rig.folder)).batches.read()
+    expected = [(*row[:4], row[-1]) for row in loads.tumbling_batches(rig.data)]
     assert_same_rows(batches.select("window_start_ms", *BATCH_KEY, "rows.image"), expected, as_json=["image"])
 
 
-def test_statements(run, table, awkward, folder):
-    job = run("change_log", lambda: log_jobs.StatementJob(table("sync_config"), folder))
-    assert_same_rows(job.statements.read(), sync.sync_schema_statements(awkward))
+@scenario
+def check_statements(rig):
+    job = rig.run("change_log", lambda: log_jobs.StatementJob(rig.table("sync_config"), rig.folder))
+    assert_same_rows(job.statements.read(), sync.sync_schema_statements(rig.data))
     assert {"unreadable", "change_column", "no_key"} <= {row.reason for row in job.quarantine.read().collect()}
 
 
-def test_routes(run, awkward, folder):
-    routes = run("change_log", lambda: log_jobs.RouteJob(folder)).routes.read()
-    assert_same_rows(routes.select("seq", "route", "reason"), capture.route_events(awkward))
-    assert_same_rows(routes.select("seq", "payload"), [(row.seq, row.payload) for row, _ in awkward.lines])
+@scenario
+def check_routes(rig):
+    routes = rig.run("change_log", lambda: log_jobs.RouteJob(rig.folder)).routes.read()
+    assert_same_rows(routes.select("seq", "route", "reason"), capture.route_events(rig.data))
+    assert_same_rows(routes.select("seq", "payload"), [(row.seq, row.payload) for row, _ in rig.data.lines])
 
 
-def test_fanout(run, table, awkward, folder):
-    stored = run("change_log", lambda: log_jobs.FanoutJob(table("sync_config"), folder)).tables.read()
-    expected = [(*row[:3], row[5], row[-1]) for row in capture.decode_row_changes(awkward) if row[1] in awkward.listed]
+@scenario
+def check_fanout(rig):
+    stored = rig.run("change_log", lambda: log_jobs.FanoutJob(rig.table("sync_config"), rig.folder)).tables.read()
+    decoded = capture.decode_row_changes(rig.data)
+    expected = [(*row[:3], row[5], row[-1]) for row in decoded if row[1] in rig.data.listed]
     assert_same_rows(stored.select("seq", "db", "tbl", "merge_type", "image"), expected, as_json=["image"])
 
 
-def test_dedupe(run, awkward, folder):
-    job = run("change_log", lambda: log_jobs.DedupeJob(folder))
-    assert_same_rows(job.redeliveries(), capture.dedupe_change_stream(awkward))
-    assert_same_rows(job.log.read(), [tuple(vars(row).values()) for row, _ in awkward.lines])
+@scenario
+def check_dedupe(rig):
+    job = rig.run("change_log", lambda: log_jobs.DedupeJob(rig.folder))
+    assert_same_rows(job.redeliveries(), capture.dedupe_change_stream(rig.data))
+    assert_same_rows(job.log.read(), [tuple(vars(row).values()) for row, _ in rig.data.lines])
 
 
-def test_change_rates(run, awkward, folder):
-    job = run("change_log", lambda: monitor_jobs.ChangeRateJob(folder))
-    assert_same_rows(job.windows(), monitoring.change_rate_windows(awkward))
+@scenario
+def check_change_rates(rig):
+    job = rig.run("change_log", lambda: monitor_jobs.ChangeRateJob(rig.folder))
+    assert_same_rows(job.windows(), monitoring.change_rate_windows(rig.data))
 
 
-def test_freshness(run, table, awkward, folder):
-    job = run("change_log", lambda: monitor_jobs.FreshnessJob(table("sync_config"), folder))
-    assert_same_rows(job.board(), monitoring.table_freshness(awkward))
+@scenario
+def check_freshness(rig):
+    job = rig.run("change_log", lambda: monitor_jobs.FreshnessJob(rig.table("sync_config"), rig.folder))
+    assert_same_rows(job.board(), monitoring.table_freshness(rig.data))
 
 
-def test_tail(run, table, awkward, folder):
-    received = table("tail_records").where(F.col("received_at") < moment(START))
-    job = run("tail_records", lambda: TailJob("campus", ["source", "student"], 8, folder).begin(received))
-    assert_same_rows(job.delivered.read().select("seq", "tbl", "is_upsert", "row_json"), tail.tail_job(awkward))
+@scenario
+def check_tail(rig):
+    received = rig.table("tail_records").where(F.col("received_at") < moment(START))
+    job = rig.run("tail_records", lambda: TailJob("campus", ["source", "student"], 8, rig.folder).begin(received))
+    assert_same_rows(job.delivered.read().select("seq", "tbl", "is_upsert", "row_json"), tail.tail_job(rig.data))
     reasons = {row.reason for row in job.quarantine.read().collect()}
     assert reasons == {"bad_op", "bad_fields", "no_image", "wrong_width"}
 
 
-def test_snapshot_then_tail(run, table, awkward, folder):
-    snapshot = table("invoice_snapshot")
-    job = run("invoice_changes", lambda: replica_jobs.ReplicaJob(INVOICE_KEY, folder).load_snapshot(snapshot))
+@scenario
+def check_snapshot_then_tail(rig):
+    snapshot = rig.table("invoice_snapshot")
+    job = rig.run("invoice_changes", lambda: replica_jobs.ReplicaJob(INVOICE_KEY, rig.folder).load_snapshot(snapshot))
     rows = live(job.replica.read())
     state = ["db", INVOICE_KEY, "last_seq", "origin"]
-    assert_same_rows(rows.select(*state, *rows.drop(*state).columns), replicas.snapshot_then_tail(awkward))
+    assert_same_rows(rows.select(*state, *rows.drop(*state).columns), replicas.snapshot_then_tail(rig.data))
     assert {row.reason for row in job.quarantine.read().collect()} == {"bad_op", "no_image", "no_key"}
 
 
-def test_late_changes(run, awkward, folder):
-    rows = run("invoice_changes", lambda: replica_jobs.LateChangeJob(INVOICE_KEY, folder)).replica_with_stale_writes()
+@scenario
+def check_late_changes(rig):
+    job = rig.run("invoice_changes", lambda: replica_jobs.LateChangeJob(INVOICE_KEY, rig.folder))
+    rows = job.replica_with_stale_writes()
     state = ["db", INVOICE_KEY, "last_seq", "is_deleted", "stale_writes"]
-    assert_same_rows(rows.select(*state, *rows.drop(*state).columns), replicas.late_changes(awkward))
+    assert_same_rows(rows.select(*state, *rows.drop(*state).columns), replicas.late_changes(rig.data))
 
 
-def test_live_totals(run, awkward, folder):
-    job = run("invoice_changes", lambda: replica_jobs.LiveTotalsJob(INVOICE_KEY, "pay_status", "amount", folder))
-    assert_same_rows(job.totals(), replicas.live_status_totals(awkward))
+@scenario
+def check_live_totals(rig):
+    make_job = partial(replica_jobs.LiveTotalsJob, INVOICE_KEY, "pay_status", "amount", rig.folder)
+    job = rig.run("invoice_changes", make_job)
+    assert_same_rows(job.totals(), replicas.live_status_totals(rig.data))
 
 
-def test_json_table(run, table, awkward, folder):
-    present = table("topic_messages").where(F.col("msg_time") < moment(START))
-    job = run("topic_messages", lambda: topic_jobs.JsonTableJob(PRICE_TOPIC, PRICE_FIELDS, folder).start_after(present))
+@scenario
+def check_json_table(rig):
+    present = rig.table("topic_messages").where(F.col("msg_time") < moment(START))
+    reader = partial(topic_jobs.JsonTableJob, PRICE_TOPIC, PRICE_FIELDS, rig.folder)
+    job = rig.run("topic_messages", lambda: reader().start_after(present))
     job.register("scrambled_prices")
-    assert_same_rows(folder.spark.sql("SELECT * FROM scrambled_prices"), topics.topic_json_table(awkward))
+    assert_same_rows(rig.folder.spark.sql("SELECT * FROM scrambled_prices"), topics.topic_json_table(rig.data))
     assert {"bad_encoding", "not_object"} <= {row.reason for row in job.quarantine.read().collect()}
 
 
-def test_topic_replica(run, awkward, folder):
-    job = run("topic_messages", lambda: topic_jobs.TopicReplicaJob(PRICE_TOPIC, "price", "sku", PRICE_FIELDS, folder))
+@scenario
+def check_topic_replica(rig):
+    reader = partial(topic_jobs.TopicReplicaJob, PRICE_TOPIC, "price", "sku", PRICE_FIELDS, rig.folder)
+    job = rig.run("topic_messages", reader)
     rows = live(job.replica.read()).select("db", "sku", "last_pos", "title", "price")
-    assert_same_rows(rows, topics.topic_to_replica(awkward))
+    assert_same_rows(rows, topics.topic_to_replica(rig.data))
 
 
-def test_refresh_runs(run, awkward, folder):
-    job = run("topic_messages", lambda: topic_jobs.RefreshRunJob(folder))
-    assert_same_rows(job.bursts(), topics.notification_refresh_runs(awkward))
+@scenario
+def check_refresh_runs(rig):
+    job = rig.run("topic_messages", lambda: topic_jobs.RefreshRunJob(rig.folder))
+    assert_same_rows(job.bursts(), topics.notification_refresh_runs(rig.data))
 
 
-def test_string_producer(run, awkward, folder):
-    job = run("change_log", lambda: topic_jobs.StringProducerJob("CDC_DEFAULT_TOPIC", folder))
-    assert_same_rows(job.broker.read(), topics.topic_string_sink(awkward))
+@scenario
+def check_string_producer(rig):
+    job = rig.run("change_log", lambda: topic_jobs.StringProducerJob("CDC_DEFAULT_TOPIC", rig.folder))
+    assert_same_rows(job.broker.read(), topics.topic_string_sink(rig.data))
 
 
-def test_consumer_stores_offsets_from_which_nothing_is_received_again(spark, table, awkward, folder, tmp_path):
-    in_offset_order = [vars(row) for row in awkward.rows("topic_messages")]
-    inbox = Inbox(spark, tmp_path / "inbox", "topic_messages")
+@scenario
+def check_consumer_stores_offsets_from_which_nothing_is_received_again(rig):
+    in_offset_order = [vars(row) for row in rig.data.rows("topic_messages")]
+    inbox = rig.inbox("topic_messages")
     consumer = partial(topic_jobs.StringConsumerJob, PRICE_TOPIC, "sync")
     batches = [in_offset_order[:200], in_offset_order[200:400], in_offset_order[400:]]
-    job = run_with_restarts(lambda: consumer(table("consumer_offsets"), folder / "first"), inbox, batches)
-    assert_same_rows(job.received.read().drop("topic"), topics.topic_string_source(awkward))
+    job = run_with_restarts(lambda: consumer(rig.table("consumer_offsets"), rig.folder / "first"), inbox, batches)
+    assert_same_rows(job.received.read().drop("topic"), topics.topic_string_source(rig.data))
 
-    successor = consumer(job.offsets.read(), folder / "second").run(inbox.deliver([]))
+    successor = consumer(job.offsets.read(), rig.folder / "second").run(inbox.deliver([]))
     assert rows_of(successor.received.read()) == []
 
 
-def test_consumer_takes_files_that_are_out_of_offset_order(run, table, awkward, folder):
-    saved = table("consumer_offsets")
-    job = run("topic_messages", lambda: topic_jobs.StringConsumerJob(PRICE_TOPIC, "sync", saved, folder))
-    assert_same_rows(job.received.read().drop("topic"), topics.topic_string_source(awkward))
+@scenario
+def check_consumer_takes_files_that_are_out_of_offset_order(rig):
+    saved = rig.table("consumer_offsets")
+    job = rig.run("topic_messages", lambda: topic_jobs.StringConsumerJob(PRICE_TOPIC, "sync", saved, rig.folder))
+    assert_same_rows(job.received.read().drop("topic"), topics.topic_string_source(rig.data))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward, tmp_path_factory):
+    names = [case["name"] for case in selected(request, test_stream)]
+    scratch = tmp_path_factory.mktemp("streams")
+    return side_by_side(lambda name: SCENARIOS[name](Rig(spark, awkward, scratch / name)), names)
+
+
+@pytest.mark.parametrize("name", SCENARIOS)
+def test_stream(outcomes, name):
+    outcomes[name].result()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,16 +18,19 @@ def follow_chains(links: DataFrame) -> DataFrame:
     so a chain of length n takes about log2(n) joins and is never gathered in one place.
     """
     is_open, target = F.col("next").isNotNull(), F.col("target")
-    current = materialize(links.select("node", "next", "weight", "label"))
-    finished = current.where(~is_open)
-    while not (pending := current.where(is_open)).isEmpty():
-        targets = pending.unionByName(finished).select(F.struct("*").alias("target"))
+    links = materialize(links.select("node", "next", "weight", "label"))
+    pending, ends, resolved = links.where(is_open), links.where(~is_open), []
+    # Most nodes are a chain of their own. Leaving them out makes each pass cost what the longer chains cost.
+    linked_ends = materialize(ends.join(pending.select(F.col("next").alias("node")), "node", "left_semi"))
+    while not pending.isEmpty():
+        targets = reduce(DataFrame.union, [pending, linked_ends, *resolved]).select(F.struct("*").alias("target"))
         jumped = pending.join(targets, F.col("next") == target["node"], "left").select(
             "node",
             target["next"].alias("next"),
             (F.col("weight") + F.zeroifnull(target["weight"])).alias("weight"),
             F.coalesce(target["label"], "label").alias("label"),
         )
-        current = materialize(jumped)
-        finished = finished.unionByName(current.where(~is_open))
-    return finished.drop("next")
+        jumped = materialize(jumped)
+        pending = jumped.where(is_open)
+        resolved.append(jumped.where(~is_open))
+    return reduce(DataFrame.union, [ends, *resolved]).drop("next")

@@ -30,29 +30,28 @@ def _counted_columns(listed: Column) -> Column:
     return F.coalesce(counted.cast(COLUMNS_TYPE), F.array())
 
 
-def _table_change(entry: Column, index: Column, statement: Column) -> Column:
-    key_columns = F.coalesce(entry["table"]["primaryKeyColumnNames"], F.array())
-
-    def describe(columns: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("entry_no"),
-            F.regexp_extract(entry["id"], _TABLE_ID, 1).alias("db"),
-            F.regexp_extract(entry["id"], _TABLE_ID, 2).alias("tbl"),
-            entry["type"].alias("change_type"),
-            ddl.classify(entry["type"], statement, columns, key_columns).alias("action"),
-            key_columns.alias("key_columns"),
-            columns.alias("columns"),
-        )
-
-    return F.when(entry["id"].rlike(_TABLE_ID), let(_counted_columns(entry["table"]["columns"]), describe))
+def _table_change(entry: Column, index: Column) -> Column:
+    change = F.struct(
+        (index + 1).alias("entry_no"),
+        F.regexp_extract(entry["id"], _TABLE_ID, 1).alias("db"),
+        F.regexp_extract(entry["id"], _TABLE_ID, 2).alias("tbl"),
+        entry["type"].alias("change_type"),
+        F.coalesce(entry["table"]["primaryKeyColumnNames"], F.array()).alias("key_columns"),
+        _counted_columns(entry["table"]["columns"]).alias("columns"),
+    )
+    return F.when(entry["id"].rlike(_TABLE_ID), change)
 
 
 @cache
 def _history_parts() -> dict[str, Column]:
     history = F.col("history")
-    statement, entries = string_at(history, "$.ddl"), member(history, "$.tableChanges", _ENTRIES)
-    changes = F.array_compact(F.transform(entries, lambda entry, index: _table_change(entry, index, statement)))
-    return {"is_readable": history.isNotNull(), "ddl": statement, "changes": changes}
+    changes = F.array_compact(F.transform(member(history, "$.tableChanges", _ENTRIES), _table_change))
+    return {"is_readable": history.isNotNull(), "ddl": string_at(history, "$.ddl"), "changes": changes}
+
+
+@cache
+def _action() -> Column:
+    return ddl.classify(*map(F.col, ("change_type", "ddl", "columns", "key_columns")))
 
 
 def _with_history(lines: DataFrame) -> DataFrame:
@@ -68,8 +67,8 @@ def schema_entries(log: DataFrame) -> DataFrame:
     events = with_document(candidates, "envelope", payload)
     events = _with_history(events.where(is_schema_event(F.col("envelope"))))
     entries = events.select("seq", "payload", "is_readable", "ddl", F.inline_outer("changes"))
-    entries = entries.select("*", "action.*").drop("action").withColumn("entry_no", F.zeroifnull("entry_no"))
-    return entries.dropDuplicates(["seq", "entry_no"])
+    entries = entries.withColumn("entry_no", F.zeroifnull("entry_no")).withColumn("action", _action())
+    return entries.select("*", "action.*").drop("action").dropDuplicates(["seq", "entry_no"])
 
 
 def only_table_changes(entries: DataFrame) -> DataFrame:
@@ -93,11 +92,15 @@ def mentioned_names() -> Column:
 
 def route_lines(log: DataFrame) -> DataFrame:
     """Give every line one ``route``: rows, schema, excluded (a column rename) or rejected, with a ``reason``."""
+
+    def renames_column(change: Column) -> Column:
+        action = ddl.classify(change["change_type"], F.col("ddl"), change["columns"], change["key_columns"])
+        return action["kind"] == "change"
+
     shape = F.col("shape")
-    renames_column = F.exists("changes", lambda change: change["action"]["kind"] == "change")
     route = (
         F.when(shape == ROW, "rows")
-        .when((shape == SCHEMA) & renames_column, "excluded")
+        .when((shape == SCHEMA) & F.exists("changes", renames_column), "excluded")
         .when(shape == SCHEMA, "schema")
         .otherwise("rejected")
     )

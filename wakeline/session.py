@@ -13,10 +13,10 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A long-running stream would otherwise keep every batch's checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Each micro-batch builds and compiles the same plans. Recording call sites makes the first several
-    # times slower, and the default cache is too small to spare the second.
+    # Each micro-batch builds and compiles the same plans, so skip recording call sites and keep compiled code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.location import Location
+from wakeline.operators.sizing import lookup_side
 from wakeline.sinks.folders import BatchFolder
 
 DEFAULT_BUCKETS = 10
@@ -113,7 +114,7 @@ class KeyedTable:
         copy, pending = self._parts(as_of)
         rows = self._stored(copy, pending)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = rows.join(lookup_side(only), only.columns, "left_semi")
         return self._fold(rows) if pending else rows
 
     def read_part(self, has_key: Column, in_folders: Column, as_of: int | None = None) -> DataFrame:

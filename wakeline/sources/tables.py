@@ -101,4 +101,4 @@ def _use_every_core(log: DataFrame, path: str) -> DataFrame:
     """Spread a log that is worth decoding in parallel but too small for a 4 MB split per core."""
     cores = log.sparkSession.sparkContext.defaultParallelism
     size = Location(log.sparkSession, path).size()
-    return log.repartition(cores, "seq") if _MEGABYTE < size < 4 * _MEGABYTE * cores else log
+    return log.repartition(cores) if _MEGABYTE < size < 4 * _MEGABYTE * cores else log

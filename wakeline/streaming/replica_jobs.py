@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from wakeline.location import Location
 from wakeline.operators.history import stale_write_counts
-from wakeline.operators.sizing import lookup_side
 from wakeline.operators.typed_changes import (
     as_state,
     fold_state,
@@ -107,7 +106,7 @@ class LiveTotalsJob(StreamJob):
             return
         incoming = materialize(fold_state(batch, self._key))
         self._rows.merge(incoming, batch_id)
-        stored = self._rows.read(as_of=batch_id - 1, only=lookup_side(incoming.select("db", self._key)))
+        stored = self._rows.read(as_of=batch_id - 1, only=incoming.select("db", self._key))
         self._totals.write(self._with_maxima(self._adjusted(self._movements(stored, incoming))), batch_id)
 
     @staticmethod
@@ -150,7 +149,7 @@ class LiveTotalsJob(StreamJob):
         doubtful = totals.where("lost_max").select("group.db")
         if doubtful.isEmpty():
             return totals.drop("lost_max")
-        found = self._summed(self._rows.read(only=lookup_side(doubtful)))
+        found = self._summed(self._rows.read(only=doubtful))
         joined = totals.join(found.select("group", F.col("max").alias("found_max")), "group", "left")
         repaired = F.when(F.col("lost_max"), F.col("found_max")).otherwise(F.col("max"))
         return joined.withColumn("max", repaired).drop("lost_max", "found_max")
