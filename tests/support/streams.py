@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 
 from tests.support.tables import write_rows
-from wakeline.sources.tables import stream_files
+from wakeline.location import Location
+from wakeline.sources.tables import read_table, stream_files
 
 
 class Inbox:
@@ -37,3 +39,18 @@ def run_with_restarts(make_job, inbox, batches):
             make_job().run_and_fail(stream)
         job = make_job().run(stream)
     return job
+
+
+class Rig:
+    """A data set, with an inbox and an output ``folder`` for one scenario."""
+
+    def __init__(self, spark, data, path):
+        self.data = data
+        self.folder = Location(spark, str(path / "output"))
+        self.table = partial(read_table, spark, data.path)
+        self.inbox = partial(Inbox, spark, path / "inbox")
+
+    def run(self, name, make_job):
+        """Run a job over a table, dealt at random into four batches and an empty one."""
+        batches = scrambled(self.data.rows(name), 4)
+        return run_with_restarts(make_job, self.inbox(name), [*batches[:2], [], *batches[2:]])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -58,6 +59,25 @@ def test_a_table_is_rewritten_only_once_its_changes_have_grown(spark, folder):
     assert_same_rows(table.read(as_of=2).groupBy("seq").count(), [(0, 49_999), (2, 1)])
 
 
+def test_a_table_does_without_its_superseded_folders(spark, folder):
+    table = KeyedTable(folder, newest)
+    for batch_id in range(5):
+        table.merge(versions(spark, 5 - batch_id, batch_id), batch_id)
+    assert table.superseded()
+    for old in table.superseded():
+        shutil.rmtree(old.path)
+    assert_same_rows(table.read(), [(key, 4 - key) for key in range(5)])
+    assert table.read(as_of=3).count() == 5
+
+
+def test_a_folder_lists_awkward_names(folder):
+    names = ["a b", "a,b", "{c}", "é%20"]
+    assert folder.names() == []
+    for name in names:
+        (folder / name).make_folder()
+    assert folder.names() == names and (folder / "a,b").names() == []
+
+
 def test_a_journal_knows_a_position_however_late_its_copy_comes(spark, folder):
     for batch_id, seqs in enumerate([(1, 2, 2), (10, 11), (20,)]):
         Journal(folder).add(positions(spark, *seqs), batch_id)
@@ -76,7 +96,9 @@ def test_table_logs_complete_a_batch_that_failed_after_appending(spark, folder,
     assert_same_rows(TableLogs(folder).read().select("seq", "table"), [(1, "t1"), (2, "t0"), (3, "t1")])
 
 
-@pytest.mark.parametrize("plan", [replicas.replica_apply, replicas.new_table_backfill, schemas.schema_apply])
+@pytest.mark.parametrize(
+    "plan", [replicas.replica_apply, replicas.new_table_backfill, schemas.schema_apply, loads.bulk_load_job]
+)
 def test_a_second_run_leaves_the_output_as_it_is(spark, sample, folder, plan):
     plan(spark, sample.path, folder.path)
     stored = files_in(folder)

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tests.expected import capture, loads, members, monitoring, replicas, sync, tail, topics
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.parallel import selected, side_by_side
-from tests.support.streams import Inbox, run_with_restarts, scrambled
+from tests.support.streams import Rig, run_with_restarts, scrambled
 from wakeline.functions.temporal import moment
-from wakeline.location import Location
 from wakeline.operators.batching import BATCH_KEY
 from wakeline.operators.typed_changes import live
 from wakeline.plans.topics import PRICE_FIELDS, PRICE_TOPIC
-from wakeline.sources.tables import INVOICE_KEY, read_table
+from wakeline.sources.tables import INVOICE_KEY
 from wakeline.streaming import load_jobs, log_jobs, monitor_jobs, replica_jobs, topic_jobs
 from wakeline.streaming.purchase_view import PurchaseViewJob
 from wakeline.streaming.sync import SyncJob
@@ -27,21 +26,6 @@ START = datetime(2024, 3, 8)
 SCENARIOS = {}
 
 
-class Rig:
-    """The awkward data, and an inbox and an output ``folder`` for one scenario."""
-
-    def __init__(self, spark, data, path):
-        self.data = data
-        self.folder = Location(spark, str(path / "output"))
-        self.table = partial(read_table, spark, data.path)
-        self.inbox = partial(Inbox, spark, path / "inbox")
-
-    def run(self, name, make_job):
-        """Run a job over a table, dealt at random into four batches and an empty one."""
-        batches = scrambled(self.data.rows(name), 4)
-        return run_with_restarts(make_job, self.inbox(name), [*batches[:2], [], *batches[2:]])
-
-
 def scenario(check):
     SCENARIOS[check.__name__.removeprefix("check_")] = check
     return check

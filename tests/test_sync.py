@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from decimal import Decimal
 
@@ -16,6 +17,7 @@ from wakeline.sinks.replicas import ReplicaSet
 from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.archive import write_archive
 from wakeline.sources.tables import BATCH_BYTES_SETTING, SCHEMAS, read_table
+from wakeline.streaming.log_jobs import DedupeJob
 from wakeline.streaming.sync import SyncJob
 
 COLUMNS = {"fee": "TEXT", "id": "INT"}
@@ -78,6 +80,13 @@ def test_a_backlog_is_taken_in_bounded_batches(spark, control, inbox, folder):
     assert_same_rows(job.replicas.table("shop", "student"), [("1", "ahead of its table")])
 
 
+def test_a_file_that_turns_up_long_after_it_was_written_is_not_skipped(inbox, folder):
+    DedupeJob(folder).run(inbox.deliver(log_rows({2: "new"})))
+    stream = inbox.deliver(log_rows({1: "old"}))
+    os.utime(inbox.path / "part-2.parquet", (1, 1))
+    assert_same_rows(DedupeJob(folder).run(stream).log.read().select("payload"), [("new",), ("old",)])
+
+
 def test_a_running_sync_picks_up_new_files(control, inbox, folder):
     job = SyncJob(control, folder)
     query = job.start(inbox.deliver(log_rows([CREATE])))

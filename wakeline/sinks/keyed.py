@@ -97,6 +97,14 @@ class KeyedTable:
         else:
             self._changes.write(self._fold(rows), batch_id)
 
+    def superseded(self) -> list[Location]:
+        """The folders that neither a new reader nor a repeat of the last batch needs, for the operator to expire."""
+        before_last = sorted(set(self._copies.batch_ids()) - {self.last_batch_id()})
+        if not before_last:
+            return []
+        folders = (self._copies, self._changes)
+        return [folder.batch(old) for folder in folders for old in folder.batch_ids() if old < before_last[-1]]
+
     def _stored(self, copy: int, pending: Sequence[int], in_folders: Column | None = None) -> DataFrame:
         rows = self._copies.read([copy])
         rows = (rows if in_folders is None else rows.where(in_folders)).drop(*self._layout.folders)

@@ -9,6 +9,7 @@ from wakeline.location import Location
 from wakeline.operators.spool import spool_requests, unfinished_batches
 from wakeline.sinks.folders import TABLE_FOLDERS, BatchFolder, with_table_folders
 from wakeline.sinks.target import Send, send_requests
+from wakeline.workspace import materialize
 
 
 class BulkLoader:
@@ -24,18 +25,21 @@ class BulkLoader:
     def run(self, spool: DataFrame, attempts: DataFrame) -> DataFrame:
         """Deliver the batches that neither the target nor an earlier run has finished, and return their requests.
 
-        If the last run broke off, its requests are delivered first.
+        If the last run broke off, its requests are delivered first. A later run with nothing to do writes nothing.
         """
-        for run_id in range(self.finished.next_batch_id(), self._prepared.next_batch_id()):
-            self._deliver(run_id)
+        next_id = self._prepared.next_batch_id()
         pending = unfinished_batches(spool, attempts)
-        run_id = self._prepared.next_batch_id()
-        if run_id > 0:
-            pending = pending.join(self.finished.read(), "load_label", "left_anti")
-        self._prepared.write(spool_requests(pending), run_id)
-        return self._deliver(run_id)
+        if next_id > 0:
+            pending = materialize(pending.join(self._prepared.read(), "load_label", "left_anti"))
+        if next_id == 0 or not pending.isEmpty():
+            self._prepared.write(spool_requests(pending), next_id)
+        due = range(self.finished.next_batch_id(), self._prepared.next_batch_id())
+        for run_id in due:
+            self._deliver(run_id)
+        delivered = self._prepared.read(due) if due else self._prepared.latest().where(F.lit(False))
+        return delivered.drop("skipped")
 
-    def _deliver(self, run_id: int) -> DataFrame:
+    def _deliver(self, run_id: int) -> None:
         prepared = self._prepared.read([run_id])
         requests = prepared.drop("skipped")
         self.quarantine.write(prepared.select("batch_id", "db", "tbl", F.inline("skipped")).drop("is_valid"), run_id)
@@ -43,4 +47,3 @@ class BulkLoader:
         if self._send is not None:
             send_requests(requests, self._send, order=["window_start", "batch_id"])
         self.finished.write(requests.select("load_label"), run_id)
-        return requests

@@ -53,6 +53,10 @@ class ReplicaSet:
         batch_id = self._rows.last_batch_id()
         return self._rows.read(batch_id), catalog_tables(self.history(batch_id))
 
+    def superseded(self) -> list[Location]:
+        """The folders of rows that are no longer needed."""
+        return self._rows.superseded()
+
     def table(self, db: str, tbl: str) -> DataFrame:
         """The live rows of one replica, with a text column for each of its columns. Opens only its database."""
         batch_id = self._rows.last_batch_id()

@@ -65,7 +65,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader of files that cuts a backlog into batches, so that a failure costs one batch and not all of it."""
     usual = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+    # By default Spark would skip a file that turns up more than a week after it was written.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def stream_files(spark: SparkSession, path: str, name: str) -> DataFrame:
