@@ -35,8 +35,8 @@ class Location:
         return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The full address, with scheme and authority."""
-        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+        """The full address of an existing file or folder, with any mount points resolved."""
+        return self._files.resolvePath(self._handle).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._handle)

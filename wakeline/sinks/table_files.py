@@ -27,7 +27,7 @@ def write_tables(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[p
     A file is named after its partition and moved into place when complete, so a task that is run again
     replaces its own files. Yields a row of ``FILE_SCHEMA`` for each.
     """
-    files, root = FileSystem.from_uri(root_uri)
+    files, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", root_uri))
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.parquet"
     for folder, parts in groupby(_cut_by_folder(batches), lambda part: part["folder"][0].as_py()):

@@ -71,7 +71,9 @@ class TypedTables:
         filed = converted.select("folder", "layout", "texts").unionByName(tables.select("folder", "layout"), True)
         grouped = filed.hint("rebalance", "folder").sortWithinPartitions("folder")
         draft = self._releases.location.draft()
-        write = partial(table_files.write_tables, (draft / "tables").uri().replace("s3a://", "s3://", 1))
+        root = draft / "tables"
+        root.make_folder()
+        write = partial(table_files.write_tables, root.uri())
         parts = {
             "files": grouped.mapInArrow(write, table_files.FILE_SCHEMA),
             "catalog": tables.select("db", "tbl", "folder", "typed_columns"),
