@@ -9,6 +9,7 @@ from tests.support.compare import assert_same_rows
 from wakeline.cli import main
 from wakeline.plans import all_plans
 from wakeline.sinks.replicas import ReplicaSet
+from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.archive import write_archive
 from wakeline.sources.tables import read_table, table_path
 
@@ -30,10 +31,12 @@ def test_a_plan_takes_its_parameters_as_options(spark, sample, folder):
     assert_same_rows(spark.read.parquet(folder.path), expected)
 
 
-def test_sync(sample, folder, folders):
+def test_sync_and_publish(sample, folder, folders):
     control, log = (table_path(sample.path, name) for name in ("sync_config", "change_log"))
     main(["sync", "--control", control, "--input", log, *folders])
     assert_same_rows(ReplicaSet(folder / "output" / "replicas").counts(), sync.sync_job_restart(sample))
+    main(["publish", "--input", f"{folder.path}/output", "--output", f"{folder.path}/typed"])
+    assert_same_rows(TypedTables(folder / "typed").columns(), sync.sync_typed_replicas(sample))
 
 
 def test_a_rebuild_gives_the_replicas_of_the_sync(spark, sample, folder):

@@ -15,6 +15,7 @@ from wakeline.operators.envelopes import change_headers
 from wakeline.operators.ordered import HOT_ROWS_SETTING, lowest, nearest, running, total
 from wakeline.operators.sizing import BROADCAST_BYTES_SETTING, lookup_side
 from wakeline.plans import capture, loads, members, monitoring, snapshots
+from wakeline.sinks.folders import with_table_folders
 from wakeline.sources.tables import read_table
 from wakeline.workspace import materialize, shared_folder
 
@@ -46,6 +47,12 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed):
     assert sum(shares) == ROWS / 3 and max(shares) < ROWS / 9
 
 
+def test_a_hot_table_is_written_by_several_tasks(skewed):
+    rows = skewed.selectExpr("'shop' AS db", "coalesce(string(key), 'hot') AS tbl", "at")
+    shares = with_table_folders(rows, "at").groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in shares.collect()) < ROWS / 5
+
+
 def test_running_aggregates_equal_plain_windows(skewed):
     value, at = F.col("value"), F.col("at")
     ordered = Window.partitionBy("key").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)

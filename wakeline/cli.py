@@ -1,4 +1,4 @@
-"""The command line: run the sync, the tail, a rebuild, or any plan by name."""
+"""The command line: sync, tail, rebuild, publish typed tables, or run any plan by name."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeline.location import Location
 from wakeline.plans import all_plans
 from wakeline.plans.sync import open_sync, rebuild_replicas
 from wakeline.plans.tail import ZONE_OFFSET, open_tail
 from wakeline.session import build_session
+from wakeline.sinks.replicas import ReplicaSet
+from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.control import read_control_table
 from wakeline.streaming.job import StreamJob
 
@@ -53,6 +56,12 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     fates.groupBy("fate").count().orderBy("fate").show()
 
 
+def _publish(spark: SparkSession, options: Namespace) -> None:
+    published = TypedTables(Location(spark, options.output))
+    published.publish(*ReplicaSet(Location(spark, options.input) / "replicas").read())
+    print(f"{published.catalog().count()} tables published, {published.failures().count()} values did not convert")
+
+
 def _parameters(plan: Callable[..., DataFrame]) -> list[inspect.Parameter]:
     return list(inspect.signature(plan).parameters.values())[2:]
 
@@ -113,6 +122,11 @@ def build_parser() -> ArgumentParser:
     rebuild.add_argument("--archive", required=True, help="folder of JSON-lines files")
     rebuild.add_argument("--output", required=True, help="folder for the replicas and the quarantine")
 
+    publish = commands.add_parser("publish", help="write every replica as a Parquet table with typed columns")
+    publish.set_defaults(action=_publish)
+    publish.add_argument("--input", required=True, help="output folder of a sync or a rebuild")
+    publish.add_argument("--output", required=True, help="folder to which a new release is added")
+
     _add_plans(commands.add_parser("run", help="run one plan over a data folder"))
     return parser
 

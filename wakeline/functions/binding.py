@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import lru_cache, wraps
 from itertools import chain
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def built_once[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that ``build`` returns for the same arguments, while the Spark context lasts.
+
+    A large one takes hundreds of calls into the JVM, which a stream would repeat for every batch.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments):
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return reuse
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Apply ``body`` to ``value`` without copying the value's expression into every use."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

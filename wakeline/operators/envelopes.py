@@ -8,22 +8,13 @@ Only the structure decides, never words that happen to occur inside a value.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from wakeline.functions.binding import with_pinned
-from wakeline.functions.json_values import (
-    integer_at,
-    is_object,
-    json_record,
-    may_hold_string,
-    member,
-    string_at,
-    with_document,
-)
+from wakeline.functions.binding import built_once, with_pinned
+from wakeline.functions.json_values import integer_at, json_record, may_hold_string, member, with_document
 from wakeline.functions.temporal import epoch_millis
 from wakeline.operators.images import with_images
 
@@ -35,35 +26,30 @@ MERGE_TYPES = ("APPEND", "MERGE", "DELETE")
 ROW = "row"
 SCHEMA = "schema"
 
+# The parts of a line that decide its shape. Only strings can be cast to binary, and only objects to structs.
+_HEADER = """struct<op: binary, source: struct<db: binary, `table`: binary>,
+    before: struct<>, after: struct<>, historyRecord: string>"""
+
 
 def merge_type(op: Column) -> Column:
     """How the bulk loader applies a change."""
     return F.when(op == "u", "MERGE").when(op == "d", "DELETE").otherwise("APPEND")
 
 
-def is_schema_event(envelope: Column) -> Column:
-    return member(envelope, "$.historyRecord", "string").isNotNull()
-
-
-@cache
-def _names() -> dict[str, Column]:
-    paths = {"db": "$.source.db", "tbl": "$.source.table", "op": "$.op"}
-    return {name: string_at(F.col("envelope"), path) for name, path in paths.items()}
-
-
-@cache
-def _time_and_shape() -> dict[str, Column]:
-    envelope, db, tbl, op = map(F.col, ("envelope", "db", "tbl", "op"))
-    has_image = F.when(op == "d", is_object(envelope, "$.before")).otherwise(is_object(envelope, "$.after"))
+@built_once
+def _header_columns() -> dict[str, Column]:
+    header = F.col("_header")
+    db, tbl, op = (F.col(f"_header.{path}").cast("string") for path in ("source.db", "source.table", "op"))
+    has_image = F.when(op == "d", header["before"].isNotNull()).otherwise(header["after"].isNotNull())
     shape = (
-        F.when(envelope.isNull(), "not_object")
-        .when(is_schema_event(envelope), SCHEMA)
+        F.when(header.isNull(), "not_object")
+        .when(header["historyRecord"].isNotNull(), SCHEMA)
         .when(db.isNull() | tbl.isNull(), "no_source")
         .when(op.isNull() | ~op.isin(*OPS), "bad_op")
         .when(has_image, ROW)
         .otherwise("no_image")
     )
-    return {"ts_ms": integer_at(envelope, "$.ts_ms"), "shape": shape}
+    return {"db": db, "tbl": tbl, "op": op, "ts_ms": integer_at(F.col("envelope"), "$.ts_ms"), "shape": shape}
 
 
 def decode_lines(log: DataFrame) -> DataFrame:
@@ -71,7 +57,9 @@ def decode_lines(log: DataFrame) -> DataFrame:
 
     The shape is ``ROW``, ``SCHEMA``, or the first defect: not_object, no_source, bad_op or no_image.
     """
-    return with_pinned(with_document(log, "envelope", F.col("payload")), **_names()).withColumns(_time_and_shape())
+    parsed = with_document(log, "envelope", F.col("payload"))
+    header = member(F.col("envelope"), "$", _HEADER)
+    return with_pinned(parsed, _header=header).withColumns(_header_columns()).drop("_header")
 
 
 def is_malformed() -> Column:

@@ -14,12 +14,11 @@ Each form has a quick way for the usual image, and the slow, exact functions for
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.binding import with_pinned
+from wakeline.functions.binding import built_once, with_pinned
 from wakeline.functions.json_values import (
     exact_json,
     exact_texts,
@@ -44,14 +43,14 @@ def _texts(image: Column, exact: Column, value_type: str) -> Column:
     return F.when(is_plain(image), _values(image, value_type)).otherwise(exact.cast(f"map<string,{value_type}>"))
 
 
-@cache
+@built_once
 def _variants() -> dict[str, Column]:
     envelope, op = F.col("envelope"), F.col("op")
     before, after = member(envelope, "$.before"), member(envelope, "$.after")
     return {"image": F.when(op == "d", before).otherwise(after), "_before": F.when(op == "u", before)}
 
 
-@cache
+@built_once
 def _forms() -> dict[str, Column]:
     payload, image, before, is_delete = F.col("payload"), F.col("image"), F.col("_before"), F.col("op") == "d"
     path = F.when(is_delete, "$.before").otherwise("$.after")
@@ -83,7 +82,7 @@ def with_bare_image(rows: DataFrame, text: Column) -> DataFrame:
 
 
 def text_in(fields: str, name: Column | str) -> Column:
-    """The text of one field in the column ``fields`` or ``old_fields``; null if it is absent."""
+    """The text of one field in the column ``cells``, ``fields`` or ``old_fields``; null if it is absent."""
     return F.col(fields)[name].cast("string")
 
 

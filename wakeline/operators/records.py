@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import built_once
 from wakeline.operators.envelopes import OPS
 from wakeline.operators.normalize import record_json
 
@@ -15,7 +14,7 @@ def _image() -> Column:
     return F.when(F.col("op") == "d", F.col("before_values")).otherwise(F.col("after_values"))
 
 
-@cache
+@built_once
 def record_defect() -> Column:
     """Why a record cannot be read: bad_op, bad_fields, no_image or wrong_width. Null if it can."""
     op, names = F.col("op"), F.col("record_fields.field_name")
@@ -27,7 +26,7 @@ def record_defect() -> Column:
     )
 
 
-@cache
+@built_once
 def _row_json(zone_offset: int) -> Column:
     return record_json(F.col("record_fields"), _image(), zone_offset)
 

@@ -19,7 +19,7 @@ from wakeline.operators.sizing import lookup_side
 from wakeline.operators.writes import as_writes, with_row_keys
 
 REPLICA_KEY = ("table_id", "row_key")
-BOUND_INPUTS = ("seq", "db", "tbl", "op", "payload", "cells", "fields", "old_fields")
+BOUND_INPUTS = ("seq", "db", "tbl", "op", "payload", "cells", "old_fields")
 
 
 def bind_changes(changes: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def bind_changes(changes: DataFrame, bindings: DataFrame) -> DataFrame:
     ``unapplied`` is no_table or no_key for a change that makes no write, and null otherwise.
     """
     binding = F.col("binding")
-    keyed = with_row_keys(lookup_as_of(changes, bindings, ["db", "tbl"], "binding"), "binding.key_columns")
+    keyed = with_row_keys(lookup_as_of(changes, bindings, ["db", "tbl"], "binding"), "binding.key_columns", "cells")
     bound = {
         "table_id": binding["table_id"],
         "cells": F.when(F.col("row_key").isNotNull() & (F.col("op") != "d"), F.col("cells")),

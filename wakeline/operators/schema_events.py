@@ -6,16 +6,14 @@ A *table change* is one entry of an event's ``tableChanges``. It is identified b
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import ddl
-from wakeline.functions.binding import let, with_pinned
+from wakeline.functions.binding import built_once, let, with_pinned
 from wakeline.functions.column_types import replica_type, target_type
 from wakeline.functions.json_values import may_hold_string, member, string_at, with_document
-from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines, is_malformed, is_schema_event
+from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines, is_malformed
 
 _ENTRIES = """array<struct<type: string, id: string, `table`: struct<
     primaryKeyColumnNames: array<string>,
@@ -42,30 +40,28 @@ def _table_change(entry: Column, index: Column) -> Column:
     return F.when(entry["id"].rlike(_TABLE_ID), change)
 
 
-@cache
+@built_once
 def _history_parts() -> dict[str, Column]:
     history = F.col("history")
     changes = F.array_compact(F.transform(member(history, "$.tableChanges", _ENTRIES), _table_change))
     return {"is_readable": history.isNotNull(), "ddl": string_at(history, "$.ddl"), "changes": changes}
 
 
-@cache
+@built_once
 def _action() -> Column:
     return ddl.classify(*map(F.col, ("change_type", "ddl", "columns", "key_columns")))
 
 
 def _with_history(lines: DataFrame) -> DataFrame:
-    """Add ``is_readable``, ``ddl`` and the array ``changes`` from the history record of each ``envelope``."""
-    parsed = with_document(lines, "history", string_at(F.col("envelope"), "$.historyRecord"))
-    return with_pinned(parsed, **_history_parts()).drop("history")
+    """Add ``is_readable``, ``ddl`` and the array ``changes`` from the history record of each decoded line."""
+    record = F.when(F.col("shape") == SCHEMA, string_at(F.col("envelope"), "$.historyRecord"))
+    return with_pinned(with_document(lines, "history", record), **_history_parts()).drop("history")
 
 
 def schema_entries(log: DataFrame) -> DataFrame:
     """One row per distinct table change, and one with ``entry_no`` 0 for each schema event that has none."""
-    payload = F.col("payload")
-    candidates = log.where(may_hold_string(payload, "historyRecord")).select("seq", "payload")
-    events = with_document(candidates, "envelope", payload)
-    events = _with_history(events.where(is_schema_event(F.col("envelope"))))
+    candidates = log.where(may_hold_string(F.col("payload"), "historyRecord"))
+    events = _with_history(decode_lines(candidates).where(F.col("shape") == SCHEMA))
     entries = events.select("seq", "payload", "is_readable", "ddl", F.inline_outer("changes"))
     entries = entries.withColumn("entry_no", F.zeroifnull("entry_no")).withColumn("action", _action())
     return entries.select("*", "action.*").drop("action").dropDuplicates(["seq", "entry_no"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import built_once
 from wakeline.operators.envelopes import OPS
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.sizing import lookup_side
@@ -24,6 +25,7 @@ def _image() -> Column:
     return F.when(F.col("op") == "d", F.col("before_row")).otherwise(F.col("after_row"))
 
 
+@built_once
 def _defect(key: str) -> Column:
     op = F.col("op")
     return (
@@ -38,26 +40,20 @@ def unusable_changes(changes: DataFrame, key: str) -> DataFrame:
     return changes.withColumn("reason", _defect(key)).where(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
 
-def typed_writes(changes: DataFrame, key: str) -> DataFrame:
-    """The writes of the usable changes. Repeats are kept.
-
-    An update that changes the key makes two: an upsert of the new key and a delete of the old one. Besides
-    the change's own columns a write has ``key``, ``is_delete``, ``is_key_change``, ``prior_key`` (the key in
-    ``before_row``), and the value columns as the structs ``row`` (null for a delete) and ``prior_row``.
-    """
-    names = value_columns(changes, key)
-    op, before, of_old_key = F.col("op"), F.col("before_row"), F.col("of_old_key")
-    is_key_change = F.coalesce((op == "u") & (before[key] != F.col("after_row")[key]), F.lit(False))
+@built_once
+def _write_columns(key: str, *value_names: str) -> tuple[Column, tuple[Column | str, ...]]:
+    """The values that ``of_old_key`` takes for a change, and the columns of the write for each."""
+    op, before, after, of_old_key = map(F.col, ("op", "before_row", "after_row", "of_old_key"))
+    is_key_change = F.coalesce((op == "u") & (before[key] != after[key]), F.lit(False))
     is_delete = of_old_key | (op == "d")
 
     def values(image: Column) -> Column:
-        return F.struct(*(image[name].alias(name) for name in names))
+        return F.struct(*(image[name].alias(name) for name in value_names))
 
     sides = F.when(is_key_change, F.lit([False, True])).otherwise(F.lit([False]))
-    usable = changes.where(_defect(key).isNull()).withColumn("of_old_key", F.explode(sides))
-    return usable.select(
+    return sides, (
         "db",
-        F.when(is_delete, before[key]).otherwise(F.col("after_row")[key]).alias(key),
+        F.when(is_delete, before[key]).otherwise(after[key]).alias(key),
         "seq",
         "op",
         "committed_at",
@@ -65,11 +61,22 @@ def typed_writes(changes: DataFrame, key: str) -> DataFrame:
         is_delete.alias("is_delete"),
         is_key_change.alias("is_key_change"),
         before[key].alias("prior_key"),
-        F.when(~is_delete, values(F.col("after_row"))).alias("row"),
+        F.when(~is_delete, values(after)).alias("row"),
         values(before).alias("prior_row"),
     )
 
 
+def typed_writes(changes: DataFrame, key: str) -> DataFrame:
+    """The writes of the usable changes. Repeats are kept.
+
+    An update that changes the key makes two: an upsert of the new key and a delete of the old one. Besides
+    the change's own columns a write has ``key``, ``is_delete``, ``is_key_change``, ``prior_key`` (the key in
+    ``before_row``), and the value columns as the structs ``row`` (null for a delete) and ``prior_row``.
+    """
+    sides, columns = _write_columns(key, *value_columns(changes, key))
+    return changes.where(_defect(key).isNull()).withColumn("of_old_key", F.explode(sides)).select(*columns)
+
+
 def distinct_writes(changes: DataFrame, key: str) -> DataFrame:
     """Each write once. Only the columns that the caller goes on to use cross the shuffle."""
     return typed_writes(changes, key).dropDuplicates(["seq", "is_delete"])

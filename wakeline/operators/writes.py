@@ -7,12 +7,11 @@ is an upsert or a delete of one key, and an update that changes the key makes on
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.binding import with_pinned
+from wakeline.functions.binding import built_once, with_pinned
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import row_changes
 from wakeline.operators.images import text_in
@@ -24,7 +23,7 @@ from wakeline.workspace import materialize
 WRITE_KEY = ("db", "tbl", "row_key")
 
 
-@cache
+@built_once
 def _row_key(fields: str, key_columns: str) -> Column:
     r"""The key fields' texts joined by ``|``, with ``\`` and ``|`` escaped; null if any is missing."""
 
@@ -37,12 +36,13 @@ def _row_key(fields: str, key_columns: str) -> Column:
     return F.when(F.size(key_columns) > 0, F.substr(F.aggregate(key_columns, F.lit(""), extend), F.lit(2)))
 
 
-def with_row_keys(changes: DataFrame, key_columns: str) -> DataFrame:
+def with_row_keys(changes: DataFrame, key_columns: str, fields: str = "fields") -> DataFrame:
     """Add ``row_key``, and ``old_row_key`` where an update moves the row to another key.
 
-    ``key_columns`` is the column that holds the names of each change's key fields.
+    ``key_columns`` is the column that holds the names of each change's key fields. A caller that needs all
+    ``cells`` anyway saves work by naming those as ``fields``.
     """
-    new_key, old_key = _row_key("fields", key_columns), _row_key("old_fields", key_columns)
+    new_key, old_key = _row_key(fields, key_columns), _row_key("old_fields", key_columns)
     keyed = with_pinned(changes, row_key=new_key, old_row_key=old_key)
     return keyed.withColumn("old_row_key", F.when(F.col("old_row_key") != F.col("row_key"), F.col("old_row_key")))
 

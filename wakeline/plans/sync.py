@@ -18,7 +18,7 @@ from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.archive import read_archive, write_archive
 from wakeline.sources.control import read_control_table
 from wakeline.sources.replay import even_cuts, replay
-from wakeline.sources.tables import read_log, read_table, stream_log, stream_log_files, table_path
+from wakeline.sources.tables import read_log, read_table, stream_for_decoding, stream_log, table_path
 from wakeline.streaming.load_jobs import NoticeJob, RowLoadJob
 from wakeline.streaming.log_jobs import StatementJob
 from wakeline.streaming.sync import SyncJob
@@ -28,7 +28,7 @@ from wakeline.workspace import materialize, output_location
 def open_sync(spark: SparkSession, control: str, source: str, output: str, progress: str) -> tuple[SyncJob, DataFrame]:
     """A sync of the log files in ``source`` into ``output`` that resumes from ``progress``, and its stream."""
     job = SyncJob(read_control_table(spark, control), Location(spark, output), Location(spark, progress))
-    return job, stream_log_files(spark, source)
+    return job, stream_for_decoding(spark, source, "change_log")
 
 
 def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, output: str) -> DataFrame:

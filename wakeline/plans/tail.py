@@ -13,7 +13,7 @@ from wakeline.location import Location
 from wakeline.operators.records import upsert_stream
 from wakeline.sinks.console import DEFAULT_PREFIX, console_lines
 from wakeline.sources.replay import replay
-from wakeline.sources.tables import SCHEMAS, read_table, stream_files, table_path
+from wakeline.sources.tables import SCHEMAS, read_table, stream_for_decoding, table_path
 from wakeline.streaming.tail import TailJob
 from wakeline.workspace import output_location
 
@@ -46,7 +46,7 @@ def open_tail(
     """
     job = TailJob(db, tables, zone_offset, Location(spark, output), Location(spark, progress), console)
     job.begin(_received_before(spark.read.schema(SCHEMAS["tail_records"]).parquet(source), start))
-    return job, stream_files(spark, source, "tail_records")
+    return job, stream_for_decoding(spark, source, "tail_records")
 
 
 def tail_job(spark: SparkSession, data_dir: str, output: str | None = None, console: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from wakeline.operators.capture import listed_databases, with_listed_flag
 from wakeline.operators.messages import DEFAULT_TOPIC, consumer_lag
 from wakeline.operators.typed_changes import typed_writes
 from wakeline.sources.replay import even_cuts, replay
-from wakeline.sources.tables import INVOICE_KEY, read_table, stream_table
+from wakeline.sources.tables import INVOICE_KEY, read_table, stream_for_decoding, stream_table, table_path
 from wakeline.streaming import topic_jobs
 from wakeline.workspace import output_location
 
@@ -26,6 +26,10 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "topic_messages")
 
 
+def _change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_for_decoding(spark, table_path(data_dir, "topic_messages"), "topic_messages")
+
+
 def topic_string_source(
     spark: SparkSession, data_dir: str, output: str | None = None, topic: str = PRICE_TOPIC, group: str = "sync"
 ) -> DataFrame:
@@ -46,14 +50,14 @@ def topic_json_table(
     """Expose the price topic as the typed SQL table ``name``, from the offsets that were latest at ``start``."""
     present = read_table(spark, data_dir, "topic_messages").where(F.col("msg_time") < moment(start))
     job = topic_jobs.JsonTableJob(PRICE_TOPIC, PRICE_FIELDS, output_location(spark, output, "topic-table"))
-    return job.start_after(present).run(_messages(spark, data_dir)).register(name)
+    return job.start_after(present).run(_change_messages(spark, data_dir)).register(name)
 
 
 def topic_to_replica(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a replica of the price table from a topic whose producer resends old messages at later offsets."""
     folder = output_location(spark, output, "topic-replica")
     job = topic_jobs.TopicReplicaJob(PRICE_TOPIC, "price", "sku", PRICE_FIELDS, folder)
-    rows = job.run(_messages(spark, data_dir)).replica.read()
+    rows = job.run(_change_messages(spark, data_dir)).replica.read()
     return rows.where(~F.col("is_deleted")).select("db", "sku", "last_pos", "title", "price")
 
 

@@ -27,13 +27,15 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z"), name).otherwise(F.concat(F.lit("~"), F.md5(name)))
 
 
-def with_table_folders(rows: DataFrame) -> DataFrame:
-    """Add the ``TABLE_FOLDERS`` of ``db`` and ``tbl``, and gather the rows for writing.
+def with_table_folders(rows: DataFrame, order: str) -> DataFrame:
+    """Add the ``TABLE_FOLDERS`` of ``db`` and ``tbl``, and deal the rows out evenly for writing.
 
-    Rebalancing gives a small table one file and still spreads a large one over many tasks.
+    A small table gets one file, and a large one is cut into ranges of ``order``. The number of tasks is
+    stated, as adaptive execution goes by bytes alone and would leave hundreds of small folders to one task.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folders = dict(zip(TABLE_FOLDERS, (folder_name(F.col("db")), folder_name(F.col("tbl")))))
-    return rows.withColumns(folders).hint("rebalance", *TABLE_FOLDERS)
+    return rows.repartitionByRange(tasks, "db", "tbl", order).withColumns(folders)
 
 
 def _batch_ids(folder: Location) -> list[int]:

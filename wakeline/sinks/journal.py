@@ -89,7 +89,7 @@ class TableLogs:
             return
         fresh = materialize(self._positions.unseen(rows, batch_id))
         if self._tables.read_note("schema") is None:
-            self._tables.write_note("schema", with_table_folders(fresh).schema.jsonValue())
+            self._tables.write_note("schema", with_table_folders(fresh, "seq").schema.jsonValue())
         if self._attempts.read_note(str(batch_id)):
             # Appending to many folders is not atomic, so a failed attempt may have stored some of the rows.
             stored = self.read().where(F.col("seq").between(*Span.of(fresh)))
@@ -97,7 +97,7 @@ class TableLogs:
         else:
             self._attempts.write_note(str(batch_id), True)
             missing = fresh
-        with_table_folders(missing).write.mode("append").partitionBy(*TABLE_FOLDERS).parquet(self._tables.path)
+        with_table_folders(missing, "seq").write.mode("append").partitionBy(*TABLE_FOLDERS).parquet(self._tables.path)
         self._positions.write(fresh.select("seq"), batch_id)
 
     def read(self) -> DataFrame:

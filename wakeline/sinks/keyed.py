@@ -23,17 +23,17 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is spread over folders: ``arrange`` adds the ``folders`` columns to its rows."""
+    """How a table is spread over folders: ``arrange`` adds the ``folders`` columns to its rows as of a batch."""
 
     folders: Sequence[str] = ()
-    arrange: Transform = lambda rows: rows
+    arrange: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
 
 
 def hash_buckets(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Layout:
     """One folder per hash bucket of the key. Every task writes to each, so buckets do not limit parallelism."""
     if buckets < 1:
         raise ValueError(f"a table needs at least one bucket, got {buckets}")
-    return Layout(["bucket"], lambda rows: rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))))
+    return Layout(["bucket"], lambda rows, _: rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))))
 
 
 class KeyedTable:
@@ -78,10 +78,13 @@ class KeyedTable:
         pending_bytes = sum(self._changes.batch(batch_id).size() for batch_id in pending)
         return pending_bytes >= REWRITE_SHARE * self._copies.batch(copy).size()
 
+    def _write_copy(self, rows: DataFrame, batch_id: int) -> None:
+        self._copies.write(self._layout.arrange(rows, batch_id), batch_id)
+
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows``, already one per key, the whole table. The old table is readable until that is done."""
         if not self._is_merged(batch_id):
-            self._copies.write(self._layout.arrange(rows), batch_id)
+            self._write_copy(rows, batch_id)
 
     def merge(self, rows: DataFrame, batch_id: int, discard: DataFrame | None = None) -> None:
         """Merge a batch, unless it is merged already. Stored rows that match a row of ``discard`` go first."""
@@ -97,6 +100,10 @@ class KeyedTable:
         else:
             self._changes.write(self._fold(rows), batch_id)
 
+    def rewrite(self) -> None:
+        """Fold the pending batches into a full copy now, for readers that open the files directly."""
+        self._write_copy(self.read(), self.last_batch_id())
+
     def superseded(self) -> list[Location]:
         """The folders that neither a new reader nor a repeat of the last batch needs, for the operator to expire."""
         before_last = sorted(set(self._copies.batch_ids()) - {self.last_batch_id()})

@@ -43,7 +43,7 @@ class BulkLoader:
         prepared = self._prepared.read([run_id])
         requests = prepared.drop("skipped")
         self.quarantine.write(prepared.select("batch_id", "db", "tbl", F.inline("skipped")).drop("is_valid"), run_id)
-        self.requests.write(with_table_folders(requests), run_id)
+        self.requests.write(with_table_folders(requests, "batch_id"), run_id)
         if self._send is not None:
             send_requests(requests, self._send, order=["window_start", "batch_id"])
         self.finished.write(requests.select("load_label"), run_id)

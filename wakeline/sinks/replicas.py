@@ -24,8 +24,8 @@ class ReplicaSet:
         self._catalog = BatchFolder(location / "catalog")
         self._rows = KeyedTable(location / "rows", fold_rows, Layout(TABLE_FOLDERS, self._arrange))
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return with_table_folders(conform_rows(rows, catalog_tables(self._catalog.latest())))
+    def _arrange(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return with_table_folders(conform_rows(rows, catalog_tables(self.history(batch_id))), "row_key")
 
     def history(self, as_of: int) -> DataFrame | None:
         """The catalog history after batch ``as_of``; None before the first."""
@@ -53,6 +53,10 @@ class ReplicaSet:
         batch_id = self._rows.last_batch_id()
         return self._rows.read(batch_id), catalog_tables(self.history(batch_id))
 
+    def rewrite(self) -> None:
+        """Bring every table's own folder up to date now. Call it between runs of the sync."""
+        self._rows.rewrite()
+
     def superseded(self) -> list[Location]:
         """The folders of rows that are no longer needed."""
         return self._rows.superseded()

@@ -91,12 +91,12 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw change log as a stream, ready for decoding."""
-    return stream_log_files(spark, table_path(data_dir, "change_log"))
+    return stream_for_decoding(spark, table_path(data_dir, "change_log"), "change_log")
 
 
-def stream_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`stream_log`, for a log that lies anywhere."""
-    return _use_every_core(stream_files(spark, path, "change_log"), path)
+def stream_for_decoding(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like :func:`stream_files`, for jobs that spend far longer on a row than it takes to read it."""
+    return _use_every_core(stream_files(spark, path, name), path)
 
 
 def _use_every_core(log: DataFrame, path: str) -> DataFrame:

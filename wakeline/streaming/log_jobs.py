@@ -78,6 +78,7 @@ class StatementJob(StreamJob):
     """Journals the target statement of every schema change in a listed database, and quarantines the rest.
 
     With ``connect``, the statements are also run on the target, and what it said is kept in ``outcomes``.
+    A batch that fails before that is stored runs its statements again.
     """
 
     def __init__(
