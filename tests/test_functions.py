@@ -55,6 +55,16 @@ def test_every_form_of_an_image_keeps_every_digit(spark, changes):
         assert (x_text, x_number) == (text(image.get("x")), as_decimal(image.get("x"), 30, 4))
 
 
+@pytest.mark.parametrize("number", ["10.50", "1E-8"])
+def test_a_very_wide_image_with_long_escaped_text_is_read_whole(spark, number):
+    image = {f"c{index}": index for index in range(4000)} | {"memo": '"\\\n' * 200_000, "x": Raw(number)}
+    line = to_json({"op": "c", "before": None, "after": image, "source": {"db": "shop", "table": "t"}})
+    row = row_changes(spark.createDataFrame([(line,)], "payload string")).select("cells", "image_json").first()
+    expected = json_object(line)["after"]
+    assert row.cells == {name: text(value) for name, value in expected.items()}
+    assert canonical_text(row.image_json) == canonical(expected)
+
+
 def test_only_exactly_one_strict_object_is_a_json_object(spark):
     # Most of these texts are made up to be broken.
     objects = ["{}", ' {"a":[1,{"a":2}]}\r\n']

@@ -38,7 +38,7 @@ def _distinct_findings(changes: DataFrame, findings: Column) -> DataFrame:
 def changed_fields(log: DataFrame) -> DataFrame:
     """The old and new text of every field that an update changed. An absent field counts as null."""
     pairs = F.map_zip_with(
-        F.col("old_fields").cast("map<string,string>"),
+        "old_cells",
         "cells",
         lambda name, old, new: F.struct(name.alias("column_name"), old.alias("old_text"), new.alias("new_text")),
     )

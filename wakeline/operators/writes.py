@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from wakeline.functions.binding import built_once, with_pinned
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import row_changes
-from wakeline.operators.images import text_in
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.schema_events import definitions, table_changes
 from wakeline.operators.sizing import lookup_side
@@ -24,11 +23,11 @@ WRITE_KEY = ("db", "tbl", "row_key")
 
 
 @built_once
-def _row_key(fields: str, key_columns: str) -> Column:
+def _row_key(cells: str, key_columns: str) -> Column:
     r"""The key fields' texts joined by ``|``, with ``\`` and ``|`` escaped; null if any is missing."""
 
     def extend(key: Column, name: Column) -> Column:
-        text = text_in(fields, name)
+        text = F.col(cells)[name]
         for special in "\\|":
             text = F.replace(text, F.lit(special), F.lit(f"\\{special}"))
         return F.concat(key, F.lit("|"), text)
@@ -36,13 +35,12 @@ def _row_key(fields: str, key_columns: str) -> Column:
     return F.when(F.size(key_columns) > 0, F.substr(F.aggregate(key_columns, F.lit(""), extend), F.lit(2)))
 
 
-def with_row_keys(changes: DataFrame, key_columns: str, fields: str = "fields") -> DataFrame:
+def with_row_keys(changes: DataFrame, key_columns: str) -> DataFrame:
     """Add ``row_key``, and ``old_row_key`` where an update moves the row to another key.
 
-    ``key_columns`` is the column that holds the names of each change's key fields. A caller that needs all
-    ``cells`` anyway saves work by naming those as ``fields``.
+    ``key_columns`` is the column that holds the names of each change's key fields.
     """
-    new_key, old_key = _row_key(fields, key_columns), _row_key("old_fields", key_columns)
+    new_key, old_key = _row_key("cells", key_columns), _row_key("old_cells", key_columns)
     keyed = with_pinned(changes, row_key=new_key, old_row_key=old_key)
     return keyed.withColumn("old_row_key", F.when(F.col("old_row_key") != F.col("row_key"), F.col("old_row_key")))
 
