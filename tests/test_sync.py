@@ -57,6 +57,15 @@ def test_a_column_that_is_dropped_and_added_again_starts_empty(control, inbox, f
     assert_same_rows(files.select("row_key", "cells.fee"), [("1", None), ("2", "new")])
 
 
+def test_values_return_if_a_late_rename_shows_that_a_drop_meant_another_table(control, inbox, folder):
+    drop = schema_line("ALTER TABLE student DROP COLUMN fee", "student", {"id": "INT"})
+    SyncJob(control, folder).run(inbox.deliver(log_rows({1: CREATE, 2: insert(1, "kept"), 4: CREATE, 5: drop})))
+    late = {3: schema_line("RENAME TABLE student TO pupil", "pupil", COLUMNS)}
+    replicas = SyncJob(control, folder).run(inbox.deliver(log_rows(late))).replicas
+    assert_same_rows(replicas.table("shop", "pupil"), [("1", "kept")])
+    assert_same_rows(replicas.counts().select("tbl", "upserts"), [("pupil", 1), ("student", 0)])
+
+
 def test_what_cannot_be_applied_is_set_aside_and_only_loads_are_announced(control, inbox, folder):
     # The log is made up, with one line for each way of failing.
     reasons = {

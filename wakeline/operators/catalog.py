@@ -68,6 +68,14 @@ def skipped_changes(history: DataFrame) -> DataFrame:
     return skipped.select("seq", "entry_no", "db", "tbl", "kind", "subject", F.col("skipped").alias("reason"))
 
 
+def undone_drops(old_history: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``db`` of each column drop that ``old_history`` applied to a table and a late change has taken back."""
+    now = catalog_tables(history).select("table_id", "dropped_at")
+    drops = catalog_tables(old_history).select("table_id", "db", F.explode("dropped_at").alias("name", "seq"))
+    still_holds = F.coalesce(F.col("dropped_at")[F.col("name")] >= F.col("seq"), F.lit(False))
+    return drops.join(now, "table_id").where(~still_holds).select("db")
+
+
 def name_bindings(history: DataFrame) -> DataFrame:
     """What a name means from each position on: a ``binding`` of table id and key columns, or null."""
     is_new_name = F.col("role") == 0

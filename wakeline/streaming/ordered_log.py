@@ -50,21 +50,26 @@ class OrderedLog:
         stored = [batch_id for batch_id in self._entries.batch_ids() if batch_id <= through]
         return only_table_changes(self._entries.read(stored)) if stored else None
 
-    def due(self, batch_id: int, old_bindings: DataFrame | None, bindings: DataFrame) -> Due:
-        """The batch's new row changes, and the earlier ones whose binding its schema events have altered."""
+    def due(
+        self, batch_id: int, old_bindings: DataFrame | None, bindings: DataFrame, spoiled: DataFrame | None = None
+    ) -> Due:
+        """The batch's new row changes, and the earlier ones whose binding its schema events have altered.
+
+        ``spoiled`` holds any further ``db`` that the caller knows must be rebuilt.
+        """
         is_row = F.col("shape") == ROW
-        fresh = self._lines.read([batch_id]).where(is_row)
+        lines = self._lines.read([batch_id]).where(is_row)
         overtaken = None if old_bindings is None else self._overtaken(batch_id)
-        if overtaken is None:
-            return Due(fresh)
-        was, now = F.col("was"), F.col("binding")
-        compared = lookup_as_of(overtaken, old_bindings.withColumnRenamed("binding", "was"), ["db", "tbl"], "was")
-        moved = materialize(lookup_as_of(compared, bindings, ["db", "tbl"], "binding").where(~was.eqNullSafe(now)))
-        lines = fresh.unionByName(moved.drop("was", "binding"))
-        misapplied = moved.where(was.isNotNull())
-        if misapplied.isEmpty():
+        if overtaken is not None:
+            was, now = F.col("was"), F.col("binding")
+            compared = lookup_as_of(overtaken, old_bindings.withColumnRenamed("binding", "was"), ["db", "tbl"], "was")
+            moved = materialize(lookup_as_of(compared, bindings, ["db", "tbl"], "binding").where(~was.eqNullSafe(now)))
+            lines = lines.unionByName(moved.drop("was", "binding"))
+            misapplied = moved.where(was.isNotNull()).select("db")
+            spoiled = misapplied if spoiled is None else spoiled.union(misapplied)
+        if spoiled is None or spoiled.isEmpty():
             return Due(lines)
-        spoiled = lookup_side(misapplied.select("db").distinct())
+        spoiled = lookup_side(spoiled.distinct())
         replayed = self._lines.read([*self._lines.ids_before(batch_id), batch_id]).where(is_row)
         unspoiled = lines.join(spoiled, "db", "left_anti")
         return Due(unspoiled.unionByName(replayed.join(spoiled, "db", "left_semi")), spoiled)

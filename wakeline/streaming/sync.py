@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.location import Location
 from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
-from wakeline.operators.catalog import catalog_history, name_bindings, skipped_changes
+from wakeline.operators.catalog import catalog_history, name_bindings, skipped_changes, undone_drops
 from wakeline.operators.envelopes import ROW, decode_lines, is_malformed
 from wakeline.operators.images import reopen_images
 from wakeline.operators.messages import notice_records
@@ -59,7 +59,10 @@ class SyncJob(StreamJob):
         history = self._advance_catalog(old_history, only_table_changes(entries), batch_id)
 
         bindings = name_bindings(history)
-        due = self._log.due(batch_id, None if old_history is None else name_bindings(old_history), bindings)
+        if old_history is None or history is old_history:
+            due = self._log.due(batch_id, None, bindings)
+        else:
+            due = self._log.due(batch_id, name_bindings(old_history), bindings, undone_drops(old_history, history))
         bound = bind_changes(reopen_images(due.lines).select(*BOUND_INPUTS), bindings)
         is_applied = F.col("unapplied").isNull()
         bound = materialize(bound.withColumn("payload", F.when(~is_applied, F.col("payload"))))
