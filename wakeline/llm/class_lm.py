@@ -90,7 +90,7 @@ class ClassBigramModel(NamedTuple):
         texts = documents.select(F.col(id_column).alias("id"), whole_text(text_column))
         schema = (
             f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, "
-            "log_counts double, log_classes double, rare_words array<string>"
+            "frequent_logs double, log_classes double, rare_words array<string>"
         )
         log_steps = np.log10(self.transitions() / self.class_masses())
         partly = texts.mapInArrow(partial(_score_frequent, self.frequent, self.classes, log_steps), schema)
@@ -99,11 +99,12 @@ class ClassBigramModel(NamedTuple):
             partly.select("row", F.explode("rare_words").alias("word"))
             .join(self.vocabulary.hint("merge"), "word")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + _ADDED_COUNT)).alias("rare_log_counts"))
+            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("n") / _ADDED_COUNT)).alias("rare_logs"))
         )
         tokens = int(self.class_bigrams.sum())
         log_total = math.log10(tokens + _ADDED_COUNT * (self.class_words.sum() + 1))
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
+        # Both sums are relative to the count of an unseen word, so the words that the join did not find need no term.
+        log_counts = F.col("frequent_logs") + F.zeroifnull("rare_logs") + F.col("n_tokens") * math.log10(_ADDED_COUNT)
         score = log_counts + F.col("log_classes")
         return partly.join(rare, "row", "left").select(
             F.col("id").alias(id_column),
@@ -193,7 +194,7 @@ def _score_frequent(
                 "id": part["id"],
                 "n_tokens": lengths,
                 "n_known": list_sums((counts > 0)[ids] & ~rare, lengths),
-                "log_counts": list_sums(np.log10(counts + _ADDED_COUNT)[ids] * ~rare, lengths),
+                "frequent_logs": list_sums(np.log10(1 + counts / _ADDED_COUNT)[ids] * ~rare, lengths),
                 "log_classes": list_sums(log_steps[np.roll(sequence, 1), sequence], lengths),
                 "rare_words": to_lists(vocabulary.take(ids[rare]), list_sums(rare, lengths)),
             }
