@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -17,15 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline.location import Location
 
 
-def locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+def locate(address: str) -> tuple[FileSystem, str]:
+    """The file system and the path of an address as Spark shows it, which is not percent-encoded."""
+    if address.startswith("/"):
+        return FileSystem.from_uri(address)
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", address), safe="/:@"))
 
 
 def reachable_folder(folder: Location) -> str:
     """Make the folder and return its full address. Fails at once if PyArrow does not know its file system."""
     folder.make_folder()
-    locate(folder.uri())
-    return folder.uri().rstrip("/")
+    address = unquote(folder.uri()).rstrip("/")
+    locate(address)
+    return address
 
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
@@ -33,21 +38,21 @@ def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).select("path", "length")
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    files, path = locate(uri)
+def open_file(address: str) -> pa.NativeFile:
+    files, path = locate(address)
     return files.open_input_file(path)
 
 
 @contextmanager
-def new_file(folder_uri: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
+def new_file(folder_address: str, suffix: str) -> Iterator[tuple[str, pa.NativeFile]]:
     """The address and the stream of a new file, which appears only once it is complete.
 
     Its name holds the task's attempt, so a repeated task replaces nothing. Readers go by the addresses that the
     successful attempts return, and so never see the file of an attempt that was lost after writing it.
     """
-    files, folder = locate(folder_uri)
+    files, folder = locate(folder_address)
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}{suffix}"
     with files.open_output_stream(f"{folder}/_{name}", compression=None, buffer_size=1 << 20) as stream:
-        yield f"{folder_uri}/{name}", stream
+        yield f"{folder_address}/{name}", stream
     files.move(f"{folder}/_{name}", f"{folder}/{name}")
