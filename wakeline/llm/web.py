@@ -12,6 +12,7 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z][\w-]*)""",
     r"""(?i)<meta\b(?=[^<>]*(?:content-language|og:locale))[^<>]*?\scontent\s*=\s*["']?([a-z][\w-]*)""",
 )
+_MAIN_CONTENT = r"(?is)<(article|main)\b(?:.*</\1\s*>|.*)"
 _NOT_CONTENT = r"(?is)<(script|style|nav)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 
 
@@ -40,5 +41,6 @@ def declared_language(html: Column) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """The page without tags, entities, comments, scripts, styles and navigation."""
-    return F.regexp_replace(html, _NOT_CONTENT, " ")
+    """The page's articles, or else all of it, without tags, entities, comments, scripts, styles and navigation."""
+    content = F.coalesce(F.regexp_substr(html, F.lit(_MAIN_CONTENT)), html)
+    return F.regexp_replace(content, _NOT_CONTENT, " ")
