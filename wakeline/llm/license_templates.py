@@ -106,7 +106,7 @@ _TEXTS = (
 
 TEMPLATES: tuple[tuple[str, str], ...] = (
     *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _NAMES),
-    *((license_id, notice.format(name)) for license_id, names in _NAMES.items() for name in names for notice in _NOTICES),
+    *((license_id, form.format(name)) for license_id, names in _NAMES.items() for name in names for form in _NOTICES),
     *((license_id, wording.format(*facts)) for license_id, facts in _GNU_LICENSES.items() for wording in _GNU_WORDINGS),
     *_TEXTS,
 )

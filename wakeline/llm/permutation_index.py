@@ -90,7 +90,12 @@ class PermutationIndex(NamedTuple):
         )
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float, id_column: str = "vec_id", vector_column: str = "embedding"
+        self,
+        queries: DataFrame,
+        k: int,
+        rerank_share: float,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
     ) -> DataFrame:
         """Each usable query's ``k`` best: ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``.
 

@@ -111,7 +111,7 @@ class PieceCodec:
         self.holds_together[data[:-1], data[1:]] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """All paths meet wherever no piece can span a boundary, so each distinct stretch between such is searched once."""
+        """All paths meet at a boundary that no piece can span, so each distinct stretch in between is searched once."""
         joined, borders = utf8_bytes(pa.array(map(self.processor.normalize, texts.to_pylist()), pa.string()))
         data = np.frombuffer(joined, np.uint8)
         begins = np.ones(len(data) + 1, bool)
