@@ -1,12 +1,15 @@
 """Strict JSON reading that keeps every digit.
 
-Spark's VARIANT parser rejects repeated names and tells ``5`` from ``"5"``, but it has two gaps:
+Spark's VARIANT parser rejects repeated names and tells ``5`` from ``"5"``, but it has three gaps:
 
 * It ignores whatever follows the first value. A *document* is therefore parsed as ``[text, checksum]``,
   where the checksum only comes second if the text is exactly one value.
-* It turns ``1E-8`` and very long numbers into doubles. The ``exact_`` functions quote such numbers behind
-  a marker before parsing. That costs several times the parse itself, so callers use them only for
-  objects that do not match ``PLAIN_OBJECT_PATTERN``.
+* It refuses very long strings and numbers and very deep nesting. The document of such a text is parsed from
+  its outline, which has the same structure and types but not those values.
+* It turns ``1E-8`` and long numbers into doubles.
+
+Values are therefore read from a document only for objects that match ``PLAIN_OBJECT_PATTERN``. All others are
+read from the text itself, by :func:`exact_texts`.
 
 A value's *text* is a string's content, ``true``, ``false`` or a number's plain digits, and else null.
 """
@@ -18,28 +21,43 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.binding import let, with_pinned
+from wakeline.functions.binding import built_once, let, with_pinned
+from wakeline.functions.json_tokens import SHORTEST_REFUSED, STRING_PATTERN, outline, raw_members, unquoted
 from wakeline.functions.numbers import plain_digits
 
 NUMBER_PATTERN = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 # Within valid JSON, an object that holds no object, array, exponent or number of more than 38 digits.
-PLAIN_OBJECT_PATTERN = rf'\{{(?:"[^"\\]*+": ?+(?:[-.0-9]{{1,38}}+|{_STRING_PATTERN}|[a-z]{{4,5}}+)[, ]*+)*+\}}'
-
-_EXACT_INTEGER_PATTERN = r"-?\d{1,38}+(?![\d.eE])"
-_UP_TO_NEXT_INEXACT_NUMBER = (
-    rf'\G((?:[^"\d-]++|{_STRING_PATTERN}|{_EXACT_INTEGER_PATTERN})*+)({NUMBER_PATTERN})(?!\s*:)'
-)
+PLAIN_OBJECT_PATTERN = rf'\{{(?:"[^"\\]*+": ?+(?:[-.0-9]{{1,38}}+|{STRING_PATTERN}|[a-z]{{4,5}}+)[, ]*+)*+\}}'
 
-# The marker as it is after parsing, and as a pattern for its escaped form in JSON text.
-_MARK = "\x00#\x00"
-_MARK_IN_JSON = r"\\u0000#\\u0000"
+# A variant holds 128 MB at most, which an outline of this size might exceed.
+_LARGEST_OUTLINE = 32 * 1024 * 1024
 
 
 def unchecked_document(text: Column) -> Column:
     """The document of text that is already known to be one JSON object."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+    def parsed(values: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), values, F.lit("]")))
+
+    def parsed_or_too_large(values: Column) -> Column:
+        failure = F.raise_error("a JSON text has too many values for Spark to tell whether it is valid")
+        return F.coalesce(parsed(values), F.when(F.octet_length(values) > _LARGEST_OUTLINE, failure))
+
+    seal = F.concat(F.lit(","), F.xxhash64(text).cast("string"))
+    from_outline = let(outline(text, F.concat(seal, F.lit(",0"))), parsed_or_too_large)
+    return F.coalesce(parsed(F.concat(text, seal)), F.when(F.octet_length(text) > SHORTEST_REFUSED, from_outline))
+
+
+@built_once
+def document_of(column: str) -> Column:
+    """:func:`unchecked_document` of a named column."""
+    return unchecked_document(F.col(column))
+
+
+def keeps_strings(document: Column) -> Column:
+    """Whether a document was parsed from the text itself. One from an outline has further values after its checksum."""
+    return F.try_variant_get(document, "$[2]", "int").isNull()
 
 
 def _holds_one_object(sealed: Column, text: Column) -> Column:
@@ -50,8 +68,9 @@ def _holds_one_object(sealed: Column, text: Column) -> Column:
 def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add ``text`` parsed once as the document ``name``; null unless it is exactly one JSON object."""
     sealed = F.col("_sealed")
-    parsed = with_pinned(rows, _sealed=unchecked_document(text))
-    return with_pinned(parsed, **{name: F.when(_holds_one_object(sealed, text), sealed)}).drop("_sealed")
+    parsed = with_pinned(rows.withColumn("_text", text), _sealed=document_of("_text"))
+    checked = F.when(_holds_one_object(sealed, F.col("_text")), sealed)
+    return with_pinned(parsed, **{name: checked}).drop("_text", "_sealed")
 
 
 def is_json_object(text: Column) -> Column:
@@ -94,18 +113,12 @@ def is_number(value: Column) -> Column:
     return F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
 
 
-def _marked_member(text: Column, path: Column | str, data_type: str) -> Column:
-    marked = F.regexp_replace(text, _UP_TO_NEXT_INEXACT_NUMBER, f'$1"{_MARK_IN_JSON}$2"')
-    return F.try_variant_get(F.try_parse_json(marked), path, data_type)
-
-
-def _marked_text(value: Column) -> Column:
-    def read(text: Column) -> Column:
-        is_scalar = ~F.substring(text, 1, 1).isin("{", "[") | F.try_variant_get(value, "$", "binary").isNotNull()
-        digits = let(F.substr(text, F.lit(len(_MARK) + 1)), plain_digits)
-        return F.when(text.startswith(_MARK), digits).when(is_scalar, text)
-
-    return let(F.try_variant_get(value, "$", "string"), read)
+def text_of(value: Column) -> Column:
+    """The text of one valid JSON value."""
+    first = F.left(value, F.lit(1))
+    return F.when(first == '"', unquoted(value)).when(first.isin("t", "f"), value).when(
+        first <= "9", plain_digits(value)
+    )
 
 
 def plain_texts(value: Column) -> Column:
@@ -113,15 +126,9 @@ def plain_texts(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,string>")
 
 
-def exact_texts(text: Column, path: Column | str) -> Column:
-    """The texts by name of the object at ``path`` in valid JSON ``text``, whatever it holds."""
-    values = _marked_member(text, path, "map<string,variant>")
-    return F.transform_values(values, lambda _, value: _marked_text(value))
-
-
-def exact_json(text: Column, path: Column | str) -> Column:
-    """The object at ``path`` in valid JSON ``text`` as compact JSON, each number with the digits it came with."""
-    return F.regexp_replace(_marked_member(text, path, "string"), f'"{_MARK_IN_JSON}([^"]*)"', "$1")
+def exact_texts(text: Column) -> Column:
+    """The texts by name of valid JSON ``text``, whatever it holds; null unless it is an object."""
+    return F.transform_values(raw_members(text), lambda _, value: text_of(value))
 
 
 def json_string(text: Column) -> Column:

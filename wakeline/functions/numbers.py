@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.binding import let
 
-# A few bytes such as 1E999999999 would otherwise expand to gigabytes of zeros.
-MAX_EXPONENT = 100_000
+# Beyond this, a number's plain digits do not fit in a Spark row.
+_LARGEST_EXPONENT = 500_000_000
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
@@ -16,7 +16,7 @@ _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 def plain_digits(number: Column) -> Column:
     """Write a number without exponent, leading zeros or trailing fraction zeros: 1.50E+2 gives 150.
 
-    The result is null if the exponent is beyond ``MAX_EXPONENT``.
+    A number that would need more digits than a row can hold, such as 1E999999999, fails the job.
     """
     spelled_out = F.when(F.upper(number).contains("E"), _without_exponent(number)).otherwise(number)
     return let(spelled_out, _without_trailing_zeros)
@@ -32,7 +32,9 @@ def _without_exponent(number: Column) -> Column:
         padded = F.concat(F.repeat(zero, 1 - point), digits, F.repeat(zero, point - F.length(digits)))
         pointed = F.overlay(padded, F.lit("."), F.greatest(point, F.lit(1)) + 1, 0)
         signed = F.concat(F.regexp_extract(number, "^-?", 0), F.regexp_replace(pointed, r"^0+(?=\d)", ""))
-        return F.when(exponent.between(-MAX_EXPONENT, MAX_EXPONENT), signed)
+        failure = F.raise_error(F.concat(F.lit("too many digits to write out: "), F.right(number, F.lit(60))))
+        fits = exponent.between(-_LARGEST_EXPONENT, _LARGEST_EXPONENT)
+        return F.when(~digits.rlike("[1-9]"), zero).when(fits, signed).otherwise(failure)
 
     return let(F.regexp_extract(number, "[eE](.+)", 1).try_cast("int"), place_point)
 

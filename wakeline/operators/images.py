@@ -2,8 +2,9 @@
 
 An image is offered in several forms, and Spark computes only those that a job goes on to use:
 
-* ``cells``: the text of each field by name. ``old_cells`` is the same for the ``before`` of an update.
-* ``image_json``: JSON text in which every number has the digits it came with.
+* ``cells``: the text of each field by name.
+* ``image_json``: the JSON text as it was written.
+* ``old_cells`` and ``old_json``: the same for the ``before`` of an update.
 * ``image``: a variant, good for telling numbers from strings but not for their digits.
 
 Nearly all lines have flat images in the usual place. One anchored pattern recognises these and cuts
@@ -18,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import built_once, with_pinned
+from wakeline.functions.json_tokens import raw_members
 from wakeline.functions.json_values import (
     PLAIN_OBJECT_PATTERN,
-    exact_json,
+    document_of,
     exact_texts,
     is_number,
+    keeps_strings,
     member,
     plain_texts,
-    unchecked_document,
     with_document,
 )
 from wakeline.functions.numbers import round_to_type
@@ -39,40 +41,50 @@ _PLAIN_LINE = rf'\A\{{(?:[^{{]*, ?)?"before": ?{_PLAIN_IMAGE}, ?"after": ?{_PLAI
 def _plain_image() -> Column:
     """The text of a line's image if both its images are plain, else the empty string."""
     group = F.when(F.col("op") == "d", 1).otherwise(2)
-    return F.call_function("regexp_extract", F.col("payload"), F.lit(_PLAIN_LINE), group)
+    image = F.call_function("regexp_extract", F.col("payload"), F.lit(_PLAIN_LINE), group)
+    return F.when(keeps_strings(F.col("envelope")), image).otherwise("")
+
+
+@built_once
+def _members() -> Column:
+    """The members of a line whose images are not plain."""
+    return raw_members(F.when((F.col("_plain_image") == "") & F.col("envelope").isNotNull(), F.col("payload")))
 
 
 @built_once
 def _image_forms() -> dict[str, Column]:
-    envelope, payload, op, plain = map(F.col, ("envelope", "payload", "op", "_plain_image"))
+    envelope, members, op, plain = map(F.col, ("envelope", "_members", "op", "_plain_image"))
     is_plain, before = plain != "", member(envelope, "$.before")
     image = F.when(op == "d", before).otherwise(member(envelope, "$.after"))
-    path = F.when(op == "d", "$.before").otherwise("$.after")
-    old_cells = F.when(is_plain, plain_texts(before)).otherwise(exact_texts(payload, "$.before"))
+    written = members[F.when(op == "d", "before").otherwise("after")]
+    old_cells = F.when(is_plain, plain_texts(before)).otherwise(exact_texts(members["before"]))
+    old_json = F.when(is_plain, F.regexp_extract("payload", _PLAIN_LINE, 1)).otherwise(members["before"])
     return {
         "image": image,
-        "image_json": F.when(is_plain, plain).otherwise(exact_json(payload, path)),
-        "cells": F.when(is_plain, plain_texts(image)).otherwise(exact_texts(payload, path)),
+        "image_json": F.when(is_plain, plain).otherwise(written),
+        "cells": F.when(is_plain, plain_texts(image)).otherwise(exact_texts(written)),
+        "old_json": F.when(op == "u", old_json),
         "old_cells": F.when(op == "u", old_cells),
     }
 
 
 def with_images(lines: DataFrame) -> DataFrame:
     """Add the forms of the image to lines that have ``payload``, ``envelope`` and ``op``."""
-    return with_pinned(lines, _plain_image=_plain_image()).withColumns(_image_forms()).drop("_plain_image")
+    located = with_pinned(lines, _plain_image=_plain_image()).withColumn("_members", _members())
+    return located.withColumns(_image_forms()).drop("_plain_image", "_members")
 
 
 def reopen_images(changes: DataFrame) -> DataFrame:
     """Like :func:`with_images`, for stored row changes, which have no ``envelope`` but need no second check."""
-    return with_images(with_pinned(changes, envelope=unchecked_document(F.col("payload")))).drop("envelope")
+    return with_images(with_pinned(changes, envelope=document_of("payload"))).drop("envelope")
 
 
 def with_bare_image(rows: DataFrame, text: Column) -> DataFrame:
     """Add ``image`` and ``cells`` from text that is an image without envelope; null if it is no JSON object."""
     document = F.col("_document")
     image = member(document, "$")
-    is_plain = text.rlike(rf"\A{PLAIN_OBJECT_PATTERN}")
-    cells = F.when(document.isNotNull(), F.when(is_plain, plain_texts(image)).otherwise(exact_texts(text, "$")))
+    is_plain = keeps_strings(document) & text.rlike(rf"\A{PLAIN_OBJECT_PATTERN}")
+    cells = F.when(document.isNotNull(), F.when(is_plain, plain_texts(image)).otherwise(exact_texts(text)))
     return with_pinned(with_document(rows, "_document", text), image=image, cells=cells).drop("_document")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.json_tokens import raw_members
 from wakeline.functions.json_values import exact_texts, integer_at, is_number, member, string_at, with_document
 from wakeline.functions.numbers import round_to_type
 from wakeline.functions.temporal import MICROS_PER_SECOND, epoch_micros, floor_time
@@ -37,7 +38,7 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     """
     valued = messages.where(F.col("msg_value").isNotNull()).withColumn("payload", content())
     envelope, payload, shape = map(F.col, ("envelope", "payload", "shape"))
-    digits = F.when(is_number(member(envelope, "$.source.pos")), exact_texts(payload, "$.source")["pos"])
+    digits = F.when(is_number(member(envelope, "$.source.pos")), exact_texts(raw_members(payload)["source"])["pos"])
     decoded = {
         "pos": F.coalesce(integer_at(envelope, "$.source.pos"), round_to_type(digits, "bigint")),
         "reason": F.when(payload.isNull(), "bad_encoding").when(shape != ROW, shape),
@@ -45,6 +46,22 @@ def decode_changes(messages: DataFrame) -> DataFrame:
     return with_images(decode_lines(valued)).withColumns(decoded).drop("envelope", "payload", "shape")
 
 
+def as_log(messages: DataFrame) -> DataFrame:
+    """Messages that hold log lines as rows of a raw log, with ``source.pos`` as their ``seq``.
+
+    A line without such a position gets a negative one from its offset. It so precedes every table, and ends up in the
+    quarantine instead of being applied at a guessed place.
+    """
+    valued = with_document(messages.where(F.col("msg_value").isNotNull()), "envelope", content())
+    unplaced = F.bitwise_not(F.shiftleft("msg_offset", 16) + F.col("partition_no"))
+    return valued.select(
+        F.coalesce(integer_at(F.col("envelope"), "$.source.pos"), unplaced).alias("seq"),
+        F.col("msg_time").alias("received_at"),
+        F.col("msg_key").cast("string").alias("stream_key"),
+        content().alias("payload"),
+    )
+
+
 def from_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """The messages at or above their partition's ``next_offset``, or all of a partition that has none."""
     next_offset = F.col("next_offset")
