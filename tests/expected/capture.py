@@ -34,9 +34,9 @@ def schema_event_capture(data):
     yield from ((c.seq, c.db, c.tbl, "row", c.payload) for c in data.listed_changes)
     for row in (row for row, line in data.lines if line == "schema"):
         source = as_object(json_object(row.payload).get("source")) or {}
-        db, tbl = source.get("db"), source.get("table")
-        if isinstance(db, str) and db in data.listed:
-            yield row.seq, db, tbl if isinstance(tbl, str) else None, "schema", row.payload
+        db, tbl = (name if isinstance(name, str) else None for name in (source.get("db"), source.get("table")))
+        if data.listed & ({change.db for change in data.schema_events[row.seq].changes} or {db}):
+            yield row.seq, db, tbl, "schema", row.payload
 
 
 def capture_coverage(data):

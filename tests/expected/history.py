@@ -78,9 +78,14 @@ def undo_changes(data):
     later = [row.seq for row in data.rows("invoice_changes") if row.committed_at >= datetime(2024, 3, 11)]
     position = min(later, default=float("inf"))
     for key, all_writes in data.invoice_writes.items():
-        writes = [write for write in all_writes if write.seq >= position and write.op != "r"]
-        for first in writes[:1]:
-            is_new = first.values is not None and (first.op == "c" or first.is_key_change)
-            action = "delete" if is_new else "manual" if first.before_id is None else "upsert"
-            restored = values_of(first.before_row) if action == "upsert" else NO_VALUES
-            yield *key, action, first.seq, len(writes), *restored
+        earlier = [write for write in all_writes if write.seq < position]
+        undone = all_writes[len(earlier) :]
+        for first in undone[:1]:
+            if earlier or first.op == "r":
+                restored = earlier[-1].values if earlier else first.values
+                action = "delete" if restored is None else "upsert"
+            else:
+                is_new = first.values is not None and (first.op == "c" or first.is_key_change)
+                action = "delete" if is_new else "manual" if first.before_id is None else "upsert"
+                restored = values_of(first.before_row) if action == "upsert" else None
+            yield *key, action, first.seq, len(undone), *(restored or NO_VALUES)

@@ -70,7 +70,7 @@ class Target:
             if change.kind == "create":
                 columns = {column.name: column for column in keys_first(change)}
                 self.tables[name] = SimpleNamespace(
-                    tbl=change.tbl, columns=columns, keys=change.keys, rows={}, writes=[]
+                    tbl=change.tbl, columns=columns, keys=change.keys, rows={}, writes=[], source_names={}
                 )
             elif change.kind == "rename" and (change.db, change.subject) in self.tables:
                 self.tables[name] = self.tables.pop((change.db, change.subject))
@@ -81,7 +81,13 @@ class Target:
             table.columns[change.subject] = change.columns[change.subject]
             for row in table.rows.values():
                 self._store(row, table.columns[change.subject], row.cells.get(change.subject))
+        elif change.kind == "change":
+            new_name = change.ddl.replace("`", "").replace(";", "").split()[6:7]
+            for name in table.columns:
+                if table.source_names.get(name, name) == change.subject:
+                    table.source_names[name] = "".join(new_name)
         elif change.kind == "drop" and change.subject not in table.keys:
+            table.source_names.pop(change.subject, None)
             table.columns.pop(change.subject, None)
             for row in table.rows.values():
                 row.cells.pop(change.subject, None)
@@ -199,13 +205,18 @@ def unsynced_columns(data):
 def _repairs(change, table):
     if table is None:
         return [("create", None, create_statement(change))] if change.has_usable_key else []
-    alter, steps = f"ALTER TABLE {change.db}.{change.tbl}", []
+    alter, steps, held = f"ALTER TABLE {change.db}.{change.tbl}", [], dict(table.columns)
+    for name in table.columns:
+        new = table.source_names.get(name)
+        if name not in change.columns and new in change.columns and new not in held:
+            held[new] = held.pop(name)
+            steps.append(("rename", new, f"{alter} RENAME COLUMN {name} {new}"))
     for name, column in change.columns.items():
-        if name not in table.columns:
+        if name not in held:
             steps.append(("add", name, f"{alter} ADD COLUMN {name} {target_type(column)}"))
-        elif target_type(column) != target_type(table.columns[name]):
+        elif target_type(column) != target_type(held[name]):
             steps.append(("modify", name, f"{alter} MODIFY COLUMN {name} {target_type(column)}"))
-    gone = [name for name in table.columns if name not in change.columns and name not in table.keys]
+    gone = [name for name in held if name not in change.columns and name not in table.keys]
     return steps + [("drop", name, f"{alter} DROP COLUMN {name}") for name in gone]
 
 

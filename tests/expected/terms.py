@@ -150,7 +150,7 @@ class RowChange:
     payload: str = ""
     definition: TableChange | None = None
 
-    def _key_of(self, image):
+    def key_of(self, image):
         parts = [text((image or {}).get(name)) for name in self.definition.keys] if self.definition else []
         if not parts or None in parts:
             return None
@@ -158,11 +158,11 @@ class RowChange:
 
     @cached_property
     def row_key(self):
-        return self._key_of(self.image)
+        return self.key_of(self.image)
 
     @cached_property
     def old_row_key(self):
-        old = self._key_of(self.before) if self.op == "u" and self.row_key is not None else None
+        old = self.key_of(self.before) if self.op == "u" and self.row_key is not None else None
         return None if old == self.row_key else old
 
     @property

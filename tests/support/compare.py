@@ -29,6 +29,11 @@ def assert_same_rows(frame, expected, as_json=()):
     )
 
 
+def column_types(frame):
+    """The columns with their types, as one text."""
+    return ", ".join(f"{name} {kind}" for name, kind in frame.dtypes)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for a while."""

@@ -6,8 +6,10 @@ import pytest
 
 from tests.expected import capture, sync, tail
 from tests.support.compare import assert_same_rows
+from tests.support.tables import log_rows, row_line, schema_line, write_rows
 from wakeline.cli import main
 from wakeline.plans import all_plans
+from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.replicas import ReplicaSet
 from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.archive import write_archive
@@ -39,6 +41,18 @@ def test_sync_and_publish(sample, folder, folders):
     assert_same_rows(TypedTables(folder / "typed").columns(), sync.sync_typed_replicas(sample))
 
 
+def test_a_sync_takes_any_control_format_and_can_deliver_to_a_target(folder, folders, tmp_path):
+    (tmp_path / "members.csv").write_text("member_id,sync_table\nshop,t\n")
+    lines = [schema_line("CREATE TABLE t", "t", {"id": "INT"}), row_line("c", "t", {"id": 1})]
+    write_rows(tmp_path / "log.parquet", "change_log", log_rows(lines))
+    control = [
+        "--control", f"{tmp_path}/members.csv", "--control-format", "csv", "--control-options", '{"header": true}'
+    ]
+    main(["sync", *control, "--input", f"{tmp_path}/log.parquet", "--deliver", *folders])
+    requests = BatchFolder(folder / "output" / "target" / "requests", file_format="json").read()
+    assert_same_rows(requests.select("path", "body"), [("/api/shop/t/_stream_load", '[{"id": 1}]')])
+
+
 def test_a_rebuild_gives_the_replicas_of_the_sync(spark, sample, folder):
     archive, control = folder / "archive", table_path(sample.path, "sync_config")
     write_archive(read_table(spark, sample.path, "change_log"), archive)

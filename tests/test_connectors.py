@@ -11,15 +11,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.streams import Inbox
+from tests.support.tables import row_line, schema_line
+from wakeline.operators.messages import as_log
 from wakeline.operators.snapshots import split_points
 from wakeline.sinks.console import print_upserts
 from wakeline.sinks.outbox import BulkLoader
+from wakeline.sinks.table_files import check_reachable
 from wakeline.sinks.target import run_statements
-from wakeline.sinks.topics import as_kafka_records
+from wakeline.sinks.topics import KafkaBroker, as_kafka_records
 from wakeline.sources.control import read_control_table
 from wakeline.sources.jdbc import key_ranges, read_in_ranges, scan_options
-from wakeline.sources.kafka import as_messages
+from wakeline.sources.kafka import as_messages, consumer_options, topic_address
 from wakeline.sources.tables import read_table
+from wakeline.streaming.sync import SyncJob
 
 # The database that comes with Spark, held in the memory of the test's own JVM.
 EMBEDDED_DATABASE = "jdbc:derby:memory:source;create=true"
@@ -60,6 +65,46 @@ def test_records_keep_their_content_through_the_kafka_layout(spark):
     assert rows_of(as_messages(stamped)) == [("prices", 2, 9, datetime(1970, 1, 1, 0, 0, 0, 1), b"k", None)]
 
 
+def test_a_topic_address_gives_the_options_of_a_consumer():
+    assert topic_address("/data/log") is None
+    assert consumer_options(*topic_address("kafka://a:9092,b:9092/changes?group=sync")) == {
+        "kafka.bootstrap.servers": "a:9092,b:9092",
+        "kafka.group.id": "sync",
+        "kafka.isolation.level": "read_committed",
+        "subscribe": "changes",
+        "startingOffsets": "earliest",
+    }
+    assert KafkaBroker("a:9092").options["kafka.enable.idempotence"] == "true"
+    with pytest.raises(ValueError, match="expected kafka://"):
+        topic_address("kafka://a:9092")
+
+
+def test_a_sync_can_take_its_log_from_a_topic(spark, folder, tmp_path):
+    def at(position, line):
+        return line.replace('"source": {', f'"source": {{"pos": {position}, ').encode()
+
+    values = [
+        at(30, row_line("u", "t", {"id": 1, "fee": "new"})),
+        at(10, schema_line("CREATE TABLE t", "t", {"id": "INT", "fee": "TEXT"})),
+        at(20, row_line("c", "t", {"id": 1, "fee": "old"})),
+        row_line("c", "t", {"id": 2}).encode(),
+        b"\xff",
+        None,
+    ]
+    messages = [
+        {"topic": "log", "partition_no": 0, "msg_offset": n, "msg_value": value} for n, value in enumerate(values)
+    ]
+    stream = as_log(Inbox(spark, tmp_path / "topic", "topic_messages").deliver(messages))
+    job = SyncJob(spark.createDataFrame([("shop",)], "member_id string"), folder).run(stream)
+    assert_same_rows(job.replicas.table("shop", "t"), [("1", "new")])
+    assert_same_rows(job.quarantine.read().select("reason"), [("no_table",), ("not_object",)])
+
+
+def test_typed_tables_refuse_a_place_that_their_writer_cannot_reach():
+    with pytest.raises(ValueError, match="cannot reach"):
+        check_reachable("madeup://bucket/tables")
+
+
 def test_each_tables_requests_reach_the_target_in_order(spark, sample, folder, tmp_path):
     def send(path, headers, body):
         with open(tmp_path / path.replace("/", "-"), "a") as received:

@@ -11,6 +11,7 @@ from tests.expected import capture, loads, members, monitoring, replicas, sync
 from tests.support.compare import assert_same_rows
 from tests.support.parallel import selected, side_by_side
 from tests.support.streams import Rig, scrambled
+from tests.support.target import check_everything_sent
 from wakeline.location import Location
 from wakeline.sinks.outbox import BulkLoader
 from wakeline.sources.tables import INVOICE_KEY
@@ -19,8 +20,9 @@ from wakeline.streaming.monitor_jobs import ChangeRateJob
 from wakeline.streaming.purchase_view import PurchaseViewJob
 from wakeline.streaming.replica_jobs import LiveTotalsJob
 from wakeline.streaming.sync import SyncJob
+from wakeline.streaming.target_sync import TargetSyncJob
 
-MOST_RESTARTS = 15
+MOST_RESTARTS = 20
 
 
 def until_it_works(attempt):
@@ -47,6 +49,11 @@ def check_sync(rig):
     assert_same_rows(job.replicas.cells(), sync.sync_job(rig.data))
 
 
+def check_target_sync(rig):
+    job = stream_through_failures(rig, "change_log", lambda: TargetSyncJob(rig.table("sync_config"), rig.folder))
+    check_everything_sent(job, rig.data)
+
+
 def check_purchase_view(rig):
     job = stream_through_failures(rig, "change_log", lambda: PurchaseViewJob(rig.folder))
     assert_same_rows(job.view(), members.purchase_wide_view(rig.data))
@@ -82,6 +89,7 @@ def check_bulk_loader(rig):
 
 CHECKS = [
     check_sync,
+    check_target_sync,
     check_purchase_view,
     check_live_totals,
     check_fanout,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -12,16 +13,17 @@ from pyspark.sql import functions as F
 
 from tests.expected import history as expected_history
 from tests.expected import loads as expected_loads
-from tests.support.compare import assert_same_rows, rows_of
-from wakeline.operators.ordered import latest_by
+from tests.support.compare import assert_same_rows, rows_of, settings
+from tests.support.tables import START, control_rows, log_rows, row_line, schema_line, write_dataset, write_rows
+from wakeline.operators.ordered import HOT_ROWS_SETTING, latest_by
 from wakeline.operators.snapshots import differences, repairs
-from wakeline.plans import history, loads, replicas, schemas, snapshots
+from wakeline.plans import history, loads, replicas, schemas, snapshots, sync
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal, TableLogs
-from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.keyed import PART_BYTES_SETTING, KeyedTable, Layout
 from wakeline.sinks.outbox import BulkLoader
 from wakeline.sinks.typed_replica import TypedReplica
-from wakeline.sources.tables import INVOICE_KEY, read_table
+from wakeline.sources.tables import BATCH_BYTES_SETTING, INVOICE_KEY, read_table
 
 
 def files_in(location):
@@ -41,7 +43,7 @@ def positions(spark, *seqs):
 
 
 def test_an_interrupted_merge_leaves_the_earlier_state_readable(spark, folder):
-    table = KeyedTable(folder, newest)
+    table = KeyedTable(folder, newest, Layout(["id"]))
     table.merge(versions(spark, 3, 1), 0)
     with pytest.raises(SparkRuntimeException):
         table.merge(versions(spark, 3, 2).where(F.assert_true(F.col("id") < 2).isNull()), 1)
@@ -50,17 +52,20 @@ def test_an_interrupted_merge_leaves_the_earlier_state_readable(spark, folder):
     assert_same_rows(table.read(), [(0, 2), (1, 2), (2, 1)])
 
 
-def test_a_table_is_rewritten_only_once_its_changes_have_grown(spark, folder):
-    table = KeyedTable(folder, newest)
-    for batch_id, keys in enumerate([50_000, 1, 1, 50_000, 1]):
-        table.merge(versions(spark, keys, batch_id), batch_id)
-    assert BatchFolder(folder / "table").batch_ids() == [0, 4]
-    assert_same_rows(table.read().groupBy("seq").count(), [(3, 49_999), (4, 1)])
-    assert_same_rows(table.read(as_of=2).groupBy("seq").count(), [(0, 49_999), (2, 1)])
+def test_a_table_is_cut_into_parts_as_it_grows_and_a_key_rewrites_only_its_own(spark, folder):
+    table = KeyedTable(folder, newest, Layout(["id"]))
+    with settings(spark, {PART_BYTES_SETTING: "60000"}):
+        for batch_id, keys in enumerate([50_000, 2, 1, 1]):
+            table.merge(versions(spark, keys, batch_id), batch_id)
+    written = [len((folder / f"batch={batch_id}").subfolders(1)) for batch_id in range(4)]
+    assert written == [1, len(table.parts()), 1, 1] and len(table.parts()) > 4
+    assert_same_rows(table.read().groupBy("seq").count(), [(0, 49_998), (1, 1), (3, 1)])
+    assert_same_rows(table.read(as_of=1).groupBy("seq").count(), [(0, 49_998), (1, 2)])
+    assert table.read_parts_of(versions(spark, 1, 0)).count() < 50_000 / 4
 
 
 def test_a_table_does_without_its_superseded_folders(spark, folder):
-    table = KeyedTable(folder, newest)
+    table = KeyedTable(folder, newest, Layout(["id"]))
     for batch_id in range(5):
         table.merge(versions(spark, 5 - batch_id, batch_id), batch_id)
     assert table.superseded()
@@ -110,7 +115,10 @@ def test_the_merged_replica_is_stored_in_buckets_with_its_tombstones(spark, awkw
     outcome = replicas.replica_apply(spark, awkward.path, folder.path, buckets=3)
     replica, state = TypedReplica(folder, INVOICE_KEY, 3), ["db", INVOICE_KEY, "last_seq", "is_deleted"]
     assert_same_rows(replica.table.read().select(state), rows_of(outcome.select(state)))
-    assert {path.name for path in Path(folder.path).rglob("bucket=*")} == {"bucket=0", "bucket=1", "bucket=2"}
+    newest_buckets = {path.name: str(path) for path in sorted(Path(folder.path).rglob("bucket=*"))}
+    assert list(newest_buckets) == ["bucket=0", "bucket=1", "bucket=2"]
+    plainly_read = spark.read.parquet(*newest_buckets.values(), recursiveFileLookup=True)
+    assert_same_rows(plainly_read.select(state), rows_of(outcome.select(state)))
     assert {row.reason for row in replica.quarantine.latest().collect()} == {"bad_op", "no_image", "no_key"}
 
 
@@ -145,11 +153,74 @@ def test_the_bulk_loader_delivers_nothing_twice(spark, awkward, folder):
 
 
 def test_chunks_follow_the_size_limit_and_are_stored_in_log_order(spark, awkward, folder):
-    chunks = loads.size_bounded_batches(spark, awkward.path, folder.path, max_bytes=1000)
+    with settings(spark, {HOT_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        chunks = loads.size_bounded_batches(spark, awkward.path, folder.path, max_bytes=1000)
     assert_same_rows(chunks, expected_loads.size_bounded_batches(awkward, 1000))
+    files_of_chunk = Counter()
     for path in Path(folder.path).rglob("*.parquet"):
         stored = rows_of(spark.read.parquet(str(path)).select("db", "tbl", "chunk_no", "seq"))
         assert stored == sorted(stored)
+        files_of_chunk.update({row[:3] for row in stored})
+    assert set(files_of_chunk.values()) == {1}
+
+
+@pytest.mark.parametrize("plan", [sync.sync_row_loads, sync.sync_notifications])
+def test_what_is_delivered_does_not_depend_on_the_size_of_the_batches(spark, tmp_path, plan):
+    write_rows(tmp_path / "sync_config.parquet", "sync_config", control_rows("shop"))
+    for seq in range(3):
+        row = {"seq": seq, "received_at": START, "payload": row_line("c", "t", {"id": seq})}
+        write_rows(tmp_path / "change_log.parquet" / f"part-{seq}.parquet", "change_log", [row])
+    in_one_batch = rows_of(plan(spark, str(tmp_path)))
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        assert rows_of(plan(spark, str(tmp_path))) == in_one_batch and len(in_one_batch) == 1
+
+
+def test_the_report_of_failed_casts_is_stored(spark, awkward, folder):
+    failed = rows_of(schemas.modify_column_casts(spark, awkward.path, folder.path).where("failed"))
+    assert failed
+    assert_same_rows(BatchFolder(folder).latest(), failed)
+
+
+def test_rejected_schema_changes_are_stored_with_their_payloads(spark, awkward, folder):
+    rejects, payloads = schemas.ddl_rejects(spark, awkward.path, folder.path), {
+        r.seq: r.payload for r, _ in awkward.lines
+    }
+    stored = BatchFolder(folder).latest().select("seq", "payload")
+    assert_same_rows(stored, [(row.seq, payloads[row.seq]) for row in rejects.collect()])
+
+
+def test_schema_changes_without_effect_are_stored_with_their_reasons(spark, folder, tmp_path):
+    reasons = {
+        "CREATE TABLE t": None,
+        "CREATE TABLE  t": "table_exists",
+        "ALTER TABLE t ADD COLUMN id INT": "column_exists",
+        "ALTER TABLE t DROP COLUMN fee": "no_column",
+        "ALTER TABLE t DROP COLUMN id": "key_column",
+        "ALTER TABLE t ADD INDEX (id)": "not_translated",
+    }
+    log = log_rows([schema_line(ddl, "t", {"id": "INT"}) for ddl in reasons])
+    schemas.schema_apply(
+        spark, write_dataset(tmp_path, sync_config=control_rows("shop"), change_log=log).path, folder.path
+    )
+    skipped = BatchFolder(folder / "skipped").latest().select("seq", "reason")
+    assert_same_rows(skipped, list(enumerate(reasons.values(), 1))[1:])
+
+
+def test_spooled_pieces_that_cannot_be_replayed_are_stored(spark, folder, tmp_path):
+    # The cut piece is made up for the test.
+    pieces = ['{"id":1}', '{"id":', '{"state":"new"}']
+    batch = {"batch_id": 1, "window_start": START, "merge_type": "APPEND", "db": "shop", "tbl": "purchase"}
+    data = write_dataset(tmp_path, load_spool=[batch | {"row_data": "=-=-=".join(pieces)}])
+    assert loads.spool_replay(spark, data.path, folder.path).count() == 1
+    set_aside = BatchFolder(folder / "quarantine").latest().orderBy("piece_no").collect()
+    assert [row.piece for row in set_aside] == pieces[1:] and len({row.reason for row in set_aside}) == 2
+
+
+def test_repairs_are_stored_for_the_differences_that_timing_does_not_explain(spark, sample, folder):
+    drifted = snapshots.replica_reconcile(spark, sample.path, folder.path).where("NOT timing_explains")
+    keys = rows_of(drifted.select("db", INVOICE_KEY))
+    assert keys
+    assert_same_rows(BatchFolder(folder).latest().select("db", INVOICE_KEY), keys)
 
 
 @pytest.mark.parametrize(
@@ -159,6 +230,7 @@ def test_chunks_follow_the_size_limit_and_are_stored_in_log_order(spark, awkward
         (snapshots.snapshot_split_points, "ranges"),
         (snapshots.replica_range_checksums, "width"),
         (loads.size_bounded_batches, "max_bytes"),
+        (sync.sync_to_target, "max_bytes"),
         (replicas.replica_apply, "buckets"),
         (replicas.late_changes, "batches"),
     ],

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import inspect
+import json
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
 from importlib import import_module
+from pathlib import Path
 
 import duckdb
 import pytest
 
 from tests.expected import loads as expected_loads
 from tests.expected import monitoring as expected_monitoring
-from tests.expected.sync import arrival_batches
+from tests.expected.sync import arrival_batches, sync_job
 from tests.expected.terms import EPOCH, canonical, canonical_text, grouped, millis
-from tests.support.compare import assert_same_rows, rows_of, settings
+from tests.support.compare import assert_same_rows, column_types, rows_of, settings
 from tests.support.parallel import selected, side_by_side
-from tests.support.tables import log_rows, row_line, write_dataset
+from tests.support.tables import control_rows, log_rows, row_line, schema_line, write_dataset
+from tests.support.target import check_deliveries
 from wakeline.operators.as_of import PROBED_VERSIONS_SETTING
 from wakeline.operators.ordered import HOT_ROWS_SETTING
 from wakeline.operators.sizing import BROADCAST_BYTES_SETTING
@@ -27,6 +30,7 @@ from wakeline.sources.tables import SCHEMAS, table_path
 from wakeline.workspace import materialize
 
 PLANS = all_plans()
+COLUMN_TYPES = (Path(__file__).parent / "expected" / "column_types.txt").read_text().splitlines()
 
 # Columns that hold JSON of open layout, and columns whose form is open altogether.
 JSON_COLUMNS = {
@@ -41,7 +45,8 @@ JSON_COLUMNS = {
 OPEN_COLUMNS = ("load_label", "source_checksum", "replica_checksum")
 
 ESTIMATES = ["column_profile", "distinct_changed_keys"]
-INEXACT = {*ESTIMATES, "replication_lag_percentiles", "load_time_model", "change_volume_forecast", "spool_batches"}
+OPEN_RESULTS = ["spool_batches", "sync_to_target"]
+INEXACT = {*ESTIMATES, *OPEN_RESULTS, "replication_lag_percentiles", "load_time_model", "change_volume_forecast"}
 EXACT = [name for name in PLANS if name not in INEXACT]
 
 # Limits so low that small data takes the paths meant for large and skewed data.
@@ -113,6 +118,15 @@ def test_plan_matches_brute_force(result_of, data, name):
     check_result(result_of(name, data), name, data)
 
 
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_has_its_stated_column_types(result_of, empty, name):
+    assert f"{name}: {column_types(result_of(name, empty))}" in COLUMN_TYPES
+
+
+def test_the_deliveries_to_a_target_give_the_replicas_of_the_sync(result_of, data):
+    check_deliveries(result_of("sync_to_target", data).collect(), data)
+
+
 @pytest.mark.parametrize("name", stated_plans())
 def test_plan_matches_its_sql(result_of, sample, name):
     with duckdb.connect() as database:
@@ -130,6 +144,42 @@ def test_load_labels_are_distinct_and_repeatable(spark, result_of, awkward, name
     assert_same_rows(PLANS[name](spark, awkward.path), first)
 
 
+def test_a_sync_of_the_captured_lines_equals_a_sync_of_the_whole_log(spark, awkward, tmp_path):
+    sourceless = json.dumps(
+        {"historyRecord": json.loads(schema_line("CREATE TABLE t", "t", {"id": "INT"}))["historyRecord"]}
+    )
+    end = max(row.seq for row in awkward.rows("change_log"))
+    added = [{"seq": end + n, "payload": line} for n, line in enumerate([sourceless, row_line("c", "t", {"id": 1})], 1)]
+    control, log = control_rows("shop", *awkward.listed), [*map(vars, awkward.rows("change_log")), *added]
+    whole = write_dataset(tmp_path / "whole", sync_config=control, change_log=log)
+    lines = [row.asDict() for row in PLANS["schema_event_capture"](spark, whole.path).collect()]
+    captured = write_dataset(tmp_path / "captured", sync_config=control, change_log=lines)
+    assert list(sync_job(captured)) == list(sync_job(whole)) != list(sync_job(awkward))
+
+
+def test_the_undo_restores_what_the_log_had_written_before(result_of, sample):
+    undo = result_of("undo_changes", sample).collect()
+    position = min(row.first_seq for row in undo)
+    state = {key: writes[-1].values for key, writes in sample.invoice_writes.items()}
+    state |= {row[:2]: row[5:] if row.action == "upsert" else None for row in undo}
+    for key, writes in sample.invoice_writes.items():
+        assert all(state[key] == write.values for write in [write for write in writes if write.seq < position][-1:])
+
+
+def test_no_repair_drops_a_column_that_was_only_renamed(spark, tmp_path):
+    lines = [
+        schema_line("CREATE TABLE t", "t", {"id": "INT", "fee": "INT"}),
+        schema_line("ALTER TABLE t CHANGE COLUMN `fee` `cost` INT", "t", {"id": "INT", "cost": "INT"}),
+        schema_line("RENAME TABLE t TO u", "u", {"id": "INT", "cost": "INT"}),
+        schema_line("ALTER TABLE u CHANGE COLUMN cost price TEXT", "u", {"id": "INT", "price": "TEXT"}),
+    ]
+    data = write_dataset(tmp_path, sync_config=control_rows("shop"), change_log=log_rows(lines))
+    assert_same_rows(
+        PLANS["schema_repair_statements"](spark, data.path).select("step_no", "target_sql"),
+        [(1, "ALTER TABLE shop.u RENAME COLUMN fee price"), (2, "ALTER TABLE shop.u MODIFY COLUMN price STRING")],
+    )
+
+
 def test_checksums_are_equal_exactly_where_ranges_are_in_sync(result_of, data):
     ranges = result_of("replica_range_checksums", data).collect()
     assert all((row.source_checksum == row.replica_checksum) == row.in_sync for row in ranges)

@@ -12,6 +12,7 @@ from tests.expected import capture, loads, members, monitoring, replicas, sync,
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.parallel import selected, side_by_side
 from tests.support.streams import Rig, run_with_restarts, scrambled
+from tests.support.target import check_deliveries, check_everything_sent
 from wakeline.functions.temporal import moment
 from wakeline.operators.batching import BATCH_KEY
 from wakeline.operators.typed_changes import live
@@ -21,6 +22,7 @@ from wakeline.streaming import load_jobs, log_jobs, monitor_jobs, replica_jobs,
 from wakeline.streaming.purchase_view import PurchaseViewJob
 from wakeline.streaming.sync import SyncJob
 from wakeline.streaming.tail import TailJob
+from wakeline.streaming.target_sync import TargetSyncJob
 
 START = datetime(2024, 3, 8)
 SCENARIOS = {}
@@ -38,6 +40,13 @@ def check_sync(rig):
     assert_same_rows(job.replicas.counts(), sync.sync_job_restart(rig.data))
 
 
+@scenario
+def check_target_sync(rig):
+    job = rig.run("change_log", lambda: TargetSyncJob(rig.table("sync_config"), rig.folder, max_bytes=500))
+    check_deliveries(job.standing().collect(), rig.data, 500)
+    check_everything_sent(job, rig.data)
+
+
 @scenario
 def check_purchase_view(rig):
     job = rig.run("change_log", lambda: PurchaseViewJob(rig.folder))
@@ -72,14 +81,14 @@ def check_row_loads_deliver_every_row_once(rig):
 
 @scenario
 def check_notices(rig):
-    notices = rig.run("change_log", lambda: load_jobs.NoticeJob(rig.table("sync_config"), rig.folder)).broker.read()
+    notices = rig.run("change_log", lambda: load_jobs.NoticeJob(rig.table("sync_config"), rig.folder)).notices.read()
     per_load = notices.groupBy("window_start", "db", "tbl", "topic", F.col("msg_value").cast("string")).max("last_seq")
     assert_same_rows(per_load, sync.sync_notifications(rig.data))
 
 
 @scenario
 def check_commit_batches(rig):
-    batches = rig.run("change_log", lambda: load_jobs.CommitBatchJob(rig.folder)).batches.read()
+    batches = rig.run("change_log", lambda: load_jobs.CommitBatchJob(rig.folder)).batches()
     expected = [(*row[:4], row[-1]) for row in loads.tumbling_batches(rig.data)]
     assert_same_rows(batches.select("window_start_ms", *BATCH_KEY, "rows.image"), expected, as_json=["image"])
 

@@ -52,8 +52,7 @@ def test_a_column_that_is_dropped_and_added_again_starts_empty(control, inbox, f
     with pytest.raises(LookupError):
         replicas.table("shop", "student")
 
-    replicas.rewrite()
-    files = folder.spark.read.parquet(f"{folder.path}/replicas/rows/table/batch=1/database=shop/table=pupil")
+    files = folder.spark.read.parquet(f"{folder.path}/replicas/rows/batch=1/database=shop/table=pupil")
     assert_same_rows(files.select("row_key", "cells.fee"), [("1", None), ("2", "new")])
 
 

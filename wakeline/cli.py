@@ -11,14 +11,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.location import Location
+from wakeline.operators.batching import MAX_BATCH_BYTES
 from wakeline.plans import all_plans
 from wakeline.plans.sync import open_sync, rebuild_replicas
 from wakeline.plans.tail import ZONE_OFFSET, open_tail
 from wakeline.session import build_session
 from wakeline.sinks.replicas import ReplicaSet
+from wakeline.sinks.topics import KafkaBroker
 from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.control import read_control_table
 from wakeline.streaming.job import StreamJob
+from wakeline.streaming.target_sync import TargetSyncJob
 
 # How a plan's parameter is given on the command line, by its annotation.
 _OPTION_FORMS = {
@@ -42,7 +45,13 @@ def _drive(job: StreamJob, stream: DataFrame, interval: str | None) -> None:
 
 
 def _sync(spark: SparkSession, options: Namespace) -> None:
-    _drive(*open_sync(spark, options.control, options.input, options.output, options.progress), options.follow)
+    places = (options.control, options.input, options.output, options.progress)
+    settings = {"control_format": options.control_format, "control_options": options.control_options}
+    if options.deliver is not None:
+        settings |= {"job_type": TargetSyncJob, "max_bytes": options.deliver}
+    if options.notify is not None:
+        settings["broker"] = KafkaBroker(options.notify)
+    _drive(*open_sync(spark, *places, retain_unlisted=not options.listed_only, **settings), options.follow)
 
 
 def _tail(spark: SparkSession, options: Namespace) -> None:
@@ -52,7 +61,8 @@ def _tail(spark: SparkSession, options: Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
-    fates = rebuild_replicas(spark, read_control_table(spark, options.control), options.archive, options.output)
+    control = read_control_table(spark, options.control, options.control_format, **options.control_options)
+    fates = rebuild_replicas(spark, control, options.archive, options.output)
     fates.groupBy("fate").count().orderBy("fate").show()
 
 
@@ -75,8 +85,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
         result.write.parquet(options.result)
 
 
+def _add_control_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--control", help="path of the control table, which lists the databases")
+    parser.add_argument("--control-format", default="parquet", help="its Spark format, such as csv or jdbc")
+    parser.add_argument("--control-options", type=json.loads, default={}, metavar="JSON", help="options of that format")
+
+
 def _add_stream_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="Parquet file, or growing folder of them")
+    parser.add_argument(
+        "--input", required=True, help="Parquet file or growing folder; for a sync also kafka://SERVERS/TOPIC"
+    )
     parser.add_argument("--output", required=True, help="folder for everything that the job writes")
     parser.add_argument("--progress", required=True, help="folder for the position from which a restart resumes")
     parser.add_argument(
@@ -104,7 +122,17 @@ def build_parser() -> ArgumentParser:
 
     sync = commands.add_parser("sync", help="keep a replica of every table in the listed databases")
     sync.set_defaults(action=_sync)
-    sync.add_argument("--control", required=True, help="Parquet control table that lists the databases")
+    sync.add_argument(
+        "--deliver",
+        nargs="?",
+        type=int,
+        const=MAX_BATCH_BYTES,
+        metavar="BYTES",
+        help="also write ordered statements and load requests of this size for a target",
+    )
+    sync.add_argument("--notify", metavar="SERVERS", help="also send the notices to this Kafka cluster")
+    sync.add_argument("--listed-only", action="store_true", help="store no other database's rows; none can join later")
+    _add_control_options(sync)
     _add_stream_options(sync)
 
     tail = commands.add_parser("tail", help="follow some tables from the latest position")
@@ -118,7 +146,7 @@ def build_parser() -> ArgumentParser:
 
     rebuild = commands.add_parser("rebuild", help="rebuild all replicas from archived log files")
     rebuild.set_defaults(action=_rebuild)
-    rebuild.add_argument("--control", required=True, help="Parquet control table that lists the databases")
+    _add_control_options(rebuild)
     rebuild.add_argument("--archive", required=True, help="folder of JSON-lines files")
     rebuild.add_argument("--output", required=True, help="folder for the replicas and the quarantine")
 

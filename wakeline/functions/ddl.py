@@ -18,6 +18,8 @@ CREATE_TABLE = (
 RENAME_TABLE = "ALTER TABLE %s RENAME %s"
 ALTER_COLUMN = "ALTER TABLE %s.%s %s COLUMN %s %s"
 DROP_COLUMN = "ALTER TABLE %s.%s DROP COLUMN %s"
+RENAME_COLUMN = "ALTER TABLE %s.%s RENAME COLUMN %s %s"
+DROP_TABLE = "DROP TABLE IF EXISTS %s.%s"
 
 _RENAME = r"(?i)\A\s*RENAME\s+TABLE\s+(?:[^\s.]*\.)?(\S+)\s+TO\s+\S+\s*\z"
 _ALTER = r"(?i)\A\s*ALTER\s+TABLE\s+\S+\s+(DROP|ADD|MODIFY|CHANGE)\s+COLUMN\s+(\S+)"
@@ -84,6 +86,11 @@ def classify(change_type: Column, ddl: Column, columns: Column, key_columns: Col
     return F.coalesce(recognised, verdict(F.lit("other"), no_subject))
 
 
+def new_column_name(ddl: Column) -> Column:
+    """The name that a CHANGE COLUMN statement gives its column."""
+    return F.regexp_extract(F.translate(ddl, "`", ""), rf"{_ALTER}\s+([^\s;]+)", 3)
+
+
 def create_statement(db: Column, tbl: Column, columns: Column, key_columns: Column) -> Column:
     declared = F.transform(
         keys_first(columns, key_columns), lambda column: F.concat_ws(" ", column["name"], target_type(column))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from functools import cached_property
 from typing import Any
@@ -52,12 +53,20 @@ class Location:
         """Names of the folder's direct children; none if it does not exist."""
         if not self.exists():
             return []
-        # A stream's folder holds thousands of batches, so the paths leave the JVM as one text: {first,second}.
-        children = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._handle))
-        if not len(children):
+        return self._relative(self._files.listStatus(self._handle), 1)
+
+    def subfolders(self, depth: int) -> list[str]:
+        """The relative paths of the ``name=value`` folders that lie ``depth`` levels down."""
+        pattern = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.path) + "/*=*" * depth
+        return self._relative(self._files.globStatus(Location(self.spark, pattern)._handle), depth)
+
+    def _relative(self, statuses: Any, depth: int) -> list[str]:
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        if not len(paths):
             return []
-        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(children)
-        return sorted(f",{listing[1:-1]}".split(f",{children[0].getParent().toString().rstrip('/')}/")[1:])
+        # A stream's folder holds thousands of batches, so the paths leave the JVM as one text: {first,second}.
+        listing = self._class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].toString().rsplit('/', depth)[0]}/")[1:])
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._handle)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from wakeline.workspace import materialize
 PROBED_VERSIONS_SETTING = "spark.wakeline.probedVersions"
 DEFAULT_PROBED_VERSIONS = 512
 
+AsOfLookup = Callable[[DataFrame], DataFrame]
+
 
 def merge_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add ``value`` from the version with the same keys and the highest ``seq`` below the event's.
@@ -35,16 +37,25 @@ def lookup_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], va
     are broadcast and the events are not shuffled at all, and a key with very many of them falls back to
     the sorted merge.
     """
+    return prepare_as_of(versions, keys, value)(events)
+
+
+def prepare_as_of(versions: DataFrame, keys: Sequence[str], value: str) -> AsOfLookup:
+    """:func:`lookup_as_of` as a function of the events, so that a stream measures the same versions only once."""
     versions = materialize(versions.select(*keys, "seq", "entry_no", value))
     per_key = versions.groupBy(*keys).agg(F.count("*").alias("depth"), F.sum(row_bytes()).alias("size"))
     depth, size = per_key.agg(F.zeroifnull(F.max("depth")), F.zeroifnull(F.sum("size"))).first()
-    if depth > int(events.sparkSession.conf.get(PROBED_VERSIONS_SETTING, str(DEFAULT_PROBED_VERSIONS))):
+    if depth > int(versions.sparkSession.conf.get(PROBED_VERSIONS_SETTING, str(DEFAULT_PROBED_VERSIONS))):
         last_entries = versions.groupBy(*keys, "seq").agg(F.max_by(value, "entry_no").alias(value))
-        return merge_as_of(events, last_entries, keys, value)
+        return lambda events: merge_as_of(events, last_entries, keys, value)
 
     until = F.lead("seq").over(Window.partitionBy(*keys).orderBy("seq", "entry_no"))
     spans = versions.withColumn("until", until).select(F.struct(*keys, "seq", "until", value).alias("_span"))
     span, seq = F.col("_span"), F.col("seq")
     covers = [span["seq"] < seq, span["until"].isNull() | (seq <= span["until"])]
-    joined = events.join(hint_by_size(spans, size), [F.col(key) == span[key] for key in keys] + covers, "left")
-    return joined.select(*events.columns, span[value].alias(value))
+
+    def look_up(events: DataFrame) -> DataFrame:
+        joined = events.join(hint_by_size(spans, size), [F.col(key) == span[key] for key in keys] + covers, "left")
+        return joined.select(*events.columns, span[value].alias(value))
+
+    return look_up

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.envelopes import ROW, SCHEMA, change_headers, decode_lines
-from wakeline.operators.sizing import lookup_side
+from wakeline.operators.schema_events import concerned_tables
+from wakeline.operators.sizing import hint_by_size, lookup_side
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -24,6 +26,12 @@ def listed_databases(control: DataFrame) -> DataFrame:
     return lookup_side(_member_counts(control).select("db"))
 
 
+def database_table(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """Like :func:`listed_databases`, for names that are at hand."""
+    table = pa.table({"db": pa.array(sorted(names), pa.string())})
+    return hint_by_size(spark.createDataFrame(table), table.nbytes)
+
+
 def only_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.join(listed, "db", "left_semi").select(*rows.columns)
 
@@ -42,14 +50,17 @@ def matches_any(name: Column, patterns: Sequence[str]) -> Column:
 
 
 def captured_lines(log: DataFrame, listed: DataFrame, patterns: Sequence[str], schema_events: bool) -> DataFrame:
-    """The distinct row changes, and schema events if wanted, whose source is listed and matches a pattern.
+    """The distinct row changes, and schema events if wanted, of tables that are listed and match a pattern.
 
-    A schema event that names no table may concern any of them, and is kept.
+    A schema event counts if any table that it changes does, whatever its source says. One that changes none goes by its
+    source, and is kept if that names no table. ``db`` and ``tbl`` in the result are those of the source.
     """
-    shapes = (ROW, SCHEMA) if schema_events else (ROW,)
-    is_wanted = F.col("tbl").isNull() | matches_any(F.col("tbl"), patterns)
-    lines = decode_lines(log).where(is_wanted & F.col("shape").isin(*shapes))
-    return only_listed(lines.select("seq", "db", "tbl", "shape", "op", "payload"), listed).dropDuplicates(["seq"])
+    lines = decode_lines(log).where(F.col("shape").isin(ROW, SCHEMA) if schema_events else F.col("shape") == ROW)
+    lines = concerned_tables(lines) if schema_events else lines.withColumn("concerned", F.struct("db", "tbl"))
+    name = F.col("concerned.tbl")
+    matching = lines.where(name.isNull() | matches_any(name, patterns))
+    wanted = matching.join(listed.toDF("listed"), F.col("concerned.db") == F.col("listed"), "left_semi")
+    return wanted.select("seq", "db", "tbl", "shape", "op", "payload").dropDuplicates(["seq"])
 
 
 def connector_lists(control: DataFrame) -> DataFrame:

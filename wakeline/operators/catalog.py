@@ -1,7 +1,7 @@
 """The target's catalog: what each table change does to it, and which table a name means at each position.
 
-A table is known by a ``table_id``, the position of its CREATE. Its rows are stored under that id, so a
-rename moves no data, and a name that is used again means a different table.
+A table is known by a ``table_id``, made from the position of its CREATE. Its rows are keyed by that id, so they
+follow it through renames, and a name that is used again means a different table.
 """
 
 from __future__ import annotations
@@ -76,6 +76,13 @@ def undone_drops(old_history: DataFrame, history: DataFrame) -> DataFrame:
     return drops.join(now, "table_id").where(~still_holds).select("db")
 
 
+def reshaped_tables(old_history: DataFrame, history: DataFrame) -> DataFrame:
+    """The tables of ``old_history`` that have since been renamed or have lost a column."""
+    shape = F.struct("table_id", "tbl", F.sort_array(F.map_entries("dropped_at"))).alias("shape")
+    before = catalog_tables(old_history)
+    return before.select("*", shape).join(catalog_tables(history).select(shape), "shape", "left_anti").drop("shape")
+
+
 def name_bindings(history: DataFrame) -> DataFrame:
     """What a name means from each position on: a ``binding`` of table id and key columns, or null."""
     is_new_name = F.col("role") == 0

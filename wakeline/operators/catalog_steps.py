@@ -77,7 +77,7 @@ def _new_table(change: dict) -> dict:
     columns = (_column(listed, change, listed["name"] in change["key_columns"]) for listed in change["columns"])
     return {
         "db": change["db"],
-        "table_id": f"{change['seq']}:{change['entry_no']}",
+        "table_id": f"{change['seq']}:{change['entry_no']}:{change['db']}",
         "columns": {column["name"]: column for column in columns},
         "dropped_at": {},
     }

@@ -54,16 +54,33 @@ def retractions(changes: DataFrame, key: str) -> DataFrame:
 def undo_writes(changes: DataFrame, key: str, moment: Column) -> DataFrame:
     """One write per key that takes back all changes from the first position committed at or after ``moment``.
 
-    The ``action`` is delete for a row that was not there, upsert for one whose ``before`` image is known,
-    and manual otherwise. Snapshot reads change nothing and need no undoing.
+    A key goes back to its last earlier write. Only if the log has none does the first undone change decide: the
+    ``action`` is then delete if that created the row, upsert if its ``before`` image is known, and manual otherwise.
     """
     position = changes.where(F.col("committed_at") >= moment).agg(F.min("seq")).scalar()
-    writes = distinct_writes(changes.where((F.col("seq") >= position) & (F.col("op") != "r")), key)
-    action = F.when(_creates_row(), "delete").when(F.col("prior_key").isNull(), "manual").otherwise("upsert")
-    restored = F.when(action == "upsert", F.col("prior_row")).alias("row")
-    undone = writes.select("db", key, "seq", action.alias("action"), restored)
-    first = latest_by(undone, ["db", key], F.bitwise_not("seq"), undone_writes=F.count("*"))
-    return first.select("db", key, "action", F.col("seq").alias("first_seq"), "undone_writes", "row.*")
+    writes = distinct_writes(changes, key).withColumn("is_undone", F.col("seq") >= position)
+    is_undone, is_read = F.col("is_undone"), F.col("op") == "r"
+
+    # A snapshot read changes nothing, so a row that is first seen in one was there before, as it was read.
+    guess = (
+        F.when(is_read, _undo("upsert", F.col("row")))
+        .when(_creates_row(), _undo("delete"))
+        .when(F.col("prior_key").isNull(), _undo("manual"))
+        .otherwise(_undo("upsert", F.col("prior_row")))
+    )
+    logged = F.when(F.col("is_delete"), _undo("delete")).otherwise(_undo("upsert", F.col("row")))
+    undone_seq = F.when(is_undone, F.col("seq"))
+    keys = writes.groupBy("db", key).agg(
+        F.coalesce(F.max_by(logged, F.when(~is_undone, F.col("seq"))), F.min_by(guess, undone_seq)).alias("undo"),
+        F.min(undone_seq).alias("first_seq"),
+        F.count(undone_seq).alias("undone_writes"),
+    )
+    undone = keys.where(F.col("undone_writes") > 0)
+    return undone.select("db", key, "undo.action", "first_seq", "undone_writes", "undo.row.*")
+
+
+def _undo(action: str, row: Column | None = None) -> Column:
+    return F.struct(F.lit(action).alias("action"), (F.lit(None) if row is None else row).alias("row"))
 
 
 def _creates_row() -> Column:

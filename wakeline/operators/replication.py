@@ -27,14 +27,21 @@ def bind_changes(changes: DataFrame, bindings: DataFrame) -> DataFrame:
 
     ``unapplied`` is no_table or no_key for a change that makes no write, and null otherwise.
     """
+    return key_changes(lookup_as_of(changes, bindings, ["db", "tbl"], "binding"))
+
+
+def key_changes(changes: DataFrame, given_key: Column | None = None) -> DataFrame:
+    """Like :func:`bind_changes`, for changes that have their ``binding``. ``given_key`` overrides the image's key."""
     binding = F.col("binding")
-    keyed = with_row_keys(lookup_as_of(changes, bindings, ["db", "tbl"], "binding"), "binding.key_columns")
+    keyed = with_row_keys(changes, "binding.key_columns")
+    if given_key is not None:
+        keyed = keyed.withColumn("row_key", F.coalesce(F.when(binding.isNotNull(), given_key), "row_key"))
     bound = {
         "table_id": binding["table_id"],
         "cells": F.when(F.col("row_key").isNotNull() & (F.col("op") != "d"), F.col("cells")),
         "unapplied": F.when(binding.isNull(), "no_table").when(F.col("row_key").isNull(), "no_key"),
     }
-    return keyed.withColumns(bound).drop("binding", "image", "image_json", "old_cells")
+    return keyed.withColumns(bound).drop("binding", "image", "image_json", "old_json", "old_cells")
 
 
 def bind_lines(lines: DataFrame, bindings: DataFrame) -> DataFrame:
@@ -66,11 +73,12 @@ def line_fates(bound: DataFrame, rows: DataFrame, tables: DataFrame) -> DataFram
     return fates.unionByName(others, allowMissingColumns=True)
 
 
-def replica_writes(bound: DataFrame) -> DataFrame:
+def replica_writes(bound: DataFrame, *carried: str) -> DataFrame:
     """The writes of distinct bound changes, as replica rows that :func:`fold_rows` can merge."""
     is_delete = F.col("is_delete")
-    return as_writes(bound, "table_id", "cells").select(
+    return as_writes(bound, "table_id", "cells", *carried).select(
         *REPLICA_KEY,
+        *carried,
         "db",
         "seq",
         "is_delete",
@@ -86,8 +94,11 @@ def fold_rows(rows: DataFrame) -> DataFrame:
 
 
 def conform_rows(rows: DataFrame, tables: DataFrame) -> DataFrame:
-    """File rows under their table's current name, and erase the values of columns dropped since."""
-    named = rows.join(lookup_side(tables.select("table_id", "tbl", "dropped_at")), "table_id")
+    """Give rows their table's current name, and erase the values of columns dropped since.
+
+    ``tables`` has ``table_id``, ``tbl`` and ``dropped_at``, and is ready to be joined.
+    """
+    named = rows.join(tables, "table_id")
 
     def survives(name: Column, _: Column) -> Column:
         return F.coalesce(F.col("dropped_at")[name] < F.col("seq"), F.lit(True))
@@ -136,6 +147,23 @@ def replica_counts(rows: DataFrame, tables: DataFrame) -> DataFrame:
     return named.drop("table_id").fillna(0, ["live_rows", "upserts", "deletes"])
 
 
+def replica_contents(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The column names of every table, and the number of its live rows, their values and those values' bytes."""
+    values = F.array_compact(F.transform("columns", _cell_of))
+    measures = live_with_columns(rows, tables).groupBy("table_id").agg(
+        F.count("*").alias("live_rows"),
+        F.sum(F.size(values)).alias("value_count"),
+        F.sum(F.octet_length(F.array_join(values, ""))).alias("text_bytes"),
+        F.max("seq").alias("last_seq"),
+    )
+    named = tables.select(
+        "table_id", "db", "tbl", F.array_join(F.sort_array("columns.name"), ",").alias("column_names")
+    )
+    return named.join(measures, "table_id", "left").drop("table_id").fillna(
+        0, ["live_rows", "value_count", "text_bytes"]
+    )
+
+
 def converted_cell(column: Column) -> Column:
     """A row's value taken through the type it was written under and through every later type, in order.
 

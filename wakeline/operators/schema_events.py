@@ -58,6 +58,13 @@ def _with_history(lines: DataFrame) -> DataFrame:
     return with_pinned(with_document(lines, "history", record), **_history_parts()).drop("history")
 
 
+def concerned_tables(lines: DataFrame) -> DataFrame:
+    """Each decoded line once per ``concerned`` table: those of its table changes, or else that of its source."""
+    changed = F.transform("changes", lambda change: F.struct(change["db"].alias("db"), change["tbl"].alias("tbl")))
+    tables = F.when(F.size("changes") > 0, changed).otherwise(F.array(F.struct("db", "tbl")))
+    return _with_history(lines).select(*lines.columns, F.explode(tables).alias("concerned"))
+
+
 def schema_entries(log: DataFrame) -> DataFrame:
     """One row per distinct table change, and one with ``entry_no`` 0 for each schema event that has none."""
     candidates = log.where(may_hold_string(F.col("payload"), "historyRecord"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions import ddl
+from wakeline.functions.binding import with_pinned
 from wakeline.functions.column_types import signature, target_type
 from wakeline.operators.as_of import lookup_as_of, merge_as_of
 from wakeline.operators.catalog import catalog_history, catalog_tables
@@ -76,8 +77,8 @@ def column_differences(changes: DataFrame) -> DataFrame:
     )
 
 
-def rename_lineage(row_changes: DataFrame, changes: DataFrame) -> DataFrame:
-    """Credit distinct row changes to the name that their table has after all later renames."""
+def with_final_names(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add ``final_tbl``, the name that each row's table has after all later renames, and the number of ``renames``."""
     # Flipping the positions turns "the first later rename" into "the last earlier one", an as-of join.
     backwards = {"seq": F.bitwise_not("seq"), "entry_no": -F.col("entry_no")}
     renames = _renames(changes).select(*_TABLE, "subject", "seq", "entry_no").withColumns(backwards)
@@ -85,13 +86,16 @@ def rename_lineage(row_changes: DataFrame, changes: DataFrame) -> DataFrame:
     links = _with_previous(renames, renames.select("node.*", F.col("node").alias("next")), "next")
     ends = follow_chains(links.withColumns({"weight": F.lit(1), "label": F.col("tbl")}))
     outcomes = ends.select("node.*", F.struct("label", "weight").alias("outcome"))
-    logged = row_changes.select(*_TABLE, F.col("seq").alias("position"), backwards["seq"].alias("seq"))
-    traced = lookup_as_of(logged, outcomes, _TABLE, "outcome")
-    return traced.groupBy(
-        *_TABLE,
-        F.coalesce("outcome.label", "tbl").alias("final_tbl"),
-        F.zeroifnull("outcome.weight").alias("renames"),
-    ).agg(F.count("*").alias("row_changes"), F.min("position").alias("first_seq"), F.max("position").alias("last_seq"))
+    traced = lookup_as_of(rows.withColumn("seq", backwards["seq"]), outcomes, _TABLE, "outcome")
+    final = {"final_tbl": F.coalesce("outcome.label", "tbl"), "renames": F.zeroifnull("outcome.weight")}
+    return traced.withColumns({"seq": backwards["seq"], **final}).drop("outcome")
+
+
+def rename_lineage(row_changes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Credit distinct row changes to the name that their table has after all later renames."""
+    return with_final_names(row_changes, changes).groupBy(*_TABLE, "final_tbl", "renames").agg(
+        F.count("*").alias("row_changes"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
 
 
 def member_drift(changes: DataFrame) -> DataFrame:
@@ -131,11 +135,10 @@ def _usual_signatures(peers: DataFrame) -> DataFrame:
     )
 
 
-def _source_and_target(changes: DataFrame) -> DataFrame:
+def _source_and_target(changes: DataFrame, history: DataFrame) -> DataFrame:
     """Each table's ``source`` columns and ``key_columns``, and its ``target`` columns; null where it is missing."""
-    changes = materialize(changes.drop("ddl"))
     source = current_tables(changes).select(*_TABLE, "key_columns", F.col("columns").alias("source"))
-    target = catalog_tables(catalog_history(changes)).select(*_TABLE, F.col("columns").alias("target"))
+    target = catalog_tables(history).select(*_TABLE, "table_id", F.col("columns").alias("target"))
     return source.join(target, _TABLE, "full")
 
 
@@ -148,13 +151,53 @@ def one_sided_columns(changes: DataFrame) -> DataFrame:
         return F.transform(names, lambda name: F.struct(name.alias("column_name"), *origin))
 
     findings = F.concat(only_in("source", "target"), only_in("target", "source"))
-    return _source_and_target(changes).select(*_TABLE, F.inline(findings))
+    changes = materialize(changes.drop("ddl"))
+    return _source_and_target(changes, catalog_history(changes)).select(*_TABLE, F.inline(findings))
+
+
+def _column_renames(changes: DataFrame, history: DataFrame) -> DataFrame:
+    """Per ``table_id``, its ``renames`` in log order, each with the ``old`` and the ``new`` name of a column."""
+    named = changes.where(F.col("kind") == "change").select(
+        "seq", "entry_no", ddl.new_column_name(F.col("ddl")).alias("new")
+    )
+    rename = F.struct("seq", "entry_no", F.col("subject").alias("old"), "new")
+    return history.join(named, ["seq", "entry_no"]).groupBy("table_id").agg(
+        F.sort_array(F.collect_list(rename)).alias("renames")
+    )
+
+
+def _with_source_names(target: Column) -> Column:
+    """The target's columns under the names that the source now has for them, each with its own as ``held_as``.
+
+    A column is taken for renamed only if its old name has left the source and its new one is free in the target.
+    """
+
+    def last_name(column: Column) -> Column:
+        def follow(name: Column, rename: Column) -> Column:
+            return F.when(
+                (rename["old"] == name) & (rename["seq"] > column["types"][0]["seq"]), rename["new"]
+            ).otherwise(name)
+
+        return F.aggregate(F.coalesce("renames", F.array()), column["name"], follow)
+
+    def wanted(column: Column) -> Column:
+        return F.when(~F.array_contains("source.name", column["name"]), last_name(column))
+
+    def renamed(column: Column, index: Column) -> Column:
+        name = wanted(column)
+        is_free = F.array_contains("source.name", name) & ~F.array_contains(target["name"], name)
+        is_first = F.array_position(F.transform(target, wanted), name) == index + 1
+        new_name = F.when(is_free & is_first, name).otherwise(column["name"])
+        return column.withField("held_as", column["name"]).withField("name", new_name)
+
+    return F.transform(target, renamed)
 
 
 def repair_statements(changes: DataFrame) -> DataFrame:
     """Numbered statements that give each target table the columns and types that its source has now.
 
-    A missing table is created if it has a usable key. Tables and key columns that only the target has stay.
+    A missing table is created if it has a usable key. Tables and key columns that only the target has stay. A column
+    that the source has renamed is renamed, so that it keeps its values.
     """
     db, tbl, source, target, key_columns = map(F.col, ("db", "tbl", "source", "target", "key_columns"))
 
@@ -173,8 +216,18 @@ def repair_statements(changes: DataFrame) -> DataFrame:
         is_gone = ~column["is_key"] & ~F.array_contains(source["name"], column["name"])
         return F.when(is_gone, step("drop", column["name"], ddl.drop_statement(db, tbl, column["name"])))
 
+    def rename(column: Column) -> Column:
+        statement = F.format_string(ddl.RENAME_COLUMN, db, tbl, column["held_as"], column["name"])
+        return F.when(column["held_as"] != column["name"], step("rename", column["name"], statement))
+
     create = step("create", F.lit(None).cast("string"), ddl.create_statement(db, tbl, source, key_columns))
-    alterations = F.array_compact(F.concat(F.transform(source, follow), F.transform(target, retire)))
+    alterations = F.array_compact(
+        F.concat(F.transform(target, rename), F.transform(source, follow), F.transform(target, retire))
+    )
     steps = F.when(target.isNotNull(), alterations).when(ddl.has_usable_key(source, key_columns), F.array(create))
-    numbered = _source_and_target(changes).select(*_TABLE, F.posexplode(steps).alias("index", "step"))
+    changes = materialize(changes)
+    history = materialize(catalog_history(changes))
+    tables = _source_and_target(changes, history).join(_column_renames(changes, history), "table_id", "left")
+    tables = with_pinned(tables.withColumnRenamed("target", "held"), target=_with_source_names(F.col("held")))
+    numbered = tables.select(*_TABLE, F.posexplode(steps).alias("index", "step"))
     return numbered.select(*_TABLE, (F.col("index") + 1).alias("step_no"), "step.*")

@@ -128,27 +128,38 @@ def backfill(databases: DataFrame, snapshot: DataFrame, changes: DataFrame, key:
     return overlay(rows, writes.where(F.col("start").isNull() | (F.col("seq") > F.col("start"))), key)
 
 
-def merge_outcome(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The state after merging, and each key's ``merge_action``: kept, inserted, updated or deleted.
+def last_writes(changes: DataFrame, key: str) -> DataFrame:
+    """The state that the changes alone give."""
+    return fold_state(as_state(typed_writes(changes, key), key), key)
 
-    A write wins only from a strictly higher position, so merging the same changes again keeps every row.
+
+def blank_tombstones(outcome: DataFrame, key: str) -> DataFrame:
+    values = outcome.drop("db", key, "last_seq", "is_deleted", "merge_action").columns
+    return outcome.withColumns({name: F.when(~F.col("is_deleted"), F.col(name)) for name in values})
+
+
+def merge_outcome(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """For each key of the state ``incoming``, what stands after merging, and its ``merge_action``.
+
+    That is kept, inserted, updated or deleted. A write wins only from a strictly higher position, so merging the same
+    changes again keeps every row.
     """
-    values = value_columns(changes, key)
-    version = F.struct("last_seq", "is_deleted", *values)
-    incoming = fold_state(as_state(typed_writes(changes, key), key), key).select("db", key, version.alias("new"))
-    pairs = stored.select("db", key, version.alias("old")).join(incoming, ["db", key], "full")
-    old, new = F.col("old"), F.col("new")
-    stands = new.isNull() | (old.isNotNull() & (new["last_seq"] <= old["last_seq"]))
+    values = incoming.drop("db", key, "last_seq", "is_deleted").columns
+    version, old, new = F.struct("last_seq", "is_deleted", *values), F.col("old"), F.col("new")
+    pairs = incoming.select("db", key, version.alias("new"))
+    pairs = pairs.join(stored.select("db", key, version.alias("old")), ["db", key], "left")
+    stands = old.isNotNull() & (new["last_seq"] <= old["last_seq"])
     action = (
         F.when(stands, "kept")
         .when(new["is_deleted"], "deleted")
         .when(~old["is_deleted"], "updated")
         .otherwise("inserted")
     )
-    winner = F.col("winner")
     decided = pairs.select("db", key, F.when(stands, old).otherwise(new).alias("winner"), action.alias("merge_action"))
-    shown = (F.when(~winner["is_deleted"], winner[name]).alias(name) for name in values)
-    return decided.select("db", key, "winner.last_seq", "winner.is_deleted", "merge_action", *shown)
+    shown = (F.col("winner")[name].alias(name) for name in values)
+    return blank_tombstones(
+        decided.select("db", key, "winner.last_seq", "winner.is_deleted", "merge_action", *shown), key
+    )
 
 
 def with_purge_flag(replica: DataFrame, changes: DataFrame, key: str, cutoff: Column) -> DataFrame:

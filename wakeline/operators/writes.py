@@ -77,6 +77,18 @@ def as_writes(changes: DataFrame, *carried: Column | str, distinct: bool = False
     return kept.withColumn("of_old_key", F.explode(sides)).withColumns(written).drop("old_row_key", "of_old_key", "op")
 
 
+def counted_last_writes(writes: DataFrame) -> DataFrame:
+    """Each key's last write and its ``write_count``, in which repeats count once.
+
+    Only keys and positions are shuffled to find the repeats. The counts then join the writes as rows without a
+    position, so the wide rows cross a single shuffle, already reduced to one per key and task.
+    """
+    writes = materialize(writes)
+    counts = writes.select(*WRITE_KEY, "seq").distinct().select(*WRITE_KEY, F.lit(1).alias("write_count"))
+    both = writes.unionByName(counts, allowMissingColumns=True)
+    return latest_by(both, WRITE_KEY, "seq", write_count=F.count("write_count"))
+
+
 def live_rows(writes: DataFrame) -> DataFrame:
     """The last write of every key for which that is an upsert."""
     return latest_by(writes, WRITE_KEY, "seq").where(~F.col("is_delete")).drop("is_delete")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.temporal import floor_time, moment
 from wakeline.operators import batching, spool
+from wakeline.operators.batching import MAX_BATCH_BYTES
 from wakeline.operators.capture import listed_databases, only_listed
 from wakeline.operators.envelopes import change_headers, row_changes
 from wakeline.operators.images import typed_fields
@@ -18,7 +19,6 @@ from wakeline.sources.tables import INVOICE_KEY, read_log, read_table, stream_lo
 from wakeline.streaming.load_jobs import CommitBatchJob
 from wakeline.workspace import materialize, output_location
 
-MAX_BATCH_BYTES = 65_536
 REPLAYED_FIELDS = {"state": "string", "remark": "string", "total": "decimal(14,4)"}
 TEST_FROM = datetime(2024, 3, 12)
 
@@ -30,7 +30,7 @@ def _spool_and_attempts(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def tumbling_batches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the log into one-second batches by commit time, so that a replay gives the same batches."""
     job = CommitBatchJob(output_location(spark, output, "commit-batches")).run(stream_log(spark, data_dir))
-    return job.batches.read().select(
+    return job.batches().select(
         "window_start_ms",
         *batching.BATCH_KEY,
         F.size("rows").cast("bigint").alias("row_count"),
@@ -53,8 +53,8 @@ def size_bounded_batches(
     """Store a backlog as ordered chunks of limited size, so that a busy table never makes one huge request."""
     size, chunk = F.octet_length("payload").cast("bigint").alias("size"), ["db", "tbl", "chunk_no"]
     changes = change_headers(read_log(spark, data_dir)).select("seq", "db", "tbl", "payload", size)
-    chunked = batching.in_size_chunks(changes, ["db", "tbl"], max_bytes).sortWithinPartitions(*chunk, "seq")
-    stored = BatchFolder(output_location(spark, output, "chunks")).publish(chunked)
+    chunked = batching.in_size_chunks(changes, ["db", "tbl"], max_bytes).repartition(*chunk)
+    stored = BatchFolder(output_location(spark, output, "chunks")).publish(chunked.sortWithinPartitions(*chunk, "seq"))
     return batching.extents(stored, chunk, row_count=F.count("*"), byte_count=F.sum("size"))
 
 

@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from wakeline.operators import audits
 from wakeline.operators.capture import listed_databases, only_listed
 from wakeline.operators.images import field, typed_fields
-from wakeline.operators.ordered import latest_by
 from wakeline.operators.relations import Link, inserts_with_parent, orphans
-from wakeline.operators.writes import WRITE_KEY, as_writes, keyed_changes, live_rows, rows_without_definition
+from wakeline.operators.writes import (
+    WRITE_KEY,
+    as_writes,
+    counted_last_writes,
+    keyed_changes,
+    live_rows,
+    rows_without_definition,
+)
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sources.tables import read_log, read_table, stream_log
 from wakeline.streaming.purchase_view import PurchaseViewJob
@@ -40,8 +46,8 @@ def replica_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compact the log of all tables to the last write per primary key, keeping deletes as tombstones."""
-    writes = as_writes(keyed_changes(read_log(spark, data_dir)), F.col("image_json").alias("image"), distinct=True)
-    compacted = latest_by(writes, WRITE_KEY, "seq", write_count=F.count("*")).select(
+    writes = as_writes(keyed_changes(read_log(spark, data_dir)), F.col("image_json").alias("image"))
+    compacted = counted_last_writes(writes).select(
         *WRITE_KEY,
         F.col("seq").alias("last_seq"),
         F.col("is_delete").alias("is_deleted"),

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.location import Location
+from wakeline.operators.batching import MAX_BATCH_BYTES
 from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
 from wakeline.operators.catalog import catalog_history, catalog_tables, name_bindings
 from wakeline.operators.envelopes import decode_lines, row_changes
 from wakeline.operators.images import with_images
+from wakeline.operators.messages import as_log
 from wakeline.operators.replication import bind_changes, bind_lines, fold_rows, line_fates, replica_writes
 from wakeline.operators.schema_events import table_changes
 from wakeline.sinks.folders import BatchFolder
@@ -17,18 +22,37 @@ from wakeline.sinks.replicas import ReplicaSet
 from wakeline.sinks.typed_tables import TypedTables
 from wakeline.sources.archive import read_archive, write_archive
 from wakeline.sources.control import read_control_table
+from wakeline.sources.kafka import stream_topic, topic_address
 from wakeline.sources.replay import even_cuts, replay
-from wakeline.sources.tables import read_log, read_table, stream_for_decoding, stream_log, table_path
+from wakeline.sources.tables import read_log, read_table, stream_files, stream_log, table_path
 from wakeline.streaming.load_jobs import NoticeJob, RowLoadJob
 from wakeline.streaming.log_jobs import StatementJob
 from wakeline.streaming.sync import SyncJob
+from wakeline.streaming.target_sync import TargetSyncJob
 from wakeline.workspace import materialize, output_location
 
 
-def open_sync(spark: SparkSession, control: str, source: str, output: str, progress: str) -> tuple[SyncJob, DataFrame]:
-    """A sync of the log files in ``source`` into ``output`` that resumes from ``progress``, and its stream."""
-    job = SyncJob(read_control_table(spark, control), Location(spark, output), Location(spark, progress))
-    return job, stream_for_decoding(spark, source, "change_log")
+def open_sync(
+    spark: SparkSession,
+    control: str | None,
+    source: str,
+    output: str,
+    progress: str,
+    *,
+    control_format: str = "parquet",
+    control_options: Mapping[str, str] | None = None,
+    job_type: type[SyncJob] = SyncJob,
+    **job_options: Any,
+) -> tuple[SyncJob, DataFrame]:
+    """A sync into ``output`` that resumes from ``progress``, and its stream.
+
+    The control table is at the path ``control``, or wherever the options of its format say, as for ``jdbc``.
+    ``source`` is a file or folder of the raw log, or a topic as ``kafka://SERVERS/TOPIC``.
+    """
+    members = read_control_table(spark, control, control_format, **(control_options or {}))
+    job = job_type(members, Location(spark, output), Location(spark, progress), **job_options)
+    topic = topic_address(source)
+    return job, as_log(stream_topic(spark, *topic)) if topic else stream_files(spark, source, "change_log")
 
 
 def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, output: str) -> DataFrame:
@@ -55,6 +79,21 @@ def sync_job(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     return job.run(stream).replicas.cells()
 
 
+def sync_to_target(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Drive a target from the raw log with ordered statements and size-bounded loads of the winning writes.
+
+    Returns what was delivered: one row per statement, and one per key for the last row sent.
+    """
+    control, log = table_path(data_dir, "sync_config"), table_path(data_dir, "change_log")
+    folder = output_location(spark, output, "target-sync").path
+    job, stream = open_sync(
+        spark, control, log, folder, f"{folder}/progress", job_type=TargetSyncJob, max_bytes=max_bytes
+    )
+    return job.run(stream).standing()
+
+
 def sync_job_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Recovery drill: stop the sync midway, make it fail before saving progress, and resume it.
 
@@ -72,7 +111,7 @@ def sync_job_restart(spark: SparkSession, data_dir: str, output: str | None = No
 def sync_row_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw log into one bulk-load request per second, merge type and listed table."""
     job = RowLoadJob(read_table(spark, data_dir, "sync_config"), output_location(spark, output, "row-loads"))
-    requests = job.run(stream_log(spark, data_dir)).whole_requests()
+    requests = job.run(stream_log(spark, data_dir)).requests.read()
     return requests.select(
         "window_start", "merge_type", "db", "tbl", "row_count", "first_seq", "last_seq", "path", "body", "load_label"
     )
@@ -87,9 +126,9 @@ def sync_schema_statements(spark: SparkSession, data_dir: str, output: str | Non
 def sync_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the raw log and announce every second's load of a table, so that downstream jobs can refresh."""
     job = NoticeJob(read_table(spark, data_dir, "sync_config"), output_location(spark, output, "notices"))
-    notices = job.run(stream_log(spark, data_dir)).broker.read()
+    notices = job.run(stream_log(spark, data_dir)).notices.read()
     message = F.col("msg_value").cast("string").alias("message")
-    return notices.groupBy("window_start", "db", "tbl", "topic", message).agg(F.max("last_seq").alias("last_seq"))
+    return notices.select("window_start", "db", "tbl", "topic", message, "last_seq")
 
 
 def sync_rebuild_from_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

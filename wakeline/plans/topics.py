@@ -13,7 +13,7 @@ from wakeline.operators.capture import listed_databases, with_listed_flag
 from wakeline.operators.messages import DEFAULT_TOPIC, consumer_lag
 from wakeline.operators.typed_changes import typed_writes
 from wakeline.sources.replay import even_cuts, replay
-from wakeline.sources.tables import INVOICE_KEY, read_table, stream_for_decoding, stream_table, table_path
+from wakeline.sources.tables import INVOICE_KEY, read_table, stream_files, stream_table, table_path
 from wakeline.streaming import topic_jobs
 from wakeline.workspace import output_location
 
@@ -27,7 +27,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _change_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_for_decoding(spark, table_path(data_dir, "topic_messages"), "topic_messages")
+    return stream_files(spark, table_path(data_dir, "topic_messages"), "topic_messages")
 
 
 def topic_string_source(

@@ -6,7 +6,7 @@ visible, a repeated one is skipped, and any Spark reader can open the folder as
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -27,15 +27,28 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z"), name).otherwise(F.concat(F.lit("~"), F.md5(name)))
 
 
-def with_table_folders(rows: DataFrame, order: str) -> DataFrame:
-    """Add the ``TABLE_FOLDERS`` of ``db`` and ``tbl``, and deal the rows out evenly for writing.
+def table_folders() -> dict[str, Column]:
+    """The ``TABLE_FOLDERS`` of ``db`` and ``tbl``."""
+    return dict(zip(TABLE_FOLDERS, (folder_name(F.col("db")), folder_name(F.col("tbl")))))
+
+
+def dealt_evenly(rows: DataFrame, *order: str) -> DataFrame:
+    """Deal rows out for writing, in ranges of their folders and a last column: a small folder then gets one file.
 
-    A small table gets one file, and a large one is cut into ranges of ``order``. The number of tasks is
-    stated, as adaptive execution goes by bytes alone and would leave hundreds of small folders to one task.
+    The number of tasks is stated, as adaptive execution goes by bytes alone and would leave hundreds of small
+    folders to one task.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folders = dict(zip(TABLE_FOLDERS, (folder_name(F.col("db")), folder_name(F.col("tbl")))))
-    return rows.repartitionByRange(tasks, "db", "tbl", order).withColumns(folders)
+    return rows.repartitionByRange(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order)
+
+
+def with_table_folders(rows: DataFrame, order: str) -> DataFrame:
+    """Add the ``TABLE_FOLDERS``. A large table is cut into ranges of ``order``."""
+    return dealt_evenly(rows, "db", "tbl", order).withColumns(table_folders())
+
+
+def distinct_names(rows: DataFrame, name: Column | str) -> list[str]:
+    """The sorted names of the folders or databases that rows belong to. They are as many as a listing would give."""
+    return sorted(rows.select(name).toDF("name").dropna().distinct().toArrow()["name"].to_pylist())
 
 
 def _batch_ids(folder: Location) -> list[int]:
@@ -43,10 +56,20 @@ def _batch_ids(folder: Location) -> list[int]:
 
 
 class BatchFolder:
-    """Numbered batches: the micro-batches of a stream, or the successive results of a batch job."""
+    """Numbered batches: the micro-batches of a stream, or the successive results of a batch job.
+
+    Name a column as ``dealt_by`` if ``partition_by`` makes many folders, so that not every task writes to each.
+    """
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    def __init__(
+        self,
+        location: Location,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        dealt_by: str | None = None,
+    ):
         self.location = location
+        self._dealt_by = dealt_by
         self._partition_by = tuple(partition_by)
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
@@ -64,13 +87,17 @@ class BatchFolder:
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as this batch, unless it is stored already."""
+    def write(self, rows: DataFrame, batch_id: int, describe: Callable[[Location], None] | None = None) -> None:
+        """Store ``rows`` as this batch, unless it is stored already. ``describe`` may add notes before it appears."""
         if self.has(batch_id):
             return
+        if self._dealt_by is not None:
+            rows = dealt_evenly(rows, *self._partition_by, self._dealt_by)
         draft = self.location.draft()
         rows.write.save(draft.path, self._format, partitionBy=list(self._partition_by), **self._options)
         draft.write_note("schema", rows.schema.jsonValue())
+        if describe is not None:
+            describe(draft)
         draft.publish_as(self.batch(batch_id))
         self._schemas[batch_id] = rows.schema
 
@@ -79,9 +106,14 @@ class BatchFolder:
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
         if not batch_ids:
             raise FileNotFoundError(f"nothing has been written to {self.location.path}")
-        newest = max(batch_ids)
+        return self._load([self.batch(batch_id).path for batch_id in batch_ids], max(batch_ids))
+
+    def read_subfolders(self, subfolders: Mapping[str, int], newest: int) -> DataFrame:
+        """Subfolders, each from the batch given for it, with the schema of batch ``newest``."""
+        return self._load([f"{self.batch(batch_id).path}/{name}" for name, batch_id in subfolders.items()], newest)
+
+    def _load(self, paths: list[str], newest: int) -> DataFrame:
         schema = self._schemas.get(newest) or StructType.fromJson(self.batch(newest).read_note("schema"))
-        paths = [self.batch(batch_id).path for batch_id in batch_ids]
         rows = self.location.spark.read.load(paths, self._format, schema, basePath=self.location.path, **self._options)
         return rows.drop("batch")
 

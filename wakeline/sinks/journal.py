@@ -37,12 +37,18 @@ class Journal(BatchFolder):
     the work follows how late rows arrive and not how long the log is.
     """
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = (), identity: Sequence[str] = ("seq",)):
-        super().__init__(location, partition_by)
+    def __init__(
+        self,
+        location: Location,
+        partition_by: Sequence[str] = (),
+        identity: Sequence[str] = ("seq",),
+        dealt_by: str | None = None,
+    ):
+        super().__init__(location, partition_by, dealt_by=dealt_by)
         self._identity = list(identity)
         self._spans: dict[int, Span] = {}
 
-    def _span(self, batch_id: int) -> Span:
+    def span(self, batch_id: int) -> Span:
         """The positions in a stored batch, measured the first time they are needed."""
         if batch_id not in self._spans:
             note = self.batch(batch_id).read_note("span")
@@ -57,7 +63,7 @@ class Journal(BatchFolder):
 
     def stored_before(self, batch_id: int, span: Span) -> DataFrame | None:
         """Rows of earlier batches within ``span``; None if no such batch reaches into it."""
-        overlapping = [stored for stored in self.ids_before(batch_id) if self._span(stored).overlaps(span)]
+        overlapping = [stored for stored in self.ids_before(batch_id) if self.span(stored).overlaps(span)]
         return self.read(overlapping).where(F.col("seq").between(*span)) if overlapping else None
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -66,8 +72,14 @@ class Journal(BatchFolder):
         if not self.ids_before(batch_id):
             return rows
         rows = materialize(rows)
-        stored = self.stored_before(batch_id, Span.of(rows))
-        return rows if stored is None else rows.join(stored, self._identity, "left_anti").select(*rows.columns)
+        low, high, *folders = rows.agg(F.min("seq"), F.max("seq"), *map(F.collect_set, self._partition_by)).first()
+        stored = None if low is None else self.stored_before(batch_id, Span(low, high))
+        if stored is None:
+            return rows
+        # A copy is filed like its original, so no other folders are opened.
+        for name, values in zip(self._partition_by, folders):
+            stored = stored.where(F.col(name).isin(values))
+        return rows.join(stored, self._identity, "left_anti").select(*rows.columns)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the unseen rows and return them. Repeating a batch returns the same rows again."""

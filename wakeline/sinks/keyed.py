@@ -2,138 +2,177 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import look_up
 from wakeline.location import Location
-from wakeline.operators.sizing import lookup_side
-from wakeline.sinks.folders import BatchFolder
+from wakeline.sinks.folders import TABLE_FOLDERS, BatchFolder, dealt_evenly, distinct_names, folder_name
+from wakeline.workspace import materialize
 
 DEFAULT_BUCKETS = 10
 
-# The table is rewritten once its pending changes reach this share of its size, or this many batches.
-REWRITE_SHARE = 0.5
-MAX_PENDING_BATCHES = 200
+# A folder is cut into more parts once one of them has grown beyond this. It changes where rows lie, and nothing else.
+PART_BYTES_SETTING = "spark.wakeline.partBytes"
+DEFAULT_PART_BYTES = 128 * 1024 * 1024
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is spread over folders: ``arrange`` adds the ``folders`` columns to its rows as of a batch."""
+    """Where a row lies: in the nested ``folders`` that its key gives, and there in a part by the hash of ``spread``."""
 
-    folders: Sequence[str] = ()
-    arrange: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
+    spread: Sequence[str]
+    folders: Mapping[str, Column] = field(default_factory=dict)
 
 
 def hash_buckets(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Layout:
-    """One folder per hash bucket of the key. Every task writes to each, so buckets do not limit parallelism."""
     if buckets < 1:
         raise ValueError(f"a table needs at least one bucket, got {buckets}")
-    return Layout(["bucket"], lambda rows, _: rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets))))
+    return Layout(keys, {"bucket": F.pmod(F.xxhash64(*keys), F.lit(buckets))})
+
+
+def by_database(*spread: str) -> Layout:
+    return Layout(spread, {TABLE_FOLDERS[0]: folder_name(F.col("db"))})
+
+
+def _folder_of(part: str) -> str:
+    return part.rpartition("/")[0]
 
 
 class KeyedTable:
     """A table with one row per key, into which batches are merged.
 
-    ``fold`` reduces any rows to one per key, and must give the same result however they were grouped
-    before; "the highest position wins" and sums both do. A merge stores only the folded batch, so it costs
-    what the batch costs, and reading folds the pending batches into the last full copy. Once those have
-    grown to a share of the table, the next merge writes a new full copy instead.
+    ``fold`` reduces any rows to one per key, and must give the same result however they were grouped before; "the
+    highest position wins" and sums both do. A merge writes a new copy of each part that its keys fall in, as
+    ``batch=N/FOLDER/part=P``, and reads and writes no other. So the newest copy of a part always holds its current
+    rows, for any Parquet reader, and a key costs one part however large the table is. A note in each batch says where
+    the newest copies are.
     """
 
-    def __init__(self, location: Location, fold: Transform, layout: Layout = Layout()):
+    def __init__(self, location: Location, fold: Transform, layout: Layout):
         self._fold = fold
         self._layout = layout
-        self._copies = BatchFolder(location / "table", layout.folders)
-        self._changes = BatchFolder(location / "changes")
+        self._placement = [*layout.folders, "part"]
+        self._batches = BatchFolder(location, self._placement)
 
     def last_batch_id(self) -> int | None:
         """The last batch merged; None while the table does not exist."""
-        return max(self._copies.batch_ids() + self._changes.batch_ids(), default=None)
+        return max(self._batches.batch_ids(), default=None)
 
     def next_batch_id(self) -> int:
-        last = self.last_batch_id()
-        return 0 if last is None else last + 1
+        return self._batches.next_batch_id()
 
     def _is_merged(self, batch_id: int) -> bool:
         last = self.last_batch_id()
         return last is not None and batch_id <= last
 
-    def _parts(self, as_of: int | None = None) -> tuple[int, list[int]]:
-        """The batch of the last full copy, and the batches pending since."""
-        copies = [batch_id for batch_id in self._copies.batch_ids() if as_of is None or batch_id <= as_of]
-        if not copies:
-            raise FileNotFoundError(f"nothing has been written to {self._copies.location.path}")
-        later = [batch_id for batch_id in self._changes.batch_ids() if batch_id > copies[-1]]
-        return copies[-1], [batch_id for batch_id in later if as_of is None or batch_id <= as_of]
-
-    def _is_due_for_rewrite(self) -> bool:
-        copy, pending = self._parts()
-        if not pending or len(pending) >= MAX_PENDING_BATCHES:
-            return bool(pending)
-        pending_bytes = sum(self._changes.batch(batch_id).size() for batch_id in pending)
-        return pending_bytes >= REWRITE_SHARE * self._copies.batch(copy).size()
-
-    def _write_copy(self, rows: DataFrame, batch_id: int) -> None:
-        self._copies.write(self._layout.arrange(rows, batch_id), batch_id)
+    def _note(self, as_of: int | None = None) -> dict:
+        """``copies`` has each part's newest batch; ``counts`` and ``outgrown`` each folder's parts now and next."""
+        stored = [batch_id for batch_id in self._batches.batch_ids() if as_of is None or batch_id <= as_of]
+        if not stored:
+            raise FileNotFoundError(f"nothing has been written to {self._batches.location.path}")
+        return self._batches.batch(stored[-1]).read_note("parts")
+
+    def _folder(self) -> Column:
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in self._layout.folders.items()))
+
+    def _part_no(self, counts: Mapping[str, int]) -> Column:
+        count = F.coalesce(look_up(counts, self._folder()), F.lit(1)) if counts else F.lit(1)
+        return F.pmod(F.hash(*self._layout.spread), count)
+
+    def _part(self, counts: Mapping[str, int]) -> Column:
+        return F.ltrim(F.concat(self._folder(), F.lit("/part="), self._part_no(counts)), F.lit("/"))
+
+    def _parts_in_folders_of(self, rows: DataFrame, note: dict) -> set[str]:
+        folders = set(distinct_names(rows, self._folder()))
+        return {part for part in note["copies"] if _folder_of(part) in folders}
+
+    def _read(self, note: dict, parts: Iterable[str]) -> DataFrame:
+        copies = {part: note["copies"][part] for part in parts if part in note["copies"]}
+        return self._batches.read_subfolders(copies, note["batch"]).drop(*self._placement)
+
+    def _write(self, rows: DataFrame, batch_id: int, kept: Mapping[str, int], counts: Mapping[str, int]) -> None:
+        def describe(draft: Location) -> None:
+            written, outgrown = draft.subfolders(len(self._placement)), {}
+            limit = int(rows.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
+            for part in written if draft.size() > limit else ():
+                if (size := (draft / part).size()) > limit:
+                    outgrown[_folder_of(part)] = counts.get(_folder_of(part), 1) * math.ceil(2 * size / limit)
+            copies = {**kept, **dict.fromkeys(written, batch_id)}
+            draft.write_note("parts", {"batch": batch_id, "copies": copies, "counts": counts, "outgrown": outgrown})
+
+        placed = rows.withColumns({**self._layout.folders, "part": self._part_no(counts)})
+        if self._layout.folders or counts:
+            placed = dealt_evenly(placed, *self._placement, *self._layout.spread)
+        self._batches.write(placed, batch_id, describe)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows``, already one per key, the whole table. The old table is readable until that is done."""
         if not self._is_merged(batch_id):
-            self._write_copy(rows, batch_id)
+            self._write(rows, batch_id, {}, {} if self.last_batch_id() is None else self._note()["counts"])
 
-    def merge(self, rows: DataFrame, batch_id: int, discard: DataFrame | None = None) -> None:
-        """Merge a batch, unless it is merged already. Stored rows that match a row of ``discard`` go first."""
+    def merge(
+        self, rows: DataFrame, batch_id: int, revise: Transform | None = None, revised: DataFrame | None = None
+    ) -> None:
+        """Merge a batch, unless it is merged already.
+
+        ``revise`` may first alter, move or remove stored rows. It reaches the whole of every folder in which a row of
+        ``revised`` would lie.
+        """
         if self._is_merged(batch_id):
             return
         if self.last_batch_id() is None:
             self.replace(self._fold(rows), batch_id)
-        elif discard is not None:
-            kept = self.versions().join(discard, discard.columns, "left_anti")
-            self.replace(self._fold(kept.select(*rows.columns).unionByName(rows)), batch_id)
-        elif self._is_due_for_rewrite():
-            self.replace(self._fold(self.versions().select(*rows.columns).unionByName(rows)), batch_id)
-        else:
-            self._changes.write(self._fold(rows), batch_id)
-
-    def rewrite(self) -> None:
-        """Fold the pending batches into a full copy now, for readers that open the files directly."""
-        self._write_copy(self.read(), self.last_batch_id())
+            return
+        note = self._note()
+        counts, stale = note["counts"] | note["outgrown"], set(note["copies"])
+        if self._layout.folders or counts:
+            rows = materialize(rows)
+            stale = {part for part in stale if _folder_of(part) in note["outgrown"]}
+            stale.update(distinct_names(rows, self._part(counts)))
+            stale.update(() if revised is None else self._parts_in_folders_of(revised, note))
+        stored = self._read(note, stale)
+        merged = self._fold((revise(stored) if revise else stored).select(*rows.columns).union(rows))
+        self._write(merged, batch_id, {part: at for part, at in note["copies"].items() if part not in stale}, counts)
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """The table after batch ``as_of``, or now."""
+        note = self._note(as_of)
+        return self._read(note, note["copies"])
+
+    def read_parts_of(self, keys: DataFrame) -> DataFrame:
+        """All rows of the parts in which ``keys`` lie."""
+        note = self._note()
+        return self._read(note, distinct_names(keys, self._part(note["counts"])))
+
+    def read_folders_of(self, rows: DataFrame, as_of: int | None = None) -> DataFrame:
+        """All rows of the folders in which ``rows`` would lie."""
+        note = self._note(as_of)
+        return self._read(note, self._parts_in_folders_of(rows, note))
+
+    def read_rewritten(self, after: int, as_of: int) -> DataFrame:
+        """All rows of the parts that were written after a batch, each with the name of its ``part``."""
+        note = self._note(as_of)
+        rows = self._read(note, (part for part, batch_id in note["copies"].items() if batch_id > after))
+        return rows.withColumn("part", self._part(note["counts"]))
+
+    def parts(self, as_of: int | None = None) -> dict[str, Location]:
+        """Where the newest copy of each part is."""
+        return {part: self._batches.batch(at) / part for part, at in self._note(as_of)["copies"].items()}
 
     def superseded(self) -> list[Location]:
-        """The folders that neither a new reader nor a repeat of the last batch needs, for the operator to expire."""
-        before_last = sorted(set(self._copies.batch_ids()) - {self.last_batch_id()})
-        if not before_last:
-            return []
-        folders = (self._copies, self._changes)
-        return [folder.batch(old) for folder in folders for old in folder.batch_ids() if old < before_last[-1]]
-
-    def _stored(self, copy: int, pending: Sequence[int], in_folders: Column | None = None) -> DataFrame:
-        rows = self._copies.read([copy])
-        rows = (rows if in_folders is None else rows.where(in_folders)).drop(*self._layout.folders)
-        if not pending:
-            return rows
-        changes = self._changes.read(pending)
-        return rows.select(*changes.columns).unionByName(changes)
-
-    def versions(self, as_of: int | None = None) -> DataFrame:
-        """The stored rows before folding: every current row, and some that have been superseded."""
-        return self._stored(*self._parts(as_of))
-
-    def read(self, as_of: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``as_of``, or now. ``only`` holds key columns and narrows it before any shuffle."""
-        copy, pending = self._parts(as_of)
-        rows = self._stored(copy, pending)
-        if only is not None:
-            rows = rows.join(lookup_side(only), only.columns, "left_semi")
-        return self._fold(rows) if pending else rows
-
-    def read_part(self, has_key: Column, in_folders: Column, as_of: int | None = None) -> DataFrame:
-        """The rows whose key meets ``has_key``, all of which lie in folders that meet ``in_folders``."""
-        copy, pending = self._parts(as_of)
-        rows = self._stored(copy, pending, in_folders).where(has_key)
-        return self._fold(rows) if pending else rows
+        """The copies that neither a new reader nor a repeat of the last batch needs, for the operator to expire."""
+        batch_ids = self._batches.batch_ids()
+        needed = self._note(batch_ids[-2])["copies"] if len(batch_ids) > 1 else {}
+        return [
+            self._batches.batch(batch_id) / part
+            for batch_id in batch_ids[:-2]
+            for part in self._batches.batch(batch_id).subfolders(len(self._placement))
+            if needed.get(part) != batch_id
+        ]

@@ -2,35 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.location import Location
-from wakeline.operators.catalog import catalog_tables
-from wakeline.operators.replication import conform_rows, fold_rows, replica_cells, replica_counts, visible_cell
-from wakeline.sinks.folders import TABLE_FOLDERS, BatchFolder, folder_name, with_table_folders
+from wakeline.operators.catalog import catalog_tables, reshaped_tables
+from wakeline.operators.replication import (
+    conform_rows,
+    fold_rows,
+    replica_cells,
+    replica_contents,
+    replica_counts,
+    visible_cell,
+)
+from wakeline.operators.sizing import lookup_side
+from wakeline.sinks.folders import BatchFolder, table_folders
 from wakeline.sinks.keyed import KeyedTable, Layout
 
 
 class ReplicaSet:
     """A unique-key replica per database and table, each in its own folder.
 
-    A schema change takes effect as soon as its batch is stored, because readers see the rows through the
-    catalog of the same batch. The next full copy makes it physical: rows move to the folder of their
-    table's new name, and the values of dropped columns are erased.
+    A batch rewrites the parts of tables that it writes to. A renamed table moves to the folder of its new name in the
+    same batch, and the values of a dropped column are erased in it.
     """
 
     def __init__(self, location: Location):
+        self.rows = KeyedTable(location / "rows", fold_rows, Layout(["row_key"], table_folders()))
         self._catalog = BatchFolder(location / "catalog")
-        self._rows = KeyedTable(location / "rows", fold_rows, Layout(TABLE_FOLDERS, self._arrange))
+        self._names: tuple[int, DataFrame] | None = None
 
-    def _arrange(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return with_table_folders(conform_rows(rows, catalog_tables(self.history(batch_id))), "row_key")
+    def catalog_version(self, as_of: int) -> int | None:
+        """The last batch up to ``as_of`` that changed the catalog."""
+        return max((batch_id for batch_id in self._catalog.batch_ids() if batch_id <= as_of), default=None)
 
     def history(self, as_of: int) -> DataFrame | None:
         """The catalog history after batch ``as_of``; None before the first."""
-        stored = [batch_id for batch_id in self._catalog.batch_ids() if batch_id <= as_of]
-        return self._catalog.read(stored[-1:]) if stored else None
+        version = self.catalog_version(as_of)
+        return None if version is None else self._catalog.read([version])
 
     def store_history(self, history: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's catalog history and read it back. Readers see it once the batch's rows are stored too."""
@@ -38,42 +49,51 @@ class ReplicaSet:
         return self._catalog.read([batch_id])
 
     def next_batch_id(self) -> int:
-        return max(self._catalog.next_batch_id(), self._rows.next_batch_id())
-
-    def merge(self, writes: DataFrame, batch_id: int, discard: DataFrame | None = None) -> None:
-        """Apply writes. The databases in ``discard`` lose their stored rows first."""
-        self._rows.merge(writes, batch_id, discard)
+        return max(self._catalog.next_batch_id(), self.rows.next_batch_id())
+
+    def _conform(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        version = self.catalog_version(batch_id)
+        if self._names is None or self._names[0] != version:
+            self._names = version, lookup_side(catalog_tables(self.history(version)).drop("db", "columns"))
+        return conform_rows(rows.drop("tbl"), self._names[1])
+
+    def merge(self, writes: DataFrame, batch_id: int, discard: Sequence[str] = ()) -> None:
+        """Apply writes and the batch's catalog. The databases in ``discard`` lose their stored rows first."""
+        writes, is_discarded = self._conform(writes, batch_id), F.col("db").isin(*discard)
+        before = self.history(batch_id - 1) if discard or self._catalog.has(batch_id) else None
+        if before is None:
+            self.rows.merge(writes, batch_id)
+            return
+        revised = reshaped_tables(before, self.history(batch_id)).union(catalog_tables(before).where(is_discarded))
+        self.rows.merge(writes, batch_id, lambda stored: self._conform(stored.where(~is_discarded), batch_id), revised)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all replicas by folded rows."""
-        self._rows.replace(rows, batch_id)
+        self.rows.replace(self._conform(rows, batch_id), batch_id)
+
+    def tables(self) -> DataFrame:
+        return catalog_tables(self.history(self.rows.last_batch_id()))
 
     def read(self) -> tuple[DataFrame, DataFrame]:
         """The rows of all tables, tombstones included, and the tables, both as of the same batch."""
-        batch_id = self._rows.last_batch_id()
-        return self._rows.read(batch_id), catalog_tables(self.history(batch_id))
-
-    def rewrite(self) -> None:
-        """Bring every table's own folder up to date now. Call it between runs of the sync."""
-        self._rows.rewrite()
-
-    def superseded(self) -> list[Location]:
-        """The folders of rows that are no longer needed."""
-        return self._rows.superseded()
+        batch_id = self.rows.last_batch_id()
+        return self.rows.read(batch_id), catalog_tables(self.history(batch_id))
 
     def table(self, db: str, tbl: str) -> DataFrame:
-        """The live rows of one replica, with a text column for each of its columns. Opens only its database."""
-        batch_id = self._rows.last_batch_id()
-        entry = catalog_tables(self.history(batch_id)).where((F.col("db") == db) & (F.col("tbl") == tbl)).first()
+        """The live rows of one replica, with a text column for each of its columns. Opens only its own folder."""
+        batch_id = self.rows.last_batch_id()
+        found = catalog_tables(self.history(batch_id)).where((F.col("db") == db) & (F.col("tbl") == tbl))
+        entry = found.first()
         if entry is None:
             raise LookupError(f"there is no replica of {db}.{tbl}")
-        in_database = F.col(TABLE_FOLDERS[0]) == folder_name(F.lit(db))
-        rows = self._rows.read_part(F.col("table_id") == entry.table_id, in_database, batch_id)
         cells = (visible_cell(column.name, column.types[0].seq).alias(column.name) for column in entry.columns)
-        return rows.where(~F.col("is_delete")).select(*cells)
+        return self.rows.read_folders_of(found, batch_id).where(~F.col("is_delete")).select(*cells)
 
     def cells(self) -> DataFrame:
         return replica_cells(*self.read())
 
     def counts(self) -> DataFrame:
         return replica_counts(*self.read())
+
+    def contents(self) -> DataFrame:
+        return replica_contents(*self.read())

@@ -21,13 +21,26 @@ FILE_SCHEMA = "folder string, file string, row_count bigint, value_counts array<
 _ARROW_TYPES = {"tinyint": "int8", "smallint": "int16", "int": "int32", "bigint": "int64", "string": "string"}
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def check_reachable(uri: str) -> None:
+    """Fail early if PyArrow, which has none of Spark's connectors or credentials, cannot get there."""
+    try:
+        files, path = _locate(uri)
+        files.get_file_info(path)
+    except (OSError, ValueError) as error:
+        raise ValueError(f"typed tables are written with PyArrow, which cannot reach {uri}") from error
+
+
 def write_tables(root_uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write rows of ``folder``, ``layout`` and ``texts``, sorted by folder, as one Parquet file per folder.
 
     A file is named after its partition and moved into place when complete, so a task that is run again
     replaces its own files. Yields a row of ``FILE_SCHEMA`` for each.
     """
-    files, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", root_uri))
+    files, root = _locate(root_uri)
     task = TaskContext.get()
     name = f"part-{task.partitionId():05d}.parquet"
     for folder, parts in groupby(_cut_by_folder(batches), lambda part: part["folder"][0].as_py()):

@@ -47,15 +47,21 @@ class TypedReplica:
         return self
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        """Apply typed changes, and return every key's state with its ``merge_action``. Only winners are written."""
+        """Apply typed changes, and return every key's state with its ``merge_action``.
+
+        Only the parts that the changes fall in are compared, and only those with a winner are rewritten.
+        """
         self.quarantine.publish_if_changed(typed_changes.unusable_changes(changes, self._key))
-        outcome = materialize(typed_changes.merge_outcome(self.table.read(), changes, self._key))
+        key, before = ["db", self._key], self.table.read()
+        incoming = materialize(typed_changes.last_writes(changes, self._key))
+        outcome = materialize(typed_changes.merge_outcome(self.table.read_parts_of(incoming), incoming, self._key))
         self._add(outcome.where(F.col("merge_action") != "kept").drop("merge_action"))
-        return outcome
+        untouched = before.join(incoming, key, "left_anti").withColumn("merge_action", F.lit("kept"))
+        return outcome.unionByName(typed_changes.blank_tombstones(untouched.select(*outcome.columns), self._key))
 
     def backfill(self, listed: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         """Add the listed databases of which the replica holds no row, not even a tombstone, and return their state."""
-        known = self.table.versions().select("db").distinct()
+        known = self.table.read().select("db").distinct()
         new = lookup_side(listed.select("db").exceptAll(known))
         added = materialize(typed_changes.backfill(new, snapshot, changes, self._key))
         self._add(added)

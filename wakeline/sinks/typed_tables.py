@@ -12,6 +12,7 @@ from wakeline.functions.binding import with_pinned
 from wakeline.functions.column_types import replica_type
 from wakeline.location import Location
 from wakeline.operators.replication import converted_cell, live_with_columns
+from wakeline.operators.sizing import lookup_side
 from wakeline.sinks import table_files
 from wakeline.sinks.folders import BatchFolder, folder_name
 from wakeline.workspace import materialize
@@ -40,9 +41,9 @@ def _converted_rows(rows: DataFrame, tables: DataFrame) -> DataFrame:
         name = F.col("columns")[index]["name"]
         return cell["failure"].withField("column_no", index + 1).withField("column_name", name)
 
-    live = live_with_columns(rows, tables, "folder", "layout")
+    live = live_with_columns(rows, tables, "folder")
     return with_pinned(live, converted=F.transform("columns", converted_cell)).select(
-        *("db", "tbl", "row_key", "folder", "layout"),
+        *("db", "tbl", "row_key", "folder"),
         F.col("converted.text").alias("texts"),
         F.array_compact(F.transform("converted", failure)).alias("failures"),
     )
@@ -62,17 +63,19 @@ class TypedTables:
 
     def publish(self, rows: DataFrame, tables: DataFrame) -> None:
         """Write a new release from the rows and tables of a ``ReplicaSet``. It appears whole or not at all."""
+        draft = self._releases.location.draft()
+        root = draft / "tables"
+        root.make_folder()
+        table_files.check_reachable(root.uri())
+
         folder = F.concat_ws("/", folder_name(F.col("db")), folder_name(F.col("tbl")))
-        tables = tables.withColumns({"folder": folder, "typed_columns": _layout()})
-        tables = materialize(tables.withColumn("layout", F.to_json("typed_columns")))
+        tables = materialize(tables.withColumns({"folder": folder, "typed_columns": _layout()}))
         converted = materialize(_converted_rows(rows, tables))
 
         # A row without texts gives an empty table its file too.
-        filed = converted.select("folder", "layout", "texts").unionByName(tables.select("folder", "layout"), True)
-        grouped = filed.hint("rebalance", "folder").sortWithinPartitions("folder")
-        draft = self._releases.location.draft()
-        root = draft / "tables"
-        root.make_folder()
+        filed = converted.select("folder", "texts").unionByName(tables.select("folder"), allowMissingColumns=True)
+        layouts = lookup_side(tables.select("folder", F.to_json("typed_columns").alias("layout")))
+        grouped = filed.hint("rebalance", "folder").join(layouts, "folder").sortWithinPartitions("folder")
         write = partial(table_files.write_tables, root.uri())
         parts = {
             "files": grouped.mapInArrow(write, table_files.FILE_SCHEMA),

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.temporal import MICROS_PER_SECOND, from_epoch_seconds
 
 
+def topic_address(source: str) -> tuple[str, str, str] | None:
+    """The servers, topic and consumer group of ``kafka://SERVERS/TOPIC[?group=NAME]``; None for another scheme."""
+    if not source.startswith("kafka://"):
+        return None
+    parts = re.fullmatch(r"kafka://([^/]+)/([\w.-]+)(?:\?group=(.+))?", source)
+    if parts is None:
+        raise ValueError(f"expected kafka://SERVERS/TOPIC[?group=NAME], got {source}")
+    return parts[1], parts[2], parts[3] or "wakeline"
+
+
 def consumer_options(servers: str, topic: str, group: str, from_latest: bool = False) -> dict[str, str]:
     """Options for Spark's Kafka source. ``from_latest`` matters only until progress has been saved."""
     return {

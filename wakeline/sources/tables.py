@@ -50,8 +50,7 @@ INVOICE_KEY = "invoice_id"
 # The most bytes of input files that a stream takes into one batch.
 BATCH_BYTES_SETTING = "spark.wakeline.batchBytes"
 
-_MEGABYTE = 1024 * 1024
-_BATCH_BYTES_PER_CORE = 256 * _MEGABYTE
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -85,22 +84,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw change log, ready for decoding."""
-    return _use_every_core(read_table(spark, data_dir, "change_log"), table_path(data_dir, "change_log"))
+    return read_table(spark, data_dir, "change_log")
 
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw change log as a stream, ready for decoding."""
-    return stream_for_decoding(spark, table_path(data_dir, "change_log"), "change_log")
-
-
-def stream_for_decoding(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Like :func:`stream_files`, for jobs that spend far longer on a row than it takes to read it."""
-    return _use_every_core(stream_files(spark, path, name), path)
-
-
-def _use_every_core(log: DataFrame, path: str) -> DataFrame:
-    """Spread a log that is worth decoding in parallel but too small for a 4 MB split per core."""
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    size = Location(log.sparkSession, path).size()
-    return log.repartition(cores) if _MEGABYTE < size < 4 * _MEGABYTE * cores else log
+    return stream_table(spark, data_dir, "change_log")

@@ -38,13 +38,28 @@ class StreamJob(ABC):
         """Row-wise steps ahead of :meth:`process`. Only these can push filters and pruning into the source."""
         return stream
 
+    def resume(self) -> None:
+        """Work that is due at every start, whether or not a batch follows."""
+
+    def flush(self) -> None:
+        """Deliver what the batches so far have stored.
+
+        A run that catches up does this once, at its end, so that the size of its batches does not show in the result.
+        """
+
     def start(self, stream: DataFrame, interval: str = "1 second") -> StreamingQuery:
-        """Follow the stream until the returned query is stopped."""
-        return self._start(stream, self.process, processingTime=interval)
+        """Catch up, then follow the stream until the returned query is stopped."""
+
+        def process_and_flush(batch: DataFrame, batch_id: int) -> None:
+            self.process(batch, batch_id)
+            self.flush()
+
+        return self.run(stream)._start(stream, process_and_flush, processingTime=interval)
 
     def run(self, stream: DataFrame) -> Self:
         """Handle all that has arrived since the saved position, then stop."""
         self._start(stream, self.process, availableNow=True).awaitTermination()
+        self.flush()
         return self
 
     def run_and_fail(self, stream: DataFrame) -> None:
@@ -62,6 +77,7 @@ class StreamJob(ABC):
 
     def _start(self, stream: DataFrame, handler: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
         self._pair_folders()
+        self.resume()
         writer = self.prepare(stream).writeStream.foreachBatch(handler).trigger(**trigger)
         return writer.option("checkpointLocation", (self.progress / "offsets").path).start()
 

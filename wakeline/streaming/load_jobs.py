@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.temporal import floor_time, floor_to_multiple
 from wakeline.location import Location
-from wakeline.operators.batching import BATCH_KEY, gather_batches, load_rows, window_requests
+from wakeline.operators.batching import gather_batches, load_rows, window_requests
 from wakeline.operators.capture import listed_databases, with_listed_flag
 from wakeline.operators.envelopes import SCHEMA, decode_lines, is_malformed, row_changes
 from wakeline.operators.images import with_images
 from wakeline.operators.messages import notice_records
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal
-from wakeline.sinks.keyed import KeyedTable
-from wakeline.sinks.target import Send, send_requests
 from wakeline.sinks.topics import Broker
 from wakeline.streaming.job import StreamJob
 
@@ -40,10 +40,15 @@ class _ArrivalLoadJob(StreamJob):
         outcome = F.when(is_malformed(), "quarantine").otherwise("rows").alias("outcome")
         return load_rows(lines, window, outcome, *rejected)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch in one pass, and return its new load rows."""
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         kept = with_listed_flag(batch, self._listed).where(F.col("is_listed") | F.col("reason").isNotNull())
-        return self._only_rows(self._lines.add(kept.drop("is_listed"), batch_id))
+        self._lines.add(kept.drop("is_listed"), batch_id)
+
+    def _deliver(self, folder: BatchFolder, form: Callable[[DataFrame], DataFrame]) -> None:
+        """Write what ``form`` makes of all rows that were stored since the folder's last batch."""
+        pending = range(folder.next_batch_id(), self._lines.next_batch_id())
+        if pending:
+            folder.write(form(self._only_rows(self._lines.read(pending))), pending[-1])
 
     @staticmethod
     def _only_rows(lines: DataFrame) -> DataFrame:
@@ -58,22 +63,19 @@ class _ArrivalLoadJob(StreamJob):
 
 
 class RowLoadJob(_ArrivalLoadJob):
-    """Writes one bulk-load request per second, merge type and table, and hands it to ``send`` if given.
+    """Writes one bulk-load request per second, merge type and table.
 
-    Rows that reach a second after its request has gone follow in a request of their own, under another label.
+    Rows that reach a second after its request has gone follow in a request of their own, under another label. The
+    requests hold every change and so suit a target that orders them itself. One that keeps whichever load came last
+    needs :class:`wakeline.streaming.target_sync.TargetSyncJob`.
     """
 
-    def __init__(
-        self, control: DataFrame, output: Location, progress: Location | None = None, send: Send | None = None
-    ):
+    def __init__(self, control: DataFrame, output: Location, progress: Location | None = None):
         super().__init__(control, output, progress)
         self.requests = BatchFolder(output / "requests", file_format="json")
-        self._send = send
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.requests.write(window_requests(self._store(batch, batch_id)), batch_id)
-        if self._send is not None:
-            send_requests(self.requests.read([batch_id]), self._send, order=["window_start", "first_seq"])
+    def flush(self) -> None:
+        self._deliver(self.requests, window_requests)
 
     def whole_requests(self) -> DataFrame:
         """What has been loaded, with any follow-up requests joined to the first of their second."""
@@ -81,37 +83,47 @@ class RowLoadJob(_ArrivalLoadJob):
 
 
 class NoticeJob(_ArrivalLoadJob):
-    """Announces each second's load of a table, only after its rows are stored."""
+    """Announces each second's load of a table, only after its rows are stored. ``broker`` gets each notice too."""
 
     def __init__(
         self, control: DataFrame, output: Location, progress: Location | None = None, broker: Broker | None = None
     ):
         super().__init__(control, output, progress)
-        self.broker = broker or BatchFolder(output / "notices")
+        self.notices = BatchFolder(output / "notices")
+        self._broker = broker
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        loads = self._store(batch, batch_id).groupBy("window_start", "db", "tbl").agg(F.max("seq").alias("last_seq"))
-        self.broker.write(notice_records(loads), batch_id)
+    def flush(self) -> None:
+        def announce(rows: DataFrame) -> DataFrame:
+            return notice_records(rows.groupBy("window_start", "db", "tbl").agg(F.max("seq").alias("last_seq")))
+
+        self._pass_on()
+        self._deliver(self.notices, announce)
+        self._pass_on()
+
+    def _pass_on(self) -> None:
+        """Hand the latest notices to the broker, unless it is known to have them."""
+        for batch_id in self.notices.batch_ids()[-1:] if self._broker is not None else ():
+            if not self.notices.batch(batch_id).read_note("delivered"):
+                self._broker.write(self.notices.read([batch_id]), batch_id)
+                self.notices.batch(batch_id).write_note("delivered", True)
 
 
 class CommitBatchJob(StreamJob):
-    """Keeps load batches by commit time, so that a change joins its own window however late it comes."""
+    """Stores load rows by commit time, so that a change joins its own window however late it comes."""
 
     def __init__(self, output: Location, progress: Location | None = None, window_ms: int = 1000):
         super().__init__(output, progress)
         if window_ms < 1:
             raise ValueError(f"a window must last at least 1 ms, got {window_ms}")
-        self.batches = KeyedTable(output / "batches", self._fold)
+        self.rows = Journal(output / "rows")
         self._window_ms = window_ms
 
-    @staticmethod
-    def _fold(batches: DataFrame) -> DataFrame:
-        return gather_batches(batches.select("window_start_ms", *BATCH_KEY, F.inline("rows")), "window_start_ms")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         window = floor_to_multiple(F.col("ts_ms"), self._window_ms).alias("window_start_ms")
-        rows = load_rows(row_changes(stream).where(F.col("ts_ms").isNotNull()), window)
-        return rows.select("window_start_ms", *BATCH_KEY, F.array(F.struct("seq", "image")).alias("rows"))
+        return load_rows(row_changes(stream).where(F.col("ts_ms").isNotNull()), window)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.batches.merge(batch, batch_id)
+        self.rows.add(batch, batch_id)
+
+    def batches(self) -> DataFrame:
+        return gather_batches(self.rows.read(), "window_start_ms")

@@ -10,7 +10,7 @@ from wakeline.location import Location
 from wakeline.operators.capture import listed_databases, with_listed_flag
 from wakeline.operators.envelopes import ROW, change_headers, decode_lines
 from wakeline.sinks.journal import Journal
-from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.keyed import KeyedTable, Layout
 from wakeline.streaming.job import StreamJob
 
 _OP_COUNTS = {"snapshot_reads": "r", "inserts": "c", "updates": "u", "deletes": "d"}
@@ -32,7 +32,7 @@ class ChangeRateJob(StreamJob):
         if slide_minutes < 1 or slides < 1:
             raise ValueError("a window needs at least one slide of at least one minute")
         self._changes = Journal(output / "changes")
-        self._counts = KeyedTable(output / "counts", _sum_rates)
+        self._counts = KeyedTable(output / "counts", _sum_rates, Layout(["window_start"]))
         self._slide_minutes = slide_minutes
         self._slides = slides
 
@@ -69,7 +69,7 @@ class FreshnessJob(StreamJob):
 
     def __init__(self, control: DataFrame, output: Location, progress: Location | None = None):
         super().__init__(output, progress)
-        self._entries = KeyedTable(output / "board", _fold_board)
+        self._entries = KeyedTable(output / "board", _fold_board, Layout(["db", "tbl"]))
         self._listed = listed_databases(control)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.location import Location
 from wakeline.operators.as_of import lookup_as_of
 from wakeline.operators.envelopes import ROW, SCHEMA
 from wakeline.operators.schema_events import only_table_changes, schema_entries
-from wakeline.operators.sizing import lookup_side
-from wakeline.sinks.folders import BatchFolder
+from wakeline.sinks.folders import BatchFolder, distinct_names, folder_name
 from wakeline.sinks.journal import Journal, Span
 from wakeline.workspace import materialize
 
@@ -20,14 +20,25 @@ LINE_COLUMNS = ("seq", "shape", "db", "tbl", "op", "payload")
 
 
 class Due(NamedTuple):
-    """The row ``lines`` to apply now, and the databases to ``discard`` first, if any."""
+    """The row ``lines`` to apply now, and the databases to ``discard`` first."""
 
     lines: DataFrame
-    discard: DataFrame | None = None
+    discard: list[str]
+
+
+def _filed(lines: DataFrame, read_key: Column) -> DataFrame:
+    database = F.when(F.col("shape") == ROW, folder_name(F.col("db"))).otherwise("any")
+    return lines.select(*LINE_COLUMNS, read_key.cast("string").alias("read_key"), database.alias("database"))
+
+
+def _rows_of(databases: Iterable[str]) -> Column:
+    """The row changes of these databases, as a condition on folders, so that no others are opened."""
+    names = F.lit(list(databases)).cast("array<string>")
+    return (F.col("shape") == ROW) & F.array_contains(F.transform(names, folder_name), F.col("database"))
 
 
 class OrderedLog:
-    """A journal of decoded lines that knows which row changes a late schema event makes due again.
+    """A journal of decoded lines, filed by database, that knows which row changes a late schema event makes due again.
 
     What a row change means depends on the *binding* of its table's name at its position, such as the key
     columns. Most late schema events alter no binding. A late CREATE or RENAME typically gives one to rows
@@ -36,52 +47,70 @@ class OrderedLog:
     """
 
     def __init__(self, location: Location):
-        self._lines = Journal(location / "lines", partition_by=["shape"])
+        self._lines = Journal(location / "lines", partition_by=["shape", "database"], dealt_by="seq")
         self._entries = BatchFolder(location / "schema_entries")
 
-    def add(self, lines: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch with ``LINE_COLUMNS``, and return its new lines and their schema entries."""
-        fresh = self._lines.add(lines.select(*LINE_COLUMNS), batch_id)
-        self._entries.write(schema_entries(fresh.where(F.col("shape") == SCHEMA)), batch_id)
-        return fresh, self._entries.read([batch_id])
+    def add(self, lines: DataFrame, batch_id: int) -> None:
+        """Store the new lines of a batch with ``LINE_COLUMNS``, and their schema entries."""
+        fresh = self._lines.add(_filed(lines, F.lit(None)), batch_id)
+        # Measured now, so that no later batch has to open the folders of all databases for it.
+        self._lines.span(batch_id)
+        if (self._lines.batch(batch_id) / f"shape={SCHEMA}").exists() or not self._entries.batch_ids():
+            self._entries.write(schema_entries(fresh.where(F.col("shape") == SCHEMA)), batch_id)
+
+    def add_snapshot(self, reads: DataFrame, entries: DataFrame, batch_id: int) -> None:
+        """Store snapshot-read events, which share one position and each have a ``read_key``, and their tables."""
+        self._lines.write(_filed(reads, F.col("read_key")), batch_id)
+        self._entries.write(entries, batch_id)
 
-    def table_changes(self, through: int) -> DataFrame | None:
-        """All table changes up to and including a batch; None before the first."""
-        stored = [batch_id for batch_id in self._entries.batch_ids() if batch_id <= through]
-        return only_table_changes(self._entries.read(stored)) if stored else None
+    def lines(self, batch_id: int) -> DataFrame:
+        return self._lines.read([batch_id])
+
+    def entries(self, batch_id: int) -> DataFrame | None:
+        """A batch's schema entries; None if it has none and is not the first."""
+        return self._entries.read([batch_id]) if self._entries.has(batch_id) else None
+
+    def all_entries(self, through: int) -> DataFrame:
+        """The schema entries up to and including a batch."""
+        return self._entries.read([batch_id for batch_id in self._entries.batch_ids() if batch_id <= through])
+
+    def table_changes(self, through: int) -> DataFrame:
+        return only_table_changes(self.all_entries(through))
 
     def due(
-        self, batch_id: int, old_bindings: DataFrame | None, bindings: DataFrame, spoiled: DataFrame | None = None
+        self,
+        batch_id: int,
+        old_bindings: DataFrame | None = None,
+        bindings: DataFrame | None = None,
+        spoiled: Iterable[str] = (),
     ) -> Due:
         """The batch's new row changes, and the earlier ones whose binding its schema events have altered.
 
-        ``spoiled`` holds any further ``db`` that the caller knows must be rebuilt.
+        ``spoiled`` names any further databases that the caller knows must be rebuilt.
         """
-        is_row = F.col("shape") == ROW
-        lines = self._lines.read([batch_id]).where(is_row)
+        lines, spoiled = self.lines(batch_id).where(F.col("shape") == ROW), set(spoiled)
         overtaken = None if old_bindings is None else self._overtaken(batch_id)
         if overtaken is not None:
             was, now = F.col("was"), F.col("binding")
             compared = lookup_as_of(overtaken, old_bindings.withColumnRenamed("binding", "was"), ["db", "tbl"], "was")
             moved = materialize(lookup_as_of(compared, bindings, ["db", "tbl"], "binding").where(~was.eqNullSafe(now)))
             lines = lines.unionByName(moved.drop("was", "binding"))
-            misapplied = moved.where(was.isNotNull()).select("db")
-            spoiled = misapplied if spoiled is None else spoiled.union(misapplied)
-        if spoiled is None or spoiled.isEmpty():
-            return Due(lines)
-        spoiled = lookup_side(spoiled.distinct())
-        replayed = self._lines.read([*self._lines.ids_before(batch_id), batch_id]).where(is_row)
-        unspoiled = lines.join(spoiled, "db", "left_anti")
-        return Due(unspoiled.unionByName(replayed.join(spoiled, "db", "left_semi")), spoiled)
+            spoiled.update(distinct_names(moved.where(was.isNotNull()), "db"))
+        if spoiled:
+            replayed = self._lines.read([*self._lines.ids_before(batch_id), batch_id]).where(_rows_of(spoiled))
+            lines = lines.where(~F.col("db").isin(*spoiled)).unionByName(replayed)
+        return Due(lines, sorted(spoiled))
 
     def _overtaken(self, batch_id: int) -> DataFrame | None:
         """Row changes of earlier batches that come after one of this batch's table changes in their database."""
-        changes = only_table_changes(self._entries.read([batch_id]))
+        if not self._entries.has(batch_id):
+            return None
+        changes = only_table_changes(self.entries(batch_id))
         span = Span.of(changes)
         recent = None if span.low > span.high else self._lines.stored_before(batch_id, Span(span.low))
         if recent is None:
             return None
         earliest = changes.groupBy("db").agg(F.min("seq").alias("changed_at"))
-        later = recent.where(F.col("shape") == ROW).join(earliest, "db").where(F.col("seq") > F.col("changed_at"))
-        overtaken = materialize(later.drop("changed_at"))
+        later = recent.where(_rows_of(distinct_names(changes, "db"))).join(earliest, "db")
+        overtaken = materialize(later.where(F.col("seq") > F.col("changed_at")).drop("changed_at"))
         return None if overtaken.isEmpty() else overtaken

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from wakeline.functions.json_values import may_hold_string
 from wakeline.location import Location
 from wakeline.operators.as_of import lookup_as_of
+from wakeline.operators.capture import database_table
 from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines
 from wakeline.operators.images import field, reopen_images
 from wakeline.operators.ordered import latest_by
 from wakeline.operators.schema_events import definitions
 from wakeline.operators.sizing import lookup_side
 from wakeline.operators.writes import WRITE_KEY, as_writes, with_row_keys
-from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.keyed import KeyedTable, by_database
 from wakeline.streaming.job import StreamJob
 from wakeline.streaming.ordered_log import LINE_COLUMNS, OrderedLog
 from wakeline.workspace import materialize
@@ -59,14 +60,38 @@ def _join_view(rows: DataFrame) -> DataFrame:
     return joined.select(*_VIEW_KEY, "is_delete", "state", "buyer_name", "buyer_tier", "line_count", "line_amount")
 
 
+def _needed_rows(versions: DataFrame, writes: DataFrame) -> DataFrame:
+    """All versions of the purchases that ``writes`` affect, and of their buyers and lines.
+
+    The versions that the writes replace count too, so a line that moved to another purchase updates the one it left.
+    """
+    links = materialize(versions.where(~_is(BUYER)).select(*WRITE_KEY, "link"))
+    purchases, lines = links.where(_is(PURCHASE)), links.where(_is(LINE))
+    touched = lookup_side(writes.select(*WRITE_KEY).distinct())
+    affected = lookup_side(
+        _keys(writes.where(_is(PURCHASE)), PURCHASE)
+        .union(_keys(_linking_to(purchases, touched.where(_is(BUYER))), PURCHASE))
+        .union(_keys(lines.join(touched, list(WRITE_KEY), "left_semi"), PURCHASE, "link"))
+        .distinct()
+    )
+    own, own_lines = purchases.join(affected, list(WRITE_KEY), "left_semi"), _linking_to(lines, affected)
+    needed = _keys(own, PURCHASE).union(_keys(own, BUYER, "link")).union(_keys(own_lines, LINE)).distinct()
+    return versions.join(lookup_side(needed), list(WRITE_KEY), "left_semi")
+
+
 class PurchaseViewJob(StreamJob):
-    """After each batch, joins again only the purchases that it touched, directly or through a buyer or a line."""
+    """After each batch, joins again only the purchases that it touched, directly or through a buyer or a line.
+
+    Links stay within a database, so the rows and the view are stored by database and a batch opens only its own.
+    """
 
     def __init__(self, output: Location, progress: Location | None = None):
         super().__init__(output, progress)
         self._log = OrderedLog(output / "journal")
-        self._rows = KeyedTable(output / "rows", lambda rows: latest_by(rows, WRITE_KEY, "seq"))
-        self._view = KeyedTable(output / "view", lambda rows: latest_by(rows, _VIEW_KEY, "joined_in"))
+        self._rows = KeyedTable(output / "rows", lambda rows: latest_by(rows, WRITE_KEY, "seq"), by_database("row_key"))
+        self._view = KeyedTable(
+            output / "view", lambda rows: latest_by(rows, _VIEW_KEY, "joined_in"), by_database("row_key")
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lines = decode_lines(stream.where(may_hold_string(F.col("payload"), "historyRecord", *TABLES)))
@@ -75,43 +100,29 @@ class PurchaseViewJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._log.add(batch, batch_id)
-        old_bindings, bindings = self._key_columns(batch_id - 1), self._key_columns(batch_id)
-        due = self._log.due(batch_id, old_bindings, bindings)
+        bindings = self._key_columns(batch_id)
+        due = self._log.due(batch_id, self._key_columns(batch_id - 1) if batch_id else None, bindings)
         bound = lookup_as_of(reopen_images(due.lines), bindings, ["db", "tbl"], "binding")
         writes = as_writes(with_row_keys(bound, "binding"), *_view_inputs())
-        if old_bindings is None or due.discard is not None:
-            self._rows.merge(writes, batch_id, due.discard)
-            self._view.replace(_join_view(self._rows.read()).withColumn("joined_in", F.lit(batch_id)), batch_id)
+        if batch_id == 0:
+            self._rows.merge(writes, batch_id)
+            self._view.replace(_join_view(self._rows.read(batch_id)).withColumn("joined_in", F.lit(batch_id)), batch_id)
             return
-        writes = materialize(writes)
-        self._rows.merge(writes, batch_id)
-        needed = materialize(self._rows.read(only=self._needed_keys(writes, batch_id)))
-        self._view.merge(_join_view(needed).withColumn("joined_in", F.lit(batch_id)), batch_id)
-
-    def _key_columns(self, through: int) -> DataFrame | None:
-        changes = self._log.table_changes(through)
-        if changes is None:
-            return None
+
+        writes, rebuilt = materialize(writes), database_table(self.output.spark, due.discard)
+
+        def discard(stored: DataFrame) -> DataFrame:
+            return stored.where(~F.col("db").isin(due.discard))
+
+        self._rows.merge(writes, batch_id, discard, rebuilt)
+        versions = discard(self._rows.read_folders_of(writes, batch_id - 1)).unionByName(writes)
+        needed = materialize(latest_by(_needed_rows(versions, writes), WRITE_KEY, "seq"))
+        self._view.merge(_join_view(needed).withColumn("joined_in", F.lit(batch_id)), batch_id, discard, rebuilt)
+
+    def _key_columns(self, through: int) -> DataFrame:
         keyed = F.when(F.size("key_columns") > 0, F.col("key_columns"))
-        return definitions(changes).where(F.col("tbl").isin(*TABLES)).withColumn("binding", keyed)
-
-    def _needed_keys(self, writes: DataFrame, batch_id: int) -> DataFrame:
-        """The purchases that ``writes`` affect, with their buyers and lines.
-
-        Superseded versions count too, so a line that moved to another purchase updates the one it left.
-        """
-        versions = self._rows.versions(as_of=batch_id - 1).unionByName(writes)
-        purchases, lines = versions.where(_is(PURCHASE)), versions.where(_is(LINE))
-        touched = lookup_side(writes.select(*WRITE_KEY).distinct())
-        affected = lookup_side(
-            _keys(writes.where(_is(PURCHASE)), PURCHASE)
-            .union(_keys(_linking_to(purchases, touched.where(_is(BUYER))), PURCHASE))
-            .union(_keys(lines.join(touched, list(WRITE_KEY), "left_semi"), PURCHASE, "link"))
-            .distinct()
-        )
-        own = purchases.join(affected, list(WRITE_KEY), "left_semi")
-        own_lines = _linking_to(lines, affected)
-        return _keys(own, PURCHASE).union(_keys(own, BUYER, "link")).union(_keys(own_lines, LINE)).distinct()
+        defined = definitions(self._log.table_changes(through))
+        return defined.where(F.col("tbl").isin(*TABLES)).withColumn("binding", keyed)
 
     def view(self) -> DataFrame:
         return self._view.read().where(~F.col("is_delete")).drop("is_delete", "joined_in")

@@ -20,9 +20,8 @@ from wakeline.operators.typed_changes import (
     unusable_changes,
 )
 from wakeline.sinks.folders import BatchFolder
-from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.keyed import KeyedTable, Layout, by_database
 from wakeline.streaming.job import StreamJob
-from wakeline.workspace import materialize
 
 _SNAPSHOT_BATCH = -1
 
@@ -32,7 +31,7 @@ class ReplicaJob(StreamJob):
 
     def __init__(self, key: str, output: Location, progress: Location | None = None):
         super().__init__(output, progress)
-        self.replica = KeyedTable(output / "replica", partial(fold_state, key=key))
+        self.replica = KeyedTable(output / "replica", partial(fold_state, key=key), Layout(["db", key]))
         self.quarantine = BatchFolder(output / "quarantine")
         self._key = key
 
@@ -62,7 +61,7 @@ class LateChangeJob(StreamJob):
 
     def __init__(self, key: str, output: Location, progress: Location | None = None):
         super().__init__(output, progress)
-        self.replica = KeyedTable(output / "replica", partial(fold_state, key=key))
+        self.replica = KeyedTable(output / "replica", partial(fold_state, key=key), Layout(["db", key]))
         self._arrivals = BatchFolder(output / "arrivals")
         self._key = key
 
@@ -80,81 +79,34 @@ class LateChangeJob(StreamJob):
 class LiveTotalsJob(StreamJob):
     """Keeps the count, sum and maximum of ``amount`` over the live rows, per database and ``group``.
 
-    Each batch withdraws the stored version of the rows it touches and adds the new one. The ``before``
-    images are not used for this, as a lost change would make them disagree with what was counted. A maximum
-    cannot be withdrawn, so it is looked up again, but only for groups that lost theirs.
+    Totals are stored for each part of the row store, and a batch sums up again only the parts that it has rewritten.
+    That withdraws old versions, maxima included, without trusting ``before`` images, which a lost change would make
+    disagree with what was counted.
     """
 
     def __init__(self, key: str, group: str, amount: str, output: Location, progress: Location | None = None):
         super().__init__(output, progress)
-        self._rows = KeyedTable(output / "rows", partial(fold_state, key=key))
+        self.rows = KeyedTable(output / "rows", partial(fold_state, key=key), by_database(key))
         self._totals = BatchFolder(output / "totals")
         self._key, self._group, self._amount = key, group, amount
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # As a struct, the group can be joined on even where its value is null.
-        measured = (F.struct("db", self._group).alias("group"), F.col(self._amount).alias("amount"))
         state = as_state(typed_writes(stream, self._key), self._key)
-        return state.select("db", self._key, "last_seq", "is_deleted", *measured)
+        return state.select("db", self._key, "last_seq", "is_deleted", self._group, self._amount)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._totals.has(batch_id):
-            return
-        if not self._totals.batch_ids():
-            self._rows.merge(batch, batch_id)
-            self._totals.write(self._summed(self._rows.read()), batch_id)
-            return
-        incoming = materialize(fold_state(batch, self._key))
-        self._rows.merge(incoming, batch_id)
-        stored = self._rows.read(as_of=batch_id - 1, only=incoming.select("db", self._key))
-        self._totals.write(self._with_maxima(self._adjusted(self._movements(stored, incoming))), batch_id)
-
-    @staticmethod
-    def _summed(state: DataFrame) -> DataFrame:
-        return live(state).groupBy("group").agg(
-            F.count("*").alias("rows"),
-            F.count("amount").alias("amounts"),
-            F.sum("amount").alias("sum"),
-            F.max("amount").alias("max"),
+        self.rows.merge(batch, batch_id)
+        totals = live(self.rows.read_rewritten(batch_id - 1, batch_id)).groupBy("part", "db", self._group).agg(
+            F.count("*").alias("rows"), F.sum(self._amount).alias("sum"), F.max(self._amount).alias("max")
         )
-
-    def _movements(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        """What each incoming write that wins adds to its group, and withdraws from that of the stored row."""
-        key, old, new, sign = ["db", self._key], F.col("old"), F.col("new"), F.col("sign")
-
-        def signed(state: DataFrame, name: str, value: int) -> DataFrame:
-            return state.select(*key, F.struct("*", F.lit(value).alias("sign")).alias(name))
-
-        pairs = signed(incoming, "new", 1).join(signed(stored, "old", -1), key, "left")
-        winning = pairs.where(old.isNull() | (old["last_seq"] < new["last_seq"]))
-        return live(winning.select(F.inline(F.array(old, new)))).select(
-            "group",
-            sign.alias("rows"),
-            F.when(F.col("amount").isNotNull(), sign).alias("amounts"),
-            F.when(sign > 0, F.col("amount")).otherwise(-F.col("amount")).alias("sum"),
-            F.when(sign > 0, F.col("amount")).alias("added"),
-            F.when(sign < 0, F.col("amount")).alias("withdrawn"),
-        )
-
-    def _adjusted(self, movements: DataFrame) -> DataFrame:
-        stored = self._totals.latest()
-        sums = (F.sum(name).cast(stored.schema[name].dataType).alias(name) for name in ("rows", "amounts", "sum"))
-        highest = F.greatest(F.max("max"), F.max("added"))
-        lost_max = F.max("withdrawn").eqNullSafe(highest) & ~F.max("added").eqNullSafe(highest)
-        groups = stored.unionByName(movements, allowMissingColumns=True).groupBy("group")
-        return materialize(groups.agg(*sums, highest.alias("max"), lost_max.alias("lost_max")).where(F.col("rows") > 0))
-
-    def _with_maxima(self, totals: DataFrame) -> DataFrame:
-        """Look up the maximum of each group that lost it, among the rows of its database."""
-        doubtful = totals.where("lost_max").select("group.db")
-        if doubtful.isEmpty():
-            return totals.drop("lost_max")
-        found = self._summed(self._rows.read(only=doubtful))
-        joined = totals.join(found.select("group", F.col("max").alias("found_max")), "group", "left")
-        repaired = F.when(F.col("lost_max"), F.col("found_max")).otherwise(F.col("max"))
-        return joined.withColumn("max", repaired).drop("lost_max", "found_max")
+        if batch_id > 0:
+            now = {copy.path for copy in self.rows.parts(batch_id).values()}
+            replaced = [part for part, copy in self.rows.parts(batch_id - 1).items() if copy.path not in now]
+            totals = totals.union(self._totals.read([batch_id - 1]).where(~F.col("part").isin(replaced)))
+        self._totals.write(totals, batch_id)
 
     def totals(self) -> DataFrame:
         """``db``, the group column, ``rows``, ``sum`` and ``max``. Sum and maximum are null without amounts."""
-        total = F.when(F.col("amounts") > 0, F.col("sum")).alias("sum")
-        return self._totals.latest().select("group.*", "rows", total, "max")
+        by_part = self._totals.latest()
+        total = F.sum("sum").cast(by_part.schema["sum"].dataType).alias("sum")
+        return by_part.groupBy("db", self._group).agg(F.sum("rows").alias("rows"), total, F.max("max").alias("max"))

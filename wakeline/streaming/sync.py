@@ -3,93 +3,185 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.location import Location
-from wakeline.operators.capture import listed_databases, only_listed, with_listed_flag
+from wakeline.operators.as_of import AsOfLookup, prepare_as_of
+from wakeline.operators.capture import database_table, only_listed, with_listed_flag
 from wakeline.operators.catalog import catalog_history, name_bindings, skipped_changes, undone_drops
 from wakeline.operators.envelopes import ROW, decode_lines, is_malformed
 from wakeline.operators.images import reopen_images
+from wakeline.operators.initial_load import creation_entries, read_lines
 from wakeline.operators.messages import notice_records
-from wakeline.operators.replication import BOUND_INPUTS, bind_changes, replica_writes
+from wakeline.operators.replication import BOUND_INPUTS, key_changes, replica_writes
 from wakeline.operators.schema_events import only_table_changes, untranslatable
-from wakeline.sinks.folders import BatchFolder
+from wakeline.sinks.folders import BatchFolder, distinct_names
 from wakeline.sinks.replicas import ReplicaSet
 from wakeline.sinks.topics import Broker
 from wakeline.streaming.job import StreamJob
-from wakeline.streaming.ordered_log import LINE_COLUMNS, OrderedLog
+from wakeline.streaming.ordered_log import LINE_COLUMNS, Due, OrderedLog
+from wakeline.streaming.steps import Step, StepLog
 from wakeline.workspace import materialize
 
 
 class SyncJob(StreamJob):
     """Applies row and schema changes in log order, sets aside what it cannot apply, and announces each load.
 
-    ``control`` is read once, when the job is made. Notices are stored in ``notices`` and sent on to ``broker``.
-    The ``quarantine`` is a record of each batch: a row set aside as no_table is still applied, in a later
-    batch, if the schema event that it was waiting for arrives after all.
+    ``control`` is read when the job is made, and may differ from run to run. A database that is no longer listed keeps
+    its replicas as they are. One that is new or returns is built from the journal, which for that purpose holds the
+    rows of unlisted databases too; without ``retain_unlisted`` they are not stored, and no database can join later.
+
+    Notices are stored in ``notices`` and sent on to ``broker``. The ``quarantine`` is a record of each step: a row set
+    aside as no_table is still applied, in a later step, if the schema event that it was waiting for arrives after all.
     """
 
     def __init__(
-        self, control: DataFrame, output: Location, progress: Location | None = None, broker: Broker | None = None
+        self,
+        control: DataFrame,
+        output: Location,
+        progress: Location | None = None,
+        broker: Broker | None = None,
+        retain_unlisted: bool = True,
     ):
         super().__init__(output, progress)
         self.replicas = ReplicaSet(output / "replicas")
         self.quarantine = BatchFolder(output / "quarantine")
         self.notices = BatchFolder(output / "notices")
-        self._broker = broker
-        self._listed = listed_databases(control)
+        self.listed = distinct_names(control, "member_id")
+        self._broker, self._retain_unlisted = broker, retain_unlisted
         self._log = OrderedLog(output / "journal")
+        self._steps = StepLog(output / "steps")
+        self._bindings: tuple[int, AsOfLookup] | None = None
+
+    def load_snapshot(self, tables: DataFrame, rows: DataFrame, position: int) -> Self:
+        """Start from a snapshot of the source at a log position, unless that has been done. Earlier lines are skipped.
+
+        See :mod:`wakeline.operators.initial_load` for the form of ``tables`` and ``rows``.
+        """
+        last = self._steps.last()
+        if self.hand_over() is None:
+            if last is not None:
+                raise ValueError("the sync has begun without a snapshot and cannot take one now")
+            self.progress.write_note("hand_over", position)
+        if last is None:
+            if position != self.hand_over():
+                raise ValueError(f"the snapshot at position {self.hand_over()} is partly loaded; give that one again")
+            self._log.add_snapshot(read_lines(rows, position), creation_entries(tables, position), 0)
+            self._steps.begin(None, self.listed)
+        self.resume()
+        return self
+
+    def hand_over(self) -> int | None:
+        """The position of the snapshot from which the sync started."""
+        return self.progress.read_note("hand_over")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode_lines(stream).select(*LINE_COLUMNS)
+        position = self.hand_over()
+        return decode_lines(stream if position is None else stream.where(F.col("seq") > position)).select(*LINE_COLUMNS)
+
+    def resume(self) -> None:
+        """Follow the control table. If a batch broke off, that waits until the stream has repeated the batch."""
+        last = self._steps.last()
+        if last is None:
+            return
+        joining = sorted(set(self.listed) - set(last.listed))
+        if joining and self.output.read_note("listed_only"):
+            raise ValueError(f"the journal does not hold the history of {joining[0]}; start a sync of its own for it")
+        if last.batch_id is None:
+            self._take(last)
+        if self._steps.has_ended(last) and last.listed != self.listed:
+            self._take(self._steps.begin(None, self.listed))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.notices.has(batch_id):
-            self.notices.write(notice_records(self._load(batch, batch_id)), batch_id)
-        if self._broker is not None:
-            self._broker.write(self.notices.read([batch_id]), batch_id)
-
-    def _load(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Apply a batch and return the ``db`` and ``tbl`` of every table that it wrote to."""
-        captured = with_listed_flag(batch, self._listed).where(F.col("is_listed") | (F.col("shape") != ROW))
-        fresh, entries = self._log.add(captured, batch_id)
-        old_history = self.replicas.history(batch_id - 1)
-        history = self._advance_catalog(old_history, only_table_changes(entries), batch_id)
-
-        bindings = name_bindings(history)
-        if old_history is None or history is old_history:
-            due = self._log.due(batch_id, None, bindings)
-        else:
-            due = self._log.due(batch_id, name_bindings(old_history), bindings, undone_drops(old_history, history))
-        bound = bind_changes(reopen_images(due.lines).select(*BOUND_INPUTS), bindings)
+        step = self._steps.of_batch(batch_id) or self._steps.begin(batch_id, self.listed)
+        if not self._retain_unlisted:
+            if not self.output.read_note("listed_only"):
+                self.output.write_note("listed_only", True)
+            batch = with_listed_flag(batch, self._table(step.listed)).where(
+                F.col("is_listed") | (F.col("shape") != ROW)
+            )
+        self._log.add(batch, step.number)
+        self._take(step)
+        self.resume()
+
+    def _table(self, databases: list[str] | set[str]) -> DataFrame:
+        return database_table(self.output.spark, databases)
+
+    def _take(self, step: Step) -> None:
+        """Apply a step's lines, which are in the journal by now if it has any."""
+        if self._steps.has_ended(step):
+            return
+        if step.batch_id is None and step.number > 0:
+            self._log.add(self._log.lines(step.number - 1).limit(0), step.number)
+        due = self._advance_catalog(step)
+        carried = self._carried(step)
+        changes = reopen_images(only_listed(due.lines, self._table(step.listed))).withColumns(carried)
+        bound = key_changes(self._bind(changes.select(*BOUND_INPUTS, "read_key", *carried), step), F.col("read_key"))
         is_applied = F.col("unapplied").isNull()
         bound = materialize(bound.withColumn("payload", F.when(~is_applied, F.col("payload"))))
 
-        self.replicas.merge(replica_writes(bound), batch_id, due.discard)
-        self.quarantine.write(self._set_aside(fresh, entries, history, bound), batch_id)
-        return bound.where(is_applied).select("db", "tbl").distinct()
-
-    def _advance_catalog(self, old_history: DataFrame | None, new_changes: DataFrame, batch_id: int) -> DataFrame:
-        """Redo the catalog of the databases with new table changes, which puts a late one in its place."""
-        changes = only_listed(self._log.table_changes(batch_id), self._listed)
-        if old_history is None:
-            return self.replicas.store_history(catalog_history(changes), batch_id)
-        if new_changes.isEmpty():
-            return old_history
-        changed = new_changes.select("db").distinct()
-        redone = catalog_history(changes.join(changed, "db", "left_semi"))
-        return self.replicas.store_history(redone.unionByName(old_history.join(changed, "db", "left_anti")), batch_id)
-
-    def _set_aside(self, fresh: DataFrame, entries: DataFrame, history: DataFrame, bound: DataFrame) -> DataFrame:
-        """This batch's malformed lines and unapplied row and schema changes, with reasons and payloads."""
-        rejected = with_listed_flag(untranslatable(entries), self._listed)
-        skipped = skipped_changes(history).where(F.col("reason") != "not_translated")
-        parts = (
-            fresh.where(is_malformed()).withColumnRenamed("shape", "reason"),
-            bound.where(F.col("unapplied").isNotNull()).withColumnRenamed("unapplied", "reason"),
-            rejected.where(F.col("is_listed") | F.col("db").isNull()),
-            skipped.join(entries.select("seq", "entry_no", "payload"), ["seq", "entry_no"]),
+        self.replicas.merge(replica_writes(bound, *carried), step.number, due.discard)
+        self.quarantine.write(self._set_aside(step, bound), step.number)
+        self._loaded(bound.where(is_applied).select("db", "tbl").distinct(), step.number)
+        self._steps.end(step, due.discard)
+
+    def _carried(self, step: Step) -> dict[str, Column]:
+        """What else to keep of each write, beside its cells."""
+        return {}
+
+    def _loaded(self, tables: DataFrame, number: int) -> None:
+        self._announce(tables, number)
+
+    def _announce(self, tables: DataFrame, number: int) -> None:
+        self.notices.write(notice_records(tables), number)
+        if self._broker is not None:
+            self._broker.write(self.notices.read([number]), number)
+
+    def _bind(self, changes: DataFrame, step: Step) -> DataFrame:
+        """Look up each change's table. The lookup is kept for as long as the catalog stays the same."""
+        version = self.replicas.catalog_version(step.number)
+        if self._bindings is None or self._bindings[0] != version:
+            self._bindings = version, prepare_as_of(
+                name_bindings(self.replicas.history(version)), ["db", "tbl"], "binding"
+            )
+        return self._bindings[1](changes)
+
+    def _advance_catalog(self, step: Step) -> Due:
+        """Redo the catalog of the listed databases that join or have new table changes, and find the rows now due."""
+        number, entries, joining = step.number, self._log.entries(step.number), self._steps.joining(step)
+
+        def redone(databases: DataFrame) -> DataFrame:
+            return catalog_history(only_listed(self._log.table_changes(number), databases))
+
+        if number == 0:
+            self.replicas.store_history(redone(self._table(step.listed)), number)
+            return self._log.due(number)
+        altered = set() if entries is None else set(distinct_names(only_table_changes(entries), "db"))
+        if not joining and altered.isdisjoint(step.listed):
+            return self._log.due(number)
+        changed, before = self._table(joining | altered.intersection(step.listed)), self.replicas.history(number - 1)
+        history = self.replicas.store_history(
+            redone(changed).unionByName(before.join(changed, "db", "left_anti")), number
         )
+        spoiled = joining.union(distinct_names(undone_drops(before, history), "db"))
+        return self._log.due(number, name_bindings(before), name_bindings(history), spoiled)
+
+    def _set_aside(self, step: Step, bound: DataFrame) -> DataFrame:
+        """The step's malformed lines and unapplied row and schema changes, with reasons and payloads."""
+        parts = [
+            self._log.lines(step.number).where(is_malformed()).withColumnRenamed("shape", "reason"),
+            bound.where(F.col("unapplied").isNotNull()).withColumnRenamed("unapplied", "reason"),
+        ]
+        entries = self._log.entries(step.number)
+        if joining := self._steps.joining(step):
+            caught_up = only_listed(self._log.all_entries(step.number - 1), self._table(joining))
+            entries = caught_up if entries is None else entries.union(caught_up)
+        if entries is not None:
+            rejected = with_listed_flag(untranslatable(entries), self._table(step.listed))
+            skipped = skipped_changes(self.replicas.history(step.number)).where(F.col("reason") != "not_translated")
+            parts.append(rejected.where(F.col("is_listed") | F.col("db").isNull()))
+            parts.append(skipped.join(entries.select("seq", "entry_no", "payload"), ["seq", "entry_no"]))
         return reduce(DataFrame.union, (part.select("seq", "db", "tbl", "reason", "payload") for part in parts))

@@ -14,7 +14,7 @@ from wakeline.operators.images import typed_fields
 from wakeline.operators.ordered import latest_by
 from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal
-from wakeline.sinks.keyed import KeyedTable
+from wakeline.sinks.keyed import KeyedTable, Layout
 from wakeline.sinks.topics import Broker
 from wakeline.streaming.job import StreamJob
 from wakeline.workspace import materialize
@@ -38,7 +38,7 @@ class StringConsumerJob(StreamJob):
     ):
         super().__init__(output, progress)
         self.received = BatchFolder(output / "received")
-        self.offsets = KeyedTable(output / "offsets", self._furthest)
+        self.offsets = KeyedTable(output / "offsets", self._furthest, Layout(messages.PARTITION))
         self._topic, self._group = topic, group
         self.offsets.merge(saved_offsets.where((F.col("group_id") == group) & (F.col("topic") == topic)), _START_BATCH)
 
@@ -125,7 +125,7 @@ class TopicReplicaJob(_ChangeTopicJob):
         progress: Location | None = None,
     ):
         super().__init__(topic, value_schema, output, progress)
-        self.replica = KeyedTable(output / "replica", self._newest)
+        self.replica = KeyedTable(output / "replica", self._newest, Layout(["db", key]))
         self._table, self._key = table, key
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ class RefreshRunJob(StreamJob):
         super().__init__(output, progress)
         if gap_seconds < 1:
             raise ValueError(f"the gap must be at least 1 second, got {gap_seconds}")
-        self._slots = KeyedTable(output / "slots", messages.fold_slots)
+        self._slots = KeyedTable(output / "slots", messages.fold_slots, Layout(["slot"]))
         self._gap_seconds = gap_seconds
 
     def prepare(self, stream: DataFrame) -> DataFrame:
