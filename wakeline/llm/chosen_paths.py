@@ -17,17 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import bounded_slices, from_lists, offsets_of, ranges
-from wakeline.llm.components import EDGE_SCHEMA, local_roots
+from wakeline.llm.arrays import bounded_slices, from_lists, mix, offsets_of, owners, ranges, tally
+from wakeline.llm.components import EDGE_SCHEMA, spanning_edges
 from wakeline.llm.shingles import SKETCH_SIZE
 from wakeline.llm.words import utf8_bytes
 from wakeline.operators.sizing import lookup_side
+from wakeline.workspace import materialize
 
-# Bucket sizes are only known after a shuffle, so the recursion goes down this many levels between two looks.
-LEVELS_PER_LOOK = (3, 4, 5)
+MAX_DEPTH = 12
 
+# Across the cluster, bucket sizes are only known after a shuffle. The recursion goes down this far between two.
+_LEVELS_PER_SHUFFLE = 3
 _PAIRS = 50_000
-_DRAWS = 1 << 20
 
 
 def plan_runs(threshold: float, recall: float) -> tuple[int, int]:
@@ -48,7 +49,7 @@ def plan_runs(threshold: float, recall: float) -> tuple[int, int]:
     # The chance that a branching process dies out within the given depth.
     extra, branches = math.modf(1 / threshold)
     parted = np.zeros(SKETCH_SIZE + 1)
-    for _ in range(sum(LEVELS_PER_LOOK)):
+    for _ in range(MAX_DEPTH):
         in_child = 1 - equal / SKETCH_SIZE * (1 - parted)
         parted = in_child**branches * (1 - extra + extra * in_child)
     runs = 1
@@ -57,58 +58,84 @@ def plan_runs(threshold: float, recall: float) -> tuple[int, int]:
     return runs, min_equal
 
 
-def candidate_edges(sets: DataFrame, threshold: float, recall: float, bucket_size: int) -> DataFrame:
+def candidate_edges(sets: DataFrame, threshold: float, recall: float, bucket_size: int, task_sets: int) -> DataFrame:
     """Edges that connect the similar ones among ``sets`` (``node``, ``sketch``), directly or through others.
 
-    A bucket gives no more edges than it has members. One that is still large at the last level holds sets that agree
-    on a dozen sampled tokens; splitting will not part them, so all of them are connected.
+    Buckets are split across the cluster until they hold ``task_sets`` at most, then within a task until they hold
+    ``bucket_size``. A bucket gives about one edge per member, not one per pair. One that is still large at the last
+    level holds sets that agree on a dozen sampled tokens; splitting will not part them, so all of them are connected.
     """
     runs, min_equal = plan_runs(threshold, recall)
-    paths = sets.select("node", "sketch", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("path"))
-    in_small_buckets = []
-    for levels in LEVELS_PER_LOOK:
-        for _ in range(levels):
-            paths = _split(paths, threshold)
-        sizes = paths.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("root"))
-        large = lookup_side(sizes.where(F.col("size") > bucket_size).drop("size"))
-        in_small_buckets.append(paths.join(large, "path", "left_anti").select("path", "node"))
-        paths = paths.join(large, "path")
-        if large.isEmpty():
+    sketches = sets.select("node", "sketch").hint("merge")
+    pending, fitting = sets.select("node", "sketch", F.lit(list(range(runs))).cast("array<long>").alias("paths")), []
+    for depth in range(_LEVELS_PER_SHUFFLE, MAX_DEPTH + 1, _LEVELS_PER_SHUFFLE):
+        placed = pending.mapInArrow(partial(_descend, threshold), "path long, node long")
+        sizes = placed.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("root"))
+        large = lookup_side(sizes.where(F.col("size") > task_sets).drop("size"))
+        fitting.append(placed.join(large, "path", "left_anti").withColumn("depth", F.lit(depth)))
+        crowded = placed.join(large, "path")
+        if large.count() == 0:
+            crowded = crowded.limit(0)
             break
+        pending = materialize(crowded.groupBy("node").agg(F.collect_list("path").alias("paths")).join(sketches, "node"))
 
-    # Most runs come upon the same few sets again, so each distinct bucket fetches its sketches once.
-    placed = reduce(DataFrame.union, in_small_buckets)
-    buckets = placed.groupBy("path").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    members = buckets.where(F.size("nodes") > 1).select("nodes").distinct()
+    # Most runs come upon the same few sets again. Small buckets are named after their members and so are compared once.
+    nodes = F.col("nodes")
+    name = F.when(F.size(nodes) <= bucket_size, F.xxhash64(nodes)).otherwise(F.col("path"))
     compared = (
-        members.select(F.xxhash64("nodes").alias("bucket"), F.explode("nodes").alias("node"))
-        .join(sets.select("node", "sketch").hint("merge"), "node")
-        .groupBy("bucket")
+        reduce(DataFrame.union, fitting)
+        .groupBy("path", "depth")
+        .agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+        .where(F.size(nodes) > 1)
+        .select(name.alias("path"), "depth", F.explode(nodes).alias("node"))
+        .distinct()
+        .join(sketches, "node")
+        .groupBy("path", "depth")
         .agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
-        .select(F.col("members.node").alias("nodes"), F.col("members.sketch").alias("sketches"))
-        .mapInArrow(partial(_brute_force, min_equal), EDGE_SCHEMA)
+        .select("path", "depth", F.col("members.node").alias("nodes"), F.col("members.sketch").alias("sketches"))
+        .mapInArrow(partial(_finish_buckets, threshold, min_equal, bucket_size), EDGE_SCHEMA)
     )
-    return compared.union(paths.select("node", "root"))
+    return compared.union(crowded.select("node", "root"))
 
 
-def _split(paths: DataFrame, threshold: float) -> DataFrame:
+def _tokens(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(utf8_bytes(sketches)[0], "<u2").reshape(-1, SKETCH_SIZE)
+
+
+def _split(paths: np.ndarray, rows: np.ndarray, tokens: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Go down one level. All draws derive from the path, so the sets of a bucket sample the same positions."""
-    branches = F.floor(1 / threshold + F.pmod(F.xxhash64("path"), F.lit(_DRAWS)) / _DRAWS)
-    position = F.pmod(F.xxhash64("path", "branch"), F.lit(SKETCH_SIZE)).cast("int")
-    token = F.substring("sketch", 2 * position + 1, 2)
-    return paths.withColumn("branch", F.explode(F.sequence(F.lit(1), branches))).select(
-        "node", "sketch", F.xxhash64("path", "branch", token).alias("path")
-    )
+    seeds = mix(~paths)
+    branches = (1 / threshold + (seeds >> 32) / 2**32).astype(np.int64)
+    children, rows = mix(np.repeat(seeds, branches) + ranges(1, branches).astype(np.uint64)), np.repeat(rows, branches)
+    return mix(children + tokens[rows, children % SKETCH_SIZE]), rows
+
+
+def _descend(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        (paths, counts), tokens = from_lists(batch["paths"]), _tokens(batch["sketch"])
+        paths, rows = paths.view(np.uint64), owners(counts)
+        for _ in range(_LEVELS_PER_SHUFFLE):
+            paths, rows = _split(paths, rows, tokens, threshold)
+        yield pa.record_batch({"path": paths.view(np.int64), "node": batch["node"].take(rows)})
 
 
-def _brute_force(min_equal: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish_buckets(
+    threshold: float, min_equal: int, bucket_size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, sizes = from_lists(batch["nodes"])
-        tokens = np.frombuffer(utf8_bytes(batch["sketches"].flatten())[0], "<u2").reshape(-1, SKETCH_SIZE)
-        earlier, bucket_start = ranges(0, sizes), np.repeat(offsets_of(sizes)[:-1], sizes)
-        for some in bounded_slices(earlier, _PAIRS):
-            left = np.repeat(np.arange(some.start, some.stop), earlier[some])
-            right = ranges(bucket_start[some], earlier[some])
-            alike = np.count_nonzero(tokens[left] == tokens[right], axis=1) >= min_equal
-            found, roots = local_roots(nodes[left[alike]], nodes[right[alike]])
-            yield pa.record_batch({"node": found, "root": roots})
+        (nodes, sizes), tokens = from_lists(batch["nodes"]), _tokens(batch["sketches"].flatten())
+        paths, rows = np.repeat(batch["path"].to_numpy().view(np.uint64), sizes), np.arange(len(nodes))
+        depths = np.repeat(batch["depth"].to_numpy(), sizes)
+        while len(rows):
+            order = np.argsort(paths)
+            paths, rows, sizes = paths[order], rows[order], tally(paths)[1]
+            first, is_small = np.repeat(offsets_of(sizes)[:-1], sizes), np.repeat(sizes <= bucket_size, sizes)
+            earlier = ranges(0, sizes) * is_small
+            for some in bounded_slices(earlier, _PAIRS):
+                left, right = np.repeat(rows[some], earlier[some]), rows[ranges(first[some], earlier[some])]
+                alike = np.count_nonzero(tokens[left] == tokens[right], axis=1) >= min_equal
+                yield spanning_edges(nodes[left[alike]], nodes[right[alike]])
+            at_bottom = ~is_small & (depths[rows] >= MAX_DEPTH)
+            yield spanning_edges(nodes[rows[at_bottom]], nodes[rows[first[at_bottom]]])
+            goes_on = ~is_small & ~at_bottom
+            (paths, rows), depths = _split(paths[goes_on], rows[goes_on], tokens, threshold), depths + 1

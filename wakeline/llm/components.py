@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.operators.sizing import lookup_side
 from wakeline.workspace import materialize
 
 EDGE_SCHEMA = "node long, root long"
@@ -27,6 +28,12 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes, nodes[roots]
 
 
+def spanning_edges(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+    """The fewest rows of ``EDGE_SCHEMA`` that connect the same nodes as the given edges."""
+    nodes, roots = local_roots(left, right)
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between ``node`` and ``root``: each ``node`` that is connected to a smaller one, and the smallest.
 
@@ -36,8 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     edges = materialize(edges.select(node, root).distinct().mapInArrow(_contract, EDGE_SCHEMA))
     while not _are_stars(edges):
-        onward = edges.groupBy(node).agg(F.min(root).alias("least")).withColumnRenamed("node", "root")
-        edges = materialize(edges.join(onward, "root", "left").select(node, F.coalesce(least, root).alias("root")))
+        onward = lookup_side(edges.groupBy(node).agg(F.min(root).alias("least")).withColumnRenamed("node", "root"))
+        edges = edges.join(onward, "root", "left").select(node, F.coalesce(least, root).alias("root"))
         lowest = edges.groupBy(node).agg(F.min(root).alias("least"))
         rewired = edges.join(lowest, "node").select(F.when(root == least, node).otherwise(root), least)
         edges = materialize(rewired.toDF("node", "root").distinct().mapInArrow(_contract, EDGE_SCHEMA))
@@ -46,8 +53,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        nodes, roots = local_roots(batch["node"].to_numpy(), batch["root"].to_numpy())
-        yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+        yield spanning_edges(batch["node"].to_numpy(), batch["root"].to_numpy())
 
 
 def _are_stars(edges: DataFrame) -> bool:

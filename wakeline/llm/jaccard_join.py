@@ -41,6 +41,7 @@ def jaccard_join(
     threshold: float = 0.8,
     recall: float = 0.999,
     bucket_size: int = 64,
+    task_sets: int = 4096,
     block_shingles: int = 1_000_000,
 ) -> DataFrame:
     """One row per document: its integer id, ``class_id``, ``n_links`` and ``n_rows``.
@@ -50,7 +51,8 @@ def jaccard_join(
     ``class_id`` is the smallest id that a chain of links leads to.
 
     A text that is null or has no words is linked to nothing. Rows with a null id take no part. The ``n_rows`` rows of
-    one id are one document; should their texts differ, one is chosen by its content.
+    one id are one document; should their texts differ, one is chosen by its content. The last three parameters bound
+    what a task holds at a time, and change no promise.
     """
     texts = documents.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column)).dropna(subset="id")
     sketched = materialize(
@@ -66,7 +68,7 @@ def jaccard_join(
     )
     nodes = sets.drop("sketch")
 
-    leaves = connected_components(candidate_edges(sets, threshold, recall, bucket_size))
+    leaves = connected_components(candidate_edges(sets, threshold, recall, bucket_size, task_sets))
     groups = leaves.union(leaves.select("root", "root").distinct()).toDF("node", "group")
     wanted = texts.withColumnRenamed("id", "node").join(lookup_side(groups.join(nodes, "node")), "node")
     members = wanted.mapInArrow(
