@@ -59,6 +59,16 @@ def test_a_unigram_model_gets_its_best_path(longer, text):
     assert "".join(path) == text and sum(map(scores.get, path)) == best[-1]
 
 
+def test_the_model_read_as_a_unigram_model_scores_no_worse_than_the_package(model, package):
+    # The field that holds the type is changed on purpose; the vocabulary size of 32,000 follows it.
+    unigram = model.replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01")
+    texts = ["Internationalization is unbelievable 😀𓀀!", *(prose(seed, 8) for seed in range(50))]
+    ids = pieces.PieceCodec(unigram).encode(pa.array(texts)).to_pylist()
+    assert package.decode(ids) == texts and ids != package.encode(texts)
+    for found, other in zip(ids, SentencePieceProcessor(model_proto=unigram).encode(texts)):
+        assert sum(map(package.get_score, found)) >= sum(map(package.get_score, other))
+
+
 def test_pieces_of_an_endless_stream_come_out_after_a_bounded_delay(codec):
     read = 0
 

@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for language-model training.
 
 Nothing else in the library imports this package. Its task code is shipped to the executors by value, so they need
-NumPy and PyArrow but not this library; code that runs inside a task must not use the library's other packages.
+its dependencies but not this library; code that runs inside a task must not use the library's other packages.
 """
 
 import sys

@@ -177,6 +177,7 @@ def identify_languages(
     of_tag = F.zip_with("by_tag", F.lit(overall.tolist()), lambda given_tag, share: given_tag / share)
     context = F.zip_with("by_host", of_tag, lambda prior, likelihood: F.log(prior * likelihood + 1e-300))
     posterior = F.col("posterior")
+    is_accepted = _has_letters() & (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)
     return (
         fused.withColumn("posterior", _softmax(F.zip_with("of_text", context, lambda text, rest: text + rest)))
         .withColumns({"language": _likeliest(posterior, labels), "confidence": F.array_max(posterior)})
@@ -185,9 +186,7 @@ def identify_languages(
             "language",
             "confidence",
             _likeliest(F.col("of_text"), labels).alias("text_language"),
-            (_has_letters() & (F.col("language") != UNDETERMINED) & (F.col("confidence") >= min_confidence)).alias(
-                "accepted"
-            ),
+            is_accepted.alias("accepted"),
         )
     )
 

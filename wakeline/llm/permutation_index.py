@@ -82,9 +82,8 @@ class PermutationIndex(NamedTuple):
         sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivot_count).toArrow()
         pivots = Pivots(_lifted(_matrix(sample["vector"], width or 0), radius or 1.0), radius or 1.0, posted, probed)
         shard_count = max(1, math.ceil(rows / shard_rows))
-        dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shard_count))).repartition(
-            shard_count, "shard"
-        )
+        shard = F.pmod(F.xxhash64("id"), F.lit(shard_count))
+        dealt = usable.withColumn("shard", shard).repartition(shard_count, "shard")
         return cls(
             pivots, materialize(dealt.groupBy("shard").applyInArrow(lambda rows: _post(rows, pivots), _SHARD_SCHEMA))
         )

@@ -1,7 +1,7 @@
 """Encode texts with a SentencePiece model and decode ids again.
 
 The ``sentencepiece`` package reads the model and applies its normalisation rules. The segmentation is done by
-:mod:`wakeline.llm.piece_viterbi`, and gives the same ids as the package.
+:mod:`wakeline.llm.piece_viterbi`, which gives a BPE model's own ids and a unigram model's best path.
 """
 
 from __future__ import annotations

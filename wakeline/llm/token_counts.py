@@ -57,10 +57,8 @@ def document_lengths(
     is_cut_off = ((F.col("block") + 1) * block_tokens >= tokens) & (F.coalesce(last_end, "last_before") < tokens - 1)
     stitched = stitched.withColumn("ends", F.when(is_cut_off, F.array_append("ends", tokens)).otherwise(F.col("ends")))
     previous_ends = F.slice(F.array_prepend("ends", F.col("last_before")), 1, F.size("ends"))
-    bounds = F.posexplode(F.arrays_zip(previous_ends.alias("previous"), F.col("ends").alias("end"))).alias(
-        "place", "doc"
-    )
-    return stitched.select("path", "tokens", "count_before", bounds).select(
+    bounds = F.arrays_zip(previous_ends.alias("previous"), F.col("ends").alias("end"))
+    return stitched.select("path", "tokens", "count_before", F.posexplode(bounds).alias("place", "doc")).select(
         "path",
         (F.col("count_before") + F.col("place")).alias("doc_no"),
         (F.col("doc.previous") + 1).alias("start"),
