@@ -116,8 +116,10 @@ def is_number(value: Column) -> Column:
 def text_of(value: Column) -> Column:
     """The text of one valid JSON value."""
     first = F.left(value, F.lit(1))
-    return F.when(first == '"', unquoted(value)).when(first.isin("t", "f"), value).when(
-        first <= "9", plain_digits(value)
+    return (
+        F.when(first == '"', unquoted(value))
+        .when(first.isin("t", "f"), value)
+        .when(~first.isin("n", "{", "["), plain_digits(value))
     )
 
 

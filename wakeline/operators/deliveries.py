@@ -71,9 +71,9 @@ def load_requests(rows: DataFrame, tables: DataFrame, delivery: int, max_bytes:
     """
     action = F.when(F.col("is_delete"), "DELETE").otherwise(merge_type(F.col("logged.op"))).alias("merge_type")
     writes = rows.join(lookup_side(tables.select("table_id", "columns")), "table_id").select(
-        action, "db", "tbl", "table_id", "row_key", "seq", F.col("logged.tbl").alias(
-            "logged_tbl"
-        ), _row_json().alias("json")
+        *(action, "db", "tbl", "table_id", "row_key", "seq"),
+        F.col("logged.tbl").alias("logged_tbl"),
+        _row_json().alias("json"),
     )
     writes = materialize(writes.withColumn("size", F.octet_length("json")))
     lanes = writes.groupBy(*BATCH_KEY).agg(F.ceil(F.sum("size") / (_REQUESTS_PER_LANE * max_bytes)).alias("lanes"))
@@ -106,11 +106,8 @@ def standing_deliveries(statements: DataFrame, requests: DataFrame) -> DataFrame
 
         return F.transform("writes", with_row)
 
-    sent = requests.select(
-        "db", "table_id", "merge_type", "step_no", "path", "load_label", F.inline(
-            let(F.col("body").cast("binary"), cut)
-        )
-    )
+    writes = F.inline(let(F.col("body").cast("binary"), cut))
+    sent = requests.select("db", "table_id", "merge_type", "step_no", "path", "load_label", writes)
     rows = latest_by(sent, ["table_id", "row_key"], "step_no").withColumn("entry_no", F.lit(0))
     rows = rows.withColumnsRenamed({"logged_tbl": "tbl", "merge_type": "kind"})
     both = statements.unionByName(rows, allowMissingColumns=True).join(lookup_side(resets), "db", "left")

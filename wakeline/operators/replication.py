@@ -159,9 +159,8 @@ def replica_contents(rows: DataFrame, tables: DataFrame) -> DataFrame:
     named = tables.select(
         "table_id", "db", "tbl", F.array_join(F.sort_array("columns.name"), ",").alias("column_names")
     )
-    return named.join(measures, "table_id", "left").drop("table_id").fillna(
-        0, ["live_rows", "value_count", "text_bytes"]
-    )
+    described = named.join(measures, "table_id", "left").drop("table_id")
+    return described.fillna(0, ["live_rows", "value_count", "text_bytes"])
 
 
 def converted_cell(column: Column) -> Column:

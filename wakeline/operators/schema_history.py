@@ -174,9 +174,8 @@ def _with_source_names(target: Column) -> Column:
 
     def last_name(column: Column) -> Column:
         def follow(name: Column, rename: Column) -> Column:
-            return F.when(
-                (rename["old"] == name) & (rename["seq"] > column["types"][0]["seq"]), rename["new"]
-            ).otherwise(name)
+            applies = (rename["old"] == name) & (rename["seq"] > column["types"][0]["seq"])
+            return F.when(applies, rename["new"]).otherwise(name)
 
         return F.aggregate(F.coalesce("renames", F.array()), column["name"], follow)
 

@@ -100,9 +100,8 @@ class SyncJob(StreamJob):
         if not self._retain_unlisted:
             if not self.output.read_note("listed_only"):
                 self.output.write_note("listed_only", True)
-            batch = with_listed_flag(batch, self._table(step.listed)).where(
-                F.col("is_listed") | (F.col("shape") != ROW)
-            )
+            flagged = with_listed_flag(batch, self._table(step.listed))
+            batch = flagged.where(F.col("is_listed") | (F.col("shape") != ROW))
         self._log.add(batch, step.number)
         self._take(step)
         self.resume()
