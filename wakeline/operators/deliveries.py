@@ -110,6 +110,7 @@ def standing_deliveries(statements: DataFrame, requests: DataFrame) -> DataFrame
     sent = requests.select("db", "table_id", "merge_type", "step_no", "path", "load_label", writes)
     rows = latest_by(sent, ["table_id", "row_key"], "step_no").withColumn("entry_no", F.lit(0))
     rows = rows.withColumnsRenamed({"logged_tbl": "tbl", "merge_type": "kind"})
+    statements = latest_by(statements.where(F.col("kind") != RESET), ["entry_no", "seq"], "step_no")
     both = statements.unionByName(rows, allowMissingColumns=True).join(lookup_side(resets), "db", "left")
     return both.where(F.col("step_no") > F.coalesce("reset_at", F.lit(-1))).select(
         *("seq", "entry_no", F.coalesce("row_key", F.lit("")).alias("row_key"), "db", "tbl"),
