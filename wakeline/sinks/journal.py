@@ -47,13 +47,14 @@ class Journal(BatchFolder):
         super().__init__(location, partition_by, dealt_by=dealt_by)
         self._identity = list(identity)
         self._spans: dict[int, Span] = {}
+        self._delivered: dict[int, Span] = {}
 
     def span(self, batch_id: int) -> Span:
-        """The positions in a stored batch, measured the first time they are needed."""
+        """A span that holds all positions of a stored batch. It is measured unless that was done on arrival."""
         if batch_id not in self._spans:
             note = self.batch(batch_id).read_note("span")
             if note is None:
-                note = Span.of(self.read([batch_id]))
+                note = self._delivered.pop(batch_id, None) or Span.of(self.read([batch_id]))
                 self.batch(batch_id).write_note("span", note)
             self._spans[batch_id] = Span(*note)
         return self._spans[batch_id]
@@ -73,7 +74,8 @@ class Journal(BatchFolder):
             return rows
         rows = materialize(rows)
         low, high, *folders = rows.agg(F.min("seq"), F.max("seq"), *map(F.collect_set, self._partition_by)).first()
-        stored = None if low is None else self.stored_before(batch_id, Span(low, high))
+        self._delivered[batch_id] = Span(0, -1) if low is None else Span(low, high)
+        stored = self.stored_before(batch_id, self._delivered[batch_id])
         if stored is None:
             return rows
         # A copy is filed like its original, so no other folders are opened.

@@ -97,7 +97,9 @@ class KeyedTable:
         copies = {part: note["copies"][part] for part in parts if part in note["copies"]}
         return self._batches.read_subfolders(copies, note["batch"]).drop(*self._placement)
 
-    def _write(self, rows: DataFrame, batch_id: int, kept: Mapping[str, int], counts: Mapping[str, int]) -> None:
+    def _write(
+        self, rows: DataFrame, batch_id: int, kept: Mapping[str, int], counts: Mapping[str, int], one_part: bool = False
+    ) -> None:
         def describe(draft: Location) -> None:
             written, outgrown = draft.subfolders(len(self._placement)), {}
             limit = int(rows.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
@@ -108,7 +110,7 @@ class KeyedTable:
             draft.write_note("parts", {"batch": batch_id, "copies": copies, "counts": counts, "outgrown": outgrown})
 
         placed = rows.withColumns({**self._layout.folders, "part": self._part_no(counts)})
-        if self._layout.folders or counts:
+        if (self._layout.folders or counts) and not one_part:
             placed = dealt_evenly(placed, *self._placement, *self._layout.spread)
         self._batches.write(placed, batch_id, describe)
 
@@ -139,7 +141,8 @@ class KeyedTable:
             stale.update(() if revised is None else self._parts_in_folders_of(revised, note))
         stored = self._read(note, stale)
         merged = self._fold((revise(stored) if revise else stored).select(*rows.columns).union(rows))
-        self._write(merged, batch_id, {part: at for part, at in note["copies"].items() if part not in stale}, counts)
+        kept = {part: at for part, at in note["copies"].items() if part not in stale}
+        self._write(merged, batch_id, kept, counts, one_part=len(stale) <= 1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after batch ``as_of``, or now."""
