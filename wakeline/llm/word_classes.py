@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,14 @@ from wakeline.workspace import materialize
 UNIT_COUNT = 1 << 16
 COUNTS_SCHEMA = "shard int, bigrams binary, counts binary"
 
+# There are only UNIT_COUNT squared bigrams, so with this many shards the distinct ones of each fit in a task.
+_MAX_SHARDS = 4096
 _TOKENS_PER_SHARD = 3_000_000
-_MAX_UNIT_SHARDS = 4096
 _GAIN_CELLS = 1 << 18
 
 
 def shard_count(tokens: int) -> int:
-    return max(4, math.ceil(tokens / _TOKENS_PER_SHARD))
+    return min(_MAX_SHARDS, max(4, math.ceil(tokens / _TOKENS_PER_SHARD)))
 
 
 def deal_bigrams(bigrams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
@@ -46,15 +48,11 @@ def exchange_classes(
     Moves made side by side can spoil each other. A sweep that lowers the likelihood is undone, and later ones try
     fewer units, so the likelihood never falls.
     """
-    shards = min(shard_count(tokens), _MAX_UNIT_SHARDS)
-    neighbours = materialize(
-        partial_counts.repartition(shard_count(tokens), "shard")
-        .groupBy("shard")
-        .applyInArrow(lambda table: _deal_by_unit(table, shards), COUNTS_SCHEMA)
-        .repartition(min(shards, 2 * partial_counts.sparkSession.sparkContext.defaultParallelism), "shard")
-        .groupBy("shard")
-        .applyInArrow(_join_shard, COUNTS_SCHEMA)
-    )
+    shards, neighbours = shard_count(tokens), partial_counts
+    for step in (partial(_deal_by_unit, shards), _one_row_per_shard):
+        by_shard = neighbours.repartition(shards, "shard").sortWithinPartitions("shard")
+        neighbours = by_shard.mapInArrow(step, COUNTS_SCHEMA)
+    neighbours = materialize(neighbours)
 
     def class_bigrams(classes: np.ndarray) -> np.ndarray:
         cells = neighbours.mapInArrow(partial(_class_bigrams, classes, class_count), "cell long, n double")
@@ -98,31 +96,43 @@ def _dealt(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pa.Record
     )
 
 
-def _unpacked(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _unpacked(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for keys, counts in zip(rows["bigrams"], rows["counts"]):
         yield unpack(keys.as_py()), np.diff(unpack(counts.as_py()), prepend=0)
 
 
-def _summed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*_unpacked(rows)))
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(keys)
     starts = run_starts(keys[order])
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _deal_by_unit(rows: pa.Table, shards: int) -> pa.Table:
+def _summed_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Add up rows that are sorted by shard as they come, so that a task holds little more than the distinct keys."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), _unpacked(batch)))
+    for shard, parts in groupby(rows, lambda row: row[0]):
+        held, unsummed = [], 0
+        for _, (keys, counts) in parts:
+            held.append((keys, counts))
+            unsummed += len(keys)
+            if unsummed > _TOKENS_PER_SHARD:
+                held, unsummed = [_summed(held)], 0
+        yield shard, *_summed(held)
+
+
+def _deal_by_unit(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the bigrams and file each under both its units, as ``(2 * unit + side) * UNIT_COUNT + neighbour``."""
-    bigrams, counts = _summed(rows)
-    first, second = np.divmod(bigrams, UNIT_COUNT)
-    by_second = np.argsort(second.astype(np.uint16), kind="stable")
-    followers = _dealt(2 * first * UNIT_COUNT + second, counts, first % shards)
-    first, second, counts = first[by_second], second[by_second], counts[by_second]
-    return pa.Table.from_batches([followers, _dealt((2 * second + 1) * UNIT_COUNT + first, counts, second % shards)])
+    for _, bigrams, counts in _summed_shards(batches):
+        first, second = np.divmod(bigrams, UNIT_COUNT)
+        yield _dealt(2 * first * UNIT_COUNT + second, counts, first % shards)
+        order = np.argsort(second.astype(np.uint16), kind="stable")
+        yield _dealt((2 * second[order] + 1) * UNIT_COUNT + first[order], counts[order], second[order] % shards)
 
 
-def _join_shard(rows: pa.Table) -> pa.Table:
-    keys, counts = _summed(rows)
-    return pa.Table.from_batches([_dealt(keys, counts, np.full(len(keys), rows["shard"][0].as_py()))])
+def _one_row_per_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, keys, counts in _summed_shards(batches):
+        yield _dealt(keys, counts, np.full(len(keys), shard))
 
 
 def _profiles(
