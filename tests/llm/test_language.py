@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,14 +89,12 @@ def test_the_query_covers_documents_and_pages(spark):
 
 def test_markup_is_read(spark):
     pages = [
-        ("<HTML class=x xml:lang='de-AT'><script>a='</p>'</script><!-- b --><nav>c</nav><p>d &amp; e<style>f",),
-        ('<html><meta content="fr" http-equiv="Content-Language"><p lang="es">g',),
-        (None,),
-    ]
-    html = F.col("html")
-    rows = spark.createDataFrame(pages, "html string").select(web.declared_language(html), web.visible_text(html))
-    assert [(tag, text and text.split()) for tag, text in rows.collect()] == [
-        ("de-AT", ["d", "e"]),
-        ("fr", ["g"]),
-        (None, None),
+        "<HTML class=x xml:lang='de-AT'><script>a='</p>'</script><!-- b --><nav>c</nav><p>d &amp; e<style>f",
+        '<html><meta content="fr" http-equiv="Content-Language">ad<article lang="es">g</article>footer',
+        None,
     ]
+    tags = spark.createDataFrame([(page,) for page in pages], "html string").select(
+        web.declared_language(F.col("html"))
+    )
+    assert [row[0] for row in tags.collect()] == ["de-AT", "fr", None]
+    assert [text.split() for text in web.visible_text(pa.array(pages)).to_pylist()] == [["d", "e"], ["g"], []]

@@ -19,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.llm.arrays import list_sums, owners, tally
-from wakeline.llm.words import LETTERS, char_ngrams, slices_of, split_words, text_slices, whole_text
+from wakeline.llm.arrays import list_sums, owners, tally, to_lists
+from wakeline.llm.web import visible_text
+from wakeline.llm.words import LETTERS, char_ngrams, split_words, text_slices, whole_text
 from wakeline.operators.sizing import lookup_side
 from wakeline.workspace import materialize
 
@@ -58,17 +59,8 @@ class LanguageModel(NamedTuple):
     languages: tuple[str, ...]
     log_ratios: np.ndarray
 
-    def log_likelihoods(self, text_column: str = "text") -> Column:
-        """The whole text's log likelihood in each of ``languages``, relative to random characters."""
-
-        def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for rows in slices_of(texts):
-                    yield pa.array(list(self._of_texts(texts[rows])), pa.list_(pa.float64()))
-
-        return F.arrow_udf(likelihoods, "array<double>")(whole_text(text_column))
-
-    def _of_texts(self, texts: pa.Array) -> np.ndarray:
+    def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
+        """Each whole text's log likelihood in each of ``languages``, relative to random characters."""
         words = split_words(texts, LETTERS)
         ngrams, per_word = char_ngrams(words.vocabulary, _ORDERS, _HASH_BITS)
         totals = np.zeros((len(texts), len(self.languages)))
@@ -120,12 +112,21 @@ def _ngram_counts(languages: tuple[str, ...], batches: Iterable[pa.RecordBatch])
     yield pa.record_batch({"cell": seen, "n": counts[seen]})
 
 
+def _score_texts(model: LanguageModel, is_markup: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        known = model.log_likelihoods(visible_text(part["text"]) if is_markup else part["text"])
+        of_text = np.column_stack([np.zeros(len(part)), known])
+        lists = to_lists(of_text.ravel(), np.full(len(part), of_text.shape[1]))
+        yield part.drop_columns("text").append_column("of_text", lists)
+
+
 def identify_languages(
     rows: DataFrame,
     model: LanguageModel,
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    is_markup: bool = False,
     declared: Column | None = None,
     host: Column | None = None,
     prior_strength: float = 10.0,
@@ -137,7 +138,8 @@ def identify_languages(
     ``text_language`` is what the text alone suggests. Random characters compete with the known languages as ``und``,
     which so takes gibberish and unknown scripts. A row is accepted if its text has letters and a known language
     reaches ``min_confidence``. Each level of the prior counts its parent as ``prior_strength`` rows. A declared tag or
-    country suffix starts out as right ``hint_trust`` of the time. No row is evidence for itself.
+    country suffix starts out as right ``hint_trust`` of the time. No row is evidence for itself. With ``is_markup``
+    the texts are HTML, and what a reader would see of them counts.
 
     A null or empty text is ``und`` by itself; it gets the language that the other evidence suggests but is not
     accepted. A null host or tag is no evidence. Ties go to ``und``, then to the first language in alphabetical
@@ -146,14 +148,16 @@ def identify_languages(
     labels = [UNDETERMINED, *model.languages]
     absent = F.lit(None).cast("string")
     host = F.nullif(F.lower(absent if host is None else host), F.lit(""))
-    scored = materialize(
-        rows.select(
-            F.col(id_column).alias("id"),
-            F.concat(F.array(F.lit(0.0)), model.log_likelihoods(text_column)).alias("of_text"),
-            primary_tag(absent if declared is None else declared).alias("declared"),
-            host.alias("host"),
-        ).withColumn("own", F.when(_has_letters(), _softmax(F.col("of_text"))).otherwise(F.lit([0.0] * len(labels))))
-    ).withColumns({"suffix": _suffix(), "domain": _domain()})
+    texts = rows.select(
+        F.col(id_column).alias("id"),
+        primary_tag(absent if declared is None else declared).alias("declared"),
+        host.alias("host"),
+        whole_text(text_column),
+    )
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, declared string, host string, of_text array<double>"
+    own = F.when(_has_letters(), _softmax(F.col("of_text"))).otherwise(F.lit([0.0] * len(labels)))
+    scored = texts.mapInArrow(partial(_score_texts, model, is_markup), schema)
+    scored = materialize(scored.withColumns({"own": own, "suffix": _suffix(), "domain": _domain()}))
 
     totals = np.array(scored.agg(_sum_shares(labels)).first()[0])
     overall = (totals + 1) / (totals + 1).sum()

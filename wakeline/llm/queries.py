@@ -102,9 +102,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, pages = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "pages")
     model = train_language_model(documents)
     of_pages = identify_languages(
-        pages.withColumn("text", web.visible_text(F.col("html"))),
+        pages,
         model,
         id_column="page_id",
+        text_column="html",
+        is_markup=True,
         declared=web.declared_language(F.col("html")),
         host=web.host_of(F.col("url")),
     )

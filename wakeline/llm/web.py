@@ -1,10 +1,15 @@
-"""Column expressions for the addresses and the markup of web pages. Null gives null."""
+"""The addresses and the markup of web pages. In column expressions, null gives null."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.llm.arrays import list_sums, ranges, to_lists
+
 # Groups: host, port, path and query. It matches any text, so no address is too broken to be indexed.
 _ADDRESS = r"(?s)^\s*(?:[A-Za-z][\w+.-]*://)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)(?::(\d*))?([^?#]*)(?:\?([^#]*))?"
 
@@ -12,8 +17,11 @@ _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z][\w-]*)""",
     r"""(?i)<meta\b(?=[^<>]*(?:content-language|og:locale))[^<>]*?\scontent\s*=\s*["']?([a-z][\w-]*)""",
 )
-_MAIN_CONTENT = r"(?is)<(article|main)\b(?:.*</\1\s*>|.*)"
-_NOT_CONTENT = r"(?is)<(script|style|nav)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
+
+# These are for Arrow's regular expressions, whose time is linear whatever the page.
+_MAIN_CONTENT = r"(?is)<(?:article|main)\b[^<>]*>|</(?:article|main)\s*>"
+_HIDDEN = "|".join(rf"<{name}\b.*?(?:</{name}\s*>|\z)" for name in ("script", "style", "nav"))
+_NOT_CONTENT = rf"(?is){_HIDDEN}|<!--.*?(?:-->|\z)|<[^<>]*>|&#?\w+;"
 
 
 def host_of(url: Column) -> Column:
@@ -40,7 +48,11 @@ def declared_language(html: Column) -> Column:
     return F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in _DECLARATIONS))
 
 
-def visible_text(html: Column) -> Column:
-    """The page's articles, or else all of it, without tags, entities, comments, scripts, styles and navigation."""
-    content = F.coalesce(F.regexp_substr(html, F.lit(_MAIN_CONTENT)), html)
-    return F.regexp_replace(content, _NOT_CONTENT, " ")
+def visible_text(pages: pa.Array) -> pa.Array:
+    """Each page's articles, or else all of it, without tags, entities, comments, scripts, styles and navigation."""
+    parts = pc.split_pattern_regex(pages, _MAIN_CONTENT)
+    counts = pc.list_value_length(parts).fill_null(0).to_numpy()
+    place, count = ranges(0, counts), np.repeat(counts, counts)
+    inside = (count < 3) | ((place > 0) & (place < count - 1))
+    content = pc.binary_join(to_lists(parts.flatten().filter(inside), list_sums(inside, counts)), " ")
+    return pc.replace_substring_regex(content, _NOT_CONTENT, " ")

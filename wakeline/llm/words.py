@@ -56,6 +56,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in slices_of(batch["text"], limit):
             yield batch[rows]
+            # Workers are reused, and Arrow's allocator would keep what this slice has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -85,10 +87,8 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[borders] = inside[borders]
-    kept = np.flatnonzero(inside)
-    starts = np.flatnonzero(begins[kept])
-    coded = cut_strings(folded[kept], starts).dictionary_encode()
-    lengths = np.diff(np.searchsorted(starts, np.searchsorted(kept, borders)))
+    coded = cut_strings(folded[inside], np.flatnonzero(begins[inside])).dictionary_encode()
+    lengths = np.diff(np.searchsorted(np.flatnonzero(begins), borders))
     return Words(coded.dictionary, coded.indices.to_numpy(), lengths)
 
 
