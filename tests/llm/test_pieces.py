@@ -69,6 +69,20 @@ def test_the_model_read_as_a_unigram_model_scores_no_worse_than_the_package(mode
         assert sum(map(package.get_score, found)) >= sum(map(package.get_score, other))
 
 
+def test_user_defined_symbols_stay_whole_as_in_the_package(model):
+    def user_defined(symbol):
+        piece = b"\x0a%c%s\x18\x04" % (len(symbol), symbol)
+        return b"\x0a%c%s" % (len(piece), piece)
+
+    # These symbols are made up for the test. They overlap each other and cut through the model's own pieces.
+    extended = model + b"".join(map(user_defined, [b"<turn>", b"<turn>>", b"n><tu", b"ernatio"]))
+    package, codec = SentencePieceProcessor(model_proto=extended), pieces.PieceCodec(extended)
+    texts = ["<turn>hello<turn>><turn> there", "in><turn>", "international relations", "<turn", ""]
+    ids = codec.encode(pa.array(texts))
+    assert ids.to_pylist() == package.encode(texts) and package.piece_to_id("ernatio") in ids[2].as_py()
+    assert [text.decode() for text in codec.decode(ids).to_pylist()] == texts
+
+
 def test_pieces_of_an_endless_stream_come_out_after_a_bounded_delay(codec):
     read = 0
 

@@ -1,12 +1,14 @@
 """Encode texts with a SentencePiece model and decode ids again.
 
 The ``sentencepiece`` package reads the model and applies its normalisation rules. The segmentation is done by
-:mod:`wakeline.llm.piece_viterbi`, which gives a BPE model's own ids and a unigram model's best path.
+:mod:`wakeline.llm.piece_viterbi`, which gives a BPE model's own ids and a unigram model's best path. A model's
+user-defined symbols are always one piece each; where they overlap, the leftmost and then the longest wins.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
@@ -30,6 +32,7 @@ _SLICE_BYTES = 1024 * 1024
 
 # Field numbers and values in the model's protocol buffer.
 _TRAINER_SPEC, _MODEL_TYPE, _UNIGRAM, _BPE = 2, 3, 1, 2
+_PIECES, _SPELLING, _PIECE_TYPE, _NORMAL, _USER_DEFINED = 1, 1, 3, 1, 4
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -96,6 +99,7 @@ class PieceCodec:
         self.viterbi = StreamingViterbi(
             {piece: processor.get_score(number) for piece, number in self.ids.items()}, kind == _BPE
         )
+        self.symbols = _user_defined_symbols(model)
         self.stretch_ids = lru_cache(_CACHED_STRETCHES)(self._stretch_ids)
 
         # The second half has each piece as a text's first, without the space that normalising put before the text.
@@ -131,9 +135,13 @@ class PieceCodec:
         ids[offsets_of(lengths)[:-1][lengths > 0]] += len(self.is_silent)
         return pc.binary_join(to_lists(self.surfaces.take(ids), lengths), b"")
 
+    def _pieces(self, text: str) -> Iterator[str]:
+        for index, part in enumerate(self.symbols.split(text) if self.symbols else [text]):
+            yield from [part] if index % 2 else self.viterbi.pieces(part)
+
     def _stretch_ids(self, text: str) -> bytes:
         ids = array("i")
-        for piece in self.viterbi.pieces(text):
+        for piece in self._pieces(text):
             if piece in self.ids:
                 ids.append(self.ids[piece])
             else:
@@ -146,8 +154,19 @@ class PieceCodec:
         return ids[kept], list_sums(kept, lengths)
 
 
+def _user_defined_symbols(model: bytes) -> re.Pattern | None:
+    """A pattern that captures the model's user-defined symbols, longest first; None if it has none."""
+    defined = (piece for piece in _fields(model, _PIECES) if _field(piece, _PIECE_TYPE, _NORMAL) == _USER_DEFINED)
+    symbols = sorted((_field(piece, _SPELLING, b"").decode() for piece in defined), key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, symbols))})") if symbols else None
+
+
 def _field(message: bytes, wanted: int, default: int | bytes) -> int | bytes:
-    """A field of a protocol buffer. The package has no call that tells the model's type."""
+    return next(_fields(message, wanted), default)
+
+
+def _fields(message: bytes, wanted: int) -> Iterator[int | bytes]:
+    """The values of a protocol buffer's field. The package has no call that tells a model's type or its symbols."""
     at = 0
     while at < len(message):
         tag, at = _varint(message, at)
@@ -157,8 +176,7 @@ def _field(message: bytes, wanted: int, default: int | bytes) -> int | bytes:
             size, at = _varint(message, at) if tag & 7 == 2 else (8 if tag & 7 == 1 else 4, at)
             value, at = message[at : at + size], at + size
         if tag >> 3 == wanted:
-            return value
-    return default
+            yield value
 
 
 def _varint(message: bytes, at: int) -> tuple[int, int]:
