@@ -106,6 +106,13 @@ def test_a_popular_address_is_numbered_through_many_runs_and_ranges(spark):
     assert len({row.key_range for row in found if row.url_key == "example,hot)/"}) > 3
 
 
+def test_a_range_is_numbered_through_the_batches_that_it_comes_out_in(spark):
+    count = 15_000 * spark.sparkContext.defaultParallelism
+    index = capture_histories(spark.range(count).selectExpr("'http://hot.example' AS url", "'2020' AS date", "id"))
+    totals = index.where("capture_no = position + 1").selectExpr("count(DISTINCT position)", "max(capture_no)")
+    assert tuple(totals.first()) == (count, count)
+
+
 @given(st.lists(st.lists(st.binary(max_size=2)).map(sorted), max_size=9))
 def test_the_loser_tree_merges_any_runs(runs):
     assert list(merge_runs([iter(run) for run in runs])) == sorted(line for run in runs for line in run)

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from io import BytesIO
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,6 +28,7 @@ from wakeline.workspace import materialize
 MAX_RANGES = 65_536
 
 _SAMPLES_PER_RANGE = 16
+_BATCH_LINES = 10_000
 
 
 def capture_histories(captures: DataFrame, *, run_captures: int = 200_000, range_captures: int = 500_000) -> DataFrame:
@@ -52,8 +54,8 @@ def capture_histories(captures: DataFrame, *, run_captures: int = 200_000, range
     merged = materialize(
         lines.mapInArrow(partial(_sorted_runs, splitters, run_captures), "key_range int, piece binary")
         .repartition(range_count, "key_range")
-        .groupBy("key_range")
-        .applyInArrow(_merge_range, "key_range int, place long, url_key string, capture_no long, line string")
+        .sortWithinPartitions("key_range")
+        .mapInArrow(_merge_ranges, "key_range int, place long, url_key string, capture_no long, line string")
     )
 
     fields = F.split("line", " ", 3)
@@ -103,18 +105,24 @@ def _sorted_runs(
         yield pa.record_batch({"key_range": pa.array(list(pieces), pa.int32()), "piece": list(pieces.values())})
 
 
-def _merge_range(pieces: pa.Table) -> pa.Table:
-    lines = [line[:-1] for line in merge_runs([BytesIO(zlib.decompress(piece.as_py())) for piece in pieces["piece"]])]
-    keys = [line[: line.index(b" ")] for line in lines]
-    return pa.table(
-        {
-            "key_range": pa.repeat(pieces["key_range"][0], len(lines)),
-            "place": pa.array(range(len(lines)), pa.int64()),
-            "url_key": pa.array(keys, pa.string()),
-            "capture_no": [number for _, history in groupby(keys) for number, _ in enumerate(history, 1)],
-            "line": pa.array(lines, pa.string()),
-        }
-    )
+def _merge_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge the pieces of one range after another. Lines are handed on as they leave the tree and never gathered."""
+    rows = (row for batch in batches for row in zip(batch["key_range"].to_pylist(), batch["piece"]))
+    for key_range, pieces in groupby(rows, itemgetter(0)):
+        merged = merge_runs([BytesIO(zlib.decompress(piece.as_py())) for _, piece in pieces])
+        histories = groupby(merged, lambda line: line[: line.index(b" ")])
+        numbered = ((key, number, line[:-1]) for key, history in histories for number, line in enumerate(history, 1))
+        for index, some in enumerate(batched(numbered, _BATCH_LINES)):
+            keys, numbers, lines = zip(*some)
+            yield pa.record_batch(
+                {
+                    "key_range": pa.repeat(pa.scalar(key_range, pa.int32()), len(some)),
+                    "place": pa.array(range(index * _BATCH_LINES, index * _BATCH_LINES + len(some)), pa.int64()),
+                    "url_key": pa.array(keys, pa.string()),
+                    "capture_no": pa.array(numbers, pa.int64()),
+                    "line": pa.array(lines, pa.string()),
+                }
+            )
 
 
 def _carried_over(merged: DataFrame) -> DataFrame:
