@@ -13,7 +13,9 @@ from tests.support.compare import rows_of
 from tests.support.tables import START, control_rows, log_rows, row_line, schema_line, write_dataset
 from wakeline.functions.json_values import is_json_object
 from wakeline.functions.numbers import plain_digits
+from wakeline.operators.schema_events import table_changes
 from wakeline.plans import capture, loads, sync
+from wakeline.sources.tables import read_log
 
 
 def nested(core, levels=1100):
@@ -69,6 +71,14 @@ def test_the_sync_applies_them(spark, large):
     assert is_same(cells.select("last_seq", "cell"), list(enumerate(TEXTS)))
 
 
+def test_a_history_record_that_is_too_long_for_the_parser_is_read(spark, tmp_path):
+    event = json.loads(schema_line("CREATE TABLE wallet", "wallet", {"id": "INT"}))
+    record = json.loads(event["historyRecord"]) | {"position": "p" * 21_000_000}
+    data = write_dataset(tmp_path, change_log=log_rows([json.dumps(event | {"historyRecord": json.dumps(record)})]))
+    changes = table_changes(read_log(spark, data.path)).select("tbl", "kind", "ddl")
+    assert is_same(changes, [("wallet", "create", "CREATE TABLE wallet")])
+
+
 def test_large_texts_are_judged_as_strictly_as_small_ones(spark):
     long_name = f'"{"n" * 60_000}"'
     valid = [f'{{{long_name}:1,{long_name[:-1]}x":2}}', f'{{"a":-0.{"1" * 2000}e{"1" * 2000}}}']

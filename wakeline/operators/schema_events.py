@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wakeline.functions import ddl
 from wakeline.functions.binding import built_once, let, with_pinned
 from wakeline.functions.column_types import replica_type, target_type
-from wakeline.functions.json_values import may_hold_string, member, string_at, with_document
+from wakeline.functions.json_tokens import raw_members, unquoted
+from wakeline.functions.json_values import keeps_strings, may_hold_string, member, string_at, with_document
 from wakeline.operators.envelopes import ROW, SCHEMA, decode_lines, is_malformed
 
 _ENTRIES = """array<struct<type: string, id: string, `table`: struct<
@@ -40,6 +41,15 @@ def _table_change(entry: Column, index: Column) -> Column:
     return F.when(entry["id"].rlike(_TABLE_ID), change)
 
 
+@built_once
+def _history_record() -> Column:
+    """A schema event's history record. One that is too long for the parser is cut out of the line itself."""
+    envelope = F.col("envelope")
+    parsed = string_at(envelope, "$.historyRecord")
+    cut_out = let(raw_members(F.col("payload"))["historyRecord"], unquoted)
+    return F.when(F.col("shape") == SCHEMA, F.when(keeps_strings(envelope), parsed).when(parsed.isNotNull(), cut_out))
+
+
 @built_once
 def _history_parts() -> dict[str, Column]:
     history = F.col("history")
@@ -54,8 +64,7 @@ def _action() -> Column:
 
 def _with_history(lines: DataFrame) -> DataFrame:
     """Add ``is_readable``, ``ddl`` and the array ``changes`` from the history record of each decoded line."""
-    record = F.when(F.col("shape") == SCHEMA, string_at(F.col("envelope"), "$.historyRecord"))
-    return with_pinned(with_document(lines, "history", record), **_history_parts()).drop("history")
+    return with_pinned(with_document(lines, "history", _history_record()), **_history_parts()).drop("history")
 
 
 def concerned_tables(lines: DataFrame) -> DataFrame:
