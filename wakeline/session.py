@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that takes one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Decoding a compressed log costs far more than opening it, so the files of a small batch are worth splitting too.
+    "spark.sql.files.openCostInBytes": "512k",
     # A long-running stream would otherwise keep every batch's checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Each micro-batch builds and compiles the same plans, so skip recording call sites and keep compiled code.
