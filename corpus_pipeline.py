@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all the documents that the one before kept. All but the last
 return whole rows of ``docs``, with any further columns untouched, and an empty input gives an empty output.
+The stages lower the size of the session's Arrow batches unless it has been set.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from wakeline.llm.language import identify_languages, train_language_model
 from wakeline.llm.phrase_index import PhraseIndex
 from wakeline.llm.queries import TOXIC_FROM, read_corpus
 from wakeline.llm.toxicity import train_toxicity
+from wakeline.llm.words import limit_batches
 from wakeline.operators.sizing import lookup_side
 from wakeline.workspace import output_location
 
@@ -26,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letters go, and so do rows with a null id. A null ``lang`` or ``source`` is no
     reason to go. If no document of the corpus has a ``lang``, nothing can be judged and all stay.
     """
+    limit_batches(spark)
     model = train_language_model(read_corpus(spark, sf_dir, "documents"))
     if not model.languages:
         return docs
@@ -34,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not. A null text scores as empty, and without labels all stay."""
+    limit_batches(spark)
     model = train_toxicity(read_corpus(spark, sf_dir, "documents"), read_corpus(spark, sf_dir, "labels"))
     return docs.where(model.score() < TOXIC_FROM)
 
@@ -43,17 +47,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are copies of nothing and stay. Rows with a null id go.
     """
+    limit_batches(spark)
     return keep_one_per_class(docs, jaccard_join(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten consecutive words of a benchmark item. Null texts stay; null ids go."""
+    limit_batches(spark)
     found = contamination(PhraseIndex.build(docs), read_corpus(spark, sf_dir, "benchmark"))
     return _without(docs, found.where("contaminated"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, SentencePiece ``ids``, ``n_tokens`` and ``round_trip``. A null text has no ids."""
+    limit_batches(spark)
     return pieces.encode(docs, pieces.read_model())
 
 

@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
+from sys import intern
 
-_CACHED = 1 << 18
+_CACHED = 1 << 16
 _NEVER = float("-inf")
 
 # SentencePiece scores an unknown character this much below its worst piece.
@@ -62,7 +63,8 @@ class StreamingViterbi:
         """The longest end of ``recent`` that may yet grow into a piece, and the pieces that end here, longest first."""
         ends = [recent[start:] for start in range(len(recent) + 1)]
         window = next(end for end in ends if end in self.unfinished)
-        return window, tuple(end for end in ends if end in self.scores or len(end) == 1)
+        # The same few strings recur in most cached answers, which can share them.
+        return intern(window), tuple(intern(end) for end in ends if end in self.scores or len(end) == 1)
 
     def _meeting_point(self, last_pieces: list[str], window: str) -> int:
         """The last boundary that lies on the path to every boundary from which a piece can still start."""

@@ -11,7 +11,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +100,7 @@ class PieceCodec:
             {piece: processor.get_score(number) for piece, number in self.ids.items()}, kind == _BPE
         )
         self.symbols = _user_defined_symbols(model)
-        self.stretch_ids = lru_cache(_CACHED_STRETCHES)(self._stretch_ids)
+        self.recent, self.recent_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         # The second half has each piece as a text's first, without the space that normalising put before the text.
         prefix, ordinary = b" " if processor.normalize("a").startswith(_SPACE_MARK) else b"", set(self.ids.values())
@@ -123,8 +123,7 @@ class PieceCodec:
         begins[borders] = True
         starts = np.flatnonzero(begins[:-1])
         stretches = cut_strings(data, starts).dictionary_encode()
-        found = pa.array([self.stretch_ids(text) for text in stretches.dictionary.to_numpy(False)], pa.binary())
-        packed, offsets = utf8_bytes(found.take(stretches.indices))
+        packed, offsets = utf8_bytes(self._ids_of(stretches.dictionary).take(stretches.indices))
         ids, lengths = np.frombuffer(packed, np.int32), np.diff(offsets[np.searchsorted(starts, borders)]) // 4
         return to_lists(*((ids, lengths) if self.byte_ids else self._without_repeated_unknowns(ids, lengths)))
 
@@ -135,6 +134,18 @@ class PieceCodec:
         ids[offsets_of(lengths)[:-1][lengths > 0]] += len(self.is_silent)
         return pc.binary_join(to_lists(self.surfaces.take(ids), lengths), b"")
 
+    def _ids_of(self, stretches: pa.Array) -> pa.Array:
+        """The packed ids of distinct stretches. Recent ones are kept in arrays, far smaller than Python objects."""
+        places = pc.index_in(self.recent, stretches)
+        known = places.drop_null().to_numpy()
+        new = np.setdiff1d(np.arange(len(stretches)), known, assume_unique=True)
+        searched = pa.array([self._stretch_ids(text) for text in stretches.take(new).to_numpy(False)], pa.binary())
+        found = pa.concat_arrays([self.recent_ids.filter(places.is_valid()), searched])
+        found = found.take(np.argsort(np.concatenate([known, new])))
+        self.recent = pa.concat_arrays([stretches, self.recent.filter(places.is_null())])[:_CACHED_STRETCHES]
+        self.recent_ids = pa.concat_arrays([found, self.recent_ids.filter(places.is_null())])[:_CACHED_STRETCHES]
+        return found
+
     def _pieces(self, text: str) -> Iterator[str]:
         for index, part in enumerate(self.symbols.split(text) if self.symbols else [text]):
             yield from [part] if index % 2 else self.viterbi.pieces(part)

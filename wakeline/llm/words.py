@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.llm.arrays import bounded_slices, mix, offsets_of, ranges
@@ -20,6 +20,7 @@ SLICE_BYTES = 2 * 1024 * 1024
 # What a row costs beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 _SPACE = ord(" ")
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _alphabet(word_bytes: Iterable[int]) -> bytes:
@@ -47,6 +48,15 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand tasks about two slices at a time from now on, unless it has a limit of its own.
+
+    By default a batch holds up to 64 MB, which the JVM and the Python worker each buffer more than once.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(2 * SLICE_BYTES))
+
+
 def slices_of(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit)
 
