@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache, wraps
 from itertools import chain
 
@@ -35,6 +36,16 @@ def look_up(table: Mapping[str, object], key: Column) -> Column:
     return F.try_element_at(F.create_map(*map(F.lit, chain.from_iterable(table.items()))), key)
 
 
+def is_among(column: str, names: Iterable[str]) -> Column:
+    """Whether a column's text is one of ``names``. Unlike ``isin``, it does not call into the JVM for each name."""
+
+    def literal(name: str) -> str:
+        return f"'{name}'" if re.fullmatch(r"[\w.~-]*", name, re.ASCII) else f"string(X'{name.encode().hex()}')"
+
+    literals = ", ".join(map(literal, names))
+    return F.expr(f"string(`{column}`) IN ({literals})" if literals else "false")
+
+
 def with_pinned(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters read instead of recomputing.
 

@@ -39,6 +39,11 @@ class Location:
         """The full address of an existing file or folder, with any mount points resolved."""
         return self._files.resolvePath(self._handle).toUri().toASCIIString()
 
+    def mounted_path(self) -> str | None:
+        """The path by which the operating system knows it; None if it lies in another store."""
+        address = self._files.makeQualified(self._handle).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

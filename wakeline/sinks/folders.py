@@ -8,12 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeline.location import Location
+from wakeline.sinks.small_files import in_session, reading_session, write_to_mounted
 from wakeline.workspace import materialize
 
 TABLE_FOLDERS = ("database", "table")
@@ -21,6 +23,9 @@ TABLE_FOLDERS = ("database", "table")
 # Spark's defaults would cut times to milliseconds and refuse strings over 20 MB.
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "maxStringLen": str(2**31 - 1)}
 
+# Takes a finished draft and the bytes in each of its innermost folders.
+Describe = Callable[[Location, Mapping[str, int]], None]
+
 
 def folder_name(name: Column) -> Column:
     """The name itself if every file system accepts it, else a digest of it."""
@@ -59,6 +64,8 @@ class BatchFolder:
     """Numbered batches: the micro-batches of a stream, or the successive results of a batch job.
 
     Name a column as ``dealt_by`` if ``partition_by`` makes many folders, so that not every task writes to each.
+    ``small_files`` is for Parquet rows that are dealt out by key into folders named by :func:`folder_name` or by
+    numbers; see :mod:`wakeline.sinks.small_files`.
     """
 
     def __init__(
@@ -67,8 +74,10 @@ class BatchFolder:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         dealt_by: str | None = None,
+        small_files: bool = False,
     ):
         self.location = location
+        self._small_files = small_files
         self._dealt_by = dealt_by
         self._partition_by = tuple(partition_by)
         self._format = file_format
@@ -87,20 +96,36 @@ class BatchFolder:
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch_id: int, describe: Callable[[Location], None] | None = None) -> None:
+    def write(self, rows: DataFrame, batch_id: int, describe: Describe | None = None) -> None:
         """Store ``rows`` as this batch, unless it is stored already. ``describe`` may add notes before it appears."""
         if self.has(batch_id):
             return
         if self._dealt_by is not None:
             rows = dealt_evenly(rows, *self._partition_by, self._dealt_by)
         draft = self.location.draft()
-        rows.write.save(draft.path, self._format, partitionBy=list(self._partition_by), **self._options)
+        sizes = None
+        if self._small_files and (mounted := draft.mounted_path()):
+            sizes = write_to_mounted(rows, mounted, self._partition_by)
+        else:
+            rows.write.save(draft.path, self._format, partitionBy=list(self._partition_by), **self._options)
         draft.write_note("schema", rows.schema.jsonValue())
         if describe is not None:
-            describe(draft)
+            describe(draft, self._sizes(draft) if sizes is None else sizes)
         draft.publish_as(self.batch(batch_id))
         self._schemas[batch_id] = rows.schema
 
+    def _sizes(self, draft: Location) -> dict[str, int]:
+        depth = len(self._partition_by)
+        if not self._small_files:
+            return {name: (draft / name).size() for name in draft.subfolders(depth)}
+        files = self._reading_session.read.load(draft.path, "binaryFile", recursiveFileLookup=True)
+        folder = F.array_join(F.slice(F.split("path", "/"), -depth - 1, depth), "/")
+        return dict(files.groupBy(folder).agg(F.sum("length")).collect())
+
+    @cached_property
+    def _reading_session(self) -> SparkSession:
+        return reading_session(self.location.spark) if self._small_files else self.location.spark
+
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The given batches, or all, with the schema they were written with."""
         batch_ids = self.batch_ids() if batch_ids is None else batch_ids
@@ -114,8 +139,9 @@ class BatchFolder:
 
     def _load(self, paths: list[str], newest: int) -> DataFrame:
         schema = self._schemas.get(newest) or StructType.fromJson(self.batch(newest).read_note("schema"))
-        rows = self.location.spark.read.load(paths, self._format, schema, basePath=self.location.path, **self._options)
-        return rows.drop("batch")
+        reader = self._reading_session.read.options(basePath=self.location.path, **self._options)
+        rows = reader.load(paths, self._format, schema).drop("batch")
+        return in_session(rows, self.location.spark) if self._small_files else rows
 
     def latest(self) -> DataFrame:
         return self.read(self.batch_ids()[-1:])

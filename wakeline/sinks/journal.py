@@ -43,8 +43,9 @@ class Journal(BatchFolder):
         partition_by: Sequence[str] = (),
         identity: Sequence[str] = ("seq",),
         dealt_by: str | None = None,
+        small_files: bool = False,
     ):
-        super().__init__(location, partition_by, dealt_by=dealt_by)
+        super().__init__(location, partition_by, dealt_by=dealt_by, small_files=small_files)
         self._identity = list(identity)
         self._spans: dict[int, Span] = {}
         self._delivered: dict[int, Span] = {}

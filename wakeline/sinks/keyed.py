@@ -59,7 +59,7 @@ class KeyedTable:
         self._fold = fold
         self._layout = layout
         self._placement = [*layout.folders, "part"]
-        self._batches = BatchFolder(location, self._placement)
+        self._batches = BatchFolder(location, self._placement, small_files=bool(layout.folders))
 
     def last_batch_id(self) -> int | None:
         """The last batch merged; None while the table does not exist."""
@@ -100,11 +100,11 @@ class KeyedTable:
     def _write(
         self, rows: DataFrame, batch_id: int, kept: Mapping[str, int], counts: Mapping[str, int], one_part: bool = False
     ) -> None:
-        def describe(draft: Location) -> None:
-            written, outgrown = draft.subfolders(len(self._placement)), {}
+        def describe(draft: Location, sizes: Mapping[str, int]) -> None:
+            written, outgrown = sorted(sizes), {}
             limit = int(rows.sparkSession.conf.get(PART_BYTES_SETTING, str(DEFAULT_PART_BYTES)))
-            for part in written if draft.size() > limit else ():
-                if (size := (draft / part).size()) > limit:
+            for part in written:
+                if (size := sizes[part]) > limit:
                     outgrown[_folder_of(part)] = counts.get(_folder_of(part), 1) * math.ceil(2 * size / limit)
             copies = {**kept, **dict.fromkeys(written, batch_id)}
             draft.write_note("parts", {"batch": batch_id, "copies": copies, "counts": counts, "outgrown": outgrown})

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import is_among
 from wakeline.location import Location
 from wakeline.operators.catalog import catalog_tables, reshaped_tables
 from wakeline.operators.replication import (
@@ -59,7 +60,7 @@ class ReplicaSet:
 
     def merge(self, writes: DataFrame, batch_id: int, discard: Sequence[str] = ()) -> None:
         """Apply writes and the batch's catalog. The databases in ``discard`` lose their stored rows first."""
-        writes, is_discarded = self._conform(writes, batch_id), F.col("db").isin(*discard)
+        writes, is_discarded = self._conform(writes, batch_id), is_among("db", discard)
         before = self.history(batch_id - 1) if discard or self._catalog.has(batch_id) else None
         if before is None:
             self.rows.merge(writes, batch_id)

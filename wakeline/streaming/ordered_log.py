@@ -8,8 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.functions.binding import is_among
 from wakeline.location import Location
 from wakeline.operators.as_of import lookup_as_of
+from wakeline.operators.capture import database_table
 from wakeline.operators.envelopes import ROW, SCHEMA
 from wakeline.operators.schema_events import only_table_changes, schema_entries
 from wakeline.sinks.folders import BatchFolder, distinct_names, folder_name
@@ -31,10 +33,9 @@ def _filed(lines: DataFrame, read_key: Column) -> DataFrame:
     return lines.select(*LINE_COLUMNS, read_key.cast("string").alias("read_key"), database.alias("database"))
 
 
-def _rows_of(databases: Iterable[str]) -> Column:
-    """The row changes of these databases, as a condition on folders, so that no others are opened."""
-    names = F.lit(list(databases)).cast("array<string>")
-    return (F.col("shape") == ROW) & F.array_contains(F.transform(names, folder_name), F.col("database"))
+def _rows_of(databases: DataFrame) -> Column:
+    """The row changes of each ``db`` given, as a condition on folders, so that no others are opened."""
+    return (F.col("shape") == ROW) & is_among("database", distinct_names(databases, folder_name(F.col("db"))))
 
 
 class OrderedLog:
@@ -47,7 +48,7 @@ class OrderedLog:
     """
 
     def __init__(self, location: Location):
-        self._lines = Journal(location / "lines", partition_by=["shape", "database"], dealt_by="seq")
+        self._lines = Journal(location / "lines", partition_by=["shape", "database"], dealt_by="seq", small_files=True)
         self._entries = BatchFolder(location / "schema_entries")
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
@@ -97,8 +98,9 @@ class OrderedLog:
             lines = lines.unionByName(moved.drop("was", "binding"))
             spoiled.update(distinct_names(moved.where(was.isNotNull()), "db"))
         if spoiled:
-            replayed = self._lines.read([*self._lines.ids_before(batch_id), batch_id]).where(_rows_of(spoiled))
-            lines = lines.where(~F.col("db").isin(*spoiled)).unionByName(replayed)
+            is_replayed = _rows_of(database_table(lines.sparkSession, spoiled))
+            replayed = self._lines.read([*self._lines.ids_before(batch_id), batch_id]).where(is_replayed)
+            lines = lines.where(~is_replayed).unionByName(replayed)
         return Due(lines, sorted(spoiled))
 
     def _overtaken(self, batch_id: int) -> DataFrame | None:
@@ -111,6 +113,6 @@ class OrderedLog:
         if recent is None:
             return None
         earliest = changes.groupBy("db").agg(F.min("seq").alias("changed_at"))
-        later = recent.where(_rows_of(distinct_names(changes, "db"))).join(earliest, "db")
+        later = recent.where(_rows_of(changes)).join(earliest, "db")
         overtaken = materialize(later.where(F.col("seq") > F.col("changed_at")).drop("changed_at"))
         return None if overtaken.isEmpty() else overtaken
