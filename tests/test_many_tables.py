@@ -12,6 +12,7 @@ from tests.support.compare import assert_same_rows, settings
 from wakeline.functions.binding import is_among
 from wakeline.location import Location
 from wakeline.operators.ordered import latest_by
+from wakeline.sinks.journal import Journal
 from wakeline.sinks.keyed import PART_BYTES_SETTING, KeyedTable, by_database
 from wakeline.streaming.ordered_log import OrderedLog
 
@@ -82,3 +83,13 @@ def test_any_name_can_be_among_others(spark):
     rows = spark.createDataFrame([(name,) for name in (*names, "other", None)], "db string")
     assert_same_rows(rows.where(is_among("db", names)), [(name,) for name in names])
     assert rows.where(~is_among("db", [])).count() == len(names) + 2
+
+
+def test_repeats_of_earlier_batches_are_dropped_without_shuffling_the_lines(spark, folder, many, capsys):
+    journal = Journal(folder, ["db"], dealt_by="seq")
+    journal.add(row_lines(spark, many, "string(id % 3)"), 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unseen = journal.unseen(row_lines(spark, many + 2, "string(id % 3)"), 1)
+        unseen.explain()
+        assert_same_rows(unseen.select("seq"), [(many,), (many + 1,)])
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.functions.binding import is_among
 from wakeline.location import Location
+from wakeline.operators.sizing import lookup_side
 from wakeline.sinks.folders import TABLE_FOLDERS, BatchFolder, with_table_folders
 from wakeline.workspace import materialize
 
@@ -74,15 +76,18 @@ class Journal(BatchFolder):
         if not self.ids_before(batch_id):
             return rows
         rows = materialize(rows)
-        low, high, *folders = rows.agg(F.min("seq"), F.max("seq"), *map(F.collect_set, self._partition_by)).first()
+        filed_under = (F.collect_set(F.col(name).cast("string")) for name in self._partition_by)
+        low, high, *folders = rows.agg(F.min("seq"), F.max("seq"), *filed_under).first()
         self._delivered[batch_id] = Span(0, -1) if low is None else Span(low, high)
         stored = self.stored_before(batch_id, self._delivered[batch_id])
         if stored is None:
             return rows
         # A copy is filed like its original, so no other folders are opened.
         for name, values in zip(self._partition_by, folders):
-            stored = stored.where(F.col(name).isin(values))
-        return rows.join(stored, self._identity, "left_anti").select(*rows.columns)
+            stored = stored.where(is_among(name, values))
+        # Repeats are found by identity alone, so whole rows are shuffled again only if there are very many.
+        repeats = rows.select(*self._identity).join(stored, self._identity, "left_semi")
+        return rows.join(lookup_side(repeats), self._identity, "left_anti").select(*rows.columns)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the unseen rows and return them. Repeating a batch returns the same rows again."""

@@ -120,12 +120,17 @@ class KeyedTable:
             self._write(rows, batch_id, {}, {} if self.last_batch_id() is None else self._note()["counts"])
 
     def merge(
-        self, rows: DataFrame, batch_id: int, revise: Transform | None = None, revised: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        revise: Transform | None = None,
+        revised: DataFrame | None = None,
+        rereadable: bool = False,
     ) -> None:
         """Merge a batch, unless it is merged already.
 
         ``revise`` may first alter, move or remove stored rows. It reaches the whole of every folder in which a row of
-        ``revised`` would lie.
+        ``revised`` would lie. ``rows`` are read twice, and so are stored first unless they are ``rereadable``.
         """
         if self._is_merged(batch_id):
             return
@@ -135,7 +140,7 @@ class KeyedTable:
         note = self._note()
         counts, stale = note["counts"] | note["outgrown"], set(note["copies"])
         if self._layout.folders or counts:
-            rows = materialize(rows)
+            rows = rows if rereadable else materialize(rows)
             stale = {part for part in stale if _folder_of(part) in note["outgrown"]}
             stale.update(distinct_names(rows, self._part(counts)))
             stale.update(() if revised is None else self._parts_in_folders_of(revised, note))

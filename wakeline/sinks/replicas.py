@@ -59,14 +59,19 @@ class ReplicaSet:
         return conform_rows(rows.drop("tbl"), self._names[1])
 
     def merge(self, writes: DataFrame, batch_id: int, discard: Sequence[str] = ()) -> None:
-        """Apply writes and the batch's catalog. The databases in ``discard`` lose their stored rows first."""
+        """Apply writes and the batch's catalog. The databases in ``discard`` lose their stored rows first.
+
+        ``writes`` are read more than once, so materialize them first if they are costly to compute.
+        """
         writes, is_discarded = self._conform(writes, batch_id), is_among("db", discard)
         before = self.history(batch_id - 1) if discard or self._catalog.has(batch_id) else None
         if before is None:
-            self.rows.merge(writes, batch_id)
+            self.rows.merge(writes, batch_id, rereadable=True)
             return
         revised = reshaped_tables(before, self.history(batch_id)).union(catalog_tables(before).where(is_discarded))
-        self.rows.merge(writes, batch_id, lambda stored: self._conform(stored.where(~is_discarded), batch_id), revised)
+        self.rows.merge(
+            writes, batch_id, lambda rows: self._conform(rows.where(~is_discarded), batch_id), revised, rereadable=True
+        )
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Replace all replicas by folded rows."""
