@@ -93,3 +93,10 @@ def test_repeats_of_earlier_batches_are_dropped_without_shuffling_the_lines(spar
         unseen.explain()
         assert_same_rows(unseen.select("seq"), [(many,), (many + 1,)])
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_the_snapshot_of_a_large_database_is_written_by_several_tasks(spark, folder):
+    log = OrderedLog(folder)
+    log.add_snapshot(row_lines(spark, 8000, "'large'", "10L"), spark.range(0), 0)
+    shares = [spark.read.parquet(file).count() for file in log.lines(0).inputFiles()]
+    assert sum(shares) == 8000 and max(shares) < 2000

@@ -63,7 +63,7 @@ def _batch_ids(folder: Location) -> list[int]:
 class BatchFolder:
     """Numbered batches: the micro-batches of a stream, or the successive results of a batch job.
 
-    Name a column as ``dealt_by`` if ``partition_by`` makes many folders, so that not every task writes to each.
+    Name columns as ``dealt_by`` if ``partition_by`` makes many folders, so that not every task writes to each.
     ``small_files`` is for Parquet rows that are dealt out by key into folders named by :func:`folder_name` or by
     numbers; see :mod:`wakeline.sinks.small_files`.
     """
@@ -73,12 +73,12 @@ class BatchFolder:
         location: Location,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        dealt_by: str | None = None,
+        dealt_by: str | Sequence[str] = (),
         small_files: bool = False,
     ):
         self.location = location
         self._small_files = small_files
-        self._dealt_by = dealt_by
+        self._dealt_by = (dealt_by,) if isinstance(dealt_by, str) else dealt_by
         self._partition_by = tuple(partition_by)
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
@@ -100,8 +100,8 @@ class BatchFolder:
         """Store ``rows`` as this batch, unless it is stored already. ``describe`` may add notes before it appears."""
         if self.has(batch_id):
             return
-        if self._dealt_by is not None:
-            rows = dealt_evenly(rows, *self._partition_by, self._dealt_by)
+        if self._dealt_by:
+            rows = dealt_evenly(rows, *self._partition_by, *self._dealt_by)
         draft = self.location.draft()
         sizes = None
         if self._small_files and (mounted := draft.mounted_path()):

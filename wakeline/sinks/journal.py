@@ -44,7 +44,7 @@ class Journal(BatchFolder):
         location: Location,
         partition_by: Sequence[str] = (),
         identity: Sequence[str] = ("seq",),
-        dealt_by: str | None = None,
+        dealt_by: str | Sequence[str] = (),
         small_files: bool = False,
     ):
         super().__init__(location, partition_by, dealt_by=dealt_by, small_files=small_files)

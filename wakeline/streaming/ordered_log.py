@@ -48,7 +48,8 @@ class OrderedLog:
     """
 
     def __init__(self, location: Location):
-        self._lines = Journal(location / "lines", partition_by=["shape", "database"], dealt_by="seq", small_files=True)
+        # The lines of a snapshot share one position, so only their keys can spread a large database over tasks.
+        self._lines = Journal(location / "lines", ["shape", "database"], dealt_by=["seq", "read_key"], small_files=True)
         self._entries = BatchFolder(location / "schema_entries")
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
