@@ -9,12 +9,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, settings
+from tests.support.streams import Inbox
+from tests.support.tables import control_rows, log_rows, row_line, schema_line
 from wakeline.functions.binding import is_among
 from wakeline.location import Location
 from wakeline.operators.ordered import latest_by
 from wakeline.sinks.journal import Journal
 from wakeline.sinks.keyed import PART_BYTES_SETTING, KeyedTable, by_database
+from wakeline.sources.tables import SCHEMAS
 from wakeline.streaming.ordered_log import OrderedLog
+from wakeline.streaming.target_sync import TargetSyncJob
 
 
 @pytest.fixture
@@ -100,3 +104,22 @@ def test_the_snapshot_of_a_large_database_is_written_by_several_tasks(spark, fol
     log.add_snapshot(row_lines(spark, 8000, "'large'", "10L"), spark.range(0), 0)
     shares = [spark.read.parquet(file).count() for file in log.lines(0).inputFiles()]
     assert sum(shares) == 8000 and max(shares) < 2000
+
+
+def synced(kind, folder, tmp_path, lines):
+    control = folder.spark.createDataFrame(control_rows("shop"), SCHEMAS["sync_config"])
+    return kind(control, folder).run(Inbox(folder.spark, tmp_path / "inbox", "change_log").deliver(log_rows(lines)))
+
+
+def test_a_target_sync_keeps_an_old_image_only_to_delete_an_old_key(folder, tmp_path):
+    lines = [
+        schema_line("CREATE TABLE t", "t", {"id": "INT", "fee": "INT"}),
+        row_line("u", "t", {"id": 1, "fee": 6}, {"id": 1, "fee": 5}),
+        row_line("u", "t", {"id": 3}, {"id": 2}),
+    ]
+    job = synced(TargetSyncJob, folder, tmp_path, lines)
+    assert_same_rows(job.replicas.rows.read().where("row_key = '1'").select("logged.old_image"), [(None,)])
+    assert_same_rows(
+        job.standing().where("entry_no = 0").select("action", "row_json"),
+        [("MERGE", '{"id": 1, "fee": 6}'), ("DELETE", '{"id": 2}'), ("MERGE", '{"id": 3}')],
+    )

@@ -120,7 +120,7 @@ class SyncJob(StreamJob):
         changes = reopen_images(only_listed(due.lines, self._table(step.listed))).withColumns(carried)
         bound = key_changes(self._bind(changes.select(*BOUND_INPUTS, "read_key", *carried), step), F.col("read_key"))
         is_applied = F.col("unapplied").isNull()
-        bound = materialize(bound.withColumn("payload", F.when(~is_applied, F.col("payload"))))
+        bound = materialize(self._trimmed(bound))
 
         self.replicas.merge(replica_writes(bound, *carried), step.number, due.discard)
         self.quarantine.write(self._set_aside(step, bound), step.number)
@@ -131,6 +131,10 @@ class SyncJob(StreamJob):
         """What else to keep of each write, beside its cells."""
         return {}
 
+    def _trimmed(self, bound: DataFrame) -> DataFrame:
+        """Keyed changes without the texts that nothing will read."""
+        return bound.withColumn("payload", F.when(F.col("unapplied").isNotNull(), F.col("payload")))
+
     def _loaded(self, tables: DataFrame, number: int) -> None:
         self._announce(tables, number)
 

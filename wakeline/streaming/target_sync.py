@@ -56,6 +56,11 @@ class TargetSyncJob(SyncJob):
         logged = F.struct("tbl", "op", F.col("image_json").alias("image"), F.col("old_json").alias("old_image"))
         return {"logged": logged, "written_in": F.lit(step.number)}
 
+    def _trimmed(self, bound: DataFrame) -> DataFrame:
+        """An update's old image is sent only to delete the key that it has left."""
+        old_image = F.when(F.col("old_row_key").isNotNull(), F.col("logged.old_image"))
+        return super()._trimmed(bound).withColumn("logged", F.col("logged").withField("old_image", old_image))
+
     def _loaded(self, tables: DataFrame, number: int) -> None:
         """Tables are announced once the target has their rows, not when the replicas do."""
 
