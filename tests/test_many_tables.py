@@ -18,6 +18,7 @@ from wakeline.sinks.journal import Journal
 from wakeline.sinks.keyed import PART_BYTES_SETTING, KeyedTable, by_database
 from wakeline.sources.tables import SCHEMAS
 from wakeline.streaming.ordered_log import OrderedLog
+from wakeline.streaming.sync import SyncJob
 from wakeline.streaming.target_sync import TargetSyncJob
 
 
@@ -123,3 +124,12 @@ def test_a_target_sync_keeps_an_old_image_only_to_delete_an_old_key(folder, tmp_
         job.standing().where("entry_no = 0").select("action", "row_json"),
         [("MERGE", '{"id": 1, "fee": 6}'), ("DELETE", '{"id": 2}'), ("MERGE", '{"id": 3}')],
     )
+
+
+def test_a_sync_of_short_and_long_lines_takes_fewer_tasks_than_tables(spark, folder, tmp_path, many):
+    notes = {f"t{number}": "x" * (800 + number) for number in range(many)}
+    lines = [schema_line(f"CREATE TABLE {tbl}", tbl, {"id": "INT", "note": "TEXT"}) for tbl in notes]
+    lines += [row_line("c", tbl, {"id": 1, "note": note}) for tbl, note in notes.items()]
+    with stages_narrower_than(spark, many / 2):
+        cells = synced(SyncJob, folder, tmp_path, lines).replicas.cells()
+        assert_same_rows(cells.where("column_name = 'note'").select("tbl", "cell"), list(notes.items()))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.binding import built_once, with_pinned
-from wakeline.functions.json_tokens import raw_members
+from wakeline.functions.json_tokens import SHORTEST_REFUSED, raw_members
 from wakeline.functions.json_values import (
     PLAIN_OBJECT_PATTERN,
     document_of,
@@ -42,7 +42,9 @@ def _plain_image() -> Column:
     """The text of a line's image if both its images are plain, else the empty string."""
     group = F.when(F.col("op") == "d", 1).otherwise(2)
     image = F.call_function("regexp_extract", F.col("payload"), F.lit(_PLAIN_LINE), group)
-    return F.when(keeps_strings(F.col("envelope")), image).otherwise("")
+    # A short line is never parsed from an outline, and asking a variant for what it lacks is slow.
+    is_short = F.octet_length("payload") <= SHORTEST_REFUSED
+    return F.when(is_short | keeps_strings(F.col("envelope")), image).otherwise("")
 
 
 @built_once
