@@ -17,6 +17,7 @@ from wakeline.location import Location
 from wakeline.operators.initial_load import snapshot_rows
 from wakeline.operators.schema_events import COLUMNS_TYPE
 from wakeline.sources.tables import INVOICE_KEY, SCHEMAS
+from wakeline.streaming.ordered_log import LINE_COLUMNS, OrderedLog
 from wakeline.streaming.purchase_view import PurchaseViewJob
 from wakeline.streaming.replica_jobs import LiveTotalsJob
 from wakeline.streaming.sync import SyncJob
@@ -72,6 +73,45 @@ def check_a_member_joins_with_its_history_even_if_no_line_arrives(site):
     assert_same_rows(replicas.counts(), [("a", "t", 1, 1, 0, 3), ("b", "t", 2, 2, 0, 5)])
 
 
+def check_a_member_that_joins_as_lines_arrive_is_written_once(site):
+    # The broken, missing and keyless lines are made up for the test.
+    odd = [None, '{"op":', insert("b", None), insert(None, 1)]
+    site.job("a", None).run(site.deliver([create("a"), create("b"), insert("a", 1), insert("b", 1), *odd]))
+    job = site.job("b", None).run(site.deliver({4: insert("b", 1), 9: insert("b", 2, None), 10: insert("a", 2)}))
+    assert len(list(Path(site.folder.path).glob("replicas/rows/*/database=b"))) == 1
+    assert_same_rows(job.replicas.counts(), [("a", "t", 1, 1, 0, 3), ("b", "t", 2, 2, 0, 9)])
+    assert_same_rows(job.replicas.contents(), [("a", "t", "fee,id", 1, 2, 5, 3), ("b", "t", "fee,id", 2, 3, 6, 9)])
+    assert_same_rows(
+        job.quarantine.read().select("seq", "reason"),
+        [(5, "not_object"), (6, "not_object"), (7, "no_key"), (8, "no_source")],
+    )
+    assert_same_rows(job.notices.latest().select("db", "tbl"), [("b", "t")])
+
+
+def check_a_member_joins_a_target_although_the_only_batch_is_a_repeated_one(site):
+    stream = site.deliver([create("b"), insert("b", 1)])
+    site.job("a", kind=TargetSyncJob).run_and_fail(stream)
+    job = site.job("b", kind=TargetSyncJob).run(stream)
+    assert_same_rows(job.standing().select("seq", "action"), [(1, "create"), (2, "APPEND")])
+
+
+def check_a_member_joins_a_target_although_no_line_arrives(site):
+    stream = site.deliver([create("b"), insert("b", 1)])
+    site.job("a", kind=TargetSyncJob).run(stream)
+    job = site.job("b", kind=TargetSyncJob).run(stream)
+    assert_same_rows(job.standing().select("seq", "action"), [(1, "create"), (2, "APPEND")])
+
+
+def check_the_lines_of_unlisted_databases_are_not_read_back(site):
+    names = ["a", "unlisted", "", "a/b", "not/listed"]
+    lines = [(seq, "row", db, "t", "c", insert(db, 1)) for seq, db in enumerate(names)]
+    log = OrderedLog(site.folder)
+    log.add(site.spark.createDataFrame(lines, list(LINE_COLUMNS)), 0)
+    site.spoil("unlisted")
+    assert_same_rows(log.due(0).lines_of(["a", "", "a/b"]).select("seq"), [(0,), (2,), (3,)])
+    assert log.due(0).lines_of([]).isEmpty()
+
+
 def check_a_member_that_leaves_is_frozen_and_loses_nothing_on_its_return(site):
     site.job("b").run(site.deliver([create("b"), insert("b", 1)]))
     rename = schema_line("RENAME TABLE t TO u", "u", COLUMNS, db="b")

@@ -149,11 +149,11 @@ def replica_counts(rows: DataFrame, tables: DataFrame) -> DataFrame:
 
 def replica_contents(rows: DataFrame, tables: DataFrame) -> DataFrame:
     """The column names of every table, and the number of its live rows, their values and those values' bytes."""
-    values = F.array_compact(F.transform("columns", _cell_of))
-    measures = live_with_columns(rows, tables).groupBy("table_id").agg(
+    values = F.array_compact(F.transform("columns", _cell_of)).alias("values")
+    measures = live_with_columns(rows, tables).select("table_id", "seq", values).groupBy("table_id").agg(
         F.count("*").alias("live_rows"),
-        F.sum(F.size(values)).alias("value_count"),
-        F.sum(F.octet_length(F.array_join(values, ""))).alias("text_bytes"),
+        F.sum(F.size("values")).alias("value_count"),
+        F.sum(F.octet_length(F.array_join("values", ""))).alias("text_bytes"),
         F.max("seq").alias("last_seq"),
     )
     named = tables.select(

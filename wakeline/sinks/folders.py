@@ -6,7 +6,7 @@ visible, a repeated one is skipped, and any Spark reader can open the folder as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeline.functions.binding import is_among
 from wakeline.location import Location
 from wakeline.sinks.small_files import in_session, reading_session, write_to_mounted
 from wakeline.workspace import materialize
@@ -32,6 +33,11 @@ def folder_name(name: Column) -> Column:
     return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]{0,99}\z"), name).otherwise(F.concat(F.lit("~"), F.md5(name)))
 
 
+def may_be_folder_of(column: str, names: Iterable[str]) -> Column:
+    """A test of a column of folder names that never misses the :func:`folder_name` of one of ``names``."""
+    return is_among(column, names) | F.col(column).startswith("~")
+
+
 def table_folders() -> dict[str, Column]:
     """The ``TABLE_FOLDERS`` of ``db`` and ``tbl``."""
     return dict(zip(TABLE_FOLDERS, (folder_name(F.col("db")), folder_name(F.col("tbl")))))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from wakeline.functions.binding import is_among
 from wakeline.location import Location
 from wakeline.operators.as_of import lookup_as_of
-from wakeline.operators.capture import database_table
+from wakeline.operators.capture import database_table, only_listed
 from wakeline.operators.envelopes import ROW, SCHEMA
 from wakeline.operators.schema_events import only_table_changes, schema_entries
-from wakeline.sinks.folders import BatchFolder, distinct_names, folder_name
+from wakeline.sinks.folders import BatchFolder, distinct_names, folder_name, may_be_folder_of
 from wakeline.sinks.journal import Journal, Span
 from wakeline.workspace import materialize
 
@@ -27,6 +27,11 @@ class Due(NamedTuple):
     lines: DataFrame
     discard: list[str]
 
+    def lines_of(self, databases: list[str]) -> DataFrame:
+        """The lines of these databases. The folders that are named after others are not opened."""
+        filed = self.lines.where(may_be_folder_of("database", databases))
+        return only_listed(filed, database_table(filed.sparkSession, databases))
+
 
 def _filed(lines: DataFrame, read_key: Column) -> DataFrame:
     database = F.when(F.col("shape") == ROW, folder_name(F.col("db"))).otherwise("any")

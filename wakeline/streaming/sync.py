@@ -71,7 +71,7 @@ class SyncJob(StreamJob):
                 raise ValueError(f"the snapshot at position {self.hand_over()} is partly loaded; give that one again")
             self._log.add_snapshot(read_lines(rows, position), creation_entries(tables, position), 0)
             self._steps.begin(None, self.listed)
-        self.resume()
+        self._follow_control()
         return self
 
     def hand_over(self) -> int | None:
@@ -83,7 +83,7 @@ class SyncJob(StreamJob):
         return decode_lines(stream if position is None else stream.where(F.col("seq") > position)).select(*LINE_COLUMNS)
 
     def resume(self) -> None:
-        """Follow the control table. If a batch broke off, that waits until the stream has repeated the batch."""
+        """Refuse databases that cannot join, and finish a step that broke off unless the stream will repeat it."""
         last = self._steps.last()
         if last is None:
             return
@@ -92,7 +92,18 @@ class SyncJob(StreamJob):
             raise ValueError(f"the journal does not hold the history of {joining[0]}; start a sync of its own for it")
         if last.batch_id is None:
             self._take(last)
-        if self._steps.has_ended(last) and last.listed != self.listed:
+
+    def flush(self) -> None:
+        self._follow_control()
+
+    def _follow_control(self) -> None:
+        """Give a change of the control table a step of its own, if no new batch has taken it along.
+
+        Databases that join in a batch's step are written once, and not read back at once to merge that batch in.
+        """
+        self.resume()
+        last = self._steps.last()
+        if last is not None and self._steps.has_ended(last) and last.listed != self.listed:
             self._take(self._steps.begin(None, self.listed))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +115,7 @@ class SyncJob(StreamJob):
             batch = flagged.where(F.col("is_listed") | (F.col("shape") != ROW))
         self._log.add(batch, step.number)
         self._take(step)
-        self.resume()
+        self._follow_control()
 
     def _table(self, databases: list[str] | set[str]) -> DataFrame:
         return database_table(self.output.spark, databases)
@@ -117,7 +128,7 @@ class SyncJob(StreamJob):
             self._log.add(self._log.lines(step.number - 1).limit(0), step.number)
         due = self._advance_catalog(step)
         carried = self._carried(step)
-        changes = reopen_images(only_listed(due.lines, self._table(step.listed))).withColumns(carried)
+        changes = reopen_images(due.lines_of(step.listed)).withColumns(carried)
         bound = key_changes(self._bind(changes.select(*BOUND_INPUTS, "read_key", *carried), step), F.col("read_key"))
         is_applied = F.col("unapplied").isNull()
         bound = materialize(self._trimmed(bound))

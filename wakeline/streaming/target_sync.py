@@ -66,6 +66,7 @@ class TargetSyncJob(SyncJob):
 
     def flush(self) -> None:
         """Finish any delivery that broke off, then deliver all steps since in one."""
+        super().flush()
         last = self._steps.last()
         while last is not None:
             delivered = max(self.requests.batch_ids(), default=-1)
