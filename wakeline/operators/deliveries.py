sync_to_target: stop rereading output just to summarise it

Symptom: The sync scanned two of its own outputs in full right after writing them.
Evidence: On the small input (91,800 lines) it read all 90,343 journal rows to find their lowest and highest position, and all 422 JSON requests, bodies included, to list the tables to announce.
Fix: The first batch's positions are observed while it is written. The tables to announce come from the per-table sizes that the requests are cut by; only a restart reads them from the stored requests. load_requests now returns these tables beside the requests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1596 -> 1736 s, shuffle 5.03 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.74 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7047 -> 6986 s, shuffle 31.27 -> 31.27 GB, spill 0.00 -> 0.00 GB, read 24.03 -> 16.79 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1641 -> 1721 s, shuffle 5.04 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 2.74 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,6 +7,8 @@ present name. No key occurs twice there, so those requests can be sent in any or
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,13 @@ _STEPS_PER_DELIVERY = 1 << 32
 _REQUESTS_PER_LANE = 64
 
 
+class Loads(NamedTuple):
+    """The ``requests`` of a delivery, and each ``db`` and ``tbl`` among the ``tables`` that they load."""
+
+    requests: DataFrame
+    tables: DataFrame
+
+
 def out_of_order(delivered: DataFrame, new: DataFrame) -> DataFrame:
     """The ``db`` of each new table change that belongs before a delivered one of the same table name."""
 
@@ -63,7 +72,7 @@ def _row_json() -> Column:
     )
 
 
-def load_requests(rows: DataFrame, tables: DataFrame, delivery: int, max_bytes: int) -> DataFrame:
+def load_requests(rows: DataFrame, tables: DataFrame, delivery: int, max_bytes: int) -> Loads:
     """Requests for replica rows that carry what was ``logged``. Each has under ``max_bytes`` of rows before its last.
 
     A table's rows are dealt by key into as many lanes as its size needs, and each lane is cut on its own. ``writes``
@@ -76,12 +85,13 @@ def load_requests(rows: DataFrame, tables: DataFrame, delivery: int, max_bytes:
         _row_json().alias("json"),
     )
     writes = materialize(writes.withColumn("size", F.octet_length("json")))
-    lanes = writes.groupBy(*BATCH_KEY).agg(F.ceil(F.sum("size") / (_REQUESTS_PER_LANE * max_bytes)).alias("lanes"))
+    lane_count = F.ceil(F.sum("size") / (_REQUESTS_PER_LANE * max_bytes))
+    lanes = lookup_side(writes.groupBy(*BATCH_KEY).agg(lane_count.alias("lanes")))
     in_lane = Window.partitionBy(*BATCH_KEY, "lane").orderBy("row_key")
     in_request = Window.partitionBy(*BATCH_KEY, "lane", "chunk").orderBy("row_key")
     placed_row = F.struct("row_key", "seq", "logged_tbl", "offset", "size", "json")
     batches = (
-        writes.join(lookup_side(lanes), list(BATCH_KEY))
+        writes.join(lanes, list(BATCH_KEY))
         .withColumn("lane", F.pmod(F.xxhash64("row_key"), "lanes"))
         .withColumn("chunk", floor_div(F.sum("size").over(in_lane) - F.col("size"), max_bytes))
         .withColumn("offset", F.sum(F.col("size") + 1).over(in_request) - F.col("size"))
@@ -91,7 +101,7 @@ def load_requests(rows: DataFrame, tables: DataFrame, delivery: int, max_bytes:
         .withColumn("step_no", F.lit((delivery + 1) * _STEPS_PER_DELIVERY - 1))
     )
     requests = with_request(batches, F.col("rows.json"), load_label("step_no", *BATCH_KEY, "writes"))
-    return requests.drop("lane", "chunk", "rows")
+    return Loads(requests.drop("lane", "chunk", "rows"), lanes.select("db", "tbl").distinct())
 
 
 def standing_deliveries(statements: DataFrame, requests: DataFrame) -> DataFrame:

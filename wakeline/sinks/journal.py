@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,6 +95,22 @@ class Journal(BatchFolder):
             self.write(self.unseen(rows, batch_id), batch_id)
         return self.read([batch_id])
 
+    def add_and_measure(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Like :meth:`add`, and note the span now, so that no later batch has to open all the folders for it.
+
+        The first batch, which is not measured in a search for repeats, is measured on its way into the folders.
+        """
+        is_first, arrival = not self.batch_ids(), Observation()
+        if is_first:
+            rows = rows.observe(arrival, F.min("seq"), F.max("seq"))
+        fresh = self.add(rows, batch_id)
+        # Spark may drop the observation from the plan of an empty batch.
+        if is_first and self.batch(batch_id).subfolders(1):
+            low, high = arrival.get.values()
+            self._delivered[batch_id] = Span(0, -1) if low is None else Span(low, high)
+        self.span(batch_id)
+        return fresh
+
 
 class TableLogs:
     """One append-only folder per database and table, together holding each ``seq`` once."""

@@ -59,9 +59,7 @@ class OrderedLog:
 
     def add(self, lines: DataFrame, batch_id: int) -> None:
         """Store the new lines of a batch with ``LINE_COLUMNS``, and their schema entries."""
-        fresh = self._lines.add(_filed(lines, F.lit(None)), batch_id)
-        # Measured now, so that no later batch has to open the folders of all databases for it.
-        self._lines.span(batch_id)
+        fresh = self._lines.add_and_measure(_filed(lines, F.lit(None)), batch_id)
         if (self._lines.batch(batch_id) / f"shape={SCHEMA}").exists() or not self._entries.batch_ids():
             self._entries.write(schema_entries(fresh.where(F.col("shape") == SCHEMA)), batch_id)
 

@@ -67,21 +67,22 @@ class TargetSyncJob(SyncJob):
     def flush(self) -> None:
         """Finish any delivery that broke off, then deliver all steps since in one."""
         super().flush()
-        last = self._steps.last()
+        last, loaded = self._steps.last(), None
         while last is not None:
             delivered = max(self.requests.batch_ids(), default=-1)
             if delivered >= 0:
-                self._hand_over_to_target(delivered)
+                self._hand_over_to_target(delivered, loaded)
             if delivered == last.number:
                 return
             begun = max(self.statements.batch_ids(), default=-1)
-            self._prepare_delivery(delivered, begun if begun > delivered else last.number)
+            loaded = self._prepare_delivery(delivered, begun if begun > delivered else last.number)
 
     def _followed(self, as_of: int) -> DataFrame:
         """The table changes that the catalog had taken in after a step."""
         return self._log.table_changes(as_of).join(self.replicas.history(as_of), _CHANGE, "left_semi")
 
-    def _prepare_delivery(self, after: int, number: int) -> None:
+    def _prepare_delivery(self, after: int, number: int) -> DataFrame:
+        """Store a delivery's statements and requests, and return the tables that it loads."""
         history, changes = self.replicas.history(number), self._followed(number)
         tables, rows = catalog_tables(history), self.replicas.rows.read_rewritten(after, number).drop("part")
         rows, removed = rows.where(F.col("written_in") > after), tables.limit(0)
@@ -101,9 +102,12 @@ class TargetSyncJob(SyncJob):
             again = older.join(lookup_side(since.select("table_id", "since")), "table_id")
             rows = rows.unionByName(again.where(F.col("seq") > F.col("since")).drop("since"))
         self.statements.write(deliveries.statement_steps(changes, removed, number), number)
-        self.requests.write(deliveries.load_requests(rows, tables, number, self._max_bytes), number)
+        loads = deliveries.load_requests(rows, tables, number, self._max_bytes)
+        self.requests.write(loads.requests, number)
+        return loads.tables
 
-    def _hand_over_to_target(self, number: int) -> None:
+    def _hand_over_to_target(self, number: int, loaded: DataFrame | None) -> None:
+        """After a restart the ``loaded`` tables are not at hand, and are read from the stored requests."""
         if self.requests.batch(number).read_note("delivered"):
             return
         requests = self.requests.read([number])
@@ -111,7 +115,7 @@ class TargetSyncJob(SyncJob):
             self.outcomes.write(run_statements(self.statements.read([number]), self._connect), number)
         if self._send is not None and not self.notices.has(number):
             send_requests(requests, self._send)
-        self._announce(requests.select("db", "tbl").distinct(), number)
+        self._announce(requests.select("db", "tbl").distinct() if loaded is None else loaded, number)
         self.requests.batch(number).write_note("delivered", True)
 
     def standing(self) -> DataFrame:
