@@ -8,9 +8,12 @@ import pytest
 
 from tests.support.compare import assert_same_rows
 from tests.support.streams import Inbox
-from tests.support.tables import control_rows, log_rows, row_line, schema_line
+from tests.support.tables import control_rows, log_rows, row_line, schema_line, write_dataset
 from wakeline.location import Location
+from wakeline.plans.sync import sync_rebuild_from_files
+from wakeline.sinks.folders import BatchFolder
 from wakeline.sinks.journal import Journal, Span
+from wakeline.sinks.replicas import ReplicaSet
 from wakeline.sources.tables import SCHEMAS
 from wakeline.streaming.ordered_log import OrderedLog
 from wakeline.streaming.target_sync import TargetSyncJob
@@ -69,3 +72,18 @@ def test_requests_are_read_back_for_their_notices_only_after_a_restart(spark, co
     with pytest.raises(ConnectionError, match="made-up failure"):
         job.run(stream)
     assert_same_rows(TargetSyncJob(control, folder).run(stream).notices.read().select("db", "tbl"), [("shop", "t")])
+
+
+def test_a_rebuild_accounts_for_its_lines_in_one_pass_and_opens_no_replica(spark, folder, tmp_path, capsys):
+    data = write_dataset(tmp_path, sync_config=control_rows("shop", "shop", None), change_log=log_rows(LINES) * 2)
+    fates = sync_rebuild_from_files(spark, data.path, folder.path)
+    unapplied = {1: "schema", 2: "schema", 5: "no_key", 6: "unlisted", 7: "no_table", 8: "malformed", 9: "malformed"}
+    assert_same_rows(fates, [(3, "spent", "t"), (4, "current", "t"), *((*line, None) for line in unapplied.items())])
+    assert_same_rows(
+        ReplicaSet(folder / "replicas").counts(), [("shop", "t", 1, 2, 1, 4), ("shop", "idle", 0, 0, 0, None)]
+    )
+    assert_same_rows(BatchFolder(folder / "quarantine").latest().select("seq"), [(5,), (7,), (8,), (9,)])
+
+    fates.explain()
+    scans = [line for line in capsys.readouterr().out.split("Initial Plan")[-1].splitlines() if "Scan " in line]
+    assert sum("unapplied" in scan for scan in scans) == 1 and not fates.inputFiles()

@@ -67,10 +67,9 @@ def line_fates(bound: DataFrame, rows: DataFrame, tables: DataFrame) -> DataFram
     """What became of each bound line: why it was ``unapplied``, or whether its write is current or spent."""
     current = rows.where(~F.col("is_delete")).select("seq", F.lit("current").alias("standing"))
     names = lookup_side(tables.select("table_id", F.col("tbl").alias("replica_tbl")))
-    applied = bound.where(F.col("unapplied").isNull()).join(names, "table_id").join(current, "seq", "left")
-    fates = applied.select("seq", F.coalesce("standing", F.lit("spent")).alias("fate"), "replica_tbl")
-    others = bound.where(F.col("unapplied").isNotNull()).select("seq", F.col("unapplied").alias("fate"))
-    return fates.unionByName(others, allowMissingColumns=True)
+    written_to = F.when(F.col("unapplied").isNull(), F.col("table_id")).alias("table_id")
+    lines = bound.select("seq", "unapplied", written_to).join(names, "table_id", "left").join(current, "seq", "left")
+    return lines.select("seq", F.coalesce("unapplied", "standing", F.lit("spent")).alias("fate"), "replica_tbl")
 
 
 def replica_writes(bound: DataFrame, *carried: str) -> DataFrame:

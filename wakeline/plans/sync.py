@@ -67,8 +67,9 @@ def rebuild_replicas(spark: SparkSession, control: DataFrame, archive: str, outp
     reasons = bound.select("seq", F.col("unapplied").alias("reason"), "payload")
     set_aside = reasons.where(F.col("reason").isin("malformed", "no_table", "no_key"))
     BatchFolder(target / "quarantine").write(set_aside, run_id)
-    replicas.replace(fold_rows(replica_writes(bound)), run_id)
-    return line_fates(bound, *replicas.read())
+    rows = replicas.replace(fold_rows(replica_writes(bound)), run_id)
+    _, tables = replicas.read()
+    return line_fates(bound, rows, tables)
 
 
 def sync_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -21,6 +21,7 @@ from wakeline.operators.replication import (
 from wakeline.operators.sizing import lookup_side
 from wakeline.sinks.folders import BatchFolder, table_folders
 from wakeline.sinks.keyed import KeyedTable, Layout
+from wakeline.workspace import materialize
 
 
 class ReplicaSet:
@@ -73,9 +74,14 @@ class ReplicaSet:
             writes, batch_id, lambda rows: self._conform(rows.where(~is_discarded), batch_id), revised, rereadable=True
         )
 
-    def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace all replicas by folded rows."""
-        self.rows.replace(self._conform(rows, batch_id), batch_id)
+    def replace(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Replace all replicas by folded rows, and return these as they are written.
+
+        They are materialized first, as dealing them out by range would compute them once more for its sample.
+        """
+        rows = materialize(self._conform(rows, batch_id))
+        self.rows.replace(rows, batch_id)
+        return rows
 
     def tables(self) -> DataFrame:
         return catalog_tables(self.history(self.rows.last_batch_id()))
